@@ -2,41 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelbook.functions.logic import all_present
 from funnelbook.operators.joins import enrich
 
+# As many days as a long has bits, less the sign.
+_PERIOD_DAYS = 63
 
-def first_date_within(
-    events: DataFrame,
-    start: str,
-    followers: DataFrame,
-    date: str,
-    keys: Sequence[str],
-    horizon_days: int,
-    spread_by: Sequence[str],
-) -> DataFrame:
-    """Add to each event, as ``date``, the earliest date of a follower with equal ``keys`` that lies from ``start``
-    through ``horizon_days`` later; null if there is none.
 
-    Time is cut into periods as long as the horizon, and followers are reduced to their distinct dates per key and
-    pair of adjacent periods. Each event then meets one short list instead of every follower of its key.
+def _period(day: Column) -> Column:
+    return F.floor(day / _PERIOD_DAYS).cast("int")
 
-    Args:
-        spread_by: Columns that tell the events of one key apart.
-    """
 
-    def period(day: str):
-        return F.floor(F.unix_date(day) / (horizon_days + 1))
+def first_date_within(
+    events: DataFrame, start: str, followers: DataFrame, date: str, keys: Sequence[str], horizon_days: int
+) -> DataFrame:
+    """Add to each distinct event the earliest ``date`` of its followers from ``start`` through ``horizon_days`` later.
 
+    An event's followers are those with equal ``keys``; without one in the horizon, the date is null. They are first
+    reduced to a calendar per key and period, with one bit for each day. An event then meets the two or three
+    calendars that its horizon touches, however many followers its key has.
+    """
+    day = F.unix_date(date)
     calendars = (
         followers.where(all_present(*keys, date))
-        .withColumn("_period", F.explode(F.array(period(date), period(date) - 1)))
-        .groupBy(*keys, "_period")
-        .agg(F.collect_set(date).alias("_dates"))
+        .withColumn("_bit", F.pmod(day, _PERIOD_DAYS))
+        .groupBy(*keys, _period(day).alias("_period"))
+        .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _days"))
+    )
+    opening = F.unix_date(start)
+    probes = events.withColumn("_period", F.explode_outer(F.sequence(_period(opening), _period(opening + horizon_days))))
+    met = (
+        enrich(probes, {(*keys, "_period"): calendars}, spread_by=events.columns, costly=True)
+        .withColumn("_from", F.greatest(opening, F.col("_period") * _PERIOD_DAYS))
+        .withColumn("_ahead", F.expr(f"shiftright(_days, pmod(_from, {_PERIOD_DAYS}))"))
     )
-    matched = enrich(events.withColumn("_period", period(start)), {(*keys, "_period"): calendars}, spread_by, costly=True)
-    in_horizon = F.filter("_dates", lambda day: F.datediff(day, start).between(0, horizon_days))
-    return matched.select(*events.columns, F.array_min(in_horizon).alias(date))
+    # Subtracting 1 sets exactly the zeros below the lowest set bit, which are the days until the next follower.
+    next_day = F.col("_from") + F.expr("bit_count((_ahead - 1) & ~_ahead)")
+    in_horizon = F.when((F.col("_ahead") > 0) & (next_day <= opening + horizon_days), next_day)
+    return met.groupBy(*events.columns).agg(F.date_from_unix_date(F.min(in_horizon)).alias(date))

@@ -20,7 +20,7 @@ def naive_bayes(training: DataFrame, features: Column, label: str) -> Column:
     """Learn from ``training`` and return the most likely label as a column; it is null if there was nothing to learn.
 
     Args:
-        features: A non-empty array of distinct texts.
+        features: A non-empty array of integer hashes.
         label: A text column without nulls whose values come from a lookup.
     """
     totals = training.groupBy(label).count().toArrow().sort_by(label)
@@ -30,8 +30,8 @@ def naive_bayes(training: DataFrame, features: Column, label: str) -> Column:
     shares = totals["count"].to_numpy() / pc.sum(totals["count"]).as_py()
 
     slot_count = _MODEL_WEIGHTS // len(labels)
-    slots = F.transform(features, lambda feature: F.pmod(F.hash(feature), slot_count))
-    counts = training.select(label, F.explode(slots).alias("slot")).groupBy(label, "slot").count().toArrow()
+    seen = training.select(label, F.explode(features).alias("feature"))
+    counts = seen.groupBy(label, F.pmod("feature", slot_count).alias("slot")).count().toArrow()
     used_slots, rows = np.unique(counts["slot"].to_numpy(), return_inverse=True)
     columns = pc.index_in(counts[label], labels).to_numpy()
     # Row 0 stays empty and serves every slot that training has not seen.
@@ -42,10 +42,11 @@ def naive_bayes(training: DataFrame, features: Column, label: str) -> Column:
     model = training.sparkSession.sparkContext.broadcast((weights, row_of_slot))
 
     @F.arrow_udf("string")
-    def most_likely(slots: pa.Array) -> pa.Array:
+    def most_likely(hashes: pa.Array) -> pa.Array:
         weights, row_of_slot = model.value
-        offsets = slots.offsets.to_numpy()
-        evidence = np.add.reduceat(weights[row_of_slot[slots.flatten().to_numpy()]], offsets[:-1] - offsets[0])
+        offsets = hashes.offsets.to_numpy()
+        slots = hashes.flatten().to_numpy() % slot_count
+        evidence = np.add.reduceat(weights[row_of_slot[slots]], offsets[:-1] - offsets[0])
         return labels.take((evidence + np.log(shares)).argmax(axis=1))
 
-    return most_likely(slots)
+    return most_likely(features)

@@ -1,11 +1,11 @@
-"""Counts how many baskets hold each pair of items, without listing the pairs of any basket.
+"""Counts how many baskets hold each pair of items from a catalog, without listing the pairs of any basket.
 
-The counts are the product of the basket-by-item matrix with itself. Each task multiplies its own baskets and Spark
-adds up the results, so what is shuffled depends on the size of the catalog, not on the size of the baskets.
+Each task turns its own baskets into one bitmap per item and intersects the bitmaps, and Spark adds up the counts.
+The work per basket and the rows that are shuffled depend on the size of the catalog, not on that of the baskets.
 """
 
 from collections.abc import Iterator
-from itertools import combinations_with_replacement, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,13 @@ from funnelbook.functions.logic import all_present
 from funnelbook.operators.joins import lookup
 from funnelbook.sources.workspace import materialize
 
-# Together these bound a task's memory, however many baskets and items there are.
-_BATCHES_AT_ONCE = 64
-ITEMS_PER_TILE = 1024
+# At Spark's default of 10,000 rows per Arrow batch, this keeps an item's bitmap to 20 kB.
+_BATCHES_AT_ONCE = 16
 
 _COUNTS = pa.schema({"item_a": pa.int64(), "item_b": pa.int64(), "together": pa.int64()})
 
 
-def cooccurrences(df: DataFrame, basket: str, item: str, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
+def cooccurrences(df: DataFrame, basket: str, item: str) -> DataFrame:
     """Return each pair of integer items that share a basket. Repeated rows and rows with a null play no role.
 
     Returns:
@@ -31,9 +30,7 @@ def cooccurrences(df: DataFrame, basket: str, item: str, items_per_tile: int = I
         that are ``with_b``, and of all ``baskets``.
     """
     baskets = df.where(all_present(basket, item)).groupBy(basket).agg(F.collect_set(F.col(item).cast("long")))
-    partial = baskets.drop(basket).mapInArrow(
-        lambda batches: _multiply(batches, items_per_tile), "item_a long, item_b long, together long"
-    )
+    partial = baskets.drop(basket).mapInArrow(_intersections, "item_a long, item_b long, together long")
     counts = materialize(partial.groupBy("item_a", "item_b").agg(F.sum("together").alias("together")))
     singles = counts.where("item_a = item_b").drop("item_b")
     return (
@@ -44,24 +41,17 @@ def cooccurrences(df: DataFrame, basket: str, item: str, items_per_tile: int = I
     )
 
 
-def _indicators(baskets: pa.ListArray, tile: np.ndarray) -> np.ndarray:
-    """Return a matrix with a 1 wherever a basket holds an item of the sorted ``tile``."""
-    items = baskets.flatten().to_numpy()
-    in_tile = (items >= tile[0]) & (items <= tile[-1])
-    matrix = np.zeros((len(baskets), len(tile)), dtype=np.float32)
-    matrix[baskets.value_parent_indices().to_numpy()[in_tile], np.searchsorted(tile, items[in_tile])] = 1
-    return matrix
-
-
-def _multiply(batches: Iterator[pa.RecordBatch], items_per_tile: int) -> Iterator[pa.RecordBatch]:
+def _intersections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield a task's counts for every ``item_a`` up to ``item_b``, and its number of baskets under two nulls."""
     while group := [batch.column(0) for batch in islice(batches, _BATCHES_AT_ONCE)]:
-        yield pa.record_batch([[None], [None], [sum(map(len, group))]], schema=_COUNTS)
-        catalog = np.unique(np.concatenate([baskets.flatten().to_numpy() for baskets in group]))
-        tiles = np.split(catalog, range(items_per_tile, len(catalog), items_per_tile))
-        for rows, columns in combinations_with_replacement(tiles, 2):
-            together = np.zeros((len(rows), len(columns)), dtype=np.int64)
-            for baskets in group:
-                together += (_indicators(baskets, rows).T @ _indicators(baskets, columns)).astype(np.int64)
-            a, b = np.nonzero((together > 0) & (rows[:, None] <= columns))
-            yield pa.record_batch([rows[a], columns[b], together[a, b]], schema=_COUNTS)
+        baskets = pa.concat_arrays(group)
+        catalog, items = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
+        words, bits = np.divmod(baskets.value_parent_indices().to_numpy().astype(np.uint64), np.uint64(64))
+        bitmaps = np.zeros((len(catalog), len(baskets) // 64 + 1), dtype=np.uint64)
+        np.bitwise_or.at(bitmaps, (items, words), np.uint64(1) << bits)
+
+        yield pa.record_batch([[None], [None], [len(baskets)]], schema=_COUNTS)
+        for index, item in enumerate(catalog):
+            together = np.bitwise_count(bitmaps[index] & bitmaps[index:]).sum(axis=1, dtype=np.int64)
+            partners = catalog[index:][together > 0]
+            yield pa.record_batch([np.full(len(partners), item), partners, together[together > 0]], schema=_COUNTS)

@@ -15,12 +15,14 @@ def top_rows(df: DataFrame, order: Column, n: int) -> DataFrame:
     return df.orderBy(order, *df.columns).limit(n)
 
 
-def top_per_group(df: DataFrame, key: str, order: Sequence[Column | str], n: int, position: str) -> DataFrame:
+def top_per_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, position: str = "position"
+) -> DataFrame:
     """Return the first ``n`` rows of each group, numbered from 1 in the column ``position``.
 
     Spark applies the limit in every task before the shuffle, so a dominant group sends only ``n`` rows per task.
     """
-    numbered = df.withColumn(position, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    numbered = df.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(position) <= n)
 
 

@@ -89,7 +89,7 @@ def stalest_deals(
         .join(lookup(division_stages(inputs).where(_IS_OPEN)), "stage_id", "left_semi")
         .withColumn("days_in_current_stage", days_between("stage_entered_at", today(as_of)))
     )
-    worklists = top_per_group(waiting, "owner_id", [F.desc("days_in_current_stage"), "deal_id"], n, "list_position")
+    worklists = top_per_group(waiting, ["owner_id"], [F.desc("days_in_current_stage"), "deal_id"], n, "list_position")
     return enrich(worklists, {"company_id": inputs.read("companies")}, spread_by=["deal_id"], costly=True).select(
         "owner_id",
         "list_position",

@@ -65,7 +65,6 @@ def won_deal_first_sale(
         "gl_date",
         keys=["name_key"],
         horizon_days=horizon_days,
-        spread_by=["deal_id"],
     )
     return booked.selectExpr(
         "deal_id", "closed_on", "gl_date AS first_sale_date", "datediff(gl_date, closed_on) AS days_to_sale"

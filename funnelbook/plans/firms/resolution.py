@@ -72,16 +72,17 @@ def _booked_deals(candidates: DataFrame, records: DataFrame, inputs: Inputs, rul
         return records.where(F.col("record_type") == record_type).select("record_id", "name").toDF(key, name)
 
     wins = won_deals(inputs, rules, "deal_id", "amount", "close_date").where("amount > 0")
-    aliases = enrich(named("company", "company_id", "crm_name"), {"crm_name": candidates}, spread_by=["company_id"])
+    wins = wins.withColumn("close_date", F.to_date("close_date"))
+    variants = {"crm_name": candidates.select("crm_name", "name")}
+    aliases = enrich(named("company", "company_id", "crm_name"), variants, spread_by=["company_id"])
     sold = sales(inputs, rules, "customer_key", "amount", "gl_date").where("amount > 0")
     booked = first_date_within(
-        enrich(wins, {"company_id": aliases}, spread_by=["deal_id"]).withColumn("closed_on", F.to_date("close_date")),
-        "closed_on",
+        enrich(wins, {"company_id": aliases}, spread_by=["deal_id"]),
+        "close_date",
         enrich(sold, {"customer_key": named("customer", "customer_key", "name")}, spread_by=["gl_date", "amount"]),
         "gl_date",
         keys=["name", "amount"],
         horizon_days=BOOKING_HORIZON_DAYS,
-        spread_by=["deal_id"],
     )
     return booked.where("gl_date IS NOT NULL").groupBy("name", "crm_name").agg(F.count("*").alias("booked_deals"))
 

@@ -27,7 +27,7 @@ def latest_lines_with_customers(lines: DataFrame, inputs: Inputs, columns: Seque
     of_line = [name for name in columns if name in lines.columns]
     of_customer = [name for name in columns if name not in lines.columns]
     customers = inputs.read("ledger_customers", "customer_code", *of_customer)
-    candidates = top_per_group(customers, "customer_code", of_customer, n, "position")
+    candidates = top_per_group(customers, ["customer_code"], of_customer, n)
     latest = latest_lines(lines.select(*of_line), n)
     joined = enrich(latest, {"customer_code": candidates}, spread_by=of_line, costly=True)
     return latest_lines(joined.select(*columns), n)

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelbook.functions.dates import month_label, month_start
 from funnelbook.functions.money import total
+from funnelbook.operators.ranking import top_per_group
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.inputs import Source, open_inputs
@@ -16,34 +18,41 @@ from funnelbook.sources.workspace import output_folder
 
 # Rows that agree in all of these are deliveries of one line. A line id alone may be used for different lines.
 LINE_CONTENT = tuple(name for name in SCHEMAS["ledger"].names if name != "loaded_at")
-
-
-def line_digest() -> Column:
-    """The SHA-256 of a line's content, by which lines are compared without moving their long descriptions."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*LINE_CONTENT)), 256))
+DIGEST = ("digest_high", "digest_low")
 
 
 def identified(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``columns`` with the ``line_digest`` and the ``gl_month`` by which a :class:`LineTable` files a line."""
-    return lines.select(*columns, line_digest().alias("line_digest"), month_label("gl_date").alias("gl_month"))
+    """Return ``columns`` with the ``gl_month`` and the digest by which a :class:`LineTable` files a line.
+
+    The digest is two 64-bit hashes of the whole content, so lines are compared without reading their descriptions
+    again. Spark's hash skips nulls; hashing where they are keeps a null apart from a value that moved a column.
+    """
+    content = [F.col(name) for name in LINE_CONTENT] + [F.isnull(name) for name in LINE_CONTENT]
+    high, low = DIGEST
+    digest = (F.xxhash64(*content).alias(high), F.xxhash64(F.lit(low), *reversed(content)).alias(low))
+    return lines.select(*columns, *digest, month_label("gl_date").alias("gl_month"))
 
 
 class LineTable(StoredTable):
     """Ledger lines, each stored once, split by accounting month."""
 
-    def __init__(self, spark: SparkSession, path: str, lines: DataFrame) -> None:
-        super().__init__(spark, path, lines.schema, partition_by=["gl_month"])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path, schema, partition_by=["gl_month"])
 
-    def add_new(self, batch_name: str, lines: DataFrame, months: DataFrame) -> None:
-        """Store those of the distinct ``lines`` that the table does not hold yet.
+    def add_new(self, batch_name: str, batch: DataFrame) -> None:
+        """Store the first delivery of each :func:`identified` line that the table does not hold yet.
 
-        Copies of a line share its month, so only the digests of the batch's own ``months`` are read.
+        Copies of a line share its month, so only the digests of the batch's own months are read.
         """
+        if self.has(batch_name):
+            return
+        lines = top_per_group(batch, DIGEST, ["loaded_at"], 1)
         if self.live_writes:
-            touched = [month for (month,) in months.distinct().dropna().collect()]
+            months = batch.select(month_start("gl_date").alias("month")).distinct().dropna()
+            touched = [label for (label,) in months.select(month_label("month")).collect()]
             known = self.read().where(F.col("gl_month").isin(touched) | F.isnull("gl_month"))
-            lines = lines.join(known.select("line_digest"), "line_digest", "left_anti").select(*lines.columns)
-        self.put(batch_name, lines.hint("rebalance", "gl_month"))
+            lines = lines.join(known.select(*DIGEST), list(DIGEST), "left_anti")
+        self.put(batch_name, lines.select(*batch.columns).hint("rebalance", "gl_month"))
 
 
 def ledger_incremental_load(
@@ -59,12 +68,10 @@ def ledger_incremental_load(
     """
     ledger = open_inputs(spark, source).read("ledger")
     path = files.join(output_folder(spark, output, "ledger"), "ledger_lines")
-    table = LineTable(spark, path, identified(ledger, ledger.columns))
-    for batch in deliveries(ledger, F.lit("load"), "loaded_at", period):
-        if not table.has(batch.name):
-            lines = batch.rows.groupBy(*LINE_CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
-            months = batch.rows.select(month_start("gl_date").alias("month")).distinct().select(month_label("month"))
-            table.add_new(batch.name, identified(lines, ledger.columns), months)
+    lines = identified(ledger, ledger.columns)
+    table = LineTable(spark, path, lines.schema)
+    for batch in deliveries(lines, F.lit("load"), "loaded_at", period):
+        table.add_new(batch.name, batch.rows)
     return (
         table.read()
         .groupBy("gl_month")

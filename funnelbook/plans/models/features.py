@@ -1,5 +1,4 @@
-"""Predictors as short texts such as 'vertical=Retail', which are hashed. No vocabulary has to fit anywhere, and null
-and unseen values need no special care."""
+"""Predictors as arrays of hashes. No vocabulary has to fit anywhere, and null and unseen values need no care."""
 
 from datetime import date
 
@@ -14,21 +13,21 @@ def is_before(moment: str, cutoff: date) -> Column:
     return F.expr(f"{moment} < DATE '{cutoff.isoformat()}'")
 
 
-def _feature(name: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(f"#{name}"), value.cast("string"))
-
-
 def categories(*columns: str) -> Column:
     """One feature for the value of each column; null is a value."""
-    return F.array(*(_feature(name, F.col(name)) for name in columns))
+    return F.array(*(F.hash(F.lit(name), name) for name in columns))
 
 
 def size_bands(*columns: str) -> Column:
     """One feature for the size of each amount, in signed bands that double."""
-    return F.array(*(_feature(name, F.signum(name) * F.ceil(F.log2(F.abs(name) + 1))) for name in columns))
+
+    def band(amount: Column) -> Column:
+        return F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))
+
+    return F.array(*(F.hash(F.lit(name), band(F.col(name).cast("double"))) for name in columns))
 
 
 def words(text: str) -> Column:
     """One feature for each distinct word of the whole text."""
     found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.array_distinct(found)
+    return F.array_distinct(F.transform(found, lambda word: F.hash(F.lit(text), word)))

@@ -28,16 +28,15 @@ def stream_ledger_daily_totals(
     folder = files.join(output_folder(spark, output, "stream"), "ledger_daily")
     inputs = open_inputs(spark, source)
     posted = of_division(inputs.stream("ledger", pace.source_options).where(is_posted()), inputs, rules)
-    lines = identified(posted, [*_DAY, "amount"])
+    lines = identified(posted, [*_DAY, "amount", "loaded_at"])
 
-    seen = LineTable(spark, files.join(folder, "lines"), lines)
+    seen = LineTable(spark, files.join(folder, "lines"), lines.schema)
     schema = StructType.fromDDL(f"gl_date date, subsidiary_id long, line_count long, total_amount {MONEY_TOTAL}")
     totals = TotalsTable(spark, files.join(folder, "totals"), schema, _DAY)
 
     def apply_batch(name: str, batch: DataFrame) -> None:
-        if not seen.has(name):
-            with cached(batch):
-                seen.add_new(name, batch.distinct(), batch.select("gl_month"))
+        with cached(batch):
+            seen.add_new(name, batch)
         totals.add(name, seen.read(name).selectExpr(*_DAY, "1 AS line_count", "amount AS total_amount"))
 
     run_stream(lines, apply_batch, folder, pace)
