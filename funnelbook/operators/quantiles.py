@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 FREQUENCY = "frequency"
 
 
-def histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count each group's rows per value, null included. Group the result by ``keys`` to apply the aggregates below."""
+def histogram(df: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
+    """Count each group's rows per value, null included. Group the result by ``keys`` to apply the aggregates below.
+
+    Args:
+        also: Further aggregates over the rows of each value.
+    """
     group = Window.partitionBy(*keys)
     known = F.sum(F.when(F.isnotnull(value), F.col(FREQUENCY)))
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias(FREQUENCY))
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias(FREQUENCY), *also)
     return counts.withColumns({"_up_to_here": known.over(group.orderBy(value)), "_in_group": known.over(group)})
 
 

@@ -41,24 +41,35 @@ def _records(inputs: Inputs, rules: Rules) -> DataFrame:
     return named.withColumn("name", F.when(~F.col("name").isin(list(rules.placeholder_names)), F.col("name")))
 
 
-def _candidates(names: DataFrame) -> DataFrame:
-    """Return the CRM names, as ``crm_name``, that each ``name`` may stand for, with the ``confidence`` of the names."""
-    in_crm = names.where("in_crm").select("name")
-    strays = names.where(~F.col("in_crm") & (F.length("name") >= MIN_TYPO_LENGTH)).select("name")
-    # A stem that several names extend, as a group's name is by its branches, says little about any one of them.
-    extensions = (
+def _typos(names: DataFrame) -> DataFrame:
+    """Pair each name that only the ledger has with the CRM names that are one typing error away."""
+    strays = names.where(~F.col("in_crm") & (F.length("name") >= MIN_TYPO_LENGTH))
+    return one_edit_pairs(strays.select("name"), names.where("in_crm").select("name")).toDF("name", "crm_name")
+
+
+def _extensions(names: DataFrame) -> DataFrame:
+    """Pair names that differ by closing words, pointing at the shorter one unless only the longer is in the CRM.
+
+    A stem that several names extend, as a group's name is by its branches, says nothing about any one of them.
+    """
+    return (
         extension_pairs(names.select("name"), min_words=2)
         .groupBy("stem")
         .agg(F.min("longer").alias("longer"), F.count("*").alias("extensions"))
         .where("extensions = 1")
         .join(names.selectExpr("name AS stem", "in_crm"), "stem")
         .selectExpr("if(in_crm, longer, stem) AS name", "if(in_crm, stem, longer) AS crm_name")
-        .join(in_crm.toDF("crm_name"), "crm_name", "left_semi")
+        .join(names.where("in_crm").selectExpr("name AS crm_name"), "crm_name", "left_semi")
     )
+
+
+def _candidates(names: DataFrame) -> DataFrame:
+    """Return the CRM names, as ``crm_name``, that each ``name`` may stand for, with the ``confidence`` of the names."""
+    typos = materialize(_typos(names))
     evidence = {
-        "same_name": in_crm.withColumn("crm_name", F.col("name")),
-        "typo": one_edit_pairs(strays, in_crm).toDF("name", "crm_name"),
-        "extra_words": extensions,
+        "same_name": names.where("in_crm").selectExpr("name", "name AS crm_name"),
+        "typo": typos,
+        "extra_words": _extensions(names.join(typos, "name", "left_anti")),
     }
     return stack_labelled(
         "matched_by", {kind: df.withColumn("confidence", F.lit(NAME_CONFIDENCE[kind])) for kind, df in evidence.items()}

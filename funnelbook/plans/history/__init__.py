@@ -1,6 +1,13 @@
 """The history of deals, rebuilt from their raw versions: stays, moves, month-end stock and chances of winning."""
 
+from funnelbook.plans.history.conversion import funnel_conversion
 from funnelbook.plans.history.month_ends import month_end_stage_counts
 from funnelbook.plans.history.stays import deal_stage_history, stage_transitions, stage_win_chances
 
-__all__ = ["deal_stage_history", "month_end_stage_counts", "stage_transitions", "stage_win_chances"]
+__all__ = [
+    "deal_stage_history",
+    "funnel_conversion",
+    "month_end_stage_counts",
+    "stage_transitions",
+    "stage_win_chances",
+]

@@ -1,7 +1,7 @@
 """Loads that turn deliveries into stored tables. Each can be run again on the same output, also after a failure."""
 
 from funnelbook.plans.loads.deals import deal_extract_upsert
-from funnelbook.plans.loads.ledger import ledger_incremental_load
+from funnelbook.plans.loads.ledger import ledger_delivery_audit, ledger_incremental_load
 from funnelbook.plans.loads.validation import raw_deal_validation
 
-__all__ = ["deal_extract_upsert", "ledger_incremental_load", "raw_deal_validation"]
+__all__ = ["deal_extract_upsert", "ledger_delivery_audit", "ledger_incremental_load", "raw_deal_validation"]

@@ -1,13 +1,15 @@
 """Loads ledger deliveries into a table by accounting month, each line once."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelbook.functions.dates import month_label, month_start
-from funnelbook.functions.money import total
+from funnelbook.functions.dates import days_between, month_label, month_start
+from funnelbook.functions.money import total, total_or_zero
+from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import deliveries
@@ -81,3 +83,35 @@ def ledger_incremental_load(
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
+
+
+def ledger_delivery_audit(spark: SparkSession, source: Source, closing_days: int = 5) -> DataFrame:
+    """Show for each accounting month how far its deliveries can be trusted.
+
+    The ledger reviews count rows as delivered, and ``repeated_rows`` and ``repeated_amount`` say by how much that
+    overstates them. The lags run from a line's date to its first delivery. A line is late if that came more than
+    ``closing_days`` after the end of its month.
+    """
+    lines = (
+        identified(open_inputs(spark, source).read("ledger"), ["gl_date", "amount", "loaded_at"])
+        .groupBy(*DIGEST, "gl_date", "amount")
+        .agg((F.count("*") - 1).alias("repeats"), F.min("loaded_at").alias("loaded_at"))
+        .withColumns({"month": month_start("gl_date"), "lag": days_between("gl_date", "loaded_at")})
+    )
+    is_late = days_between(F.last_day("gl_date"), "loaded_at") > closing_days
+    by_lag = histogram(
+        lines,
+        ["month"],
+        "lag",
+        F.sum("repeats").alias("repeats"),
+        total(F.col("amount") * F.col("repeats")).alias("repeated_amount"),
+        F.count_if(is_late).alias("late_lines"),
+    )
+    return by_lag.groupBy(month_label("month").alias("gl_month")).agg(
+        F.sum(FREQUENCY).alias("line_count"),
+        F.sum("repeats").alias("repeated_rows"),
+        total_or_zero("repeated_amount").alias("repeated_amount"),
+        F.sum("late_lines").alias("late_lines"),
+        exact_quantile("lag", Fraction(1, 2)).alias("median_lag_days"),
+        exact_quantile("lag", Fraction(99, 100)).alias("p99_lag_days"),
+    )

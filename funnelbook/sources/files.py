@@ -9,7 +9,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -27,10 +27,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def watchable(spark: SparkSession, path: str) -> str:
-    """Return the path in a form that a file stream accepts: a folder as it is, a single file as a pattern."""
+def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Return the modification time and size of a single file, or None if the path is anything else."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.isFile(hadoop_path):
+        return None
+    status = file_system.getFileStatus(hadoop_path)
+    return status.getModificationTime(), status.getLen()
+
+
+def watchable(spark: SparkSession, path: str) -> str:
+    """Return the path in a form that a file stream accepts: a folder as it is, a single file as a pattern."""
+    if file_version(spark, path) is None:
         return path
     folder, slash, name = path.rpartition("/")
     return f"{folder}{slash}{{{name}}}"

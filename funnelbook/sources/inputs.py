@@ -3,11 +3,12 @@
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelbook.sources import files
 from funnelbook.sources.schemas import SCHEMAS, conform
@@ -16,6 +17,12 @@ from funnelbook.sources.schemas import SCHEMAS, conform
 _TEXT_FORMATS = ("csv", "json")
 
 
+@lru_cache(maxsize=128)
+def _parquet_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
+    """Remember the schema of one version of a file. Finding it takes a job, which outlasts reading a small lookup."""
+    return spark.read.parquet(path).schema
+
+
 @dataclass(frozen=True)
 class Location:
     """Where one input is stored and how its columns map to the declared ones.
@@ -44,7 +51,11 @@ class Location:
     def load(self, spark: SparkSession) -> DataFrame:
         """Return the rows as they are stored."""
         reader = spark.read.options(**self.options)
-        return reader.table(self.table) if self.table else reader.format(self.format).load(self.path)
+        if self.table:
+            return reader.table(self.table)
+        if self.format == "parquet" and not self.options and (version := files.file_version(spark, self.path)):
+            reader = reader.schema(_parquet_schema(spark, self.path, version))
+        return reader.format(self.format).load(self.path)
 
     def adapt(self, stored: DataFrame) -> DataFrame:
         """Apply the column mapping and the trimming."""
@@ -81,7 +92,7 @@ class Inputs:
         parts = []
         for df, is_text in self._opened[name]:
             extra = [f"`{column}`" for column in df.columns if column not in declared] if extra_columns else []
-            parts.append(conform(df, name, wanted, is_text).select(*wanted, *extra))
+            parts.append(conform(df, name, wanted, is_text).selectExpr(*wanted, *extra))
         return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -109,13 +120,12 @@ class Inputs:
         if place.table:
             arriving = reader.table(place.table)
         else:
-            schema = self._file_schema(place) or declared
+            schema = self._landed_schema(place) or declared
             arriving = reader.format(place.format).schema(schema).load(files.watchable(self.spark, place.path))
-        return conform(place.adapt(arriving), name, declared.names, place.format in _TEXT_FORMATS).select(
-            *declared.names
-        )
+        is_text = place.format in _TEXT_FORMATS
+        return conform(place.adapt(arriving), name, declared.names, is_text).select(*declared.names)
 
-    def _file_schema(self, place: Location):
+    def _landed_schema(self, place: Location) -> StructType | None:
         """Return the schema of the files that have landed so far, or None if there are none yet.
 
         A file stream fills a column that its files lack with nulls, so only this schema can reveal the gap.
