@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from funnelbook.operators.joins import enrich
 from funnelbook.sources.workspace import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -34,7 +34,7 @@ def deal_extract_upsert(
     extract = F.when(F.col("extract_kind") == FULL, FULL).otherwise(INCREMENTAL)
     for batch in deliveries(raw, extract, "extracted_at", period):
         if not current.has(batch.name):
-            set_aside.put(batch.period, batch.rows.where("deal_id IS NULL"))
+            set_aside.put(batch.opening, batch.rows.where("deal_id IS NULL"))
             current.merge(batch.name, batch.rows)
 
     columns = [name for name in raw.columns if name not in ("is_archived", "extract_kind")]

@@ -110,25 +110,29 @@ def with_parties(deals: DataFrame, inputs: Inputs) -> DataFrame:
     return enrich(deals, parties, spread_by=["deal_id"]).withColumn("client_name", client_name)
 
 
-def with_measures(deals: DataFrame, rules: Rules, as_of: date | None, is_delivered: Column) -> DataFrame:
-    """Add the creation period, the stage age, the weighted values and the membership measures."""
+def clock_measures(rules: Rules, as_of: date | None, is_delivered: Column) -> dict[str, Column]:
+    """The only measures that change from day to day, made from other detail columns."""
     now = today(as_of)
     days_left = days_between(now, "renewal_date")
-    return deals.withColumns(
-        {
-            "create_date": F.col("created_at_utc"),
-            "create_month": month_label("created_at_utc"),
-            "create_year": F.year("created_at_utc"),
-            "stage_entry_date": F.col("stage_entered_at"),
-            "days_in_current_stage": days_between("stage_entered_at", now),
-            "expected_weighted_value": weighted("estimated_value"),
-            "expected_fee_revenue": weighted("success_fee"),
-            "membership_tier": recode(F.col("membership_tier"), rules.tier_names),
-            "days_until_renewal": days_left,
-            "renewal_status": renewal_status(days_left, is_delivered, rules),
-            "days_as_member": days_between("membership_start_date", now),
-        }
-    )
+    return {
+        "days_in_current_stage": days_between("stage_entry_date", now),
+        "days_until_renewal": days_left,
+        "renewal_status": renewal_status(days_left, is_delivered, rules),
+        "days_as_member": days_between("membership_start_date", now),
+    }
+
+
+def with_measures(deals: DataFrame, rules: Rules, as_of: date | None, is_delivered: Column) -> DataFrame:
+    """Add the creation period, the stage age, the weighted values and the membership measures."""
+    renamed = deals.withColumnsRenamed({"created_at_utc": "create_date", "stage_entered_at": "stage_entry_date"})
+    fixed_measures = {
+        "create_month": month_label("create_date"),
+        "create_year": F.year("create_date"),
+        "expected_weighted_value": weighted("estimated_value"),
+        "expected_fee_revenue": weighted("success_fee"),
+        "membership_tier": recode(F.col("membership_tier"), rules.tier_names),
+    }
+    return renamed.withColumns(fixed_measures | clock_measures(rules, as_of, is_delivered))
 
 
 def deal_details(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from funnelbook.functions.dates import today
 from funnelbook.functions.money import weighted_total
-from funnelbook.plans.matrix.view import build_matrix
+from funnelbook.plans.matrix.view import build_matrix, restate_matrix
 from funnelbook.rules import DEFAULT_RULES, REPORTING_DATE, Rules
 from funnelbook.sources import files
-from funnelbook.sources.inputs import Source, open_inputs
+from funnelbook.sources.inputs import Source
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.workspace import output_folder
 
@@ -30,11 +30,13 @@ def deal_matrix_snapshots(
 
     A date that is already stored is replaced, and other dates are left alone.
     """
-    inputs = open_inputs(spark, source)
+    matrix = build_matrix(spark, source, rules)
     snapshots = StoredTable(spark, files.join(output_folder(spark, output, "snapshots"), "matrix_snapshots"))
     for as_of in dates:
-        matrix = build_matrix(spark, inputs, rules, as_of)
-        snapshots.put(as_of.isoformat(), matrix.select(today(as_of).alias("as_of_date"), "*"))
+        snapshot = restate_matrix(matrix, rules, as_of).select(today(as_of).alias("as_of_date"), "*")
+        snapshots.put(as_of.isoformat(), snapshot)
+        # Further dates start from the stored rows, so the joins are made once per run.
+        matrix = snapshots.read(as_of.isoformat()).drop("as_of_date")
     return (
         snapshots.read()
         .groupBy("as_of_date", "source_pipeline", "renewal_status")

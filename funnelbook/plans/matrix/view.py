@@ -16,6 +16,7 @@ from funnelbook.plans.matrix.details import (
     DETAIL_COLUMNS,
     DETAIL_INPUTS,
     DETAIL_TYPES,
+    clock_measures,
     is_cross_sold,
     real_deals,
     with_measures,
@@ -59,9 +60,12 @@ def _cross_sold_placement(rules: Rules) -> dict[str, Column]:
     }
 
 
+def _is_delivered(rules: Rules) -> Column:
+    return (F.col("stage_name") == rules.delivered_stage) & (F.col("source_pipeline") == rules.primary_source)
+
+
 def _matrix_rows(placed_deals: DataFrame, rules: Rules, as_of: date | None) -> DataFrame:
-    is_delivered = (F.col("stage_name") == rules.delivered_stage) & (F.col("source_pipeline") == rules.primary_source)
-    return with_measures(placed_deals, rules, as_of, is_delivered).select(*MATRIX_COLUMNS)
+    return with_measures(placed_deals, rules, as_of, _is_delivered(rules)).select(*MATRIX_COLUMNS)
 
 
 def _placeholders(positions: DataFrame) -> DataFrame:
@@ -96,6 +100,13 @@ def build_matrix(
     return stack(_matrix_rows(placed, rules, as_of), _placeholders(positions))
 
 
+def restate_matrix(matrix: DataFrame, rules: Rules, as_of: date) -> DataFrame:
+    """Return the same matrix as of another day, without going back to its inputs."""
+    has_deal = F.isnotnull("deal_id")
+    measures = clock_measures(rules, as_of, _is_delivered(rules))
+    return matrix.withColumns({name: F.when(has_deal, measure) for name, measure in measures.items()})
+
+
 def publish_matrix(
     spark: SparkSession,
     source: Source,

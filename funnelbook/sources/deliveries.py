@@ -1,39 +1,65 @@
 """Cuts delivered rows into batches that keep their identity from one run of a load to the next."""
 
+import re
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 class Delivery(NamedTuple):
-    """The rows that were delivered in one calendar period.
+    """The rows that one feed delivered in one calendar period.
 
-    The name holds the period and the number of rows, so a period that has gained rows counts as unfinished again.
+    Attributes:
+        opening: The feed and the time of its first delivery in the period.
+        name: The opening, the time of the last delivery and the number of rows. A period that has gained rows thus
+            has a new name, and counts as unfinished again.
     """
 
-    period: str
+    opening: str
     name: str
     rows: DataFrame
 
 
+def _file_time(df: DataFrame) -> Column:
+    """When each row's file was written, or a constant if ``df`` is not read straight from files."""
+    try:
+        return F.unix_micros(df.metadataColumn("_metadata")["file_modification_time"])
+    except AnalysisException:
+        return F.lit(0)
+
+
+def _digits(stamp: str) -> str:
+    return re.sub(r"\D", "", stamp)
+
+
 def deliveries(df: DataFrame, feed: Column, delivered_at: str, period: str) -> list[Delivery]:
     """Return a batch for each feed and period with deliveries, by the feed's name and then oldest first.
 
+    Spark skips no Parquet data by a timestamp without a zone. So that a batch does not read the whole source, it
+    is also limited to the span of file times in which its rows were found.
+
     Args:
         feed: The name of the feed that a row came by, out of a fixed few.
         period: 'year', 'quarter', 'month', 'week', 'day' or 'hour'.
     """
-    stamp = F.col(delivered_at)
-    bounds = (F.min(stamp).cast("string"), F.max(stamp).cast("string"))
-    periods = df.groupBy(feed, F.date_trunc(period, stamp).alias("start")).agg(*bounds, F.count("*"))
-    listed = periods.withColumn("start", F.date_format("start", "yyyyMMddHH")).collect()
-    if any(row["start"] is None for row in listed):
-        raise ValueError(f"cannot batch by {period!r}: it is not a calendar period, or {delivered_at} is null")
+    stamp, file_time = F.col(delivered_at), _file_time(df)
+    periods = df.groupBy(feed.alias("feed"), F.date_trunc(period, stamp).alias("period")).agg(
+        F.min(stamp).cast("string").alias("first"),
+        F.max(stamp).cast("string").alias("last"),
+        F.count("*").alias("size"),
+        F.min(file_time).alias("oldest_file"),
+        F.max(file_time).alias("newest_file"),
+    )
 
     batches = []
-    for feed_name, start, first, last, count in sorted(listed):
-        in_period = stamp.between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
-        label = f"{feed_name}-{start}"
-        batches.append(Delivery(label, f"{label}-{count}", df.where((feed == feed_name) & in_period)))
-    return batches
+    for found in periods.withColumn("period", F.unix_seconds("period")).collect():
+        if found.period is None:
+            raise ValueError(f"cannot batch by {period!r}: it is not a calendar period, or {delivered_at} is null")
+        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (found.first, found.last))
+        in_files = file_time.between(found.oldest_file, found.newest_file)
+        rows = df.where(in_files & (feed == found.feed) & stamp.between(first, last))
+        opening = f"{found.feed}-{_digits(found.first)}"
+        batches.append(Delivery(opening, f"{opening}-{_digits(found.last)}-{found.size}", rows))
+    return sorted(batches, key=lambda batch: batch.opening)

@@ -32,7 +32,11 @@ class Pace:
 
     @property
     def source_options(self) -> dict[str, str]:
-        return {} if self.files_per_batch is None else {"maxFilesPerTrigger": str(self.files_per_batch)}
+        """The options for a file stream, which by default would ignore a file that is a week older than the newest."""
+        options = {"maxFileAge": "36500d"}
+        if self.files_per_batch is not None:
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
+        return options
 
 
 CATCH_UP = Pace()

@@ -1,10 +1,14 @@
 """Loads give the same tables however they are batched, repeated or interrupted."""
 
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from funnelbook import open_inputs
 from funnelbook.plans import history, loads
+from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.tables import StoredTable
 from tests.support import (
     Interrupted,
@@ -86,6 +90,24 @@ def test_the_ledger_load_resumes_and_can_be_batched_anew(spark, tmp_path, monkey
         assert_matches_definition(totals, "ledger_incremental_load", tables)
 
 
+def test_a_batch_reads_only_the_files_of_its_period(spark, tmp_path):
+    for year in (2023, 2024, 2025):
+        write_rows(tmp_path, "ledger", [line(year, loaded_at=f"{year}-06-01")])
+    for number, file in enumerate(sorted(tmp_path.glob("*/*.parquet"))):
+        os.utime(file, (number, number))
+
+    for batch in deliveries(open_inputs(spark, tmp_path).read("ledger"), F.lit("load"), "loaded_at", "year"):
+        assert len(batch.rows.collect()) == 1
+        scan = batch.rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() == 1
+
+
+def test_a_load_takes_stacked_sources(spark, tmp_path):
+    tables = write_tables(tmp_path, ledger=DELIVERIES)
+    totals = loads.ledger_incremental_load(spark, {"ledger": [f"{tables}/ledger.parquet"] * 2})
+    assert_matches_definition(totals, "ledger_incremental_load", tables)
+
+
 def test_an_unknown_period_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="fortnight"):
         loads.ledger_incremental_load(spark, write_tables(tmp_path, ledger=DELIVERIES), "fortnight")

@@ -8,7 +8,7 @@ from funnelbook.sources.inputs import folder_places
 from tests.support import LABEL_RULES, assert_same_rows, database, deal, line, rows_of, write_tables
 
 
-def judge(folder, predictions, sql: str) -> tuple:
+def evaluate(folder, predictions, sql: str) -> tuple:
     tables = database(folder)
     tables.register("predictions", predictions.toArrow())
     return tables.sql(sql).fetchall()[0]
@@ -20,7 +20,7 @@ def samples(data_dir, request):
 
 
 def test_win_model_ranks_won_deals_above_lost_ones(spark, samples):
-    area_under_curve, invalid = judge(
+    area_under_curve, invalid = evaluate(
         samples,
         models.deal_win_model(spark, samples),
         """
@@ -38,7 +38,7 @@ def test_win_model_ranks_won_deals_above_lost_ones(spark, samples):
 
 
 def test_days_model_beats_the_median(spark, samples):
-    error, error_of_median = judge(
+    error, error_of_median = evaluate(
         samples,
         models.days_to_close_model(spark, samples),
         """
@@ -54,7 +54,7 @@ def test_days_model_beats_the_median(spark, samples):
 
 
 def test_product_type_model_beats_the_funnel_alone(spark, samples):
-    accuracy, by_funnel = judge(
+    accuracy, by_funnel = evaluate(
         samples,
         models.product_type_model(spark, samples),
         """
@@ -69,7 +69,7 @@ def test_product_type_model_beats_the_funnel_alone(spark, samples):
 
 
 def test_subcategory_model_beats_the_subsidiary_alone(spark, samples):
-    accuracy, by_subsidiary, unscored = judge(
+    accuracy, by_subsidiary, unscored = evaluate(
         samples,
         models.ledger_subcategory_model(spark, samples),
         """
@@ -88,7 +88,7 @@ def test_subcategory_model_beats_the_subsidiary_alone(spark, samples):
 
 
 def test_forecast_beats_the_mean_month(spark, data_dir):
-    error, error_of_mean, misreported = judge(
+    error, error_of_mean, misreported = evaluate(
         data_dir / "sf0.1",
         models.sales_forecast(spark, data_dir / "sf0.1"),
         """

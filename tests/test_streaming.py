@@ -1,5 +1,6 @@
 """Streams reach the result of their definition across batches, restarts and failures, in any order of arrival."""
 
+import os
 import random
 
 import pytest
@@ -75,6 +76,15 @@ def test_a_stream_starts_on_an_empty_folder_and_leaves_the_session_as_it_was(spa
     assert spark.conf.getAll == before
 
 
+def test_a_file_that_lands_with_an_old_time_still_counts(spark, tmp_path):
+    landing = tmp_path / "in"
+    write_rows(landing, "raw_deals", [version(1, "2025-01-01", "a")])
+    streaming.stream_deal_state(spark, landing, output=tmp_path / "out")
+    write_rows(landing, "raw_deals", [version(2, "2020-01-01", "a")])
+    os.utime(max(landing.glob("*/*.parquet")), (1, 1))
+    assert streaming.stream_deal_state(spark, landing, output=tmp_path / "out").count() == 2
+
+
 def test_a_stream_reads_a_catalog_table(spark, data_dir):
     spark.read.parquet(str(data_dir / "sf0.001" / "raw_deals.parquet")).write.saveAsTable("landed_deals")
     states = streaming.stream_deal_state(spark, {"raw_deals": Location(table="landed_deals")})
