@@ -1,6 +1,7 @@
 """Runs one job from the command line."""
 
 import argparse
+import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -52,7 +53,8 @@ def _job_parameters(job: Callable, arguments: argparse.Namespace, config: Config
     if arguments.files_per_batch or arguments.interval:
         demanded["pace"] = Pace(arguments.files_per_batch, arguments.interval)
     if refused := [name for name in demanded if name not in accepted]:
-        raise ValueError(f"{arguments.job} takes no {' or '.join(refused)}; it takes: {', '.join(accepted) or 'nothing'}")
+        takes = ", ".join(accepted) or "no parameters"
+        raise ValueError(f"{arguments.job} does not take {' or '.join(refused)}; it takes {takes}")
     return {name: value for name, value in where_accepted.items() if name in accepted} | demanded
 
 
@@ -75,6 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not source:
         parser.error("name the inputs with --source, or as tables in --config")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("funnelbook").setLevel(logging.INFO)
     try:
         result = job(build_session(f"funnelbook {arguments.job}"), source, **parameters)
     except SchemaError as error:

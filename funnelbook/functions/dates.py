@@ -11,6 +11,11 @@ def today(as_of: date | None = None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of.isoformat()).cast("date")
 
 
+def is_before(moment: str, day: date) -> Column:
+    """True if the date or timestamp lies before that day; null if there is none."""
+    return F.col(moment) < today(day)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Signed number of midnights from ``start`` to ``end``; the time of day plays no role."""
     return F.datediff(end, start)

@@ -33,7 +33,8 @@ def first_date_within(
         .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _days"))
     )
     opening = F.unix_date(start)
-    probes = events.withColumn("_period", F.explode_outer(F.sequence(_period(opening), _period(opening + horizon_days))))
+    periods = F.sequence(_period(opening), _period(opening + horizon_days))
+    probes = events.withColumn("_period", F.explode_outer(periods))
     met = (
         enrich(probes, {(*keys, "_period"): calendars}, spread_by=events.columns, costly=True)
         .withColumn("_from", F.greatest(opening, F.col("_period") * _PERIOD_DAYS))

@@ -1,27 +1,41 @@
-"""A naive Bayes classifier that is trained by one aggregation and applied without a shuffle.
+"""A naive Bayes classifier that is trained by aggregation and applied without a shuffle.
 
 MLlib's version adds the same count to every label, so a word seen once speaks loudly for the rarest labels. Here a
 feature's labels are pulled towards the overall shares instead, which keeps rare words, such as firm names, quiet.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelbook.functions.features import words
+
 # The size of the model, whatever the data: features are hashed into as many slots as this leaves for each label.
 _MODEL_WEIGHTS = 2**22
 # A feature must be seen this often before its own labels count as much as the overall shares.
 _PRIOR_ROWS = 20
 
 
-def naive_bayes(training: DataFrame, features: Column, label: str) -> Column:
+def _slot_counts(training: DataFrame, label: str, text: str, attributes: Sequence[Column], slots: int) -> DataFrame:
+    """Count the rows per label and feature slot. Texts and attributes repeat, so they are counted, then split."""
+    named = {f"attribute_{index}": attribute for index, attribute in enumerate(attributes)}
+    by_text = training.groupBy(label, text).count().select(label, "count", F.explode(words(text)))
+    by_attributes = training.withColumns(named).groupBy(label, *named).count()
+    features = by_text.union(by_attributes.select(label, "count", F.explode(F.array(*named))))
+    return features.groupBy(label, F.pmod("col", slots).alias("slot")).agg(F.sum("count").alias("count"))
+
+
+def naive_bayes(training: DataFrame, label: str, text: str, attributes: Sequence[Column]) -> Column:
     """Learn from ``training`` and return the most likely label as a column; it is null if there was nothing to learn.
 
     Args:
-        features: A non-empty array of integer hashes.
         label: A text column without nulls whose values come from a lookup.
+        text: A column whose words are features.
+        attributes: At least one further feature, as an integer hash.
     """
     totals = training.groupBy(label).count().toArrow().sort_by(label)
     if not len(totals):
@@ -29,24 +43,23 @@ def naive_bayes(training: DataFrame, features: Column, label: str) -> Column:
     labels = totals[label].combine_chunks()
     shares = totals["count"].to_numpy() / pc.sum(totals["count"]).as_py()
 
-    slot_count = _MODEL_WEIGHTS // len(labels)
-    seen = training.select(label, F.explode(features).alias("feature"))
-    counts = seen.groupBy(label, F.pmod("feature", slot_count).alias("slot")).count().toArrow()
+    slots = _MODEL_WEIGHTS // len(labels)
+    counts = _slot_counts(training, label, text, attributes, slots).toArrow()
     used_slots, rows = np.unique(counts["slot"].to_numpy(), return_inverse=True)
     columns = pc.index_in(counts[label], labels).to_numpy()
     # Row 0 stays empty and serves every slot that training has not seen.
     weights = np.zeros((len(used_slots) + 1, len(labels)), dtype=np.float32)
     weights[rows + 1, columns] = np.log1p(counts["count"].to_numpy() / (_PRIOR_ROWS * shares[columns]))
-    row_of_slot = np.zeros(slot_count, dtype=np.int32)
+    row_of_slot = np.zeros(slots, dtype=np.int32)
     row_of_slot[used_slots] = np.arange(1, len(weights))
     model = training.sparkSession.sparkContext.broadcast((weights, row_of_slot))
 
     @F.arrow_udf("string")
-    def most_likely(hashes: pa.Array) -> pa.Array:
+    def most_likely(features: pa.Array) -> pa.Array:
         weights, row_of_slot = model.value
-        offsets = hashes.offsets.to_numpy()
-        slots = hashes.flatten().to_numpy() % slot_count
-        evidence = np.add.reduceat(weights[row_of_slot[slots]], offsets[:-1] - offsets[0])
+        offsets = features.offsets.to_numpy()
+        of_features = weights[row_of_slot[features.flatten().to_numpy() % slots]]
+        evidence = np.add.reduceat(of_features, offsets[:-1] - offsets[0])
         return labels.take((evidence + np.log(shares)).argmax(axis=1))
 
-    return most_likely(features)
+    return most_likely(F.concat(words(text), F.array(*attributes)))

@@ -20,15 +20,22 @@ class KeyedTable:
     """A table with one row per key, in which later rows take the place of earlier ones. Null is a key like any other.
 
     Args:
+        schema: The table's columns, which only a writer has to give.
         most_parts: Once the table has this many parts, the next batch rewrites it as one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], most_parts: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        most_parts: int = 24,
     ) -> None:
         self.stored = StoredTable(spark, path, schema)
+        self.schema = schema or self.stored.read().schema
         self.keys = list(keys)
-        self.values = [name for name in schema.names if name not in keys]
+        self.values = [name for name in self.schema.names if name not in keys]
         self.most_parts = most_parts
 
     def has(self, batch_name: str) -> bool:
@@ -62,12 +69,9 @@ class KeyedTable:
 class VersionTable(KeyedTable):
     """Holds the latest version of each id, in whatever order the versions arrive.
 
-    The first column of the schema is the id. Versions compare by the other columns in turn, null being lowest.
+    The id is the only key. Versions compare by the other columns in turn, null being lowest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, most_parts: int = 24) -> None:
-        super().__init__(spark, path, schema, schema.names[:1], most_parts)
-
     def changes(self, batch: DataFrame) -> DataFrame:
         """Return the ids for which ``batch`` holds a later version, with the ``old`` and the ``new`` one as structs."""
         (key,) = self.keys
@@ -101,7 +105,6 @@ class TotalsTable(KeyedTable):
         rows = deltas.withColumn("is_delta", F.lit(True))
         if self.stored.live_writes:
             rows = stack(rows, self.read())
-        schema = self.stored.schema
-        sums = [F.sum(name).cast(schema[name].dataType).alias(name) for name in self.values]
+        sums = [F.sum(name).cast(self.schema[name].dataType).alias(name) for name in self.values]
         totals = rows.groupBy(*self.keys).agg(*sums, F.bool_or("is_delta").alias("is_touched"))
-        self.upsert(batch_name, totals.where("is_touched").select(*schema.names))
+        self.upsert(batch_name, totals.where("is_touched").select(*self.schema.names))

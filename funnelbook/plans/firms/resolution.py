@@ -13,9 +13,9 @@ from funnelbook.functions.money import total, total_or_zero
 from funnelbook.functions.names import name_key, without_accents
 from funnelbook.operators.asof import first_date_within
 from funnelbook.operators.components import connected_components
-from funnelbook.operators.joins import enrich
+from funnelbook.operators.joins import enrich, lookup
 from funnelbook.operators.similarity import extension_pairs, one_edit_pairs
-from funnelbook.operators.stacking import stack, stack_labelled
+from funnelbook.operators.stacking import stack_labelled
 from funnelbook.plans.firms.bookings import BOOKING_HORIZON_DAYS, won_deals
 from funnelbook.plans.firms.links import MIN_TYPO_LENGTH
 from funnelbook.plans.ledger.scopes import sales
@@ -86,7 +86,8 @@ def _booked_deals(candidates: DataFrame, records: DataFrame, inputs: Inputs, rul
     wins = wins.withColumn("close_date", F.to_date("close_date"))
     variants = {"crm_name": candidates.select("crm_name", "name")}
     aliases = enrich(named("company", "company_id", "crm_name"), variants, spread_by=["company_id"])
-    sold = sales(inputs, rules, "customer_key", "amount", "gl_date").where("amount > 0")
+    won_amounts = lookup(materialize(wins.select("amount").distinct()))
+    sold = sales(inputs, rules, "customer_key", "amount", "gl_date").join(won_amounts, "amount", "left_semi")
     booked = first_date_within(
         enrich(wins, {"company_id": aliases}, spread_by=["deal_id"]),
         "close_date",
@@ -103,7 +104,7 @@ def _score(confidence: Column) -> Column:
 
 
 def _best_links(candidates: DataFrame, booked: DataFrame) -> DataFrame:
-    """Return one link per name: to its best variant if that scores well enough, or else to itself if it is in the CRM."""
+    """Return one link per name: to its best variant if that scores well enough, else to itself if in the CRM."""
     link = ("booked_deals", "confidence", "crm_name", "matched_by")
     scored = (
         candidates.join(booked, ["name", "crm_name"], "left")

@@ -7,5 +7,6 @@ with records as (
 select
     company_id,
     customer_key,
-    nullif(array_to_string(if(words[-1] in ('llc', 'inc', 'ltd', 'co', 'corp'), words[:-2], words), ' '), '') as name_key
+    nullif(array_to_string(if(words[-1] in ('llc', 'inc', 'ltd', 'co', 'corp'), words[:-2], words), ' '), '')
+        as name_key
 from (select *, regexp_extract_all(lower(name), '[\p{L}\p{Nd}]+') as words from records)

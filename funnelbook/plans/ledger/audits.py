@@ -1,14 +1,12 @@
 """Audits of the links that the reports rely on, and of the two definitions of the division's business."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.functions.logic import classify, holds
 from funnelbook.functions.money import total
 from funnelbook.operators.joins import enrich, lookup
-from funnelbook.operators.stacking import stack, stack_labelled
+from funnelbook.operators.stacking import stack_labelled
 from funnelbook.plans.ledger.scopes import (
     division_subsidiaries,
     in_subcategory,
@@ -16,112 +14,84 @@ from funnelbook.plans.ledger.scopes import (
     is_posted,
     is_sale,
 )
+from funnelbook.plans.ledger.totals import DATE_SPAN, MEASURED, line_totals
 from funnelbook.rules import DEFAULT_RULES, Rules
-from funnelbook.sources.inputs import Source, open_inputs
-
-# For each fact table, its link columns and the lookup that has a column of the same name.
-LINKS = {
-    "deals": {"stage_id": "stages", "contact_id": "contacts", "company_id": "companies"},
-    "ledger": {
-        "product_code": "products",
-        "product_key": "products",
-        "customer_code": "ledger_customers",
-        "customer_key": "ledger_customers",
-        "subsidiary_id": "subsidiaries",
-    },
-}
-
-
-class _JoinPaths(NamedTuple):
-    table: str
-    key: str
-    code: str
-
-
-_JOIN_PATHS = {
-    "product": _JoinPaths("products", "product_key", "product_code"),
-    "customer": _JoinPaths("ledger_customers", "customer_key", "customer_code"),
-}
+from funnelbook.sources.inputs import Inputs, Source, open_inputs
+
+# Each link is a fact table, one of its columns, and the lookup that has a column of the same name.
+LINKS = (
+    ("deals", "stage_id", "stages"),
+    ("deals", "contact_id", "contacts"),
+    ("deals", "company_id", "companies"),
+    ("ledger", "product_code", "products"),
+    ("ledger", "product_key", "products"),
+    ("ledger", "customer_code", "ledger_customers"),
+    ("ledger", "customer_key", "ledger_customers"),
+    ("ledger", "subsidiary_id", "subsidiaries"),
+)
 
 
-def _link_values(df: DataFrame, fact: str, side: str) -> DataFrame:
-    """Return a row per row and column of ``df``, with the value as ``id`` or ``code`` and a 1 in the column ``side``."""
-    entries = [
-        f"'{fact}.{name}', NULL, {name}" if kind == "string" else f"'{fact}.{name}', {name}, NULL"
-        for name, kind in df.dtypes
-    ]
-    return df.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (link, id, code)", f"1 AS {side}")
+def _link_values(inputs: Inputs, fact: str, column: str, table: str) -> DataFrame:
+    """Return the fact ``rows`` and the lookup ``matches`` of each value of a link; ``matches`` is null for null."""
+    sides = stack_labelled("side", {"fact": inputs.read(fact, column), "lookup": inputs.read(table, column)})
+    counts = sides.groupBy(column).agg(F.expr("count_if(side = 'fact') AS rows"), F.count("*").alias("both"))
+    return counts.selectExpr("rows", f"if({column} IS NULL, NULL, both - rows) AS matches")
 
 
 def join_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Audit every lookup from deals and ledger lines for missing values, orphans and multiplied rows.
 
-    The joins are never made. Each table is read once, the rows of both sides are counted per value in one
-    aggregation, and the size of a join follows from those counts.
+    The joins are never made. Each link reads its one column from both sides and counts their rows per value, and
+    the size of the join follows from those counts.
     """
     inputs = open_inputs(spark, source)
-    sides = []
-    for fact, lookups in LINKS.items():
-        sides.append(_link_values(inputs.read(fact, *lookups), fact, "in_fact"))
-        for table in dict.fromkeys(lookups.values()):
-            columns = [column for column in lookups if lookups[column] == table]
-            sides.append(_link_values(inputs.read(table, *columns), fact, "in_lookup"))
-    names = [f"{fact}.{column}" for fact, lookups in LINKS.items() for column in lookups]
-    even_if_empty = spark.tvf.explode(F.lit(names)).toDF("link")
-
-    values = (
-        stack(*sides, even_if_empty)
-        .groupBy("link", "id", "code")
-        .agg(F.count("in_fact").alias("rows"), F.count("in_lookup").alias("matches"))
-    )
-    rows = F.col("rows")
-    matches = F.when(F.isnotnull("id") | F.isnotnull("code"), F.col("matches"))
-    classes = {
-        "null_rows": matches.isNull(),
-        "orphan_rows": matches == 0,
-        "single_rows": matches == 1,
-        "multiple_rows": matches > 1,
+    rows, matches = F.col("rows"), F.col("matches")
+    counted = {
+        "fact_rows": rows,
+        "null_rows": F.when(matches.isNull(), rows),
+        "orphan_rows": F.when(matches == 0, rows),
+        "single_rows": F.when(matches == 1, rows),
+        "multiple_rows": F.when(matches > 1, rows),
+        "joined_rows": rows * F.greatest(matches, F.lit(1)),
     }
-    return values.groupBy("link").agg(
-        F.sum(rows).alias("fact_rows"),
-        *(F.sum(F.when(condition, rows).otherwise(0)).alias(name) for name, condition in classes.items()),
-        F.sum(rows * F.greatest(matches, F.lit(1))).alias("joined_rows"),
-    )
-
+    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counted.items()]
+    links = {f"{fact}.{column}": _link_values(inputs, fact, column, table) for fact, column, table in LINKS}
+    return stack_labelled("link", {link: values.agg(*totals) for link, values in links.items()})
 
-def ledger_join_path_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure whether a line's code and its key lead to the same product, and to the same customer."""
-    inputs = open_inputs(spark, source)
-    members = stack_labelled(
-        "dimension",
-        {name: inputs.read(table, key, code).toDF("key", "code") for name, (table, key, code) in _JOIN_PATHS.items()},
-    )
-    by_key = members.selectExpr("dimension", "key", "code AS code_of_key", "true AS key_found")
-    by_code = members.groupBy("dimension", "code").agg(F.count("*").alias("code_matches"))
 
-    entries = ", ".join(f"'{name}', {paths.key}, {paths.code}" for name, paths in _JOIN_PATHS.items())
-    booked = (
-        inputs.read("ledger", "amount", "product_key", "product_code", "customer_key", "customer_code")
-        .selectExpr("amount", f"stack({len(_JOIN_PATHS)}, {entries}) AS (dimension, key, code)")
-        .groupBy("dimension", "key", "code")
-        .agg(F.count("*").alias("line_count"), total("amount").alias("total_amount"))
-    )
-    lookups = {("key", "dimension"): by_key, ("code", "dimension"): by_code}
+def _path_verdicts(inputs: Inputs, table: str, key: str, code: str) -> DataFrame:
+    """Total the ledger by where its ``key`` and its ``code`` lead in one dimension."""
+    members = inputs.read(table, key, code)
+    lookups = {
+        key: members.selectExpr(key, f"{code} AS code_of_key", "true AS key_found"),
+        code: members.groupBy(code).agg(F.count("*").alias("code_matches")),
+    }
+    booked = line_totals(inputs.read("ledger", key, code, *MEASURED), key, code).drop(*DATE_SPAN)
     key_fails, code_fails = F.isnull("key_found"), F.isnull("code_matches")
     verdicts = {
         "neither": key_fails & code_fails,
         "key_only": code_fails,
         "code_only": key_fails,
-        "conflict": ~F.col("code").eqNullSafe(F.col("code_of_key")),
+        "conflict": ~F.col(code).eqNullSafe(F.col("code_of_key")),
         "ambiguous": F.col("code_matches") > 1,
     }
     return (
-        enrich(booked, lookups, spread_by=["key", "code"], costly=True)
-        .groupBy("dimension", classify(verdicts, "agree").alias("verdict"))
+        enrich(booked, lookups, spread_by=[key, code], costly=True)
+        .groupBy(classify(verdicts, "agree").alias("verdict"))
         .agg(F.sum("line_count").alias("line_count"), total("total_amount").alias("total_amount"))
     )
 
 
+def ledger_join_path_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure whether a line's code and its key lead to the same product, and to the same customer."""
+    inputs = open_inputs(spark, source)
+    dimensions = {
+        "product": _path_verdicts(inputs, "products", "product_key", "product_code"),
+        "customer": _path_verdicts(inputs, "ledger_customers", "customer_key", "customer_code"),
+    }
+    return stack_labelled("dimension", dimensions)
+
+
 def ledger_scope_reconciliation(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Split the whole ledger by the five conditions on which the review by entity and the review by product differ."""
     inputs = open_inputs(spark, source)

@@ -28,7 +28,8 @@ def deal_extract_upsert(
     """
     raw = open_inputs(spark, source).read("raw_deals")
     folder = output_folder(spark, output, "deals")
-    current = VersionTable(spark, files.join(folder, "current_deals"), raw.select("deal_id", *_VERSION).schema)
+    schema = raw.select("deal_id", *_VERSION).schema
+    current = VersionTable(spark, files.join(folder, "current_deals"), ["deal_id"], schema)
     set_aside = StoredTable(spark, files.join(folder, "rows_without_id"), raw.schema)
 
     extract = F.when(F.col("extract_kind") == FULL, FULL).otherwise(INCREMENTAL)

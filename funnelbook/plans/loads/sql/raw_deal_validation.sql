@@ -3,7 +3,8 @@ with typed as (
         *,
         trim(amount, ' ') as amount_text,
         lower(trim(is_closed_won, ' ')) as flag_text,
-        if(regexp_full_match(amount_text, '-?[0-9]{1,17}([.][0-9]{1,2})?'), amount_text, null)::decimal(19, 2) as number,
+        regexp_full_match(amount_text, '-?[0-9]{1,17}([.][0-9]{1,2})?') as is_number,
+        if(is_number, amount_text, null)::decimal(19, 2) as number,
         case flag_text when 'true' then 1 when 'false' then 0 end as flag
     from raw_deals
 )

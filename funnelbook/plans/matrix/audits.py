@@ -13,7 +13,7 @@ from funnelbook.sources.inputs import Source, open_inputs
 
 
 def matrix_coverage_audit(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Account for every curated deal once: the first reason that keeps it off the grid, and whether it is cross-sold."""
+    """Account for every curated deal once: what first keeps it off the grid, and whether it is cross-sold."""
     inputs = open_inputs(spark, source)
     stages = (
         ruled_stages(inputs)

@@ -9,9 +9,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelbook.functions.dates import days_between
+from funnelbook.functions.dates import days_between, is_before
+from funnelbook.functions.features import categories, size_bands
 from funnelbook.plans.matrix.details import is_won, outcome
-from funnelbook.plans.models.features import TRAINING_CUTOFF, categories, is_before, size_bands
+from funnelbook.rules import TRAINING_CUTOFF
 from funnelbook.sources.inputs import Source, open_inputs
 
 AMOUNTS = ("amount", "estimated_value")
@@ -26,7 +27,7 @@ _FIT = {"standardization": False, "maxIter": 50, "tol": 1e-4}
 
 def _split(deals: DataFrame, predictors: tuple[str, ...], label: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Return the labelled deals from before the cut-off and all deals from it on, both with ``features``."""
-    terms = deals.withColumn("terms", F.concat(categories(*predictors), size_bands(*AMOUNTS)))
+    terms = deals.withColumn("terms", F.array(*categories(*predictors), *size_bands(*AMOUNTS)))
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS).transform(terms)
     is_past = is_before("created_at_utc", cutoff)
     return hashed.where(is_past & F.isnotnull(label)), hashed.where(~is_past)

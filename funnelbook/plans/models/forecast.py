@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from funnelbook.functions.dates import month_label, month_number, month_number_of, numbered_month
 from funnelbook.functions.money import MONEY_TOTAL, total_or_zero
 from funnelbook.plans.ledger.scopes import sales
-from funnelbook.rules import DEFAULT_RULES, Rules
+from funnelbook.rules import DEFAULT_RULES, FORECAST_CUTOFF, Rules
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.workspace import materialize
 
-FORECAST_CUTOFF = date(2025, 7, 1)
-
 _CURVE_MONTHS = 36
 # A month counts half as much for a subsidiary's share as the month this much later.
 _SHARE_HALF_LIFE_MONTHS = 12

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelbook.functions.dates import is_before
+from funnelbook.functions.features import categories, size_bands
 from funnelbook.functions.logic import holds
 from funnelbook.operators.bayes import naive_bayes
 from funnelbook.operators.joins import lookup
-from funnelbook.plans.models.features import TRAINING_CUTOFF, categories, is_before, size_bands, words
-from funnelbook.rules import DEFAULT_RULES, Rules
+from funnelbook.rules import DEFAULT_RULES, TRAINING_CUTOFF, Rules
 from funnelbook.sources.inputs import Source, open_inputs
 
 
@@ -30,8 +31,8 @@ def product_type_model(
         .withColumn("known_type", known_type)
     )
     is_training = holds(is_before("created_at_utc", cutoff)) & F.isnotnull("known_type")
-    features = F.concat(words("deal_name"), categories(*attributes), size_bands(*amounts))
-    predicted = naive_bayes(deals.where(is_training), features, "known_type")
+    features = categories(*attributes) + size_bands(*amounts)
+    predicted = naive_bayes(deals.where(is_training), "known_type", "deal_name", features)
     return deals.where(~is_training).select("deal_id", "known_type", predicted.alias("predicted_type"))
 
 
@@ -43,6 +44,6 @@ def ledger_subcategory_model(spark: SparkSession, source: Source, cutoff: date =
     ledger = inputs.read("ledger", "line_id", "gl_date", "product_key", "line_description", "amount", *attributes)
     lines = ledger.join(lookup(products), "product_key", "left")
     is_training = holds(is_before("gl_date", cutoff)) & F.isnotnull("known_subcategory")
-    features = F.concat(words("line_description"), categories(*attributes), size_bands("amount"))
-    predicted = naive_bayes(lines.where(is_training), features, "known_subcategory")
+    features = categories(*attributes) + size_bands("amount")
+    predicted = naive_bayes(lines.where(is_training), "known_subcategory", "line_description", features)
     return lines.where(~is_training).select("line_id", "known_subcategory", predicted.alias("predicted_subcategory"))

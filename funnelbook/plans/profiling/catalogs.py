@@ -38,7 +38,7 @@ def stage_catalog(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
 
 
 def closed_stage_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which closed flags and probabilities go with which labels, to judge whether "lost" can be inferred."""
+    """Show which closed flags and probabilities go with which labels, to see whether "lost" can be inferred."""
     stages = open_inputs(spark, source).read("stages", "is_closed", "probability", "stage_label")
     return stages.where("is_closed IS NOT NULL").distinct().orderBy("is_closed", "probability")
 

@@ -11,6 +11,10 @@ from datetime import date
 # The day as of which the standard reports are stated unless the caller names another.
 REPORTING_DATE = date(2026, 1, 1)
 
+# Unless the caller names other days, the models and the sales forecast learn from the rows before these.
+TRAINING_CUTOFF = date(2025, 1, 1)
+FORECAST_CUTOFF = date(2025, 7, 1)
+
 # Membership tier codes and the names that reports show for them.
 TIER_NAMES = {
     "Standard": "Full Member",

@@ -120,22 +120,24 @@ class Inputs:
         if place.table:
             arriving = reader.table(place.table)
         else:
-            schema = self._landed_schema(place) or declared
+            schema = self._stream_schema(declared, place)
             arriving = reader.format(place.format).schema(schema).load(files.watchable(self.spark, place.path))
         is_text = place.format in _TEXT_FORMATS
         return conform(place.adapt(arriving), name, declared.names, is_text).select(*declared.names)
 
-    def _landed_schema(self, place: Location) -> StructType | None:
-        """Return the schema of the files that have landed so far, or None if there are none yet.
+    def _stream_schema(self, declared: StructType, place: Location) -> StructType:
+        """Return the declared schema, unless the files that have landed so far differ from it.
 
-        A file stream fills a column that its files lack with nulls, so only this schema can reveal the gap.
+        A file stream would fill a missing column with nulls, so such files are read as they are and then converted
+        or refused like any other input.
         """
         try:
-            return place.load(self.spark).schema
+            landed = place.load(self.spark).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
+                return declared
             raise
+        return declared if not place.columns and all(column in landed for column in declared) else landed
 
 
 Source = str | os.PathLike | Mapping[str, Place | Sequence[Place]] | Inputs

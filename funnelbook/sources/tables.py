@@ -4,6 +4,7 @@ Every write goes to a new numbered folder and counts once Spark has left its ``_
 therefore see a write whole or not at all, and nothing is overwritten or deleted. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from funnelbook.sources import files
 
+log = logging.getLogger(__name__)
+
 # The folder of a write doubles as a partition column, whose values sort in the order of writing.
 WRITE = "write"
 _FOLDER = re.compile(rf"{WRITE}=(\d+)-(part|whole)-([\w.-]+)")
@@ -103,6 +106,7 @@ class StoredTable:
         writer.partitionBy(*self.partition_by).parquet(files.join(self.path, write.folder))
         self._finished.append(write)
         self.schema = rows.schema
+        log.info("wrote %s", files.join(self.path, write.folder))
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -31,7 +31,7 @@ def stream_deal_state(
     states = latest_per_key(records, "deal_id", precedence(*_STATE), *history).select(
         "deal_id", *_STATE, "modified_at", "first_extracted_at", "delivery_count"
     )
-    table = KeyedTable(spark, files.join(folder, "current"), states.schema, ["deal_id"])
+    table = KeyedTable(spark, files.join(folder, "current"), ["deal_id"], states.schema)
 
     def apply_batch(name: str, changed: DataFrame) -> None:
         if table.has(name):
@@ -65,9 +65,9 @@ def stream_stage_crosstab(
     records = inputs.stream("raw_deals", pace.source_options).select("deal_id", *precedence("stage_id", "is_archived"))
     cells = lookup(listed_cells(inputs, rules))
 
-    deals = VersionTable(spark, files.join(folder, "deals"), records.schema)
+    deals = VersionTable(spark, files.join(folder, "deals"), ["deal_id"], records.schema)
     stage_schema = StructType.fromDDL("stage_id string, deal_count long")
-    by_stage = TotalsTable(spark, files.join(folder, "stages"), stage_schema, ["stage_id"])
+    by_stage = TotalsTable(spark, files.join(folder, "stages"), ["stage_id"], stage_schema)
     cell_schema = StructType.fromDDL("pipeline_label string, stage_label string, deal_count long")
     published = StoredTable(spark, files.join(folder, "counts"), cell_schema)
 
@@ -78,7 +78,8 @@ def stream_stage_crosstab(
                 by_stage.add(name, _stage_moves(changes))
                 deals.apply(name, changes)
         occupied = by_stage.read().where("deal_count > 0").join(cells, "stage_id")
-        published.replace(occupied.groupBy("pipeline_label", "stage_label").agg(F.sum("deal_count").alias("deal_count")))
+        counts = occupied.groupBy("pipeline_label", "stage_label").agg(F.sum("deal_count").alias("deal_count"))
+        published.replace(counts)
 
     run_stream(records, apply_batch, folder, pace)
     return published.read()
@@ -93,7 +94,7 @@ def stream_orphan_monitor(
     records = inputs.stream("raw_deals", pace.source_options)
     quarantine = StoredTable(spark, files.join(folder, "quarantine"), records.schema)
     schema = StructType.fromDDL("extract_date date, extract_kind string, row_count long, orphan_count long")
-    daily = TotalsTable(spark, files.join(folder, "daily_counts"), schema, ["extract_date", "extract_kind"])
+    daily = TotalsTable(spark, files.join(folder, "daily_counts"), ["extract_date", "extract_kind"], schema)
 
     def apply_batch(name: str, batch: DataFrame) -> None:
         quarantine.put(name, batch.where("is_orphan").drop("is_orphan"))

@@ -32,7 +32,7 @@ def stream_ledger_daily_totals(
 
     seen = LineTable(spark, files.join(folder, "lines"), lines.schema)
     schema = StructType.fromDDL(f"gl_date date, subsidiary_id long, line_count long, total_amount {MONEY_TOTAL}")
-    totals = TotalsTable(spark, files.join(folder, "totals"), schema, _DAY)
+    totals = TotalsTable(spark, files.join(folder, "totals"), _DAY, schema)
 
     def apply_batch(name: str, batch: DataFrame) -> None:
         with cached(batch):

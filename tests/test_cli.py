@@ -49,10 +49,10 @@ def test_other_parameters_are_typed(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
 
 
-@pytest.mark.parametrize("arguments", [["stage_map"], ["stage_map", "--source", "x", "--as-of", "2026-01-01"], ["nope"]])
+@pytest.mark.parametrize("arguments", ["stage_map", "stage_map --source x --as-of 2026-01-01", "no_such_job"])
 def test_unusable_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())
 
 
 def test_the_example_configuration_is_valid_and_a_misspelt_rule_is_not(tmp_path):

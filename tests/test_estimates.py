@@ -58,9 +58,10 @@ def test_trailing_customers(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    groups = database(data_dir / "sf0.1").sql(
-        "select (subsidiary_id, source_type), list(amount order by amount) from ledger where amount is not null group by 1"
-    )
+    groups = database(data_dir / "sf0.1").sql("""
+        select (subsidiary_id, source_type), list(amount order by amount)
+        from ledger where amount is not null group by 1
+    """)
     amounts_of = dict(groups.fetchall())
     estimated = rows_of(estimates.approx_amount_quantiles(spark, data_dir / "sf0.1"))
     assert len(estimated) == len(amounts_of)
@@ -82,7 +83,8 @@ def test_amount_quantiles_keep_the_cents_of_huge_amounts(spark, tmp_path):
 
 def test_heavy_customers_among_many_rare_ones(spark):
     code = "CASE WHEN id % 1000 < 330 THEN 'third' WHEN id % 1000 < 335 THEN 'just in' WHEN id % 1000 < 338 THEN 'out'"
-    lines = spark.range(0, 1_100_000, 1, 20).selectExpr(f"if(id < 1e6, {code} ELSE string(id) END, NULL) AS customer_code")
+    code_or_null = f"if(id < 1e6, {code} ELSE string(id) END, NULL) AS customer_code"
+    lines = spark.range(0, 1_100_000, 1, 20).selectExpr(code_or_null)
     heavy = dict(rows_of(estimates.approx_heavy_customers(spark, {"ledger": lines})))
     assert heavy == pytest.approx({"third": 330_000, "just in": 5_000}, abs=1_000)
 
@@ -90,8 +92,8 @@ def test_heavy_customers_among_many_rare_ones(spark):
 def test_win_chances_on_the_sample_tables(spark, data_dir):
     tables = database(data_dir / "sf0.01")
     moves = [row[:3] for row in tables.sql(sql_definition("stage_transitions")).fetchall()]
-    closing = "select stage_id, max(probability) from stages where is_closed = 'true' and probability in (0, 1) group by 1"
-    results = dict(tables.sql(closing).fetchall())
+    closing = "select stage_id, probability from stages where is_closed = 'true' and probability in (0, 1)"
+    results = dict(sorted(tables.sql(closing).fetchall()))
     stages = sorted({stage_id for move in moves for stage_id in move[:2]})
     steps = np.zeros((len(stages), len(stages)))
     for source, target, count in moves:

@@ -107,8 +107,9 @@ def test_resolution_recovers_planted_firms(spark, tmp_path):
     sales = [line(n, customer_key=n, amount=n) for n in customers]
     tables = firm_tables(tmp_path, companies, customers, ledger=sales)
 
+    resolved = firms.customer_company_resolution(spark, tables)
     found, planted = defaultdict(list), defaultdict(list)
-    for *record, firm in rows_of(firms.customer_company_resolution(spark, tables), "record_type", "record_id", "firm_id"):
+    for *record, firm in rows_of(resolved, "record_type", "record_id", "firm_id"):
         found[firm].append(tuple(record))
         planted[record[1] % 1_000].append(tuple(record))
     found_pairs, true_pairs = ({p for group in by.values() for p in combinations(group, 2)} for by in (found, planted))

@@ -132,7 +132,8 @@ def test_validation_keeps_raw_text_in_the_quarantine_and_replaces_both_tables(sp
 
 def test_the_history_table_is_replaced_and_a_return_is_a_new_stay(spark, tmp_path):
     moves = [("01", "a"), ("02", "a"), ("03", "a"), ("03", "b"), ("10", "a")]
-    tables = write_tables(tmp_path / "in", raw_deals=[version(1, f"2025-12-{day}", stage_id) for day, stage_id in moves])
+    versions = [version(1, f"2025-12-{day}", stage_id) for day, stage_id in moves]
+    tables = write_tables(tmp_path / "in", raw_deals=versions)
     for _ in range(2):
         history.deal_stage_history(spark, tables, output=tmp_path / "out")
     stays = rows_of(stored(spark, tmp_path / "out", "stage_history"), "stay_number", "stage_id", "days_in_stage")

@@ -132,7 +132,10 @@ def test_deal_models_score_null_and_unseen_values_from_next_to_no_history(spark,
         deal(1, created_at_utc="2024-01-01", close_date="2024-01-11", is_closed_won=1, product_type="Alpha"),
         deal(2, created_at_utc="2024-01-01", is_closed_lost=1, product_type="None", vertical="Retail"),
     ]
-    new = [{"deal_id": 3, "created_at_utc": "2025-01-01"}, deal(4, created_at_utc="2025-06-01", amount=-5, vertical="?")]
+    new = [
+        {"deal_id": 3, "created_at_utc": "2025-01-01"},
+        deal(4, created_at_utc="2025-06-01", amount=-5, vertical="Unseen"),
+    ]
     tables = write_tables(tmp_path, deals=past[:past_deals] + new, label_rules=LABEL_RULES)
 
     assert [0 < chance < 1 for *_, chance in rows_of(models.deal_win_model(spark, tables))] == [True] * 2

@@ -73,7 +73,8 @@ def test_lookup_is_broadcast_only_within_its_limit(spark, table):
 
 
 def test_latest_per_key_takes_one_whole_row_with_null_lowest(table):
-    versions = table([(1, 1, "z"), (1, 2, None), (2, None, "a"), (2, None, None), (None, 9, "x")], "k int, t int, v string")
+    rows = [(1, 1, "z"), (1, 2, None), (2, None, "a"), (2, None, None), (None, 9, "x")]
+    versions = table(rows, "k int, t int, v string")
     assert rows_of(latest_per_key(versions, "k", ["t", "v"])) == [(1, 2, None), (2, None, "a")]
 
 

@@ -121,7 +121,7 @@ def test_customer_key_probe(spark, tmp_path, either_size):
     keys = [(1, 7), (1, 8), (1, None), (2, 7)]
     tables = write_tables(
         tmp_path,
-        ledger=[line(1, product_key=product, customer_key=customer, source_type="Journal") for product, customer in keys],
+        ledger=[line(1, product_key=product, customer_key=key, source_type="Journal") for product, key in keys],
         products=[{"product_key": 1, "subcategory_name": "NW Advisory"}, {"product_key": 2}],
         ledger_customers=[{"customer_key": 7, "customer_name": "Alder"}],
     )

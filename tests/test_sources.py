@@ -11,7 +11,7 @@ from funnelbook import Location, SchemaError, open_inputs
 from funnelbook.operators.merging import KeyedTable, TotalsTable, VersionTable
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.workspace import materialize, shared_folder
-from tests.support import Interrupted, interrupted_at_write, rows_of
+from tests.support import Interrupted, assert_same_rows, interrupted_at_write, rows_of
 
 KEY_AND_VALUE = "k long, v long"
 
@@ -104,17 +104,17 @@ def test_a_part_name_cannot_leave_the_table(spark, tmp_path):
 def test_upserts_survive_the_rewrite_into_one_part(spark, tmp_path):
     expected = {}
     for number in range(7):
-        table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(KEY_AND_VALUE), ["k"], most_parts=3)
+        table = KeyedTable(spark, str(tmp_path), ["k"], StructType.fromDDL(KEY_AND_VALUE), most_parts=3)
         changed = {None: number, number % 4: -number}
         table.upsert(f"batch-{number}", spark.createDataFrame(changed.items(), KEY_AND_VALUE))
         table.upsert("batch-0", spark.createDataFrame([(0, 99)], KEY_AND_VALUE))
         expected |= changed
-        assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
+        assert_same_rows(rows_of(KeyedTable(spark, str(tmp_path), ["k"]).read()), expected.items())
         assert len(table.stored.live_writes) <= 3
 
 
 def test_a_merge_stores_only_later_versions(spark, tmp_path, either_size):
-    table = VersionTable(spark, str(tmp_path), StructType.fromDDL(KEY_AND_VALUE))
+    table = VersionTable(spark, str(tmp_path), ["k"], StructType.fromDDL(KEY_AND_VALUE))
     table.merge("first", spark.createDataFrame([(1, 5), (2, 5), (3, None), (5, None)], KEY_AND_VALUE))
     table.merge("second", spark.createDataFrame([(1, 4), (2, 6), (3, 0), (4, 1), (5, None), (None, 9)], KEY_AND_VALUE))
     assert rows_of(table.stored.read("second")) == [(2, 6), (3, 0), (4, 1)]
@@ -122,7 +122,7 @@ def test_a_merge_stores_only_later_versions(spark, tmp_path, either_size):
 
 
 def test_totals_count_a_batch_once_and_write_only_its_keys(spark, tmp_path):
-    table = TotalsTable(spark, str(tmp_path), StructType.fromDDL(KEY_AND_VALUE), ["k"])
+    table = TotalsTable(spark, str(tmp_path), ["k"], StructType.fromDDL(KEY_AND_VALUE))
     table.add("first", spark.createDataFrame([(1, 1), (1, 1), (2, None), (None, 1)], KEY_AND_VALUE))
     for _ in range(2):
         table.add("second", spark.createDataFrame([(None, 5)], KEY_AND_VALUE))

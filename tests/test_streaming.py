@@ -31,7 +31,7 @@ FAILURES = [(name, writes + step) for name, (_, writes) in STREAMS.items() for s
 
 
 @pytest.mark.parametrize(("name", "failing_write"), FAILURES)
-def test_a_stream_resumes_after_failing_in_its_second_batch(spark, data_dir, tmp_path, monkeypatch, name, failing_write):
+def test_a_stream_resumes_after_its_second_batch_fails(spark, data_dir, tmp_path, monkeypatch, name, failing_write):
     samples, landing, output = data_dir / "sf0.001", tmp_path / "in", tmp_path / "out"
     table, _ = STREAMS[name]
     rows = read_rows(samples, table)
