@@ -77,26 +77,32 @@ def _candidates(names: DataFrame) -> DataFrame:
 
 
 def _booked_deals(candidates: DataFrame, records: DataFrame, inputs: Inputs, rules: Rules) -> DataFrame:
-    """Count, for each candidate, the deals won under ``crm_name`` that were soon sold to ``name`` at their amount."""
+    """Count, for each candidate, the deals won under ``crm_name`` that were soon sold to ``name`` at their amount.
 
-    def named(record_type: str, key: str, name: str) -> DataFrame:
-        return records.where(F.col("record_type") == record_type).select("record_id", "name").toDF(key, name)
+    The search runs from the sales back to the wins: a ledger name has few candidates, while a large firm's CRM name
+    may have many variants.
+    """
+
+    def names(record_type: str, key: str, name: str) -> dict[str, DataFrame]:
+        return {key: records.where(F.col("record_type") == record_type).select("record_id", "name").toDF(key, name)}
 
-    wins = won_deals(inputs, rules, "deal_id", "amount", "close_date").where("amount > 0")
-    wins = wins.withColumn("close_date", F.to_date("close_date"))
-    variants = {"crm_name": candidates.select("crm_name", "name")}
-    aliases = enrich(named("company", "company_id", "crm_name"), variants, spread_by=["company_id"])
+    wins = won_deals(inputs, rules, "amount", "close_date").where("amount > 0")
     won_amounts = lookup(materialize(wins.select("amount").distinct()))
+    wins = enrich(wins, names("company", "company_id", "crm_name"), spread_by=["amount", "close_date"])
     sold = sales(inputs, rules, "customer_key", "amount", "gl_date").join(won_amounts, "amount", "left_semi")
-    booked = first_date_within(
-        enrich(wins, {"company_id": aliases}, spread_by=["deal_id"]),
-        "close_date",
-        enrich(sold, {"customer_key": named("customer", "customer_key", "name")}, spread_by=["gl_date", "amount"]),
-        "gl_date",
-        keys=["name", "amount"],
-        horizon_days=BOOKING_HORIZON_DAYS,
+    sold = (
+        enrich(sold, names("customer", "customer_key", "name"), spread_by=["amount", "gl_date"])
+        .select("name", "amount", F.date_sub("gl_date", BOOKING_HORIZON_DAYS).alias("earliest_close"))
+        .distinct()
+        .join(candidates.select("name", "crm_name"), "name")
+    )
+    wins = wins.withColumn("closed_on", F.to_date("close_date"))
+    booked = first_date_within(sold, "earliest_close", wins, "closed_on", ["crm_name", "amount"], BOOKING_HORIZON_DAYS)
+    return (
+        booked.where("closed_on IS NOT NULL")
+        .groupBy("name", "crm_name")
+        .agg(F.count_distinct("amount", "closed_on").alias("booked_deals"))
     )
-    return booked.where("gl_date IS NOT NULL").groupBy("name", "crm_name").agg(F.count("*").alias("booked_deals"))
 
 
 def _score(confidence: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelbook.functions.logic import classify, holds
 from funnelbook.functions.money import total
 from funnelbook.operators.joins import enrich, lookup
-from funnelbook.operators.stacking import stack_labelled
+from funnelbook.operators.stacking import stack, stack_labelled
 from funnelbook.plans.ledger.scopes import (
     division_subsidiaries,
     in_subcategory,
@@ -33,9 +33,10 @@ LINKS = (
 
 def _link_values(inputs: Inputs, fact: str, column: str, table: str) -> DataFrame:
     """Return the fact ``rows`` and the lookup ``matches`` of each value of a link; ``matches`` is null for null."""
-    sides = stack_labelled("side", {"fact": inputs.read(fact, column), "lookup": inputs.read(table, column)})
-    counts = sides.groupBy(column).agg(F.expr("count_if(side = 'fact') AS rows"), F.count("*").alias("both"))
-    return counts.selectExpr("rows", f"if({column} IS NULL, NULL, both - rows) AS matches")
+    in_fact = inputs.read(fact, column).selectExpr(f"{column} AS value", "true AS in_fact")
+    in_lookup = inputs.read(table, column).selectExpr(f"{column} AS value", "false AS in_fact")
+    counts = ("count_if(in_fact) AS rows", "if(value IS NULL, NULL, count_if(NOT in_fact)) AS matches")
+    return in_fact.union(in_lookup).groupBy("value").agg(*map(F.expr, counts)).drop("value")
 
 
 def join_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,18 +46,18 @@ def join_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     the size of the join follows from those counts.
     """
     inputs = open_inputs(spark, source)
-    rows, matches = F.col("rows"), F.col("matches")
+    links = {f"{fact}.{column}": _link_values(inputs, fact, column, table) for fact, column, table in LINKS}
+    even_if_empty = spark.tvf.explode(F.lit(list(links))).toDF("link")
     counted = {
-        "fact_rows": rows,
-        "null_rows": F.when(matches.isNull(), rows),
-        "orphan_rows": F.when(matches == 0, rows),
-        "single_rows": F.when(matches == 1, rows),
-        "multiple_rows": F.when(matches > 1, rows),
-        "joined_rows": rows * F.greatest(matches, F.lit(1)),
+        "fact_rows": "rows",
+        "null_rows": "if(matches IS NULL, rows, 0)",
+        "orphan_rows": "if(matches = 0, rows, 0)",
+        "single_rows": "if(matches = 1, rows, 0)",
+        "multiple_rows": "if(matches > 1, rows, 0)",
+        "joined_rows": "rows * greatest(matches, 1)",
     }
-    totals = [F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counted.items()]
-    links = {f"{fact}.{column}": _link_values(inputs, fact, column, table) for fact, column, table in LINKS}
-    return stack_labelled("link", {link: values.agg(*totals) for link, values in links.items()})
+    totals = [F.expr(f"coalesce(sum({count}), 0) AS {name}") for name, count in counted.items()]
+    return stack(stack_labelled("link", links), even_if_empty).groupBy("link").agg(*totals)
 
 
 def _path_verdicts(inputs: Inputs, table: str, key: str, code: str) -> DataFrame:

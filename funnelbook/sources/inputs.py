@@ -28,9 +28,9 @@ class Location:
     """Where one input is stored and how its columns map to the declared ones.
 
     Attributes:
-        path: A file or folder. Give this or ``table``.
+        path: A file or folder.
         table: A bare or qualified name of a table or view in the session's catalog.
-        format: The Spark data source that reads ``path``.
+        format: The Spark data source that reads ``path``, or one such as 'jdbc' that needs only its options.
         options: Options for that data source.
         columns: For each declared column that is stored differently, a Spark SQL expression that yields it.
         trim_trailing_spaces: Strip trailing spaces from all text, for data from a warehouse that ignores them in
@@ -45,8 +45,8 @@ class Location:
     trim_trailing_spaces: bool = False
 
     def __post_init__(self) -> None:
-        if (self.path is None) == (self.table is None):
-            raise ValueError("a location needs either a path or a table")
+        if (self.path and self.table) or not (self.path or self.table or self.options):
+            raise ValueError("a location needs either a path, a table, or the options of a data source")
 
     def load(self, spark: SparkSession) -> DataFrame:
         """Return the rows as they are stored."""
@@ -91,7 +91,7 @@ class Inputs:
         wanted = list(columns or declared)
         parts = []
         for df, is_text in self._opened[name]:
-            extra = [f"`{column}`" for column in df.columns if column not in declared] if extra_columns else []
+            extra = [f"`{column}`" for column in df.columns if extra_columns and column.lower() not in declared]
             parts.append(conform(df, name, wanted, is_text).selectExpr(*wanted, *extra))
         return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 

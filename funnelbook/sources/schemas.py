@@ -146,7 +146,7 @@ def conform(df: DataFrame, table: str, columns: Sequence[str], parse_text: bool
 
     Other columns pass unchanged. Text where a number or a date is declared is refused unless ``parse_text`` is set.
     """
-    stored = {column.name: column.dataType for column in df.schema}
+    stored = {column.name.lower(): column.dataType for column in df.schema}
     missing = [name for name in columns if name not in stored]
     if missing:
         raise SchemaError(f"{table} lacks the required columns: {', '.join(missing)}")

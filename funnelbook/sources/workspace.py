@@ -24,7 +24,8 @@ def output_folder(spark: SparkSession, output: str | os.PathLike | None, purpose
     """Return the folder that the caller chose for a job's tables, or else a new one in the shared folder."""
     if output is not None:
         return os.fspath(output)
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    run = f"funnelbook-{spark.sparkContext.applicationId}"
+    return files.join(shared_folder(spark), run, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

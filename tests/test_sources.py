@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader
 from pyspark.sql.types import StructType
 
 from funnelbook import Location, SchemaError, open_inputs
@@ -52,6 +53,23 @@ def test_a_catalog_table_and_a_csv_file_stack_into_one_input(spark, tmp_path):
     assert rows_of(open_inputs(spark, {"companies": places}).read("companies")) == [(1, "Alder"), (2, "Birch")]
 
 
+def test_a_data_source_that_needs_only_options(spark):
+    class Branches(DataSource):
+        def schema(self):
+            return "SUBSIDIARY_ID int, Subsidiary_Name string"
+
+        def reader(self, schema):
+            class Reader(DataSourceReader):
+                def read(self, partition, name=self.options["name"]):
+                    yield 1, name
+
+            return Reader()
+
+    spark.dataSource.register(Branches)
+    inputs = open_inputs(spark, {"subsidiaries": Location(format="Branches", options={"name": "NW"})})
+    assert inputs.read("subsidiaries").first().asDict() == {"subsidiary_id": 1, "subsidiary_name": "NW"}
+
+
 def test_a_replaced_file_is_checked_anew(spark, tmp_path):
     pq.write_table(pa.table({"company_id": [1], "company_name": ["Alder"]}), tmp_path / "companies.parquet")
     assert rows_of(open_inputs(spark, tmp_path).read("companies")) == [(1, "Alder")]
