@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from funnelbook.functions.money import MONEY
 from funnelbook.operators.joins import lookup
 from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
+from funnelbook.operators.sketches import quantile_sketch, sketch_by
+from funnelbook.session import SKETCH_SETTINGS, default_settings
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.workspace import materialize
 
 QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
 
 _GROUP = ("subsidiary_id", "source_type")
-# An estimate is off by at most one in this many of its group's lines.
-_ACCURACY = 4_000
+# At this size a position has a standard error of 0.014% of the lines, a seventh of the 0.1% that the report allows.
+_AMOUNTS = quantile_sketch(8192)
 # The sketch holds doubles, which stop telling cents apart somewhere above this amount.
 _EXACT_IN_DOUBLE = 1e13
 
@@ -26,8 +28,10 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     A group whose quantiles are too large for the sketch to hold to the cent is worked out exactly instead.
     """
     lines = open_inputs(spark, source).read("ledger", *_GROUP, "amount").where("amount IS NOT NULL")
-    sketch = F.percentile_approx(F.col("amount").cast("double"), list(map(float, QUANTILES.values())), _ACCURACY)
-    groups = materialize(lines.groupBy(*_GROUP).agg(F.count("*").alias("line_count"), sketch.alias("amounts")))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([float(share) for share in QUANTILES.values()]))
+    sketched = sketch_by(lines, _GROUP, "amount", _AMOUNTS)
+    with default_settings(spark, SKETCH_SETTINGS):
+        groups = materialize(sketched.select(*_GROUP, F.col("rows").alias("line_count"), quantiles.alias("amounts")))
 
     is_blurred = F.exists("amounts", lambda amount: F.abs(amount) >= _EXACT_IN_DOUBLE)
     estimates = [F.col("amounts")[index].cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)]

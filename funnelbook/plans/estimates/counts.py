@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from funnelbook.functions.dates import month_label, month_number, month_start
 from funnelbook.operators.joins import lookup
+from funnelbook.operators.sketches import distinct_count_sketch, frequent_items_sketch, sketch_by
 from funnelbook.plans.ledger.scopes import sales
 from funnelbook.plans.profiling.catalogs import listed_stages
 from funnelbook.rules import DEFAULT_RULES, Rules
 from funnelbook.sources.inputs import Source, open_inputs
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%, a sixth of the 5% that the reports allow.
-_HLL_PRECISION = 14
+# This precision gives a standard error of 0.8%, a sixth of the 5% that the reports allow.
+_DISTINCT_IDS = distinct_count_sketch(14)
 
-# A frequent-items sketch overcounts by at most this many rows per item that it tracks.
-_ERROR_PER_TRACKED_ITEM = 3.5
-
-# The sketches of the tasks are merged in this many groups first, so that no task receives them all.
-_MERGE_GROUPS = 256
+# A frequent-items sketch overcounts by at most this share of the rows, divided by the number of items it tracks.
+_FREQUENT_ITEMS_ERROR = 3.5
 
 
 def approx_stage_crosstab(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -30,16 +28,13 @@ def approx_stage_crosstab(spark: SparkSession, source: Source, rules: Rules = DE
     inputs = open_inputs(spark, source)
     cell = ["pipeline_label", "stage_label"]
     stages = lookup(listed_stages(inputs, rules).select("stage_id", *cell))
+    deals = inputs.read("raw_deals", "deal_id", "stage_id").join(stages, "stage_id", "left_semi")
     level = F.when(F.grouping("stage_label") == 1, "funnel").otherwise("cell")
     return (
-        inputs.read("raw_deals", "deal_id", "stage_id")
-        .where("deal_id IS NOT NULL")
-        .join(stages, "stage_id", "left_semi")
-        .groupBy("stage_id")
-        .agg(F.hll_sketch_agg("deal_id", _HLL_PRECISION).alias("deals"))
+        sketch_by(deals, ["stage_id"], "deal_id", _DISTINCT_IDS)
         .join(stages, "stage_id")
         .groupingSets([cell, ["pipeline_label"]], *cell)
-        .agg(level.alias("total_level"), F.hll_sketch_estimate(F.hll_union_agg("deals")).alias("approx_deals"))
+        .agg(level.alias("total_level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_deals"))
         .select("total_level", *cell, "approx_deals")
     )
 
@@ -47,19 +42,18 @@ def approx_stage_crosstab(spark: SparkSession, source: Source, rules: Rules = DE
 def approx_trailing_customers(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate each product subcategory's buying customers, per month and over the twelve months up to it."""
     inputs = open_inputs(spark, source)
-    monthly = (
+    purchases = (
         sales(inputs, rules, "product_key", "customer_key", "gl_date")
-        .where("customer_key IS NOT NULL AND gl_date IS NOT NULL")
+        .where("gl_date IS NOT NULL")
         .join(lookup(inputs.read("products", "product_key", "subcategory_name")), "product_key")
-        .groupBy("subcategory_name", month_start("gl_date").alias("month"))
-        .agg(F.hll_sketch_agg("customer_key", _HLL_PRECISION).alias("customers"))
+        .withColumn("month", month_start("gl_date"))
     )
     trailing_year = Window.partitionBy("subcategory_name").orderBy(month_number("month")).rangeBetween(-11, 0)
-    return monthly.select(
+    return sketch_by(purchases, ["subcategory_name", "month"], "customer_key", _DISTINCT_IDS).select(
         "subcategory_name",
         month_label("month").alias("gl_month"),
-        F.hll_sketch_estimate("customers").alias("approx_month_customers"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers").over(trailing_year)).alias("approx_year_customers"),
+        F.hll_sketch_estimate("sketch").alias("approx_month_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing_year)).alias("approx_year_customers"),
     )
 
 
@@ -71,23 +65,15 @@ def approx_heavy_customers(
     Every code on at least ``share`` of the lines with a code is reported, and none on less than ``share - error``.
     An estimate is never too low, and too high by at most ``error`` of those lines.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("the error must be above 0 and below the share, which is at most 1")
-    tracked = math.ceil(_ERROR_PER_TRACKED_ITEM / error)
-    most_codes = min(math.ceil(1 / (share - error)), tracked)
-    sketches = (
-        open_inputs(spark, source)
-        .read("ledger", "customer_code")
-        .where("customer_code IS NOT NULL")
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(customer_code, {tracked}) AS sketch"), F.count("*").alias("lines"))
-    )
-    # Grouping by a constant, unlike no grouping, leaves no row and no sketch to read if the ledger is empty.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lines").alias("lines")
-    )
+    if not 0 < 2 * error < share <= 1:
+        raise ValueError("the error must be above 0 and below half the share, which is at most 1")
+    tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
+    most_codes = math.ceil(1 / (share - error))
+    # One constant group, unlike no grouping, leaves no row and so no empty sketch to read if the ledger is empty.
+    lines = open_inputs(spark, source).read("ledger", "customer_code").withColumn("scope", F.lit(0))
     return (
-        merged.selectExpr("lines", f"inline(approx_top_k_estimate(sketch, {most_codes})) AS (code, estimate)")
-        .where(F.col("estimate") / F.col("lines") >= share)
-        .selectExpr("code AS customer_code", "estimate AS approx_lines")
+        sketch_by(lines, ["scope"], "customer_code", frequent_items_sketch(tracked))
+        .selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {most_codes})) AS (customer_code, approx_lines)")
+        .where(F.col("approx_lines") / F.col("rows") >= share)
+        .drop("rows")
     )

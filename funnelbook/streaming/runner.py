@@ -1,11 +1,12 @@
 """Runs a stream whose batches update stored tables."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from funnelbook.session import default_settings
 from funnelbook.sources import files
 
 # State has a row per deal, too many for the heap. These apply unless the session has made its own choice.
@@ -52,18 +53,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run_stream(stream: DataFrame, apply_batch: Callable[[str, DataFrame], None], folder: str, pace: Pace) -> None:
     """Hand each batch of new or changed rows to ``apply_batch``, and return when the stream ends.
 
@@ -75,6 +64,6 @@ def run_stream(stream: DataFrame, apply_batch: Callable[[str, DataFrame], None],
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
     query.awaitTermination()

@@ -74,6 +74,14 @@ def test_amount_quantiles(spark, data_dir):
             assert first - slack <= math.ceil(share * count) <= last + slack
 
 
+def test_amount_quantiles_of_a_group_merged_from_many_tasks(spark):
+    group = ("1L AS subsidiary_id", "'Invoice' AS source_type")
+    lines = spark.range(0, 3_000_000, 1, 300).selectExpr(*group, "id / 100 AS amount")
+    ((count, *quantiles),) = rows_of(estimates.approx_amount_quantiles(spark, {"ledger": lines}).drop(*lines.columns))
+    assert count == 3_000_000
+    assert list(map(float, quantiles)) == pytest.approx([15_000, 27_000, 29_700], abs=30)
+
+
 def test_amount_quantiles_keep_the_cents_of_huge_amounts(spark, tmp_path):
     huge = [Decimal("99999999999999999.99") - Decimal(cents) / 100 for cents in (2, 1, 0)]
     lines = [line(1, amount=amount) for amount in huge] + [line(2, subsidiary_id=1, amount="0.07"), line(3)]
