@@ -30,6 +30,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         right: One column of text.
     """
     left, right = _hashed(left, "left"), _hashed(right, "right")
+    # Spark does not know that each text becomes dozens of rows, and would broadcast a side that is far too large.
     candidates = (
         _deletions(left, "left")
         .join(_deletions(right, "right").hint("shuffle_merge"), "rest")

@@ -143,11 +143,8 @@ def customer_company_resolution(spark: SparkSession, source: Source, rules: Rule
     groups = connected_components(links.select("name", "crm_name")).toDF("name", "group")
 
     record = F.concat_ws("-", "record_type", "record_id")
-    members = materialize(
-        enrich(records, {"name": links.join(groups, "name", "left")}, spread_by=["record_id"]).withColumn(
-            "group", F.coalesce("group", "name", record)
-        )
-    )
+    linked = enrich(records, {"name": links.join(groups, "name", "left")}, spread_by=["record_id"])
+    members = materialize(linked.withColumn("group", F.coalesce("group", "name", record)))
     first = F.min_by(F.struct(record.alias("id"), "record_name"), F.struct("record_type", "record_id"))
     firms = members.groupBy("group").agg(
         first["id"].alias("firm_id"), first["record_name"].alias("firm_name"), F.count("*").alias("firm_records")

@@ -14,7 +14,7 @@ from funnelbook.operators.ranking import top_per_group
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.inputs import Source, open_inputs
-from funnelbook.sources.schemas import SCHEMAS
+from funnelbook.sources.schemas import SCHEMAS, conform
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.workspace import output_folder
 
@@ -57,6 +57,12 @@ class LineTable(StoredTable):
         self.put(batch_name, lines.select(*batch.columns).hint("rebalance", "gl_month"))
 
 
+def load_batch(table: LineTable, batch_name: str, rows: DataFrame) -> None:
+    """Check one batch of delivered rows against the declared schema and add its new lines, with all columns."""
+    columns = SCHEMAS["ledger"].names
+    table.add_new(batch_name, identified(conform(rows, "ledger", columns), columns))
+
+
 def ledger_incremental_load(
     spark: SparkSession, source: Source, period: str = "year", output: str | None = None
 ) -> DataFrame:
@@ -70,10 +76,9 @@ def ledger_incremental_load(
     """
     ledger = open_inputs(spark, source).read("ledger")
     path = files.join(output_folder(spark, output, "ledger"), "ledger_lines")
-    lines = identified(ledger, ledger.columns)
-    table = LineTable(spark, path, lines.schema)
-    for batch in deliveries(lines, F.lit("load"), "loaded_at", period):
-        table.add_new(batch.name, batch.rows)
+    table = LineTable(spark, path, identified(ledger, ledger.columns).schema)
+    for batch in deliveries(ledger, F.lit("load"), "loaded_at", period):
+        load_batch(table, batch.name, batch.rows)
     return (
         table.read()
         .groupBy("gl_month")

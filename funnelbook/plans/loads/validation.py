@@ -23,8 +23,9 @@ def with_orphan_flag(records: DataFrame, inputs: Inputs) -> DataFrame:
 def raw_deal_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the raw records into the tables ``accepted_deals`` and ``quarantined_deals``, replacing both.
 
-    Accepted records are stored with a typed amount and won flag; the others keep their raw text and name their first
-    ``problem``. The result has one row per record, read back from the two tables.
+    An extract that does not fit its declared schema is refused whole. Accepted records are stored with a typed amount
+    and won flag; the others keep their raw text and name their first ``problem``. The result has one row per record,
+    read back from the two tables.
     """
     inputs = open_inputs(spark, source)
     amount, flag = F.col("amount"), F.col("is_closed_won")

@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from funnelbook import open_inputs
+from funnelbook import SchemaError, open_inputs
 from funnelbook.plans import history, loads
 from funnelbook.sources.deliveries import deliveries
+from funnelbook.sources.inputs import folder_places
 from funnelbook.sources.tables import StoredTable
 from tests.support import (
     Interrupted,
@@ -108,6 +109,21 @@ def test_a_load_takes_stacked_sources(spark, tmp_path):
     assert_matches_definition(totals, "ledger_incremental_load", tables)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (loads.ledger_incremental_load, "ledger"),
+        (loads.deal_extract_upsert, "raw_deals"),
+        (loads.raw_deal_validation, "raw_deals"),
+    ],
+)
+def test_a_delivery_without_a_declared_column_is_refused_before_any_write(spark, data_dir, tmp_path, job, table):
+    places = folder_places(data_dir / "sf0.001")
+    with pytest.raises(SchemaError, match="amount"):
+        job(spark, places | {table: spark.read.parquet(places[table]).drop("amount")}, output=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_unknown_period_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="fortnight"):
         loads.ledger_incremental_load(spark, write_tables(tmp_path, ledger=DELIVERIES), "fortnight")

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,7 +87,28 @@ def test_a_file_that_lands_with_an_old_time_still_counts(spark, tmp_path):
     assert streaming.stream_deal_state(spark, landing, output=tmp_path / "out").count() == 2
 
 
-def test_a_stream_reads_a_catalog_table(spark, data_dir):
+def test_a_stream_reads_a_catalog_table_and_keeps_its_state_off_the_heap(spark, data_dir, tmp_path):
     spark.read.parquet(str(data_dir / "sf0.001" / "raw_deals.parquet")).write.saveAsTable("landed_deals")
-    states = streaming.stream_deal_state(spark, {"raw_deals": Location(table="landed_deals")})
+    states = streaming.stream_deal_state(spark, {"raw_deals": Location(table="landed_deals")}, output=tmp_path)
     assert_matches_definition(states, "stream_deal_state", data_dir / "sf0.001")
+    assert "RocksDBStateStoreProvider" in (tmp_path / "deal_state" / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    landing, output = tmp_path / "in", tmp_path / "out"
+    (landing / "raw_deals.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor() as background:
+        running = background.submit(streaming.stream_deal_state, spark, landing, output, Pace(interval="1 second"))
+        try:
+            for number in range(2):
+                # A file is written elsewhere and linked in, so that the stream never sees half of it.
+                write_rows(tmp_path, "raw_deals", [version(1, f"2025-01-0{number + 1}", f"stage {number}")])
+                written = max((tmp_path / "raw_deals.parquet").iterdir())
+                os.link(written, landing / "raw_deals.parquet" / written.name)
+                committed, deadline = output / "deal_state" / "checkpoint" / "commits" / str(number), time.time() + 120
+                while not (committed.exists() or running.done() or time.time() > deadline):
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "stage_id", "delivery_count") == [("stage 1", 2)]
