@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from funnelbook.session import default_settings
 from funnelbook.sources import files
 
-# State has a row per deal, too many for the heap. These apply unless the session has made its own choice.
-_STATE_SETTINGS = {
+# These apply to a stream unless the session has made its own choice.
+_STREAM_SETTINGS = {
+    # Otherwise a small batch that is cached is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State has a row per deal, too many for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -66,6 +69,6 @@ def run_stream(stream: DataFrame, apply_batch: Callable[[str, DataFrame], None],
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _STREAM_SETTINGS):
         query = writer.option("checkpointLocation", files.join(folder, "checkpoint")).start()
     query.awaitTermination()

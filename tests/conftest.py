@@ -3,10 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from funnelbook.operators.joins import LOOKUP_BYTES_SETTING
-from funnelbook.operators.skew import HOT_KEY_ROWS_SETTING
 from funnelbook.session import build_session
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,14 +33,7 @@ def data_dir() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, hot keys from a few rows, many partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        LOOKUP_BYTES_SETTING: "-1",
-        HOT_KEY_ROWS_SETTING: "8",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -14,9 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from funnelbook.definitions import sql_definition
+from funnelbook.operators.joins import LOOKUP_BYTES_SETTING
+from funnelbook.operators.skew import HOT_KEY_ROWS_SETTING
 from funnelbook.sources.schemas import SCHEMAS
 from funnelbook.sources.tables import StoredTable
 
+# Makes small tables take the paths of large ones: no broadcasts, hot keys from a few rows, many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    LOOKUP_BYTES_SETTING: "-1",
+    HOT_KEY_ROWS_SETTING: "8",
+}
+
 LABEL_RULES = [
     {"label": label, "kind": kind, "display_name": name, "stage_group": group, "stage_group_order": order}
     for label, kind, name, group, order in [
@@ -90,6 +100,11 @@ def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(name: str, folder: Path | str) -> list[tuple]:
+    """Return the rows of the SQL definition of that name."""
+    return database(folder).sql(sql_definition(name)).fetchall()
+
+
 def _nulls_first(row: tuple) -> list:
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
@@ -109,9 +124,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
             assert a == b or is_close, f"{found} != {wanted}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: Path | str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, folder: Path | str) -> None:
     """Compare a result's columns, types and rows with the SQL definition of that name."""
-    actual, expected = result.toArrow(), database(folder).sql(sql_definition(name)).to_arrow_table()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = database(folder).sql(sql_definition(name)).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))

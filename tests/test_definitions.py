@@ -1,46 +1,59 @@
 """Every job against its SQL definition: on the sample tables, on unruly ones and on empty ones."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
 
 from funnelbook.definitions import has_sql_definition
 from funnelbook.jobs import JOBS
 from tests.rough_tables import write_rough_tables
-from tests.support import assert_matches_definition, physical_plan, settings, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_definition, physical_plan, write_tables
 
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
 
-@pytest.fixture(scope="module")
-def rough_tables(data_dir, tmp_path_factory):
-    return write_rough_tables(data_dir / "sf0.001", tmp_path_factory.mktemp("rough"))
-
+class Run(NamedTuple):
+    """One set of tables and, by job, its rows and its plan on them."""
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    tables: str
+    folder: str
+    outcomes: dict[str, Future[tuple[pa.Table, str]]]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir / "sf0.01")
-    plan = physical_plan(result)
-    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert_matches_definition(result, name, data_dir / "sf0.01")
+@pytest.fixture(scope="module", params=["sample", "rough", "empty"])
+def run(request, spark, data_dir, tmp_path_factory) -> Run:
+    """Run the selected jobs side by side, each in a session of its own; on tables this small they mostly wait."""
+    folder, settings = str(data_dir / "sf0.01"), {}
+    if request.param == "rough":
+        folder = write_rough_tables(data_dir / "sf0.001", tmp_path_factory.mktemp("rough"))
+        settings = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Havana"}
+    elif request.param == "empty":
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
 
+    def run_job(name: str) -> tuple[pa.Table, str]:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = JOBS[name](session, folder)
+        return result.toArrow(), physical_plan(result)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_rough_tables_at_scale_in_another_time_zone(spark, rough_tables, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Havana"}):
-        assert_matches_definition(JOBS[name](spark, rough_tables), name, rough_tables)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    names = [params["name"] for params in selected if params["run"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return Run(request.param, folder, {name: pool.submit(run_job, name) for name in names})
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_empty_tables(spark, empty_tables, name):
-    assert_matches_definition(JOBS[name](spark, empty_tables), name, empty_tables)
+def test_job_matches_its_definition(run, name):
+    rows, plan = run.outcomes[name].result()
+    assert_matches_definition(rows, name, run.folder)
+    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_other_jobs_cope_with_rough_and_empty_tables(spark, rough_tables, empty_tables, name):
-    assert JOBS[name](spark, rough_tables).collect()
-    assert not JOBS[name](spark, empty_tables).collect()
+def test_job_without_a_definition_returns_rows_unless_there_are_none(run, name):
+    rows, _ = run.outcomes[name].result()
+    assert (len(rows) == 0) == (run.tables == "empty")

@@ -9,7 +9,7 @@ import pytest
 
 from funnelbook.definitions import sql_definition
 from funnelbook.plans import estimates, history
-from tests.support import LABEL_RULES, database, line, rows_of, stage, version, write_tables
+from tests.support import LABEL_RULES, database, defined_rows, line, rows_of, stage, version, write_tables
 
 
 def assert_within_five_percent(estimated: list[tuple], exact: list[tuple], keys: int) -> None:
@@ -20,13 +20,8 @@ def assert_within_five_percent(estimated: list[tuple], exact: list[tuple], keys:
 
 
 def test_stage_crosstab(spark, data_dir):
-    exact = database(data_dir / "sf0.1").sql(f"""
-        select if(grouping(stage_label) = 1, 'funnel', 'cell'), pipeline_label, stage_label, count(distinct deal_id)
-        from raw_deals join ({sql_definition("division_stages")}) using (stage_id)
-        where deal_id is not null
-        group by pipeline_label, rollup (stage_label)
-    """)
-    assert_within_five_percent(rows_of(estimates.approx_stage_crosstab(spark, data_dir / "sf0.1")), exact.fetchall(), 3)
+    exact = defined_rows("exact_stage_crosstab", data_dir / "sf0.1")
+    assert_within_five_percent(rows_of(estimates.approx_stage_crosstab(spark, data_dir / "sf0.1")), exact, 3)
 
 
 def test_stage_crosstab_far_beyond_the_exact_range_of_its_sketch(spark, tmp_path):
@@ -39,30 +34,14 @@ def test_stage_crosstab_far_beyond_the_exact_range_of_its_sketch(spark, tmp_path
 
 
 def test_trailing_customers(spark, data_dir):
-    exact = database(data_dir / "sf0.1").sql(f"""
-        with buyers as (
-            select distinct subcategory_name as subcategory, date_trunc('month', gl_date) as month, customer_key
-            from ({sql_definition("product_lines")})
-            where is_sale and gl_date is not null and customer_key is not null
-        )
-        select
-            cell.subcategory, strftime(cell.month, '%Y-%m'),
-            count(*) filter (buyers.month = cell.month), count(distinct customer_key)
-        from (select distinct subcategory, month from buyers) as cell
-        join buyers on buyers.subcategory is not distinct from cell.subcategory
-            and buyers.month between cell.month - interval 11 month and cell.month
-        group by cell.subcategory, cell.month
-    """)
+    exact = defined_rows("exact_trailing_customers", data_dir / "sf0.1")
     estimated = rows_of(estimates.approx_trailing_customers(spark, data_dir / "sf0.1"))
-    assert_within_five_percent(estimated, exact.fetchall(), 2)
+    assert_within_five_percent(estimated, exact, 2)
 
 
 def test_amount_quantiles(spark, data_dir):
-    groups = database(data_dir / "sf0.1").sql("""
-        select (subsidiary_id, source_type), list(amount order by amount)
-        from ledger where amount is not null group by 1
-    """)
-    amounts_of = dict(groups.fetchall())
+    groups = defined_rows("sorted_amounts", data_dir / "sf0.1")
+    amounts_of = dict(groups)
     estimated = rows_of(estimates.approx_amount_quantiles(spark, data_dir / "sf0.1"))
     assert len(estimated) == len(amounts_of)
     for subsidiary, source_type, count, *quantiles in estimated:

@@ -3,15 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from funnelbook.definitions import sql_definition
 from funnelbook.plans import models
 from funnelbook.sources.inputs import folder_places
 from tests.support import LABEL_RULES, assert_same_rows, database, deal, line, rows_of, write_tables
 
 
-def evaluate(folder, predictions, sql: str) -> tuple:
+def evaluate(folder, predictions, measure: str) -> tuple:
     tables = database(folder)
     tables.register("predictions", predictions.toArrow())
-    return tables.sql(sql).fetchall()[0]
+    return tables.sql(sql_definition(measure)).fetchall()[0]
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -20,89 +21,34 @@ def samples(data_dir, request):
 
 
 def test_win_model_ranks_won_deals_above_lost_ones(spark, samples):
-    area_under_curve, invalid = evaluate(
-        samples,
-        models.deal_win_model(spark, samples),
-        """
-        with ranked as (
-            select outcome, rank() over (order by win_probability) as place from predictions where outcome is not null
-        )
-        select
-            (avg(place) filter (outcome = 1) - (sum(outcome) + 1) / 2) / sum(1 - outcome),
-            (select count(*) from predictions where (win_probability between 0 and 1) is not true)
-        from ranked
-        """,
-    )
+    predictions = models.deal_win_model(spark, samples)
+    area_under_curve, invalid = evaluate(samples, predictions, "deal_win_quality")
     assert area_under_curve >= 0.65
     assert invalid == 0
 
 
 def test_days_model_beats_the_median(spark, samples):
-    error, error_of_median = evaluate(
-        samples,
-        models.days_to_close_model(spark, samples),
-        """
-        with past as (
-            select close_date::date - created_at_utc::date as days
-            from deals where is_closed_won = 1 and created_at_utc < '2025-01-01' and days >= 0
-        )
-        select avg(abs(actual_days - predicted_days)), avg(abs(actual_days - (select median(days) from past)))
-        from predictions
-        """,
-    )
+    predictions = models.days_to_close_model(spark, samples)
+    error, error_of_median = evaluate(samples, predictions, "days_to_close_quality")
     assert error <= 0.8 * error_of_median
 
 
 def test_product_type_model_beats_the_funnel_alone(spark, samples):
-    accuracy, by_funnel = evaluate(
-        samples,
-        models.product_type_model(spark, samples),
-        """
-        with usual as (
-            select pipeline_id, mode(product_type) as guess from deals anti join predictions using (deal_id) group by 1
-        )
-        select avg((predicted_type = known_type)::int), avg((guess = known_type)::int)
-        from predictions join deals using (deal_id) left join usual using (pipeline_id)
-        """,
-    )
+    predictions = models.product_type_model(spark, samples)
+    accuracy, by_funnel = evaluate(samples, predictions, "product_type_quality")
     assert accuracy >= by_funnel + 0.03
 
 
 def test_subcategory_model_beats_the_subsidiary_alone(spark, samples):
-    accuracy, by_subsidiary, unscored = evaluate(
-        samples,
-        models.ledger_subcategory_model(spark, samples),
-        """
-        with known as (from ledger join products using (product_key) where subcategory_name is not null),
-        past as (from known where gl_date < '2025-01-01'),
-        usual as (select subsidiary_id, mode(subcategory_name) as guess from past group by 1)
-        select
-            avg((predicted_subcategory = known_subcategory)::int),
-            (select avg((guess = subcategory_name)::int) from known natural join usual where gl_date >= '2025-01-01'),
-            (select count(*) from ledger) - (select count(*) from past) - count(predicted_subcategory)
-        from predictions
-        """,
-    )
+    predictions = models.ledger_subcategory_model(spark, samples)
+    accuracy, by_subsidiary, unscored = evaluate(samples, predictions, "ledger_subcategory_quality")
     assert accuracy >= by_subsidiary + 0.05
     assert unscored == 0
 
 
 def test_forecast_beats_the_mean_month(spark, data_dir):
-    error, error_of_mean, misreported = evaluate(
-        data_dir / "sf0.1",
-        models.sales_forecast(spark, data_dir / "sf0.1"),
-        """
-        with monthly as (
-            select subsidiary_id, strftime(gl_date, '%Y-%m') as gl_month, sum(amount) as sold
-            from ledger where source_type in ('SalesOrd', 'CashSale') group by all
-        ),
-        past as (select subsidiary_id, sum(sold) / 30 as mean from monthly where gl_month < '2025-07' group by 1)
-        select
-            sum(abs(actual_amount - forecast_amount)), sum(abs(actual_amount - mean)),
-            count(*) filter (actual_amount <> coalesce(sold, 0))
-        from predictions join past using (subsidiary_id) left join monthly using (subsidiary_id, gl_month)
-        """,
-    )
+    predictions = models.sales_forecast(spark, data_dir / "sf0.1")
+    error, error_of_mean, misreported = evaluate(data_dir / "sf0.1", predictions, "sales_forecast_quality")
     assert error <= 0.8 * error_of_mean
     assert misreported == 0
 

@@ -5,13 +5,12 @@ from dataclasses import replace
 
 import pytest
 
-from funnelbook.definitions import sql_definition
 from funnelbook.jobs import JOBS
 from funnelbook.plans import ledger, profiling
 from funnelbook.rules import DEFAULT_RULES
 from funnelbook.sources.inputs import folder_places
 from funnelbook.sources.tables import StoredTable
-from tests.support import LABEL_RULES, database, line, rows_of, stage, version, write_tables
+from tests.support import LABEL_RULES, defined_rows, line, rows_of, stage, version, write_tables
 
 SUBSIDIARIES = [{"subsidiary_id": 1, "subsidiary_name": name} for name in ("NW Group", "North and West")]
 
@@ -108,13 +107,11 @@ def test_sales_lines_can_keep_undeclared_columns(spark, data_dir):
 
 
 def test_deal_sample_takes_real_rows_from_both_layers(spark, data_dir):
-    qualifying = database(data_dir / "sf0.01").sql(
-        f"select layer, stage_id, pipeline_id, deal_name from ({sql_definition('deal_layers')}) "
-        "where pipeline_id is not null"
-    )
+    layers = defined_rows("deal_layers", data_dir / "sf0.01")
+    qualifying = [(layer, at, funnel, name) for layer, _, name, at, funnel, *_ in layers if funnel is not None]
     sample = rows_of(profiling.deal_sample(spark, data_dir / "sf0.01"))
     assert Counter(row[0] for row in sample) == {"full": 20, "curated": 20}
-    assert Counter(sample) <= Counter(qualifying.fetchall())
+    assert Counter(sample) <= Counter(qualifying)
 
 
 def test_customer_key_probe(spark, tmp_path, either_size):
