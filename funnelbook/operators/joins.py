@@ -25,6 +25,11 @@ def _broadcast_threshold(df: DataFrame) -> int:
     return df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_small(df: DataFrame) -> bool:
+    """Tell whether all the tables that ``df`` reads are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return stored_bytes(df) <= _broadcast_threshold(df)
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """Mark a table derived from lookups for broadcast, if those lookups are small.
 
@@ -66,8 +71,7 @@ def enrich(
         spread_by: Fact columns that tell the rows of one key apart.
         costly: The fact is more than a filtered scan. It is then stored before it is measured and sampled.
     """
-    threshold = _broadcast_threshold(fact)
-    large = {on for on, dimension in dimensions.items() if stored_bytes(dimension) > threshold}
+    large = {on for on, dimension in dimensions.items() if not is_small(dimension)}
     if large and costly:
         fact = materialize(fact)
 
@@ -76,7 +80,7 @@ def enrich(
         keys = [on] if isinstance(on, str) else list(on)
         if on not in large:
             joined = joined.join(F.broadcast(dimension), keys, "left")
-        elif stored_bytes(fact) <= threshold:
+        elif is_small(fact):
             joined = joined.join(dimension.join(F.broadcast(fact.select(*keys)), keys, "left_semi"), keys, "left")
         else:
             joined = salted_join(joined, dimension, keys, hot_keys(fact, keys[0]), spread_by)

@@ -5,14 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.operators.joins import enrich
+from funnelbook.operators.joins import enrich, is_small
 from funnelbook.operators.ranking import top_per_group, top_rows
 from funnelbook.sources.inputs import Inputs
 
 
+def _last_days(lines: DataFrame, n: int) -> DataFrame:
+    """Keep only the days on which the latest ``n`` lines lie.
+
+    Finding those days reads the date and the filter columns alone. The ledger is stored roughly in order of date, so
+    the listing can then skip nearly all of it instead of decoding every description.
+    """
+    latest_dates = lines.select("gl_date").orderBy(F.desc("gl_date")).limit(n)
+    dated, first_day = latest_dates.agg(F.count("gl_date"), F.min("gl_date").cast("string")).first()
+    return lines.where(F.col("gl_date") >= F.lit(first_day).cast("date")) if dated == n else lines
+
+
 def latest_lines(lines: DataFrame, n: int) -> DataFrame:
     """Return the ``n`` lines with the latest date. Undated lines come last, and ties go by the columns in turn."""
-    return top_rows(lines, F.desc("gl_date"), n)
+    return top_rows(lines if is_small(lines) else _last_days(lines, n), F.desc("gl_date"), n)
 
 
 def latest_lines_with_customers(lines: DataFrame, inputs: Inputs, columns: Sequence[str], n: int) -> DataFrame:
@@ -30,4 +41,4 @@ def latest_lines_with_customers(lines: DataFrame, inputs: Inputs, columns: Seque
     candidates = top_per_group(customers, ["customer_code"], of_customer, n)
     latest = latest_lines(lines.select(*of_line), n)
     joined = enrich(latest, {"customer_code": candidates}, spread_by=of_line, costly=True)
-    return latest_lines(joined.select(*columns), n)
+    return top_rows(joined.select(*columns), F.desc("gl_date"), n)

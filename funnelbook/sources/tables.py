@@ -92,7 +92,10 @@ class StoredTable:
         return reader.parquet(*folders)
 
     def unused_folders(self) -> list[str]:
-        """Return the folders of replaced and abandoned writes, for whoever enforces retention."""
+        """Return the folders of replaced and abandoned writes, whose Parquet files a retention job may remove.
+
+        It should leave their ``_SUCCESS`` markers, which are the record of the batches that have been loaded.
+        """
         live = self.live_writes
         unused = [write for write in self._started if live and write < live[-1] and write not in live]
         return [files.join(self.path, write.folder) for write in unused]

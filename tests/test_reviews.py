@@ -99,6 +99,14 @@ def test_latest_lines_when_one_code_has_more_customers_than_places(spark, tmp_pa
     assert rows_of(latest, "customer_key", "amount") == [(1, 1), (1, 2), (2, 1)]
 
 
+@pytest.mark.parametrize(("n", "amounts"), [(1, [2]), (3, [2, 3, 1]), (4, [2, 3, 1, 0])])
+def test_undated_lines_fill_only_the_places_that_are_left(spark, tmp_path, either_size, n, amounts):
+    dates = [None, "2025-01-01", "2025-01-02", "2025-01-02", None]
+    lines = [line(1, subsidiary_id=1, gl_date=day, amount=amount) for amount, day in enumerate(dates)]
+    latest = ledger.subsidiary_recent_lines(spark, write_tables(tmp_path, ledger=lines, subsidiaries=SUBSIDIARIES), n=n)
+    assert [row.amount for row in latest.collect()] == amounts
+
+
 def test_sales_lines_can_keep_undeclared_columns(spark, data_dir):
     places = folder_places(data_dir / "sf0.001")
     noted = {name: spark.read.parquet(places[name]).selectExpr("*", "'x' AS note") for name in ("ledger", "products")}
