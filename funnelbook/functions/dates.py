@@ -6,14 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """The day as a column, by way of text so that no time zone or calendar conversion can shift it."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def today(as_of: date | None = None) -> Column:
     """The given day, or else the day on which the query is evaluated."""
-    return F.current_date() if as_of is None else F.lit(as_of.isoformat()).cast("date")
+    return F.current_date() if as_of is None else date_literal(as_of)
 
 
 def is_before(moment: str, day: date) -> Column:
     """True if the date or timestamp lies before that day; null if there is none."""
-    return F.col(moment) < today(day)
+    return F.col(moment) < date_literal(day)
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

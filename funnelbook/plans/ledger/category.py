@@ -1,6 +1,6 @@
 """The ledger review by product. Products are found by the line's warehouse key, and lines count posted or not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.operators.joins import enrich, lookup
@@ -96,6 +96,12 @@ def customer_key_probe(spark: SparkSession, source: Source, rules: Rules = DEFAU
     return reached.select("customer_key", "dim_customer_key", "customer_name")
 
 
+def _where_grouped_by(column: str) -> Column:
+    """The column's value in the breakdowns that group by it, and null in the others."""
+    breakdowns = [name for name, columns in _BREAKDOWNS.items() if column in columns]
+    return F.when(F.col("breakdown").isin(breakdowns), F.col(column))
+
+
 def _summaries(inputs: Inputs, rules: Rules) -> DataFrame:
     """Return the three summaries from a single pass over the ledger. A line may count in several of them."""
     products = lookup(_products(inputs).where(in_subcategory(rules) | is_exception_product(rules)))
@@ -105,13 +111,9 @@ def _summaries(inputs: Inputs, rules: Rules) -> DataFrame:
         "posting": in_subcategory(rules),
     }
     breakdown = F.explode(F.array_compact(F.array(*(F.when(scope, name) for name, scope in scopes.items()))))
-    users: dict[str, list[str]] = {}
-    for name, columns in _BREAKDOWNS.items():
-        for column in columns:
-            users.setdefault(column, []).append(name)
-    where_used = {column: F.when(F.col("breakdown").isin(names), F.col(column)) for column, names in users.items()}
-    totals = _product_totals(inputs, products).withColumn("breakdown", breakdown).withColumns(where_used)
-    return roll_up(totals, "breakdown", *where_used)
+    grouping = {column: _where_grouped_by(column) for columns in _BREAKDOWNS.values() for column in columns}
+    totals = _product_totals(inputs, products).withColumn("breakdown", breakdown).withColumns(grouping)
+    return roll_up(totals, "breakdown", *grouping)
 
 
 def run_category_review(

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from funnelbook.operators.merging import VersionTable
 from funnelbook.plans.history.versions import is_archived, precedence
-from funnelbook.plans.profiling.layers import FULL, INCREMENTAL
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.inputs import Source, open_inputs
+from funnelbook.sources.schemas import FULL, INCREMENTAL
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.workspace import output_folder
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelbook.functions.dates import today
+from funnelbook.functions.dates import date_literal
 from funnelbook.functions.money import weighted_total
 from funnelbook.plans.matrix.view import build_matrix, restate_matrix
 from funnelbook.rules import DEFAULT_RULES, REPORTING_DATE, Rules
@@ -33,7 +33,7 @@ def deal_matrix_snapshots(
     matrix = build_matrix(spark, source, rules)
     snapshots = StoredTable(spark, files.join(output_folder(spark, output, "snapshots"), "matrix_snapshots"))
     for as_of in dates:
-        snapshot = restate_matrix(matrix, rules, as_of).select(today(as_of).alias("as_of_date"), "*")
+        snapshot = restate_matrix(matrix, rules, as_of).select(date_literal(as_of).alias("as_of_date"), "*")
         snapshots.put(as_of.isoformat(), snapshot)
         # Further dates start from the stored rows, so the joins are made once per run.
         matrix = snapshots.read(as_of.isoformat()).drop("as_of_date")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from funnelbook.functions.logic import classify
 from funnelbook.functions.text import is_blank
 from funnelbook.operators.stacking import stack
-from funnelbook.plans.profiling.layers import FULL, INCREMENTAL, deal_layers
+from funnelbook.plans.profiling.layers import deal_layers
 from funnelbook.sources.inputs import Source, open_inputs
+from funnelbook.sources.schemas import FULL, INCREMENTAL
 
 REPORT_ATTRIBUTES = ("deal_id", "deal_name", "stage_id", "pipeline_id", "deal_type", "is_closed_won")
 CHOICE_FIELDS = (

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.operators.stacking import stack_labelled
-from funnelbook.plans.profiling.layers import CURATED, FULL, INCREMENTAL, deal_layers, full_extract
+from funnelbook.plans.profiling.layers import CURATED, deal_layers, full_extract
 from funnelbook.sources.inputs import Source, open_inputs
+from funnelbook.sources.schemas import FULL, INCREMENTAL
 
 
 def _commonest_first(layers: DataFrame, attribute: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelbook.operators.stacking import stack
 from funnelbook.sources.inputs import Inputs
+from funnelbook.sources.schemas import FULL
 
-FULL = "full"
-INCREMENTAL = "incr"
 CURATED = "curated"
 
 

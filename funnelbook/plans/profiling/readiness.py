@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from funnelbook.operators.stacking import stack
 from funnelbook.plans.profiling.catalogs import closed_stage_profile, funnel_catalog, property_lookup, stage_catalog
 from funnelbook.plans.profiling.frequencies import deal_sample
-from funnelbook.plans.profiling.layers import FULL, INCREMENTAL, deal_layers, full_extract
+from funnelbook.plans.profiling.layers import deal_layers, full_extract
 from funnelbook.plans.profiling.stage_links import listed_deals, stage_join_preview, with_stage_labels
 from funnelbook.rules import DEFAULT_RULES, Rules
 from funnelbook.sources.inputs import Inputs, Source, open_inputs
+from funnelbook.sources.schemas import FULL, INCREMENTAL
 from funnelbook.sources.views import deliver
 
 FINDINGS = "crm_findings"
 
 
-def _finding(name: str | Column, item: str | Column, where: Column, sub_item: str | None = None) -> Column:
-    sub_item = F.col(sub_item) if sub_item else F.lit(None).cast("string")
-    fields = {"finding": F.lit(name), "item": F.col(item) if isinstance(item, str) else item, "sub_item": sub_item}
-    return F.when(where, F.struct(*(value.alias(field) for field, value in fields.items())))
+def _finding(name: str | Column, item: str, sub_item: str | None = None) -> Column:
+    """A row's entry for the finding ``name``, under its values in the columns ``item`` and ``sub_item``."""
+    second = F.col(sub_item) if sub_item else F.lit(None).cast("string")
+    return F.struct(F.lit(name).alias("finding"), F.col(item).alias("item"), second.alias("sub_item"))
 
 
 def _tally(counted: DataFrame, *findings: Column) -> DataFrame:
-    """Add each row's ``count`` to every finding that applies to it."""
+    """Add each row's ``count`` to every one of its findings that is not null."""
     entries = counted.select("count", F.inline(F.array(*findings))).where("finding IS NOT NULL")
     return entries.groupBy("finding", "item", "sub_item").agg(F.sum("count").alias("n"))
 
@@ -32,9 +33,9 @@ def _value_findings(inputs: Inputs) -> DataFrame:
     layer = F.col("layer")
     return _tally(
         deal_layers(inputs, [FULL, INCREMENTAL], *attributes).groupBy("layer", *attributes).count(),
-        _finding(F.concat(F.lit("type_"), layer), "deal_type", where=F.isnotnull("deal_type")),
-        _finding(F.concat(F.lit("usage_"), layer), "pipeline_id", where=layer != INCREMENTAL),
-        _finding("won_flag", "is_closed_won", where=layer == FULL),
+        F.when(F.isnotnull("deal_type"), _finding(F.concat(F.lit("type_"), layer), "deal_type")),
+        F.when(layer != INCREMENTAL, _finding(F.concat(F.lit("usage_"), layer), "pipeline_id")),
+        F.when(layer == FULL, _finding("won_flag", "is_closed_won")),
     )
 
 
@@ -42,10 +43,10 @@ def _join_findings(inputs: Inputs) -> DataFrame:
     counted = full_extract(inputs, "deal_type", "stage_id").groupBy("deal_type", "stage_id").count()
     outcome = F.when(F.col("is_matched"), "matched").otherwise("orphaned")
     return _tally(
-        with_stage_labels(counted, inputs),
-        _finding("stage_join", outcome, where=F.lit(True)),
-        _finding("mapping", "deal_type", where=F.isnotnull("deal_type"), sub_item="pipeline_label"),
-        _finding("mismatch", "deal_type", where=F.expr("deal_type != pipeline_label"), sub_item="pipeline_label"),
+        with_stage_labels(counted, inputs).withColumn("outcome", outcome),
+        _finding("stage_join", "outcome"),
+        F.when(F.isnotnull("deal_type"), _finding("mapping", "deal_type", "pipeline_label")),
+        F.when(F.col("deal_type") != F.col("pipeline_label"), _finding("mismatch", "deal_type", "pipeline_label")),
     )
 
 

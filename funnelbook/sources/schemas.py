@@ -125,6 +125,10 @@ SCHEMAS = {
     "subsidiaries": _table(subsidiary_id=_ID, subsidiary_name=_TEXT),
 }
 
+# The values of ``extract_kind`` in ``raw_deals``: the snapshot of all deals, and the feed of changes.
+FULL = "full"
+INCREMENTAL = "incr"
+
 # Types that convert into one another when a table is read.
 _FAMILIES = ((T.NumericType, T.BooleanType), (T.DateType, T.TimestampType, T.TimestampNTZType))
 
