@@ -1,7 +1,10 @@
 """Top rows and ranks, without sorting a whole table or a whole group in one task."""
 
 from collections.abc import Sequence
+from decimal import localcontext
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from funnelbook.sources.workspace import materialize
 
 RANGE = "_range"
 
+_SPARK_DECIMAL_DIGITS = 38
+
 
 def top_rows(df: DataFrame, order: Column, n: int) -> DataFrame:
     """Return the first ``n`` rows by ``order``. Ties go by all columns from left to right, so reruns agree."""
@@ -34,6 +39,17 @@ def in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
 
 
+def _range_offsets(ranged: DataFrame, value: Column) -> DataFrame:
+    """Return the rows and the total before each range, and the total of all. There is a range per shuffle partition."""
+    totals = ranged.groupBy(RANGE).agg(F.count("*").alias("rows"), F.sum(value).alias("total")).toArrow().sort_by(RANGE)
+    with localcontext(prec=_SPARK_DECIMAL_DIGITS):
+        rows, total = (
+            pa.array(accumulate(totals[name].to_pylist(), initial=0), totals[name].type) for name in ("rows", "total")
+        )
+    offsets = {"_rows_before": rows[:-1], "_total_before": total[:-1], "_total": pa.repeat(total[-1], len(totals))}
+    return ranged.sparkSession.createDataFrame(pa.table({RANGE: totals[RANGE], **offsets}))
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column | str], rank: str, accumulate: str | None = None) -> DataFrame:
     """Rank all rows from 1 by ``order``; ties share a rank and leave a gap.
 
@@ -45,19 +61,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], rank: str, accumulat
     """
     ranged = in_ranges(df, order)
     value = F.col(accumulate) if accumulate else F.lit(0)
-    # One row per shuffle partition, which bounds both the unpartitioned window and the broadcast.
-    totals = ranged.groupBy(RANGE).agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
-    so_far = Window.orderBy(RANGE)
-    offsets = totals.select(
-        RANGE,
-        (F.sum("rows").over(so_far) - F.col("rows")).alias("_rows_before"),
-        (F.sum("total").over(so_far) - F.col("total")).alias("_total_before"),
-        F.sum("total").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-    )
-
     in_range = Window.partitionBy(RANGE).orderBy(*order)
     added = [(F.col("_rows_before") + F.rank().over(in_range)).alias(rank)]
     if accumulate:
         added.append((F.col("_total_before") + F.sum(value).over(in_range)).alias("running_total"))
         added.append(F.col("_total").alias("grand_total"))
-    return ranged.join(F.broadcast(offsets), RANGE).select(*df.columns, *added)
+    return ranged.join(F.broadcast(_range_offsets(ranged, value)), RANGE).select(*df.columns, *added)

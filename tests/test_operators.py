@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate, combinations, groupby, product
 
@@ -91,6 +92,12 @@ def test_rank_rows_adds_up_across_ranges(table, dice, either_size):
     assert rows_of(ranked) == [(*row, index + 1, totals[index], totals[-1]) for index, row in enumerate(rows)]
 
 
+def test_rank_rows_keeps_every_digit_of_large_totals(table, as_if_large):
+    amount = Decimal("9" * 27 + ".99")
+    ranked = rank_rows(table([(n, amount) for n in range(10)], "id int, v decimal(29,2)"), ["id"], "rank", "v")
+    assert rows_of(ranked, "running_total", "grand_total")[-1] == (Decimal("9" * 28 + ".90"),) * 2
+
+
 def test_rank_rows_gives_ties_one_rank(table, dice, either_size):
     values = [dice.randrange(30) for _ in range(200)]
     ranked = rank_rows(table(zip(values), "v long"), [F.desc("v")], "rank")
