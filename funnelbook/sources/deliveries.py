@@ -59,7 +59,7 @@ def deliveries(df: DataFrame, feed: Column, delivered_at: str, period: str) -> l
             raise ValueError(f"cannot batch by {period!r}: it is not a calendar period, or {delivered_at} is null")
         first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (found.first, found.last))
         in_files = file_time.between(found.oldest_file, found.newest_file)
-        rows = df.where(in_files & (feed == found.feed) & stamp.between(first, last))
+        rows = df.where(in_files & feed.isin(found.feed) & stamp.between(first, last))
         opening = f"{found.feed}-{_digits(found.first)}"
         batches.append(Delivery(opening, f"{opening}-{_digits(found.last)}-{found.size}", rows))
     return sorted(batches, key=lambda batch: batch.opening)
