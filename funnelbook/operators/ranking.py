@@ -50,20 +50,20 @@ def _range_offsets(ranged: DataFrame, value: Column) -> DataFrame:
     return ranged.sparkSession.createDataFrame(pa.table({RANGE: totals[RANGE], **offsets}))
 
 
-def rank_rows(df: DataFrame, order: Sequence[Column | str], rank: str, accumulate: str | None = None) -> DataFrame:
+def rank_rows(df: DataFrame, order: Sequence[Column | str], rank: str, add_up: str | None = None) -> DataFrame:
     """Rank all rows from 1 by ``order``; ties share a rank and leave a gap.
 
     Each range of the order is ranked by its own task and shifted by the totals of the ranges before it.
 
     Args:
-        accumulate: A column without nulls to add up. The result then has its ``running_total`` through each rank
-            and its ``grand_total``.
+        add_up: A column without nulls. The result then has its ``running_total`` through each rank and its
+            ``grand_total``.
     """
     ranged = in_ranges(df, order)
-    value = F.col(accumulate) if accumulate else F.lit(0)
+    value = F.col(add_up) if add_up else F.lit(0)
     in_range = Window.partitionBy(RANGE).orderBy(*order)
     added = [(F.col("_rows_before") + F.rank().over(in_range)).alias(rank)]
-    if accumulate:
+    if add_up:
         added.append((F.col("_total_before") + F.sum(value).over(in_range)).alias("running_total"))
         added.append(F.col("_total").alias("grand_total"))
     return ranged.join(F.broadcast(_range_offsets(ranged, value)), RANGE).select(*df.columns, *added)

@@ -50,7 +50,7 @@ def customer_concentration(spark: SparkSession, source: Source, rules: Rules = D
         .where("total_amount > 0")
         .join(inputs.read("ledger_customers", "customer_key", "customer_name"), "customer_key", "left")
     )
-    ranked = rank_rows(totals, [F.desc("total_amount"), "customer_key"], "sales_rank", accumulate="total_amount")
+    ranked = rank_rows(totals, [F.desc("total_amount"), "customer_key"], "sales_rank", add_up="total_amount")
     share = F.col("running_total").cast("double") / F.col("grand_total").cast("double")
     return ranked.select(
         "customer_key", "customer_name", "line_count", "total_amount", "sales_rank", share.alias("cumulative_share")

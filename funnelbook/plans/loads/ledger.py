@@ -54,7 +54,9 @@ class LineTable(StoredTable):
             touched = [label for (label,) in months.select(month_label("month")).collect()]
             known = self.read().where(F.col("gl_month").isin(touched) | F.isnull("gl_month"))
             lines = lines.join(known.select(*DIGEST), list(DIGEST), "left_anti")
-        self.put(batch_name, lines.select(*batch.columns).hint("rebalance", "gl_month"))
+        # A small month gets one file and a large one many, each in order of date so that readers can skip by it.
+        by_month = lines.select(*batch.columns).hint("rebalance", "gl_month")
+        self.put(batch_name, by_month.sortWithinPartitions("gl_month", "gl_date"))
 
 
 def load_batch(table: LineTable, batch_name: str, rows: DataFrame) -> None:

@@ -87,7 +87,7 @@ def test_top_per_group_limits_before_the_shuffle(table):
 
 def test_rank_rows_adds_up_across_ranges(table, dice, either_size):
     rows = sorted((dice.choice([5, 5, dice.randrange(100)]), number) for number in range(300))
-    ranked = rank_rows(table(rows, "v long, id long"), ["v", "id"], "rank", accumulate="v")
+    ranked = rank_rows(table(rows, "v long, id long"), ["v", "id"], "rank", add_up="v")
     totals = list(accumulate(v for v, _ in rows))
     assert rows_of(ranked) == [(*row, index + 1, totals[index], totals[-1]) for index, row in enumerate(rows)]
 
