@@ -1,10 +1,14 @@
 """Each operator applied, with its production parameters, to the whole of its table in a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelbook.llm.corpus import read_table
 from funnelbook.llm.mixing import plan_mix
+from funnelbook.llm.near_duplicates import find_near_duplicates
+from funnelbook.llm.repeats import remove_repeats
 from funnelbook.llm.secrets import PATTERN_KINDS, find_secrets
+from funnelbook.llm.similar_vectors import find_similar_vectors
 from funnelbook.llm.spans import span_summary
 from funnelbook.llm.token_files import read_token_files, write_token_files
 
@@ -17,6 +21,23 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return find_secrets(read_table(spark, folder, "documents")).select("doc_id", *span_summary(PATTERN_KINDS))
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of each embedding, and its number of links."""
+    return find_similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what is left."""
+    counts = ["n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans")]
+    cleaned = remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", *counts, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of each document."""
+    return find_near_duplicates(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     return plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, [MIX_BUDGET]).drop("budget")
