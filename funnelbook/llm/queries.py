@@ -1,16 +1,20 @@
 """Each operator applied, with its production parameters, to the whole of its table in a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelbook.llm.corpus import read_table
+from funnelbook.llm import personal_data, secrets
+from funnelbook.llm.corpus import doc_id, read_table, store
+from funnelbook.llm.decontamination import find_leaks
 from funnelbook.llm.mixing import plan_mix
 from funnelbook.llm.near_duplicates import find_near_duplicates
 from funnelbook.llm.repeats import remove_repeats
-from funnelbook.llm.secrets import PATTERN_KINDS, find_secrets
 from funnelbook.llm.similar_vectors import find_similar_vectors
-from funnelbook.llm.spans import span_summary
+from funnelbook.llm.spans import redactions, span_summary
+from funnelbook.llm.token_counts import apply_edits, count_tokens
 from funnelbook.llm.token_files import read_token_files, write_token_files
+from funnelbook.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity
+from funnelbook.operators.joins import lookup
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -18,7 +22,8 @@ MIX_BUDGET = 1.5
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of each document: counts by pattern, a digest of those spans, and all spans."""
-    return find_secrets(read_table(spark, folder, "documents")).select("doc_id", *span_summary(PATTERN_KINDS))
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    return found.select("doc_id", *span_summary(secrets.PATTERN_KINDS))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,16 +38,53 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", *counts, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of each document: counts by pattern, a digest of those spans, and all spans."""
+    found = personal_data.sanitise(read_table(spark, folder, "documents"))
+    return found.select("doc_id", *span_summary(personal_data.PATTERN_KINDS))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of each document."""
     return find_near_duplicates(read_table(spark, folder, "documents"))
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of each document, and how many there are once its secrets and personal data are redacted."""
+    docs = read_table(spark, folder, "documents")
+    edits = store(redactions(docs, [*secrets.SECRET_DETECTORS, *personal_data.PERSONAL_DETECTORS]))
+    return apply_edits(count_tokens(docs), lookup(edits)).selectExpr(
+        "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_redacted", "n_edits", "n_chars_encoded"
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter on which the toxicity model is measured, and not trained."""
+    return F.coalesce(F.crc32(doc_id().cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
+    """Fit the toxicity model to the folder's labels of those documents that are not held out."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score and verdict of each document."""
+    docs = read_table(spark, folder, "documents")
+    scored = docs.select(doc_id(), is_held_out().alias("held_out"), toxicity_model(docs, folder).score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     return plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, [MIX_BUDGET]).drop("budget")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that have leaked into each document."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token files, and reads back where each one lies and a checksum of its ids."""
     return read_token_files(spark, write_token_files(read_table(spark, folder, "documents")), with_ids=False)

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelbook.llm.corpus import doc_id, whole_text
+
 Span = tuple[str, int, int]
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -70,6 +72,17 @@ def placeholder(kind: str) -> str:
     return f"[{kind.upper()}]"
 
 
+def redactions(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """Return the edits (``doc_id``, ``start``, ``end``, ``replacement``) that blank out what the detectors find."""
+
+    @F.arrow_udf(SPANS)
+    def blanked(texts: pa.Array) -> pa.Array:
+        found = detect(texts, detectors)
+        return pa.array([[(placeholder(kind), *place) for kind, *place in spans] for spans in found], ARROW_SPANS)
+
+    return docs.select(doc_id(), F.inline(blanked(whole_text()))).withColumnRenamed("kind", "replacement")
+
+
 def span_summary(kinds: Sequence[str]) -> list[Column]:
     """Summarise the column ``spans``: a count for each of ``kinds``, a digest of their spans, and all spans as text."""
 
