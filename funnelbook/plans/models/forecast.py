@@ -17,8 +17,8 @@ from funnelbook.rules import DEFAULT_RULES, FORECAST_CUTOFF, Rules
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.workspace import materialize
 
-_CURVE_MONTHS = 36
-# A month counts half as much for a subsidiary's share as the month this much later.
+# A month counts half as much as the month this much later: for the group's curve, and for a subsidiary's share of it.
+_CURVE_HALF_LIFE_MONTHS = 36
 _SHARE_HALF_LIFE_MONTHS = 12
 
 
@@ -32,17 +32,18 @@ def _group_curve(history: DataFrame, months: int) -> dict[int, float]:
         return dict.fromkeys(range(months), 0.0)
     past, sold, lines = map(np.array, zip(*sorted(totals)))
     season = past % 12
+    weights = (lines * 2 ** (past / _CURVE_HALF_LIFE_MONTHS)).clip(min=np.finfo(float).eps)
 
     # Growth is read only from like months of different years, so that the season cannot pass for it.
-    from_like_months = past - np.bincount(season, lines * past)[season] / np.bincount(season, lines)[season]
-    spread = (lines * from_like_months**2).sum()
-    growth = (lines * from_like_months * sold).sum() / spread if spread else 0.0
+    from_like_months = past - np.bincount(season, weights * past)[season] / np.bincount(season, weights)[season]
+    spread = (weights * from_like_months**2).sum()
+    growth = (weights * from_like_months * sold).sum() / spread if spread else 0.0
     timeline = np.concatenate([past, np.arange(months)])
-    trend = np.average(sold, weights=lines) + growth * (timeline - np.average(past, weights=lines))
+    trend = np.average(sold, weights=weights) + growth * (timeline - np.average(past, weights=weights))
     trend = trend.clip(min=0)
 
-    expected = np.bincount(season, lines * trend[: len(past)], 12)
-    factors = np.divide(np.bincount(season, lines * sold, 12), expected, out=np.ones(12), where=expected > 0)
+    expected = np.bincount(season, weights * trend[: len(past)], 12)
+    factors = np.divide(np.bincount(season, weights * sold, 12), expected, out=np.ones(12), where=expected > 0)
     return dict(zip(timeline.tolist(), (trend * factors[timeline % 12]).tolist()))
 
 
@@ -58,7 +59,7 @@ def sales_forecast(
         .groupBy("subsidiary_id", (month_number("gl_date") - origin).alias("month"))
         .agg(total_or_zero("amount").alias("amount"), F.count("*").alias("lines"))
     )
-    curve = _group_curve(monthly.where(month.between(-_CURVE_MONTHS, -1)), months)
+    curve = _group_curve(monthly.where(month < 0), months)
     group_level = sum(value * 2 ** (past / _SHARE_HALF_LIFE_MONTHS) for past, value in curve.items() if past < 0)
     ahead = [curve[future] / group_level if group_level else 0.0 for future in range(months)]
 

@@ -113,3 +113,10 @@ def test_forecast_continues_a_straight_line(spark, tmp_path):
     forecast = rows_of(models.sales_forecast(spark, write_tables(tmp_path, ledger=lines)))
     expected = [share * (100 + 10 * month) for share in (1, 3, 0) for month in range(30, 36)]
     assert [row[-1] for row in forecast] == pytest.approx(expected)
+
+
+def test_forecast_of_eight_flat_years_is_flat(spark, tmp_path):
+    days = [f"{2017 + month // 12}-{month % 12 + 1:02d}-15" for month in range(6, 102)]
+    lines = [line(1, subsidiary_id=1, gl_date=day, amount=100) for day in days]
+    forecast = rows_of(models.sales_forecast(spark, write_tables(tmp_path, ledger=lines)))
+    assert [row[-1] for row in forecast] == pytest.approx([100] * 6)
