@@ -2,12 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelbook.functions.money import MONEY
 from funnelbook.operators.joins import lookup
-from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.sketches import quantile_sketch, sketch_by
 from funnelbook.session import SKETCH_SETTINGS, default_settings
 from funnelbook.sources.inputs import Source, open_inputs
@@ -18,28 +16,32 @@ QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99,
 _GROUP = ("subsidiary_id", "source_type")
 # At this size a position has a standard error of 0.014% of the lines, a seventh of the 0.1% that the report allows.
 _AMOUNTS = quantile_sketch(8192)
-# The sketch holds doubles, which stop telling cents apart somewhere above this amount.
-_EXACT_IN_DOUBLE = 1e13
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate typical and extreme line amounts per subsidiary and source type. Each is an amount that occurs.
 
-    A group whose quantiles are too large for the sketch to hold to the cent is worked out exactly instead.
+    The sketch holds doubles, and one double can stand for up to 1,601 amounts. A second pass counts the lines below
+    each estimate and the amounts that it stands for, and takes the one nearest to the wanted position.
     """
     lines = open_inputs(spark, source).read("ledger", *_GROUP, "amount").where("amount IS NOT NULL")
     quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([float(share) for share in QUANTILES.values()]))
-    sketched = sketch_by(lines, _GROUP, "amount", _AMOUNTS)
+    sketched = sketch_by(lines, _GROUP, "amount", _AMOUNTS).withColumn("group", F.struct(*_GROUP))
     with default_settings(spark, SKETCH_SETTINGS):
-        groups = materialize(sketched.select(*_GROUP, F.col("rows").alias("line_count"), quantiles.alias("amounts")))
-
-    is_blurred = F.exists("amounts", lambda amount: F.abs(amount) >= _EXACT_IN_DOUBLE)
-    estimates = [F.col("amounts")[index].cast(MONEY).alias(name) for index, name in enumerate(QUANTILES)]
-    estimated = groups.where(~is_blurred).select(*_GROUP, "line_count", *estimates)
-    blurred = groups.where(is_blurred).select(F.struct(*_GROUP).alias("group"))
-    if blurred.isEmpty():
-        return estimated
-
-    exact = [exact_quantile("amount", share) for share in QUANTILES.values()]
-    amounts = histogram(lines.join(lookup(blurred), F.struct(*_GROUP) == F.col("group"), "left_semi"), _GROUP, "amount")
-    return estimated.union(amounts.groupBy(*_GROUP).agg(F.sum(FREQUENCY), *exact))
+        estimates = materialize(sketched.select("group", "rows", F.posexplode(quantiles).alias("place", "estimate")))
+
+    rounded = F.col("amount").cast("double")
+    counted = (
+        lines.join(lookup(estimates), (F.struct(*_GROUP) == F.col("group")) & (rounded <= F.col("estimate")))
+        .groupBy(*_GROUP, "rows", "place", F.when(rounded == F.col("estimate"), F.col("amount")).alias("amount"))
+        .count()
+        .withColumn("before", F.sum("count").over(Window.partitionBy(*_GROUP, "place").orderBy("amount")) - F.col("count"))
+    )
+
+    def nearest(place: int, share: Fraction) -> Column:
+        is_not_beyond = F.col("before") * share.denominator < F.col("rows") * share.numerator
+        amount = F.when(F.col("place") == place, F.col("amount"))
+        return F.coalesce(F.max(F.when(is_not_beyond, amount)), F.min(amount))
+
+    chosen = [nearest(place, share).alias(name) for place, (name, share) in enumerate(QUANTILES.items())]
+    return counted.groupBy(*_GROUP, F.col("rows").alias("line_count")).agg(*chosen)
