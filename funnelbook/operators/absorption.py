@@ -1,13 +1,16 @@
-"""The chance that a random walk over weighted moves ends well, solved exactly by removing states.
+"""The chance that a random walk over weighted moves ends well.
 
-Removing a state hands its outgoing moves to the states that lead to it (Grassmann, Taksar and Heyman, 1985). Unlike
-iterating the chances, this needs no tolerance and is not slowed by cycles that a walk rarely leaves. Spark removes
-the least connected states, many at a time, until the rest fit a small matrix.
+In each pass the states are dealt into blocks. A task removes all moves inside its block exactly (Grassmann, Taksar
+and Heyman, 1985), and then every remaining move is joined to the next one. A pass thus at least doubles the steps that
+a move stands for, however many states there are, and a graph that fits one block is solved by the first.
 
 Throughout, a move is a ``source``, a ``target`` that is null where the walk ends, a ``weight``, and a ``gain``: the
 part of the weight with which it ends well.
 """
 
+import math
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,75 +19,45 @@ from pyspark.sql import functions as F
 
 from funnelbook.sources.workspace import materialize
 
-MATRIX_STATES = 500
-
-
-def absorption_chances(moves: DataFrame, matrix_states: int = MATRIX_STATES) -> DataFrame:
-    """Return ``state`` and ``chance``. A state that has no row, such as a dead end, has no chance."""
-    moves = moves.where("source IS DISTINCT FROM target")
-    states, move_count = moves.agg(F.count_distinct("source"), F.count("*")).first()
-    if states <= matrix_states and move_count <= matrix_states * (matrix_states + 1):
-        return _solve_as_matrix(moves)
-
-    steps = materialize(_as_probabilities(moves))
-    staying = materialize(_busier_ends(steps))
-    removed = steps.join(staying, "source", "left_anti")
-    onward = removed.selectExpr("source AS target", "target AS beyond", "weight AS share", "gain AS gain_share")
-    shortened = (
-        steps.join(staying, "source", "left_semi")
-        .join(onward, "target", "left")
-        .selectExpr(
-            "source",
-            "if(share IS NULL, target, beyond) AS target",
-            "weight * coalesce(share, 1) AS weight",
-            "coalesce(weight * gain_share, gain) AS gain",
-        )
-    )
-    known = absorption_chances(materialize(shortened), matrix_states)
-    derived = (
-        removed.join(known.toDF("target", "chance"), "target", "left")
-        .groupBy("source")
-        .agg(F.sum(F.expr("gain + weight * coalesce(chance, 0)")))
-    )
-    return materialize(known.union(derived))
-
+BLOCK_STATES = 1000
 
-def _as_probabilities(moves: DataFrame) -> DataFrame:
-    """End the walk at dead ends, merge parallel moves, and scale each state's moves to a weight of 1."""
-    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    alive = totals.selectExpr("source AS target", "source AS live_target")
-    return (
-        moves.join(alive, "target", "left")
-        .groupBy("source", "live_target")
-        .agg(F.sum("weight").alias("weight"), F.sum("gain").alias("gain"))
-        .join(totals, "source")
-        .selectExpr("source", "live_target AS target", "weight / total AS weight", "gain / total AS gain")
-    )
+_ROUNDING = 1e-12
 
 
-def _busier_ends(steps: DataFrame) -> DataFrame:
-    """Return the better connected end of every move. No two of the other states are neighbours, so all can go."""
-    inner = steps.where("target IS NOT NULL")
-    degrees = inner.selectExpr("explode(array(source, target)) AS state").groupBy("state").count()
-    ranks = degrees.select("state", F.struct("count", F.xxhash64("state").alias("lot"), "state"))
-    return (
-        inner.join(ranks.toDF("source", "source_rank"), "source")
-        .join(ranks.toDF("target", "target_rank"), "target")
-        .select(F.greatest("source_rank", "target_rank")["state"].alias("source"))
-        .distinct()
+def absorption_chances(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
+    """Return ``state`` and ``chance``. A state that has no row, such as a dead end, has no chance."""
+    states = moves.select("source").distinct()
+    blocks = max(math.ceil(states.count() / block_states), 1)
+    ended_before = states.limit(0).withColumn("before", F.lit(0.0))
+    for seed in count():
+        merged = moves.groupBy("source", "target").agg(F.sum("weight").alias("weight"), F.sum("gain").alias("gain"))
+        in_blocks = merged.groupBy(F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(blocks)))
+        moves = materialize(in_blocks.applyInArrow(_leave_block, merged.schema.toNullable()))
+        ended = moves.where("target IS NULL")
+        has_grown = F.col("weight") - F.coalesce("before", F.lit(-1)) > _ROUNDING * F.col("weight")
+        if ended.join(ended_before, "source", "left").where(has_grown & (F.col("weight") < 1 - _ROUNDING)).isEmpty():
+            return ended.selectExpr("source AS state", "least(gain, 1) AS chance")
+        ended_before, moves = ended.selectExpr("source", "weight AS before"), _two_steps(moves)
+
+
+def _two_steps(moves: DataFrame) -> DataFrame:
+    """Follow each move by those of its target. At a dead end the walk ends without gain."""
+    onward = moves.selectExpr("source AS target", "target AS beyond", "weight AS share", "gain AS gain_share")
+    return moves.join(onward, "target", "left").selectExpr(
+        "source", "beyond AS target", "weight * coalesce(share, 1) AS weight", "coalesce(weight * gain_share, gain) AS gain"
     )
 
 
-def _solve_as_matrix(moves: DataFrame) -> DataFrame:
-    table = moves.toArrow()
-    states = pc.unique(table["source"])
-    size = len(states)
-    good, bad = size, size + 1
-    sources = pc.index_in(table["source"], states).to_numpy()
-    targets = pc.index_in(table["target"], states).fill_null(bad).to_numpy()
-    matrix = np.zeros((size, size + 2))
-    np.add.at(matrix, (sources, good), table["gain"].to_numpy())
-    np.add.at(matrix, (sources, targets), table["weight"].to_numpy() - table["gain"].to_numpy())
+def _leave_block(moves: pa.Table) -> pa.Table:
+    """Return for each source the chances of where its walk first leaves the block, and always a move that ends it."""
+    states = pc.unique(moves["source"])
+    places = pc.unique(pa.chunked_array([states, *moves["target"].drop_null().chunks]))
+    size, bad, good = len(states), len(places), len(places) + 1
+    sources = pc.index_in(moves["source"], places).to_numpy()
+    targets = pc.index_in(moves["target"], places).fill_null(bad).to_numpy()
+    matrix = np.zeros((size, good + 1))
+    np.add.at(matrix, (sources, good), moves["gain"].to_numpy())
+    np.add.at(matrix, (sources, targets), (moves["weight"].to_numpy() - moves["gain"].to_numpy()).clip(min=0))
 
     for state in range(size):
         onward = matrix[state, state + 1 :]
@@ -92,9 +65,11 @@ def _solve_as_matrix(moves: DataFrame) -> DataFrame:
             matrix[state, bad] = 1
         onward /= onward.sum()
         matrix[state + 1 :, state + 1 :] += np.outer(matrix[state + 1 :, state], onward)
-
-    chances = np.zeros(size + 2)
-    chances[good] = 1
     for state in reversed(range(size)):
-        chances[state] = matrix[state, state + 1 :] @ chances[state + 1 :]
-    return moves.sparkSession.createDataFrame(pa.table({"state": states, "chance": chances[:size].clip(0, 1)}))
+        matrix[state, size:] += matrix[state, state + 1 : size] @ matrix[state + 1 :, size:]
+
+    rows, columns = np.nonzero(np.column_stack([matrix[:, size:bad], np.ones(size)]))
+    columns += size
+    gains = np.where(columns == bad, matrix[rows, good], 0)
+    exits = places.take(pa.array(columns, mask=columns == bad))
+    return pa.table({"source": states.take(rows), "target": exits, "weight": matrix[rows, columns] + gains, "gain": gains})

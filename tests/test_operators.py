@@ -204,8 +204,8 @@ def test_cooccurrences(spark, table, dice, either_size):
 MOVES = "source long, target long, weight double, gain double"
 
 
-@pytest.mark.parametrize("matrix_states", [500, 12])
-def test_absorption_chances_match_a_very_long_walk(table, dice, matrix_states):
+@pytest.mark.parametrize("block_states", [500, 12])
+def test_absorption_chances_match_a_very_long_walk(table, dice, block_states):
     states, won, lost = 30, 30, 31
     moves = [(dice.randrange(24), dice.randrange(32), float(dice.randint(1, 9))) for _ in range(60)]
     moves += [(source, won, 2.0) for source in range(0, 24, 5)]
@@ -217,12 +217,19 @@ def test_absorption_chances_match_a_very_long_walk(table, dice, matrix_states):
     expected = np.linalg.matrix_power(steps / steps.sum(axis=1, keepdims=True), 2**14)[:states, won]
 
     rows = [(a, None if b in (won, lost) else b, weight, weight * (b == won)) for a, b, weight in moves + trap]
-    chances = dict(rows_of(absorption_chances(table(rows, MOVES), matrix_states)))
+    chances = dict(rows_of(absorption_chances(table(rows, MOVES), block_states)))
     assert len(set(expected.round(6))) > 10
     assert [chances.get(state, 0) for state in range(states)] == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("matrix_states", [500, 1])
-def test_absorption_is_exact_for_a_cycle_that_is_rarely_left(table, matrix_states):
+@pytest.mark.parametrize("block_states", [500, 1])
+def test_absorption_is_exact_for_a_cycle_that_is_rarely_left(table, block_states):
     moves = table([(1, 2, 1e12, 0.0), (2, 1, 1e12, 0.0), (1, None, 1.0, 1.0), (2, None, 3.0, 0.0)], MOVES)
-    assert dict(rows_of(absorption_chances(moves, matrix_states))) == pytest.approx({1: 0.25, 2: 0.25}, abs=1e-9)
+    assert dict(rows_of(absorption_chances(moves, block_states))) == pytest.approx({1: 0.25, 2: 0.25}, abs=1e-9)
+
+
+def test_absorption_in_a_dense_graph(spark):
+    pairs = spark.range(600 * 600).selectExpr("id div 600 AS source", "id % 600 AS target", "1d AS weight", "0d AS gain")
+    endings = spark.range(600).selectExpr("id", "NULL", "600d", "if(id < 150, 600d, 0d)")
+    chances = dict(rows_of(absorption_chances(pairs.union(endings))))
+    assert chances == pytest.approx({state: 0.125 + 0.5 * (state < 150) for state in range(600)})
