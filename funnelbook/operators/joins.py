@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.operators.skew import hot_keys
+from funnelbook.operators.skew import hot_keys_by_column
 from funnelbook.sources.workspace import materialize
 
 LOOKUP_BYTES_SETTING = "spark.funnelbook.lookupBytes"
@@ -13,6 +13,9 @@ LOOKUP_BYTES = 8 * 1024 * 1024
 
 _SALT = "_salt"
 _BYTES_PER_KEY = 16
+# Ids that differ only in so many low bits lie in about one page of a sorted Parquet file.
+_PAGE_BITS = 14
+_MOST_ID_RANGES = 200
 
 
 def stored_bytes(df: DataFrame) -> int:
@@ -75,18 +78,37 @@ def enrich(
     if large and costly:
         fact = materialize(fact)
 
+    keys_of = {on: [on] if isinstance(on, str) else list(on) for on in dimensions}
+    salted = {keys_of[on][0] for on in large if not is_small(fact)}
+    hot = hot_keys_by_column(fact, sorted(salted)) if salted else {}
+
     joined = fact
     for on, dimension in dimensions.items():
-        keys = [on] if isinstance(on, str) else list(on)
+        keys = keys_of[on]
         if on not in large:
             joined = joined.join(F.broadcast(dimension), keys, "left")
-        elif is_small(fact):
+        elif not salted:
             joined = joined.join(dimension.join(F.broadcast(fact.select(*keys)), keys, "left_semi"), keys, "left")
         else:
-            joined = salted_join(joined, dimension, keys, hot_keys(fact, keys[0]), spread_by)
+            joined = salted_join(joined, dimension, keys, hot[keys[0]], spread_by)
     return joined
 
 
+def within_id_ranges(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Filter ``table`` to ranges that cover the batch's integer ids, so that files in order of id are read only there.
+
+    The ids are gathered into ever wider spans until these are few enough for one filter.
+    """
+    spans = batch.select(F.col(key).alias("low"), F.col(key).alias("high")).dropna()
+    for bits in (*range(_PAGE_BITS, 63, 4), 63):
+        spans = spans.groupBy(F.shiftright(F.col("low").cast("long"), bits))
+        spans = spans.agg(F.min("low").alias("low"), F.max("high").alias("high")).select("low", "high")
+        if len(ranges := spans.orderBy("low").limit(_MOST_ID_RANGES + 1).collect()) <= _MOST_ID_RANGES:
+            break
+        spans = materialize(spans)
+    return table.where(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in ranges) or "false")
+
+
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop the rows of ``table`` whose id the batch does not hold, if its ids are few enough to broadcast.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelbook.functions.logic import all_of
-from funnelbook.operators.joins import narrow_to_batch
+from funnelbook.operators.joins import narrow_to_batch, stored_bytes, within_id_ranges
 from funnelbook.operators.stacking import stack
 from funnelbook.sources.tables import WRITE, StoredTable
 
@@ -21,7 +21,8 @@ class KeyedTable:
 
     Args:
         schema: The table's columns, which only a writer has to give.
-        most_parts: Once the table has this many parts, the next batch rewrites it as one.
+        most_parts: Once the table has this many parts, the next batch merges all but the first into one. The first
+            is rewritten too only when the others have outgrown it.
     """
 
     def __init__(
@@ -48,18 +49,25 @@ class KeyedTable:
         first = self.stored.scan(writes[:1]).drop(WRITE)
         if len(writes) <= 1:
             return first
-        newest = F.max_by(F.struct(*self.values), WRITE).alias("newest")
-        changed = self.stored.scan(writes[1:]).groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-        return self._overlay(first, changed)
+        return self._overlay(first, self._later_rows())
 
     def upsert(self, batch_name: str, changed: DataFrame) -> None:
-        """Insert or replace the rows of ``changed``, which holds each key at most once."""
+        """Insert or replace the rows of ``changed``, which holds each key at most once. Files are in order of key."""
         if self.has(batch_name):
             return
-        if len(self.stored.live_writes) < self.most_parts:
-            self.stored.put(batch_name, changed)
+        writes = self.stored.live_writes
+        if len(writes) < max(self.most_parts, 2):
+            self.stored.put(batch_name, changed.sortWithinPartitions(*self.keys))
+        elif stored_bytes(self.stored.scan(writes[1:])) < stored_bytes(self.stored.scan(writes[:1])):
+            merged = self._overlay(self._later_rows(), changed)
+            self.stored.replace_tail(merged.sortWithinPartitions(*self.keys), batch_name)
         else:
-            self.stored.replace(self._overlay(self.read(), changed), batch_name)
+            self.stored.replace(self._overlay(self.read(), changed).sortWithinPartitions(*self.keys), batch_name)
+
+    def _later_rows(self) -> DataFrame:
+        newest = F.max_by(F.struct(*self.values), WRITE).alias("newest")
+        later = self.stored.scan(self.stored.live_writes[1:])
+        return later.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
 
     def _overlay(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
         same_key = all_of(F.col(f"earlier.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys)
@@ -69,7 +77,7 @@ class KeyedTable:
 class VersionTable(KeyedTable):
     """Holds the latest version of each id, in whatever order the versions arrive.
 
-    The id is the only key. Versions compare by the other columns in turn, null being lowest.
+    The id, an integer, is the only key. Versions compare by the other columns in turn, null being lowest.
     """
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ class VersionTable(KeyedTable):
         both = batch.where(F.isnotnull(key)).select(key, no_version.alias("old"), version.alias("new"))
         if self.stored.live_writes:
             # Stored versions only ever rise, so the greatest in any part is the current one.
-            known = narrow_to_batch(self.stored.read(), batch, key)
+            known = narrow_to_batch(within_id_ranges(self.stored.read(), batch, key), batch, key)
             both = stack(both, known.select(key, version.alias("old")))
         compared = both.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
         return compared.where("new IS NOT NULL AND (old IS NULL OR new > old)")

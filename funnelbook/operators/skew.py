@@ -1,5 +1,7 @@
 """Finds the keys that hold too many rows for one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,14 @@ def hot_keys(df: DataFrame, key: str) -> list:
     The estimate comes from a sample of that one column. It only chooses how rows are spread over tasks; callers
     give the same result whichever keys it names.
     """
+    return hot_keys_by_column(df, [key])[key]
+
+
+def hot_keys_by_column(df: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """Return the :func:`hot_keys` of several columns from one pass."""
     rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     sampled_rows = min(rows, _SAMPLED_ROWS_PER_HOT_KEY)
-    counts = df.select(key).sample(sampled_rows / rows, seed=0).dropna().groupBy(key).count()
-    hottest = counts.where(F.col("count") >= sampled_rows).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return [row[key] for row in hottest.collect()]
+    counts = df.select(*keys).sample(sampled_rows / rows, seed=0).groupingSets([[key] for key in keys], *keys).count()
+    large = counts.dropna("all", subset=keys).where(F.col("count") >= sampled_rows)
+    hottest = large.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS * len(keys)).collect()
+    return {key: [row[key] for row in hottest if row[key] is not None] for key in keys}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelbook.operators.merging import VersionTable
 from funnelbook.plans.history.versions import is_archived, precedence
 from funnelbook.sources import files
-from funnelbook.sources.deliveries import deliveries
+from funnelbook.sources.deliveries import SOURCE_FILE, Delivery, deliveries
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.schemas import FULL, INCREMENTAL
 from funnelbook.sources.tables import StoredTable
@@ -15,13 +15,21 @@ from funnelbook.sources.workspace import output_folder
 _VERSION = precedence("stage_id", "pipeline_id", "deal_name", "deal_type", "is_closed_won", "amount", "is_archived")
 
 
+def _set_aside(table: StoredTable, batch: Delivery) -> None:
+    """Add the batch's rows without an id, less those that an earlier batch with other borders has already brought."""
+    if not table.has(batch.name):
+        rows = batch.rows.where("deal_id IS NULL")
+        table.put(batch.name, rows.exceptAll(table.read()) if table.live_writes else rows)
+
+
 def deal_extract_upsert(
     spark: SparkSession, source: Source, period: str = "year", output: str | None = None
 ) -> DataFrame:
     """Load the full extract into the table ``current_deals``, merge in the incremental one, and return the table.
 
     An archived deal stays in the table as a hidden row, so that an older version which arrives late cannot revive
-    it. Rows without a deal id go to the table ``rows_without_id``. A rerun starts at the first unfinished batch.
+    it. Rows without a deal id go to the table ``rows_without_id``, each as often as its file holds it. A rerun reads
+    only the files that are not in ``loaded_files``, and starts at their first unfinished batch.
 
     Args:
         period: The span of delivery times per batch: 'year' suits a first load, 'day' or 'hour' routine runs.
@@ -30,12 +38,12 @@ def deal_extract_upsert(
     folder = output_folder(spark, output, "deals")
     schema = raw.select("deal_id", *_VERSION).schema
     current = VersionTable(spark, files.join(folder, "current_deals"), ["deal_id"], schema)
-    set_aside = StoredTable(spark, files.join(folder, "rows_without_id"), raw.schema)
+    set_aside = StoredTable(spark, files.join(folder, "rows_without_id"), raw.withColumn(SOURCE_FILE, F.lit("")).schema)
 
     extract = F.when(F.col("extract_kind") == FULL, FULL).otherwise(INCREMENTAL)
-    for batch in deliveries(raw, extract, "extracted_at", period):
+    for batch in deliveries(raw, extract, "extracted_at", period, log=files.join(folder, "loaded_files", "raw_deals")):
         if not current.has(batch.name):
-            set_aside.put(batch.opening, batch.rows.where("deal_id IS NULL"))
+            _set_aside(set_aside, batch)
             current.merge(batch.name, batch.rows)
 
     columns = [name for name in raw.columns if name not in ("is_archived", "extract_kind")]

@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 
 from funnelbook.functions.dates import days_between, month_label, month_start
 from funnelbook.functions.money import total, total_or_zero
+from funnelbook.operators.joins import lookup, narrow_to_batch
 from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.schemas import SCHEMAS, conform
-from funnelbook.sources.tables import StoredTable
-from funnelbook.sources.workspace import output_folder
+from funnelbook.sources.tables import WRITE, StoredTable
+from funnelbook.sources.workspace import materialize, output_folder
 
 # Rows that agree in all of these are deliveries of one line. A line id alone may be used for different lines.
 LINE_CONTENT = tuple(name for name in SCHEMAS["ledger"].names if name != "loaded_at")
@@ -44,19 +45,37 @@ class LineTable(StoredTable):
     def add_new(self, batch_name: str, batch: DataFrame) -> None:
         """Store the first delivery of each :func:`identified` line that the table does not hold yet.
 
-        Copies of a line share its month, so only the digests of the batch's own months are read.
+        A line that it holds with a later ``loaded_at`` gets the earlier one. Whole rows are shuffled once, by digest.
         """
         if self.has(batch_name):
             return
         lines = top_per_group(batch, DIGEST, ["loaded_at"], 1)
         if self.live_writes:
-            months = batch.select(month_start("gl_date").alias("month")).distinct().dropna()
-            touched = [label for (label,) in months.select(month_label("month")).collect()]
-            known = self.read().where(F.col("gl_month").isin(touched) | F.isnull("gl_month"))
-            lines = lines.join(known.select(*DIGEST), list(DIGEST), "left_anti")
-        # A small month gets one file and a large one many, each in order of date so that readers can skip by it.
-        by_month = lines.select(*batch.columns).hint("rebalance", "gl_month")
-        self.put(batch_name, by_month.sortWithinPartitions("gl_month", "gl_date"))
+            known = self._known(batch)
+            self._restamp(known.where("delivered_at < loaded_at"))
+            lines = lines.join(lookup(known.select(*DIGEST)), list(DIGEST), "left_anti")
+        # Each file is in order of date, so that readers can skip by it.
+        self.put(batch_name, lines.select(*batch.columns).sortWithinPartitions("gl_month", "gl_date"))
+
+    def _known(self, batch: DataFrame) -> DataFrame:
+        """Return the stored lines that the batch brings again, with their write and the batch's ``delivered_at``.
+
+        Copies of a line share its month, so only the digests of the batch's own months are read.
+        """
+        stamps = materialize(batch.groupBy(*DIGEST, "gl_month").agg(F.min("loaded_at").alias("delivered_at")))
+        touched = [month for (month,) in stamps.select("gl_month").distinct().collect()]
+        is_touched = F.col("gl_month").isin(touched) | (F.isnull("gl_month") & F.lit(None in touched))
+        stored = self.scan(self.live_writes).where(is_touched).select(*DIGEST, "loaded_at", WRITE)
+        return materialize(narrow_to_batch(stored, stamps, DIGEST[0]).join(stamps.drop("gl_month"), list(DIGEST)))
+
+    def _restamp(self, earlier: DataFrame) -> None:
+        """Replace the parts that hold lines whose first delivery has landed only now."""
+        stale = {folder for (folder,) in earlier.select(F.concat(F.lit(f"{WRITE}="), WRITE)).distinct().collect()}
+        for write in (write for write in self.live_writes if write.folder in stale):
+            part = self.read(write.name)
+            restamped = part.join(lookup(earlier.select(*DIGEST, "delivered_at")), list(DIGEST), "left")
+            restamped = restamped.withColumn("loaded_at", F.least("loaded_at", "delivered_at")).select(*part.columns)
+            self.put(write.name, restamped.sortWithinPartitions("gl_month", "gl_date"))
 
 
 def load_batch(table: LineTable, batch_name: str, rows: DataFrame) -> None:
@@ -70,16 +89,16 @@ def ledger_incremental_load(
 ) -> DataFrame:
     """Load the deliveries into the table ``ledger_lines`` and return its control totals by month.
 
-    A line keeps the time of its first delivery and goes to its own month however late it comes. A rerun starts at
-    the first unfinished batch.
+    A line keeps the time of its first delivery and goes to its own month however late it comes. A rerun reads only
+    the files that are not in ``loaded_files``, and starts at their first unfinished batch.
 
     Args:
         period: The span of delivery times per batch: 'year' suits a first load, 'day' the nightly run.
     """
     ledger = open_inputs(spark, source).read("ledger")
-    path = files.join(output_folder(spark, output, "ledger"), "ledger_lines")
-    table = LineTable(spark, path, identified(ledger, ledger.columns).schema)
-    for batch in deliveries(ledger, F.lit("load"), "loaded_at", period):
+    folder = output_folder(spark, output, "ledger")
+    table = LineTable(spark, files.join(folder, "ledger_lines"), identified(ledger, ledger.columns).schema)
+    for batch in deliveries(ledger, F.lit("load"), "loaded_at", period, files.join(folder, "loaded_files", "ledger")):
         load_batch(table, batch.name, batch.rows)
     return (
         table.read()

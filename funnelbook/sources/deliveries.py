@@ -1,65 +1,84 @@
-"""Cuts delivered rows into batches that keep their identity from one run of a load to the next."""
+"""Cuts the rows that a load has not seen yet into batches."""
 
 import re
+import zlib
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from funnelbook.sources.tables import StoredTable
+
+SOURCE_FILE = "source_file"
 
 
 class Delivery(NamedTuple):
-    """The rows that one feed delivered in one calendar period.
+    """The new rows that one feed delivered in one calendar period, with the column :data:`SOURCE_FILE`.
 
-    Attributes:
-        opening: The feed and the time of its first delivery in the period.
-        name: The opening, the time of the last delivery and the number of rows. A period that has gained rows thus
-            has a new name, and counts as unfinished again.
+    The name is the same in every run that finds the same rows in the same files, so a load that was stopped can skip
+    the batches that it had finished.
     """
 
-    opening: str
     name: str
     rows: DataFrame
 
 
-def _file_time(df: DataFrame) -> Column:
-    """When each row's file was written, or a constant if ``df`` is not read straight from files."""
+def _with_files(df: DataFrame) -> DataFrame:
+    """Add each row's file and a hash of that file's ``version``; both are null unless it comes straight from files."""
     try:
-        return F.unix_micros(df.metadataColumn("_metadata")["file_modification_time"])
+        file = df.metadataColumn("_metadata")
     except AnalysisException:
-        return F.lit(0)
+        return df.withColumns({SOURCE_FILE: F.lit(None).cast("string"), "version": F.lit(None).cast("long")})
+    version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return df.withColumns({SOURCE_FILE: file["file_path"], "version": version})
+
+
+def _in_files(versions: Sequence[int]) -> Column:
+    return F.expr(f"version IN ({', '.join(map(str, versions))})") if versions else F.lit(False)
 
 
 def _digits(stamp: str) -> str:
     return re.sub(r"\D", "", stamp)
 
 
-def deliveries(df: DataFrame, feed: Column, delivered_at: str, period: str) -> list[Delivery]:
-    """Return a batch for each feed and period with deliveries, by the feed's name and then oldest first.
+def deliveries(df: DataFrame, feed: Column, delivered_at: str, period: str, log: str | None = None) -> Iterator[Delivery]:
+    """Yield a batch for each feed and period with deliveries, by the feed's name and then oldest first.
 
-    Spark skips no Parquet data by a timestamp without a zone. So that a batch does not read the whole source, it
-    is also limited to the span of file times in which its rows were found.
+    A batch opens only the files in which its rows lie.
 
     Args:
         feed: The name of the feed that a row came by, out of a fixed few.
         period: 'year', 'quarter', 'month', 'week', 'day' or 'hour'.
+        log: The path of a table in which the files are entered once all batches have been taken. They are not opened
+            again unless they change. A source that is not a set of files is always searched whole.
     """
-    stamp, file_time = F.col(delivered_at), _file_time(df)
-    periods = df.groupBy(feed.alias("feed"), F.date_trunc(period, stamp).alias("period")).agg(
-        F.min(stamp).cast("string").alias("first"),
-        F.max(stamp).cast("string").alias("last"),
-        F.count("*").alias("size"),
-        F.min(file_time).alias("oldest_file"),
-        F.max(file_time).alias("newest_file"),
+    spark, stamp, is_fileless = df.sparkSession, F.col(delivered_at), F.isnull("version")
+    loaded_files = log and StoredTable(spark, log, StructType.fromDDL("version long"))
+    loaded = loaded_files.read().toArrow()["version"].to_pylist() if log and loaded_files.live_writes else []
+    rows = _with_files(df)
+    periods = (
+        rows.where(is_fileless | ~_in_files(loaded))
+        .groupBy(feed.alias("feed"), F.unix_seconds(F.date_trunc(period, stamp)).alias("period"))
+        .agg(
+            F.min(stamp).cast("string").alias("first"),
+            F.max(stamp).cast("string").alias("last"),
+            F.count("*").alias("size"),
+            F.sort_array(F.collect_set("version")).alias("files"),
+        )
+        .collect()
     )
+    if any(found.period is None for found in periods):
+        raise ValueError(f"cannot batch by {period!r}: it is not a calendar period, or {delivered_at} is null")
 
-    batches = []
-    for found in periods.withColumn("period", F.unix_seconds("period")).collect():
-        if found.period is None:
-            raise ValueError(f"cannot batch by {period!r}: it is not a calendar period, or {delivered_at} is null")
+    for found in sorted(periods):
         first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (found.first, found.last))
-        in_files = file_time.between(found.oldest_file, found.newest_file)
-        rows = df.where(in_files & feed.isin(found.feed) & stamp.between(first, last))
-        opening = f"{found.feed}-{_digits(found.first)}"
-        batches.append(Delivery(opening, f"{opening}-{_digits(found.last)}-{found.size}", rows))
-    return sorted(batches, key=lambda batch: batch.opening)
+        batch = rows.where((is_fileless | _in_files(found.files)) & feed.isin(found.feed) & stamp.between(first, last))
+        span = f"{_digits(found.first)}-{_digits(found.last)}"
+        yield Delivery(f"{found.feed}-{span}-{found.size}-{zlib.crc32(str(found.files).encode()):x}", batch.drop("version"))
+
+    if log and (taken := {version for found in periods for version in found.files}):
+        loaded_files.replace(spark.createDataFrame(pa.table({"version": [*loaded, *taken]})).coalesce(1))

@@ -2,11 +2,12 @@
 
 Every write goes to a new numbered folder and counts once Spark has left its ``_SUCCESS`` marker there. Readers
 therefore see a write whole or not at all, and nothing is overwritten or deleted. A table has one writer at a time.
+Each folder names the last write that had finished before it, so only the newest markers are ever looked for.
 """
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,25 @@ log = logging.getLogger(__name__)
 
 # The folder of a write doubles as a partition column, whose values sort in the order of writing.
 WRITE = "write"
-_FOLDER = re.compile(rf"{WRITE}=(\d+)-(part|whole)-([\w.-]+)")
+_FOLDER = re.compile(rf"{WRITE}=(\d+)-(?:after-(\d+)-)?(part|tail|whole)-([\w.-]+)")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 class Write(NamedTuple):
-    """One folder of a table: a named part of it, or the whole table as of that write."""
+    """One folder of a table: a named part of it, all of it but its first part, or the whole table."""
 
     number: int
     extent: str
     name: str
+    after: int | None
 
     @property
     def folder(self) -> str:
-        return f"{WRITE}={self.number:09d}-{self.extent}-{self.name}"
+        link = "" if self.after is None else f"after-{self.after}-"
+        return f"{WRITE}={self.number:09d}-{link}{self.extent}-{self.name}"
 
 
 class StoredTable:
@@ -49,10 +56,13 @@ class StoredTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         matches = filter(None, map(_FOLDER.fullmatch, files.children(spark, path)))
-        self._started = [Write(int(match[1]), match[2], match[3]) for match in matches]
-        self._finished = [
-            write for write in self._started if files.exists(spark, files.join(path, write.folder, "_SUCCESS"))
-        ]
+        self._started = [Write(int(match[1]), match[3], match[4], match[2] and int(match[2])) for match in matches]
+        self._finished, vouched_for = [], None
+        for write in reversed(self._started):
+            if write.number == vouched_for or (vouched_for is None and self._has_marker(write)):
+                self._finished.append(write)
+                vouched_for = write.after
+        self._finished.reverse()
 
     @property
     def live_writes(self) -> list[Write]:
@@ -61,6 +71,8 @@ class StoredTable:
         for write in self._finished:
             if write.extent == "whole":
                 live.clear()
+            elif write.extent == "tail":
+                live = dict(sorted(live.items(), key=lambda entry: entry[1])[:1])
             live[write.extent, write.name] = write
         return sorted(live.values())
 
@@ -76,6 +88,27 @@ class StoredTable:
         """Replace the whole table."""
         self._write("whole", name, rows)
 
+    def replace_tail(self, rows: DataFrame, name: str) -> None:
+        """Replace all parts but the oldest."""
+        self._write("tail", name, rows)
+
+    def share(self, view: str, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Point a view in the catalog at the writes that count now, for readers without this library; return it.
+
+        Args:
+            derive: One projection of the table's columns, which the view evaluates on each read.
+        """
+        columns = ", ".join(_quoted(name) for name in self.read().columns)
+        if derive:
+            projection = derive(self.read())._jdf.queryExecution().analyzed().projectList()
+            columns = ", ".join(projection.apply(index).sql() for index in range(projection.size()))
+        live = ", ".join(repr(write.folder.removeprefix(f"{WRITE}=")) for write in self.live_writes)
+        name = ".".join(map(_quoted, view.split(".")))
+        stored = f"parquet.{_quoted(files.qualified(self.spark, self.path))}"
+        self.spark.catalog.dropTempView(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {stored} WHERE {WRITE} IN ({live})")
+        return self.spark.table(name)
+
     def read(self, name: str | None = None) -> DataFrame:
         """Return the table, or only the part of that name."""
         return self.scan(write for write in self.live_writes if name in (None, write.name)).drop(WRITE)
@@ -100,8 +133,12 @@ class StoredTable:
         unused = [write for write in self._started if live and write < live[-1] and write not in live]
         return [files.join(self.path, write.folder) for write in unused]
 
+    def _has_marker(self, write: Write) -> bool:
+        return files.exists(self.spark, files.join(self.path, write.folder, "_SUCCESS"))
+
     def _write(self, extent: str, name: str, rows: DataFrame) -> None:
-        write = Write(max((started.number for started in self._started), default=0) + 1, extent, name)
+        started, finished = (writes[-1].number if writes else 0 for writes in (self._started, self._finished))
+        write = Write(started + 1, extent, name, after=finished)
         if not _FOLDER.fullmatch(write.folder):
             raise ValueError(f"the name of a part may hold only letters, digits, '_', '.' and '-': {name!r}")
         self._started.append(write)
@@ -112,8 +149,8 @@ class StoredTable:
         log.info("wrote %s", files.join(self.path, write.folder))
 
 
-def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the table ``name`` in ``folder`` with ``rows`` and return what is stored."""
+def store(rows: DataFrame, folder: str, name: str, view: str | None = None) -> DataFrame:
+    """Replace the table ``name`` in ``folder`` with ``rows`` and return what is stored, through ``view`` if given."""
     table = StoredTable(rows.sparkSession, files.join(folder, name))
     table.replace(rows)
-    return table.read()
+    return table.share(view) if view else table.read()

@@ -1,7 +1,7 @@
 """Builds small input tables and compares results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -137,6 +137,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """Return the plan of every query that Spark executes during ``action``."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return [latest.apply(index) for index in range(latest.size())]
+
+    last = max((execution.executionId() for execution in executions()), default=-1)
+    action()
+    return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

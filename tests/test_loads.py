@@ -1,6 +1,9 @@
 """Loads give the same tables however they are batched, repeated or interrupted."""
 
 import os
+import random
+from contextlib import suppress
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -10,10 +13,12 @@ from funnelbook import SchemaError, open_inputs
 from funnelbook.plans import history, loads
 from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.inputs import folder_places
+from funnelbook.sources.schemas import SCHEMAS
 from funnelbook.sources.tables import StoredTable
 from tests.support import (
     Interrupted,
     assert_matches_definition,
+    executed_plans,
     interrupted_at_write,
     line,
     rows_of,
@@ -91,6 +96,67 @@ def test_the_ledger_load_resumes_and_can_be_batched_anew(spark, tmp_path, monkey
         assert_matches_definition(totals, "ledger_incremental_load", tables)
 
 
+def test_an_earlier_copy_that_lands_later_gives_the_line_its_time(spark, tmp_path):
+    for stamp in ("2025-03-01", "2025-02-01"):
+        write_rows(tmp_path / "in", "ledger", [line(1, gl_date="2025-01-31", loaded_at=stamp)])
+        totals = loads.ledger_incremental_load(spark, tmp_path / "in", "month", tmp_path / "out")
+        assert rows_of(totals, "line_count", "last_loaded_at") == [(1, datetime.fromisoformat(stamp))]
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_rows_without_an_id_are_set_aside_once_whatever_the_borders(spark, tmp_path, from_files):
+    def set_aside_after(period: str, *landed: dict) -> int:
+        write_rows(tmp_path, "raw_deals", landed)
+        raw = spark.read.parquet(str(tmp_path / "raw_deals.parquet"))
+        source = {"raw_deals": raw if from_files else spark.createDataFrame(raw.collect(), raw.schema)}
+        loads.deal_extract_upsert(spark, source, period, tmp_path / "out")
+        return stored(spark, tmp_path / "out", "rows_without_id").count()
+
+    assert set_aside_after("month", version(None, "2025-01-10", "a"), version(None, "2025-02-10", "a")) == 2
+    assert set_aside_after("month", version(1, "2025-01-05", "earlier in its month")) == 2
+    assert set_aside_after("year") == 2
+    assert set_aside_after("year", version(None, "2025-01-10", "a")) == 3
+
+
+LOADS = {
+    "ledger": (loads.ledger_incremental_load, DELIVERIES, "ledger_lines"),
+    "raw_deals": (loads.deal_extract_upsert, EXTRACTS, "rows_without_id"),
+}
+
+
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize("table", LOADS)
+def test_any_order_of_landing_periods_and_stops_ends_like_a_fresh_load(spark, tmp_path, monkeypatch, table, seed):
+    (job, rows, stored_table), dice = LOADS[table], random.Random(seed)
+    rows, landing, output = dice.sample(rows, len(rows)), tmp_path / "in", tmp_path / "out"
+    for delivery in range(3):
+        write_rows(landing, table, rows[delivery::3])
+        with interrupted_at_write(monkeypatch, dice.randint(2, 6)), suppress(Interrupted):
+            job(spark, landing, dice.choice(["year", "month", "day"]), output)
+    assert rows_of(job(spark, landing, "year", output)) == rows_of(job(spark, landing, "year", tmp_path / "fresh"))
+    assert rows_of(stored(spark, output, stored_table)) == rows_of(stored(spark, tmp_path / "fresh", stored_table))
+
+    written = set(output.rglob("*"))
+    job(spark, landing, "day", output)
+    assert set(output.rglob("*")) == written
+
+
+def test_a_loaded_file_is_not_opened_again_and_no_stored_digest_is_shuffled(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", ledger=DELIVERIES)
+    loads.ledger_incremental_load(spark, tables, output=tmp_path / "out")
+    # The loaded file is made unreadable for the test, with its size and time kept.
+    [file] = tmp_path.glob("in/ledger.parquet/*")
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    write_rows(tmp_path / "in", "ledger", [line(9, gl_date="2025-01-01", loaded_at="2025-06-01")])
+    source = {"ledger": spark.read.schema(SCHEMAS["ledger"]).parquet(f"{tables}/ledger.parquet")}
+    plans = executed_plans(spark, lambda: loads.ledger_incremental_load(spark, source, "day", tmp_path / "out"))
+    assert stored(spark, tmp_path / "out", "ledger_lines").count() == 6
+    assert any("BroadcastHashJoin LeftSemi" in plan for plan in plans) and "SortMergeJoin" not in "".join(plans)
+
+
 def test_a_batch_reads_only_the_files_of_its_period(spark, tmp_path):
     for year in (2023, 2024, 2025):
         write_rows(tmp_path, "ledger", [line(year, loaded_at=f"{year}-06-01")])

@@ -1,3 +1,4 @@
+from contextlib import suppress
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 from pyspark.sql.types import StructType
 
 from funnelbook import Location, SchemaError, open_inputs
+from funnelbook.operators.joins import within_id_ranges
 from funnelbook.operators.merging import KeyedTable, TotalsTable, VersionTable
+from funnelbook.sources import files
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.workspace import materialize, shared_folder
 from tests.support import Interrupted, assert_same_rows, interrupted_at_write, rows_of
@@ -131,6 +134,31 @@ def test_upserts_survive_the_rewrite_into_one_part(spark, tmp_path):
         assert len(table.stored.live_writes) <= 3
 
 
+def test_opening_a_table_looks_only_for_the_newest_markers(spark, tmp_path, monkeypatch):
+    for number in range(6):
+        with interrupted_at_write(monkeypatch, number % 3 - 1), suppress(Interrupted):
+            StoredTable(spark, str(tmp_path)).put(f"part-{number}", spark.range(number, number + 1, 1, 1))
+    probed, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: probed.append(path) or exists(session, path))
+    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(0,), (1,), (3,), (4,)]
+    assert len(probed) == 2
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = VersionTable(spark, str(tmp_path), ["k"], StructType.fromDDL("k long, v long"), most_parts=3)
+    table.merge("all", spark.range(2_000_000).selectExpr("id AS k", "0L AS v"))
+    for number in range(1, 5):
+        batch = spark.createDataFrame([(number, number), (1_500_000, number)], table.schema)
+        table.merge(f"batch-{number}", batch)
+    assert [write.name for write in table.stored.live_writes] == ["all", "batch-3", "batch-4"]
+    assert rows_of(table.read().where("v > 0")) == [(1, 1), (2, 2), (3, 3), (4, 4), (1_500_000, 4)]
+
+    known = within_id_ranges(table.stored.read(), batch, "k")
+    known.collect()
+    scan = known._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 400_000
+
+
 def test_a_merge_stores_only_later_versions(spark, tmp_path, either_size):
     table = VersionTable(spark, str(tmp_path), ["k"], StructType.fromDDL(KEY_AND_VALUE))
     table.merge("first", spark.createDataFrame([(1, 5), (2, 5), (3, None), (5, None)], KEY_AND_VALUE))
