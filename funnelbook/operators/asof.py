@@ -16,22 +16,35 @@ def _period(day: Column) -> Column:
     return F.floor(day / _PERIOD_DAYS).cast("int")
 
 
+def day_calendars(followers: DataFrame, date: str, keys: Sequence[str]) -> DataFrame:
+    """Reduce dated rows to a calendar per key and period, with one bit for each day. No key is hot after this."""
+    day = F.unix_date(date)
+    marked = followers.where(all_present(date)).withColumns({"_period": _period(day), "_bit": F.pmod(day, _PERIOD_DAYS)})
+    return merge_calendars(marked.withColumn("_days", F.expr("shiftleft(1L, _bit)")), keys)
+
+
+def merge_calendars(calendars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unite the calendars that have equal ``keys``, none of them null."""
+    return calendars.where(all_present(*keys)).groupBy(*keys, "_period").agg(F.bit_or("_days").alias("_days"))
+
+
 def first_date_within(
     events: DataFrame, start: str, followers: DataFrame, date: str, keys: Sequence[str], horizon_days: int
 ) -> DataFrame:
     """Add to each distinct event the earliest ``date`` of its followers from ``start`` through ``horizon_days`` later.
 
-    An event's followers are those with equal ``keys``; without one in the horizon, the date is null. They are first
-    reduced to a calendar per key and period, with one bit for each day. An event then meets the two or three
-    calendars that its horizon touches, however many followers its key has.
+    An event's followers are those with equal ``keys``; without one in the horizon, the date is null.
+    """
+    return first_calendar_day(events, start, day_calendars(followers, date, keys), date, keys, horizon_days)
+
+
+def first_calendar_day(
+    events: DataFrame, start: str, calendars: DataFrame, date: str, keys: Sequence[str], horizon_days: int
+) -> DataFrame:
+    """Like :func:`first_date_within`, for followers that have been reduced to :func:`day_calendars`.
+
+    An event meets the two or three calendars that its horizon touches, however many followers its key has.
     """
-    day = F.unix_date(date)
-    calendars = (
-        followers.where(all_present(*keys, date))
-        .withColumn("_bit", F.pmod(day, _PERIOD_DAYS))
-        .groupBy(*keys, _period(day).alias("_period"))
-        .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _days"))
-    )
     opening = F.unix_date(start)
     periods = F.sequence(_period(opening), _period(opening + horizon_days))
     probes = events.withColumn("_period", F.explode_outer(periods))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.functions.money import MONEY_TOTAL, total, total_or_zero
-from funnelbook.operators.asof import first_date_within
+from funnelbook.operators.asof import day_calendars, first_calendar_day, merge_calendars
 from funnelbook.operators.joins import enrich
 from funnelbook.operators.stacking import stack
 from funnelbook.plans.firms.links import company_keys, customer_keys
@@ -57,11 +57,11 @@ def won_deal_first_sale(
         .where("close_date IS NOT NULL")
         .selectExpr("deal_id", "company_id", "date(close_date) AS closed_on")
     )
-    sold = sales(inputs, rules, "customer_key", "gl_date").where("customer_key IS NOT NULL")
-    booked = first_date_within(
+    sold = day_calendars(sales(inputs, rules, "customer_key", "gl_date"), "gl_date", ["customer_key"])
+    booked = first_calendar_day(
         enrich(wins, {"company_id": company_keys(inputs, rules)}, spread_by=["deal_id"]),
         "closed_on",
-        enrich(sold, {"customer_key": customer_keys(inputs, rules)}, spread_by=["gl_date"]),
+        merge_calendars(sold.join(customer_keys(inputs, rules), "customer_key"), ["name_key"]),
         "gl_date",
         keys=["name_key"],
         horizon_days=horizon_days,

@@ -28,6 +28,8 @@ NAME_CONFIDENCE = {"same_name": 0.95, "typo": 0.8, "extra_words": 0.6}
 # The share of the remaining doubt that is left after each won deal with a matching sale.
 DOUBT_PER_BOOKING = 0.4
 MIN_SCORE = 0.5
+# How sure it is that a name which resembles no other is a firm of its own.
+UNRIVALLED_CONFIDENCE = 0.9
 
 
 def _records(inputs: Inputs, rules: Rules) -> DataFrame:
@@ -91,7 +93,7 @@ def _booked_deals(candidates: DataFrame, records: DataFrame, inputs: Inputs, rul
     wins = enrich(wins, names("company", "company_id", "crm_name"), spread_by=["amount", "close_date"])
     sold = sales(inputs, rules, "customer_key", "amount", "gl_date").join(won_amounts, "amount", "left_semi")
     sold = (
-        enrich(sold, names("customer", "customer_key", "name"), spread_by=["amount", "gl_date"])
+        enrich(sold.distinct(), names("customer", "customer_key", "name"), spread_by=["amount", "gl_date"], costly=True)
         .select("name", "amount", F.date_sub("gl_date", BOOKING_HORIZON_DAYS).alias("earliest_close"))
         .distinct()
         .join(candidates.select("name", "crm_name"), "name")
@@ -110,7 +112,10 @@ def _score(confidence: Column) -> Column:
 
 
 def _best_links(candidates: DataFrame, booked: DataFrame) -> DataFrame:
-    """Return one link per name: to its best variant if that scores well enough, else to itself if in the CRM."""
+    """Return one link per name: to its best variant if that scores well enough, else to itself.
+
+    A name whose variants all score too low is 'ambiguous', and stands alone only as surely as they are all wrong.
+    """
     link = ("booked_deals", "confidence", "crm_name", "matched_by")
     scored = (
         candidates.join(booked, ["name", "crm_name"], "left")
@@ -119,8 +124,10 @@ def _best_links(candidates: DataFrame, booked: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*link)).alias("best"), F.count("*").alias("rivals"))
         .select("name", "is_variant", "rivals", "best.*")
         .withColumn("score", _score(F.col("confidence") / F.col("rivals")))
-        .where(F.col("score") >= MIN_SCORE)
     )
+    doubt = {"crm_name": F.col("name"), "matched_by": F.lit("ambiguous"), "score": 1 - _score(F.col("confidence"))}
+    is_rejected = F.col("score") < MIN_SCORE
+    scored = scored.withColumns({name: F.when(is_rejected, value).otherwise(F.col(name)) for name, value in doubt.items()})
     chosen = F.max_by(F.struct("crm_name", "matched_by", "booked_deals", "score"), "is_variant")
     return scored.groupBy("name").agg(chosen.alias("link")).select("name", "link.*")
 
@@ -131,8 +138,9 @@ def customer_company_resolution(spark: SparkSession, source: Source, rules: Rule
     Returns:
         One row per record: ``record_type`` ('company' or 'customer'), ``record_id`` and ``record_name``; ``firm_id``
         and ``firm_name``, after the firm's first company or else its first customer; ``firm_records``; and how the
-        record came to the firm, in ``matched_by``, ``booked_deals`` and a ``score`` up to 1. A record that is
-        matched by 'nothing', such as one without a usable name, is a firm of its own.
+        record came to the firm, in ``matched_by``, ``booked_deals`` and a ``score`` up to 1. Low scores mark the
+        records to review: 'ambiguous' ones resemble several firms, and those with 'no_name' score 0. Like a record
+        that is matched by 'nothing', they are joined to no other name.
     """
     inputs = open_inputs(spark, source)
     records = materialize(_records(inputs, rules))
@@ -149,7 +157,12 @@ def customer_company_resolution(spark: SparkSession, source: Source, rules: Rule
     firms = members.groupBy("group").agg(
         first["id"].alias("firm_id"), first["record_name"].alias("firm_name"), F.count("*").alias("firm_records")
     )
-    is_alone = F.col("firm_records") == 1
+    is_alone = (F.col("firm_records") == 1) & ~F.col("matched_by").eqNullSafe("ambiguous")
+
+    def outcome(column: str, nameless: object, alone: object, same_name: object) -> Column:
+        linked = F.coalesce(column, F.lit(same_name))
+        return F.when(F.isnull("name"), nameless).when(is_alone, alone).otherwise(linked).alias(column)
+
     return enrich(members, {"group": firms}, spread_by=["record_id"]).select(
         "record_type",
         "record_id",
@@ -157,9 +170,9 @@ def customer_company_resolution(spark: SparkSession, source: Source, rules: Rule
         "firm_id",
         "firm_name",
         "firm_records",
-        F.when(is_alone, "nothing").otherwise(F.coalesce("matched_by", F.lit("same_name"))).alias("matched_by"),
+        outcome("matched_by", "no_name", "nothing", "same_name"),
         F.coalesce("booked_deals", F.lit(0)).alias("booked_deals"),
-        F.when(is_alone, 1.0).otherwise(F.coalesce("score", F.lit(NAME_CONFIDENCE["same_name"]))).alias("score"),
+        outcome("score", 0.0, UNRIVALLED_CONFIDENCE, NAME_CONFIDENCE["same_name"]),
     )
 
 

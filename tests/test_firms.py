@@ -64,6 +64,7 @@ def test_resolution_weighs_names_and_bookings(spark, tmp_path, either_size):
         5: "UNKNOWN",
         6: "Dogwood",
         7: "Dogwood LLC",
+        8: None,
     }
     tables = firm_tables(
         tmp_path,
@@ -88,6 +89,10 @@ def test_resolution_weighs_names_and_bookings(spark, tmp_path, either_size):
     (booked,) = [row for row in resolved if row.booked_deals]
     assert (booked.record_name, booked.firm_name, booked.matched_by) == ("Birch Marino", "Birch Marine", "typo")
     assert booked.score == pytest.approx(0.76)
+    verdicts = {row.record_name: (row.matched_by, round(row.score, 2)) for row in resolved}
+    assert verdicts["Birch Marinx"] == ("ambiguous", 0.2)
+    assert verdicts[None] == verdicts["UNKNOWN"] == ("no_name", 0)
+    assert verdicts["Dogwood"] == ("same_name", 0.95)
 
 
 def test_resolution_recovers_planted_firms(spark, tmp_path):
