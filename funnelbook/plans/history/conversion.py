@@ -4,30 +4,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelbook.operators.joins import lookup
+from funnelbook.operators.versions import latest_per_key
 from funnelbook.plans.history.stays import stays
+from funnelbook.plans.history.versions import is_archived, precedence
+from funnelbook.plans.matrix.details import is_real
 from funnelbook.plans.matrix.stages import stage_map, stage_outcomes
 from funnelbook.rules import DEFAULT_RULES, Rules
 from funnelbook.sources.inputs import Source, open_inputs
 
 
 def funnel_conversion(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Count, for each cell of the matrix report, the deals that ever stayed in it and how they ended.
+    """Count, for each cell of the matrix report that has a stage, the deals that ever stayed in it and their ends.
 
     The matrix shows where deals are now; this shows where they have been. A deal's last stage tells whether it was
-    won or lost, and ``win_rate`` leaves out those that are still open.
+    won or lost, and ``win_rate`` leaves out those that are still open. A deal whose latest version is archived, or
+    has no name or that of a test, counts nowhere. A cell that no deal reached has zeros.
     """
     inputs = open_inputs(spark, source)
     cell = ("pipeline_label", "stage_group")
     ending = F.when(F.isnull("left_at") & (F.col("wins") | F.col("loses")), F.col("wins"))
+    version = precedence("deal_name", "is_archived")
+    latest = latest_per_key(inputs.read("raw_deals", "deal_id", *version), "deal_id", version)
+    stages = stage_map(spark, inputs, rules)
     # Stays outside the report share one null cell, so no deal has more rows here than the report has cells.
     visits = (
         stays(inputs)
-        .join(lookup(stage_map(spark, inputs, rules)), "stage_id", "left")
+        .join(latest.where(is_real(rules) & ~is_archived()), "deal_id", "left_semi")
+        .join(lookup(stages), "stage_id", "left")
         .join(lookup(stage_outcomes(inputs)), "stage_id", "left")
         .groupBy("deal_id", *cell)
         .agg(F.max(ending).alias("ending"))
     )
-    return (
+    reached = (
         visits.withColumn("is_won", F.max("ending").over(Window.partitionBy("deal_id")))
         .where("pipeline_label IS NOT NULL")
         .groupBy(*cell)
@@ -38,3 +46,5 @@ def funnel_conversion(spark: SparkSession, source: Source, rules: Rules = DEFAUL
             F.avg(F.col("is_won").cast("int")).alias("win_rate"),
         )
     )
+    cells = stages.select(*cell).distinct()
+    return cells.join(reached, list(cell), "left").fillna(0, ["deals_reached", "deals_won", "deals_lost"])

@@ -1,4 +1,14 @@
-with stays as (from {{ stage_stays }}),
+with latest as (
+    from raw_deals
+    qualify row_number() over (
+        partition by deal_id
+        order by modified_at desc nulls last, extracted_at desc, deal_name desc nulls last, is_archived desc nulls last
+    ) = 1
+),
+counted as (
+    from latest where is_archived is distinct from 'true' and not regexp_matches(deal_name, 'TEST|Dummy|Ops Testing')
+),
+stays as (from {{ stage_stays }} where deal_id in (select deal_id from counted)),
 closed as (select * from stages where is_closed = 'true'),
 endings as (
     select
@@ -12,10 +22,10 @@ endings as (
 )
 select
     pipeline_label, stage_group,
-    count(*) as deals_reached,
+    count(deal_id) as deals_reached,
     count(*) filter (won = 1) as deals_won,
     count(*) filter (won = 0) as deals_lost,
     avg(won) as win_rate
-from (select distinct deal_id, pipeline_label, stage_group from stays join {{ stage_map }} using (stage_id))
-join endings using (deal_id)
+from (select distinct deal_id, pipeline_label, stage_group from {{ stage_map }} left join stays using (stage_id))
+left join endings using (deal_id)
 group by all
