@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelbook.operators.joins import enrich, lookup
-from funnelbook.plans.ledger.listings import latest_lines_with_customers
+from funnelbook.operators.joins import lookup
+from funnelbook.plans.ledger.listings import latest_lines_with_customers, with_customers
 from funnelbook.plans.ledger.scopes import in_subcategory, is_exception_product, is_sale, sales
 from funnelbook.plans.ledger.totals import DATE_SPAN, MEASURED, line_totals, roll_up
 from funnelbook.rules import DEFAULT_RULES, Rules
@@ -72,16 +72,19 @@ def posting_breakdown(spark: SparkSession, source: Source, rules: Rules = DEFAUL
 
 
 def category_customer_lines(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 20
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 20, lazy: bool = False
 ) -> DataFrame:
     """Show the subcategory's latest ``n`` sales with the names of product and customer."""
     inputs = open_inputs(spark, source)
     lines = sales(inputs, rules, "product_key", "customer_code", *MEASURED)
     columns = ("gl_date", "amount", "customer_code", "customer_name", "product_name", "source_type")
-    return latest_lines_with_customers(lines.join(_category_products(inputs, rules), "product_key"), inputs, columns, n)
+    named = lines.join(_category_products(inputs, rules), "product_key")
+    return latest_lines_with_customers(named, inputs, columns, n, lazy)
 
 
-def customer_key_probe(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 5) -> DataFrame:
+def customer_key_probe(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 5, lazy: bool = False
+) -> DataFrame:
     """Take any ``n`` of the subcategory's lines, to see whether their customer key reaches the customer dimension."""
     inputs = open_inputs(spark, source)
     probes = (
@@ -92,7 +95,7 @@ def customer_key_probe(spark: SparkSession, source: Source, rules: Rules = DEFAU
     )
     customers = inputs.read("ledger_customers", "customer_key", "customer_name")
     customers = customers.withColumn("dim_customer_key", F.col("customer_key"))
-    reached = enrich(probes, {"customer_key": customers}, spread_by=["product_key"], costly=True)
+    reached = with_customers(probes, customers, "customer_key", lazy)
     return reached.select("customer_key", "dim_customer_key", "customer_name")
 
 
@@ -117,21 +120,32 @@ def _summaries(inputs: Inputs, rules: Rules) -> DataFrame:
 
 
 def run_category_review(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    extra_columns: bool = False,
 ) -> dict[str, DataFrame]:
-    """Run the whole review and publish each result under its name; with ``output`` they are also stored there."""
-    inputs = open_inputs(spark, source)
+    """Run the whole review and publish each result under its name; with ``output`` they are also stored there.
+
+    Without ``output`` nothing is read until a result is. ``extra_columns`` keeps undeclared columns in the extract.
+    """
+    inputs, lazy = open_inputs(spark, source), output is None
     results = {
         SUMMARIES: _summaries(inputs, rules),
-        "category_sales_lines": category_sales_lines(spark, inputs, rules),
-        "category_customer_lines": category_customer_lines(spark, inputs, rules),
-        "customer_key_probe": customer_key_probe(spark, inputs, rules),
+        "category_sales_lines": category_sales_lines(spark, inputs, rules, extra_columns),
+        "category_customer_lines": category_customer_lines(spark, inputs, rules, lazy=lazy),
+        "customer_key_probe": customer_key_probe(spark, inputs, rules, lazy=lazy),
     }
     return deliver(results, output)
 
 
 def category_ledger_review(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Review the sales of the division's products and return the product, exception and posting summaries."""
-    return run_category_review(spark, source, rules, output)[SUMMARIES]
+    return run_category_review(spark, source, rules, output, extra_columns)[SUMMARIES]

@@ -21,12 +21,25 @@ def _last_days(lines: DataFrame, n: int) -> DataFrame:
     return lines.where(F.col("gl_date") >= F.lit(first_day).cast("date")) if dated == n else lines
 
 
-def latest_lines(lines: DataFrame, n: int) -> DataFrame:
-    """Return the ``n`` lines with the latest date. Undated lines come last, and ties go by the columns in turn."""
-    return top_rows(lines if is_small(lines) else _last_days(lines, n), F.desc("gl_date"), n)
+def latest_lines(lines: DataFrame, n: int, lazy: bool) -> DataFrame:
+    """Return the ``n`` lines with the latest date. Undated lines come last, and ties go by the columns in turn.
+
+    Args:
+        lazy: Read nothing in advance, for a listing that may never be opened. Opening it then costs a full scan.
+    """
+    return top_rows(lines if lazy or is_small(lines) else _last_days(lines, n), F.desc("gl_date"), n)
+
+
+def with_customers(few_lines: DataFrame, customers: DataFrame, key: str, lazy: bool) -> DataFrame:
+    """Left-join customers to a few lines. Unless ``lazy``, the lines are fetched first, to thin out the customers."""
+    if lazy:
+        return few_lines.join(customers, key, "left")
+    return enrich(few_lines, {key: customers}, spread_by=few_lines.columns, costly=True)
 
 
-def latest_lines_with_customers(lines: DataFrame, inputs: Inputs, columns: Sequence[str], n: int) -> DataFrame:
+def latest_lines_with_customers(
+    lines: DataFrame, inputs: Inputs, columns: Sequence[str], n: int, lazy: bool
+) -> DataFrame:
     """Return the latest ``n`` rows of ``lines`` joined to every customer of their ``customer_code``.
 
     The join drops no line, so only the first ``n`` lines and the first ``n`` customers of a code can reach the
@@ -39,6 +52,5 @@ def latest_lines_with_customers(lines: DataFrame, inputs: Inputs, columns: Seque
     of_customer = [name for name in columns if name not in lines.columns]
     customers = inputs.read("ledger_customers", "customer_code", *of_customer)
     candidates = top_per_group(customers, ["customer_code"], of_customer, n)
-    latest = latest_lines(lines.select(*of_line), n)
-    joined = enrich(latest, {"customer_code": candidates}, spread_by=of_line, costly=True)
+    joined = with_customers(latest_lines(lines.select(*of_line), n, lazy), candidates, "customer_code", lazy)
     return top_rows(joined.select(*columns), F.desc("gl_date"), n)

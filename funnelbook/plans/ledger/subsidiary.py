@@ -58,26 +58,27 @@ def transaction_type_summary(spark: SparkSession, source: Source, rules: Rules =
 
 
 def subsidiary_recent_lines(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 100
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 100, lazy: bool = False
 ) -> DataFrame:
     """Show the division's latest ``n`` lines, posted or not."""
     inputs = open_inputs(spark, source)
     links = ("customer_code", "product_code", "subsidiary_id", "transaction_type_id")
     lines = inputs.read("ledger", *_ENTRY, *links, "status", "is_posting")
-    return latest_lines(of_division(lines, inputs, rules), n)
+    return latest_lines(of_division(lines, inputs, rules), n, lazy)
 
 
 def subsidiary_customer_lines(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 20
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 20, lazy: bool = False
 ) -> DataFrame:
     """Show the division's latest ``n`` posted lines with the customers that their codes lead to."""
     inputs = open_inputs(spark, source)
     columns = ("customer_code", "customer_name", "customer_key", "external_id", "amount", "gl_date")
-    return latest_lines_with_customers(_posted_lines(inputs, rules, "customer_code", *MEASURED), inputs, columns, n)
+    lines = _posted_lines(inputs, rules, "customer_code", *MEASURED)
+    return latest_lines_with_customers(lines, inputs, columns, n, lazy)
 
 
 def exception_product_lines(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 50
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, n: int = 50, lazy: bool = False
 ) -> DataFrame:
     """Show the latest ``n`` posted lines of the exception product, with the subsidiary that booked each."""
     inputs = open_inputs(spark, source)
@@ -87,8 +88,9 @@ def exception_product_lines(
         .where(is_posted())
         .join(lookup(products.select("product_code", "product_name")), "product_code")
         .join(lookup(inputs.read("subsidiaries")), "subsidiary_id", "left")
+        .select(*_ENTRY, "product_code", "product_name", "subsidiary_id", "subsidiary_name")
     )
-    return latest_lines(lines.select(*_ENTRY, "product_code", "product_name", "subsidiary_id", "subsidiary_name"), n)
+    return latest_lines(lines, n, lazy)
 
 
 def _summaries(inputs: Inputs, rules: Rules) -> DataFrame:
@@ -107,23 +109,34 @@ def _summaries(inputs: Inputs, rules: Rules) -> DataFrame:
 
 
 def run_subsidiary_review(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    extra_columns: bool = False,
 ) -> dict[str, DataFrame]:
-    """Run the whole review and publish each result under its name; with ``output`` they are also stored there."""
-    inputs = open_inputs(spark, source)
+    """Run the whole review and publish each result under its name; with ``output`` they are also stored there.
+
+    Without ``output`` nothing is read until a result is. ``extra_columns`` keeps undeclared columns in the catalog.
+    """
+    inputs, lazy = open_inputs(spark, source), output is None
     results = {
         SUMMARIES: _summaries(inputs, rules),
-        "subsidiary_catalog": subsidiary_catalog(spark, inputs),
+        "subsidiary_catalog": subsidiary_catalog(spark, inputs, extra_columns),
         "product_search": product_search(spark, inputs, rules),
-        "subsidiary_recent_lines": subsidiary_recent_lines(spark, inputs, rules),
-        "exception_product_lines": exception_product_lines(spark, inputs, rules),
-        "subsidiary_customer_lines": subsidiary_customer_lines(spark, inputs, rules),
+        "subsidiary_recent_lines": subsidiary_recent_lines(spark, inputs, rules, lazy=lazy),
+        "exception_product_lines": exception_product_lines(spark, inputs, rules, lazy=lazy),
+        "subsidiary_customer_lines": subsidiary_customer_lines(spark, inputs, rules, lazy=lazy),
     }
     return deliver(results, output)
 
 
 def subsidiary_ledger_review(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Review what the division's subsidiaries booked and return the totals by product and by transaction type."""
-    return run_subsidiary_review(spark, source, rules, output)[SUMMARIES]
+    return run_subsidiary_review(spark, source, rules, output, extra_columns)[SUMMARIES]

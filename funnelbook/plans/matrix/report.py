@@ -11,7 +11,6 @@ from funnelbook.plans.matrix.stages import stage_positions
 from funnelbook.rules import DEFAULT_RULES, Rules
 from funnelbook.sources.inputs import Inputs, Source, open_inputs
 from funnelbook.sources.views import publish_view
-from funnelbook.sources.workspace import materialize
 
 _CELL = ("pipeline_label", "stage_group")
 
@@ -52,15 +51,16 @@ def _counted_cells(inputs: Inputs, rules: Rules) -> DataFrame:
 
 def _report_rows(inputs: Inputs, rules: Rules) -> tuple[DataFrame, list[str]]:
     """Return a row per label, with its position and a map of its counts by group, and the groups in order."""
-    cells = materialize(_counted_cells(inputs, rules))
-    # At most one group per row of the stage lookup, plus the won group: these are the report's column headings.
-    headings = cells.groupBy("stage_group").agg(F.min("stage_group_order")).collect()
-    groups = [group for _, group in sorted((order, group) for group, order in headings)]
-    labels = cells.groupBy("pipeline_label").agg(
+    labels = _counted_cells(inputs, rules).groupBy("pipeline_label")
+    labels = labels.agg(
         F.min("pipeline_order").alias("pipeline_order"),
         F.map_from_entries(F.collect_list(F.struct("stage_group", "deal_count"))).alias("counts"),
+        F.collect_list(F.struct("stage_group", "stage_group_order")).alias("orders"),
     )
     ranked = rank_rows(labels, ["pipeline_order", "pipeline_label"], "row_position")
+    # At most one group per row of the stage lookup, plus the won group: these are the report's column headings.
+    headings = ranked.select(F.inline("orders")).groupBy("stage_group").agg(F.min("stage_group_order")).collect()
+    groups = [group for _, group in sorted((order, group) for group, order in headings)]
     return ranked.withColumn("row_position", F.col("row_position").cast("int")), groups
 
 

@@ -25,10 +25,12 @@ def deal_matrix_snapshots(
     rules: Rules = DEFAULT_RULES,
     dates: Sequence[date] = CLOSING_SNAPSHOTS,
     output: str | None = None,
+    view: str = "matrix_snapshots",
 ) -> DataFrame:
     """Store the matrix as of each date in the table ``matrix_snapshots`` and return control totals of that table.
 
-    A date that is already stored is replaced, and other dates are left alone.
+    A date that is already stored is replaced, and other dates are left alone. Other sessions read the table through
+    ``view`` in the catalog.
     """
     matrix = build_matrix(spark, source, rules)
     snapshots = StoredTable(spark, files.join(output_folder(spark, output, "snapshots"), "matrix_snapshots"))
@@ -38,7 +40,7 @@ def deal_matrix_snapshots(
         # Further dates start from the stored rows, so the joins are made once per run.
         matrix = snapshots.read(as_of.isoformat()).drop("as_of_date")
     return (
-        snapshots.read()
+        snapshots.share(view)
         .groupBy("as_of_date", "source_pipeline", "renewal_status")
         .agg(
             F.count("*").alias("row_count"),

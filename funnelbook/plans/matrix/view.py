@@ -24,7 +24,9 @@ from funnelbook.plans.matrix.details import (
 )
 from funnelbook.plans.matrix.stages import stage_positions
 from funnelbook.rules import DEFAULT_RULES, REPORTING_DATE, Rules
+from funnelbook.sources import files
 from funnelbook.sources.inputs import Source, open_inputs
+from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.views import publish_view
 
 PLACEMENT_COLUMNS = (
@@ -100,7 +102,7 @@ def build_matrix(
     return stack(_matrix_rows(placed, rules, as_of), _placeholders(positions))
 
 
-def restate_matrix(matrix: DataFrame, rules: Rules, as_of: date) -> DataFrame:
+def restate_matrix(matrix: DataFrame, rules: Rules, as_of: date | None) -> DataFrame:
     """Return the same matrix as of another day, without going back to its inputs."""
     has_deal = F.isnotnull("deal_id")
     measures = clock_measures(rules, as_of, _is_delivered(rules))
@@ -113,16 +115,32 @@ def publish_matrix(
     rules: Rules = DEFAULT_RULES,
     as_of: date | None = None,
     view: str = "deal_matrix",
+    output: str | None = None,
 ) -> DataFrame:
-    """Publish the matrix as a view and return its rows. Without ``as_of``, ages follow the day of each read."""
-    return publish_view(build_matrix(spark, source, rules, as_of), view)
+    """Publish the matrix as a view and return its rows. Without ``as_of``, ages follow the day of each read.
+
+    Args:
+        output: Store the rows in this folder and enter the view in the catalog, where other sessions and BI tools
+            find it. There, ages and renewal statuses always follow the day of each read, and the deals are those of
+            the last run.
+    """
+    matrix = build_matrix(spark, source, rules, as_of)
+    if output is None:
+        return publish_view(matrix, view)
+    table = StoredTable(spark, files.join(str(output), "matrix_rows"))
+    table.replace(matrix)
+    return restate_matrix(table.share(view, lambda rows: restate_matrix(rows, rules, None)), rules, as_of)
 
 
 def deal_matrix(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, as_of: date | None = REPORTING_DATE
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    as_of: date | None = REPORTING_DATE,
+    output: str | None = None,
 ) -> DataFrame:
     """Publish the matrix of the reporting date as the view ``deal_matrix`` and return its rows."""
-    return publish_matrix(spark, source, rules, as_of)
+    return publish_matrix(spark, source, rules, as_of, output=output)
 
 
 def matrix_staged_deals(

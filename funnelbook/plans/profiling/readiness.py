@@ -62,12 +62,17 @@ def _crosstab_findings(inputs: Inputs, rules: Rules) -> DataFrame:
 
 
 def run_crm_audit(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    extra_columns: bool = False,
 ) -> dict[str, DataFrame]:
     """Run every CRM check and publish each result under its name; with ``output`` they are also stored there.
 
     ``crm_findings`` holds all the counts in one long table. They share their passes over the deals, which are
-    counted by attribute before anything is joined or fanned out.
+    counted by attribute before anything is joined or fanned out. ``extra_columns`` keeps the undeclared columns of
+    the property catalog.
     """
     inputs = open_inputs(spark, source)
     results = {
@@ -77,13 +82,17 @@ def run_crm_audit(
         "closed_stage_profile": closed_stage_profile(spark, inputs),
         "deal_sample": deal_sample(spark, inputs),
         "stage_join_preview": stage_join_preview(spark, inputs),
-        "property_lookup": property_lookup(spark, inputs, rules),
+        "property_lookup": property_lookup(spark, inputs, rules, extra_columns),
     }
     return deliver(results, output)
 
 
 def crm_readiness_audit(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """Find out whether the raw and curated deals can carry the matrix report: run the audit, return its findings."""
-    return run_crm_audit(spark, source, rules, output)[FINDINGS]
+    return run_crm_audit(spark, source, rules, output, extra_columns)[FINDINGS]

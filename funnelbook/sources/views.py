@@ -1,4 +1,4 @@
-"""Publishes results under names that SQL and BI sessions can query."""
+"""Publishes results under names that SQL can query: within the session, or for all sessions of a catalog."""
 
 from collections.abc import Mapping
 
@@ -8,13 +8,18 @@ from funnelbook.sources.tables import store
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a view, which is evaluated anew on each read, and return its rows."""
+    """Create or replace a view, which is evaluated anew on each read, and return its rows.
+
+    It lasts as long as the application, whose other sessions find it as ``global_temp.<name>``.
+    """
+    df.createOrReplaceGlobalTempView(name)
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
 def deliver(results: Mapping[str, DataFrame], output: str | None = None) -> dict[str, DataFrame]:
-    """Publish each result as a view of its name; with ``output``, store it there first and publish that table."""
+    """Publish each result as a view of its name; with ``output``, store it there and enter the view in the catalog."""
     return {
-        name: publish_view(df if output is None else store(df, str(output), name), name) for name, df in results.items()
+        name: publish_view(df, name) if output is None else store(df, str(output), name, view=name)
+        for name, df in results.items()
     }
