@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from funnelbook.llm.arrays import offsets_of, owners, ranges, text_slices
 from funnelbook.llm.corpus import doc_id, store, whole_row, whole_text
@@ -39,7 +40,7 @@ _MATCH = pa.struct(
         "leaked": pa.bool_(),
     }
 )
-_MATCHES = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, leaked: boolean>>"
+_MATCHES = from_arrow_type(pa.list_(_MATCH))
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     else:
         items = benchmark.select("item_id", *(terms(whole_text(name)).alias(name) for name in ("question", "answer")))
         items = items.selectExpr("item_id", "concat(question, answer) AS words", "size(question) AS asked")
-    items = items.withColumn("item_id", F.col("item_id").cast("long")).where(F.size("words") >= max(rules.min_item_words, 1))
+    items = items.withColumn("item_id", F.col("item_id").cast("long"))
+    items = items.where(F.size("words") >= max(rules.min_item_words, 1))
     return store(items.distinct().withColumn("item", F.monotonically_increasing_id()))
 
 

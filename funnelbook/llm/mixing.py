@@ -53,7 +53,8 @@ def _targets(histogram: DataFrame, weights: Weights, budgets: Sequence[float], m
     others, so the final rate is the highest one along that order.
     """
     sources = histogram.groupBy("origin").agg(F.sum("words").alias("source_size"))
-    sources = sources.withColumns({"weight": _weight(weights), "words": F.sum("source_size").over(Window.partitionBy())})
+    all_words = F.sum("source_size").over(Window.partitionBy())
+    sources = sources.withColumns({"weight": _weight(weights), "words": all_words})
     sources = sources.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
     cap = F.col("source_size") * float(max_repeats)
     order = Window.partitionBy("budget").orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "origin")

@@ -73,8 +73,8 @@ def _leader_candidates(members: DataFrame, scheme: SignatureScheme) -> DataFrame
     leaders = members.selectExpr("node AS leader", "home AS far", "signature AS leading")
     close = members.where("node != leader").join(leaders, "leader")
     close = close.where(_distance("signature", "leading", scheme) <= scheme.max_distance)
-    both_ends = "array(struct(node, home, far, array(leader)), struct(leader AS node, far AS home, home AS far, array()))"
-    return close.selectExpr(f"inline({both_ends})").toDF("node", "home", "far", "partners")
+    both_ends = "struct(node, home, far, array(leader)), struct(leader AS node, far AS home, home AS far, array())"
+    return close.selectExpr(f"inline(array({both_ends}))").toDF("node", "home", "far", "partners")
 
 
 def _tile_candidates(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -135,7 +135,8 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, width: int, similarity:
     meeting = F.xxhash64(F.least("home", "far"), F.greatest("home", "far")).alias("meeting")
     partners = F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
     called = candidates.groupBy(meeting, "node").agg(partners).join(texts, "node")
-    return spread(called, "meeting").sortWithinPartitions("meeting", "node").mapInArrow(confirm, "node long, partner long")
+    ordered = spread(called, "meeting").sortWithinPartitions("meeting", "node")
+    return ordered.mapInArrow(confirm, "node long, partner long")
 
 
 def _links(

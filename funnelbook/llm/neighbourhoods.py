@@ -68,7 +68,8 @@ def in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     in_core, loose_blocks, salt = F.col("group") == F.col("core"), F.col("loose_blocks"), F.xxhash64("node")
     block = F.when(in_core, loose_blocks + F.pmod(salt, "core_blocks")).otherwise(F.pmod(salt, loose_blocks))
     others = F.sequence(F.lit(0), loose_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks")) - 1)
-    placed = seats.join(store(layout), "hub").select("hub", "node", block.alias("block"), F.explode(others).alias("other"))
+    placed = seats.join(store(layout), "hub")
+    placed = placed.select("hub", "node", block.alias("block"), F.explode(others).alias("other"))
     tiles = placed.withColumns({"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")})
     return spread(tiles.drop("other").join(members, "node"), *TILE).sortWithinPartitions(*TILE, "block")
 

@@ -163,15 +163,19 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[
         return pa.concat_arrays([policy.concepts(part).to_arrow() for part in text_slices(whole)])
 
     profiles = mentions.groupBy("digest", "rows").agg(F.collect_set(F.struct("profile", "entity_rows")).alias("of"))
-    witnesses = exposed.join(profiles, "digest", "left_semi").select("digest", "text").distinct().join(profiles, "digest")
-    meetings = witnesses.select("rows", "of", F.explode(concepts("text")).alias("term"))
-    together = meetings.select("rows", "term", F.inline("of")).groupBy("profile", "entity_rows", "term")
-    together = together.agg(F.sum("rows").alias("shared_rows"), F.count("*").alias("support"))
-    together = together.where(F.col("support") >= policy.min_support).join(store(_concept_counts(texts, policy)), "term")
-
-    entity_bits = F.log2(float(texts.count()) / F.col("entity_rows"))
-    disclosed_bits = entity_bits + F.log2(F.col("shared_rows") / F.col("term_rows"))
-    scored = together.select("profile", "term", entity_bits.alias("entity_bits"), disclosed_bits.alias("disclosed_bits"))
+    witnesses = exposed.join(profiles, "digest", "left_semi").select("digest", "text").distinct()
+    meetings = witnesses.join(profiles, "digest").select("rows", "of", F.explode(concepts("text")).alias("term"))
+    together = (
+        meetings.select("rows", "term", F.inline("of"))
+        .groupBy("profile", "entity_rows", "term")
+        .agg(F.sum("rows").alias("shared_rows"), F.count("*").alias("support"))
+        .where(F.col("support") >= policy.min_support)
+        .join(store(_concept_counts(texts, policy)), "term")
+    )
+
+    bits = F.log2(float(texts.count()) / F.col("entity_rows"))
+    disclosed = bits + F.log2(F.col("shared_rows") / F.col("term_rows"))
+    scored = together.select("profile", "term", bits.alias("entity_bits"), disclosed.alias("disclosed_bits"))
     is_revealing = F.col("disclosed_bits") >= policy.max_disclosure * F.col("entity_bits")
     return mentions, store(scored.where(is_revealing & (F.col("disclosed_bits") > 0)))
 
@@ -211,7 +215,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def is_clean(whole: pa.Array) -> pa.Array:
-        return pa.array([not spans for part in text_slices(whole) for spans in policy.protected_spans(part)], pa.bool_())
+        return pa.array([not spans for part in text_slices(whole) for spans in policy.protected_spans(part)])
 
     texts = docs.select(doc_id(), whole_text())
     exposed = _exposed(texts, policy)

@@ -33,7 +33,8 @@ def _bit_length(values: np.ndarray) -> np.ndarray:
 def _sections(headers: np.ndarray) -> np.ndarray:
     """Return the bytes that header, low bits, positions and patches take in each block."""
     width, exceptions, patch_bytes = (headers[field].astype(np.int64) for field in _HEADER.names[1:])
-    return np.stack([np.full_like(width, _HEADER.itemsize), width * _PLANE_BYTES, exceptions, exceptions * patch_bytes], 1)
+    header_bytes = np.full_like(width, _HEADER.itemsize)
+    return np.stack([header_bytes, width * _PLANE_BYTES, exceptions, exceptions * patch_bytes], axis=1)
 
 
 def _section_of_bytes(sections: np.ndarray) -> np.ndarray:

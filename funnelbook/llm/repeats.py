@@ -43,7 +43,8 @@ _PIECE = ["bucket", "piece"]
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_id(), *row_key(), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    return docs.select(doc_id(), *row_key(), text.alias("text"))
 
 
 def _shared_pieces(texts: DataFrame, anchors: Anchors) -> DataFrame:
@@ -54,7 +55,8 @@ def _shared_pieces(texts: DataFrame, anchors: Anchors) -> DataFrame:
             rows, columns = anchors.stretches(*flat_bytes(batch["text"]))
             yield pa.record_batch({name: batch[name].take(rows) for name in ROW_KEY} | columns)
 
-    stretches = store(texts.mapInArrow(cut, "key_id long, key_hash long, start int, windows int, lead int, bucket long"))
+    schema = "key_id long, key_hash long, start int, windows int, lead int, bucket long"
+    stretches = store(texts.mapInArrow(cut, schema))
     shared = store(stretches.groupBy("bucket").count().where("count > 1").select("bucket"))
     listed = F.collect_set(F.struct("start", "windows", "lead", "bucket")).alias("stretches")
     wanted = store(stretches.join(shared, "bucket", "left_semi").groupBy(*ROW_KEY).agg(listed))
@@ -220,7 +222,7 @@ def _head_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         run_rows, run_starts, run_ends = _covered_runs(batch, offsets)
         (starts, lists), is_head = flat(batch["starts"]), batch["heads"].flatten().to_numpy(zero_copy_only=False)
         runs = np.searchsorted(offsets[run_rows] + run_starts, offsets[owners(lists)] + starts, side="right") - 1
-        heads = pa.StructArray.from_arrays([starts[is_head], run_ends[runs[is_head]].astype(np.int32)], ["start", "end"])
+        heads = pa.StructArray.from_arrays([starts, run_ends[runs].astype(np.int32)], ["start", "end"]).filter(is_head)
         yield batch.select(["doc_id", "text"]).append_column("heads", list_array(offsets_of(is_head)[lists], heads))
 
 
@@ -244,7 +246,7 @@ def _scan_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = []
         for first, stop, length in maximal_intervals(neighbours(rows, digests)):
             name = xxhash.xxh3_128_hexdigest(head + digests[first], seed=length)
-            yield pa.record_batch({"repeat_id": [name], "length": [length], "digests": [list(set(digests[first:stop]))]})
+            yield pa.record_batch({"repeat_id": [name], "length": [length], "digests": [[*set(digests[first:stop])]]})
 
 
 def maximal_repeats(docs: DataFrame, min_bytes: int = 200, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:

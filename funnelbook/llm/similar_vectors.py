@@ -108,12 +108,9 @@ def _tile_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
     """Yield a row for each node and tile in which it has links: their number, and a node that they lead to."""
     for batch, offsets in whole_groups(batches, *TILE):
         node, copies, hub = (batch[name].to_numpy() for name in ("node", "copies", "hub"))
-        (values, value_offsets), hubs, found = flat(batch["vector"]), flat(batch["hubs"]), []
+        vectors, hubs, found = batch["vector"], flat(batch["hubs"]), []
         for rows, columns, is_open in tile_pairs(batch, offsets):
-            (left, left_norms), (right, right_norms) = (
-                _scaled(values[value_offsets[side.start] : value_offsets[side.stop]].reshape(side.stop - side.start, -1))
-                for side in (rows, columns)
-            )
+            (left, left_norms), (right, right_norms) = (_scaled(matrix(vectors[side])) for side in (rows, columns))
             linked = is_open & (left @ right.T / np.outer(left_norms, right_norms) >= threshold)
             if linked.any():
                 linked &= ~_met_earlier(*hubs, rows, columns, hub[rows.start])
@@ -143,7 +140,8 @@ def find_similar_vectors(
     digest = F.struct(F.xxhash64(vector).alias("low"), F.xxhash64(F.lit(1), vector).alias("high"))
     vec_id = F.col("vec_id").cast("long").alias("vec_id")
     usable = embeddings.where(is_usable).select(vec_id, vector.alias("vector"), digest.alias("digest"))
-    nodes = numbered(usable.groupBy("digest", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    copies = usable.groupBy("digest", "vector")
+    nodes = numbered(copies.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
 
     members = neighbourhoods(_index_entries(nodes, index)).join(nodes["node", "vector", "copies"], "node")
     members = _with_cliques(store(members), threshold)
@@ -156,7 +154,7 @@ def find_similar_vectors(
 
     counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     counted = counted.selectExpr("node", "digest", "first", "coalesce(links, 0) + copies - 1 AS n_links")
-    classes = usable.join(with_first_of_class(counted, links["node", "reached"]), "digest")["vec_id", "n_links", "first"]
+    classes = usable.join(with_first_of_class(counted, links["node", "reached"]), "digest")
     unusable = embeddings.where(~is_usable).select(vec_id, F.lit(0), vec_id.alias("first"))
-    result = classes.union(unusable).withColumnRenamed("first", "component_id")
+    result = classes["vec_id", "n_links", "first"].union(unusable).withColumnRenamed("first", "component_id")
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -129,7 +129,9 @@ def edit_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_pieces: int) -> pa.
     return pa.record_batch({**columns, "n_tokens_before": batch["n_tokens"], **work})
 
 
-def count_tokens(docs: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_pieces: int = LEAF_PIECES) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_pieces: int = LEAF_PIECES
+) -> DataFrame:
     """Return ``doc_id``, ``text``, ``n_tokens`` and the segment ``tree`` for every row; a null text is empty.
 
     The result can be stored, and kept current with :func:`apply_edits`.

@@ -63,8 +63,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
         return pa.concat_arrays([hashed_terms(part) for part in text_slices(texts)])
 
     marked = labels.select(doc_id(), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
-    present = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select(doc_id()).distinct(), "doc_id")
-    sample = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = marked.join(docs.select(doc_id()).distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     return store(distinct.select(F.xxhash64("text").alias("digest"), "toxic", hashed("text").alias("hashed")))

@@ -37,7 +37,8 @@ def repeats_by_brute_force(texts: list[bytes], length: int) -> set[tuple[int, fr
         for start in range(len(text)):
             for end in range(start + length, len(text) + 1):
                 places[text[start:end]].add((number, start))
-    extensible = {part for whole in places for part in (whole[1:], whole[:-1]) if len(places.get(part, ())) == len(places[whole])}
+    counts = Counter({one: len(found) for one, found in places.items()})
+    extensible = {part for whole in places for part in (whole[1:], whole[:-1]) if counts[part] == counts[whole]}
     return {(len(one), frozenset(found)) for one, found in places.items() if len(found) > 1 and one not in extensible}
 
 

@@ -11,9 +11,10 @@ from tests.support import rows_of
 
 def embeddings(spark, rows):
     rows = list(rows)
-    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), [row[1] for row in rows]
+    ids = pa.array([row[0] for row in rows], pa.int64())
+    vectors = pa.array([row[1] for row in rows], pa.list_(pa.float64()))
     extra = dict.fromkeys([*CLASHING_COLUMNS, "vector", "digest"], ids)
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64())), **extra}))
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors, **extra}))
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -64,8 +65,8 @@ def test_links_and_classes_against_brute_force(spark, as_if_large):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    rows = [*enumerate(unusable * 2), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300]), (21, [1e-300, 2e-300])]
-    rows += [(22, [1.0, 2.0, 0.0]), (23, [-1.0, -2.0]), (None, [5.0])]
+    rows = [*enumerate(unusable * 2), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300])]
+    rows += [(21, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0]), (23, [-1.0, -2.0]), (None, [5.0])]
     assert rows_of(find_similar_vectors(embeddings(spark, rows))) == [
         (None, 0, None, True),
         (None, 3, 20, False),

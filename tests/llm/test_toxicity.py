@@ -59,7 +59,8 @@ def test_odd_rows_and_labels(spark):
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
     model = fit_toxicity(documents(spark, [*rows, *rows[:9], (2, None), (None, "no id")]), labels, max_rows=150)
     long = "all is calm " * 100_000
-    docs = documents(spark, [(None, "NUMBSKULLS, you!"), (1, None), (2, ""), (3, long), (3, long), (4, long + "you numbskull")])
+    toxic = [(None, "NUMBSKULLS, you!"), (4, long + "you numbskull")]
+    docs = documents(spark, [*toxic, (1, None), (2, ""), (3, long), (3, long)])
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(1,), (2,), (3,), (3,)]
     assert drop_toxic(docs, fit_toxicity(documents(spark, []), labels)).count() == 6
