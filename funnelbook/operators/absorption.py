@@ -44,7 +44,10 @@ def _two_steps(moves: DataFrame) -> DataFrame:
     """Follow each move by those of its target. At a dead end the walk ends without gain."""
     onward = moves.selectExpr("source AS target", "target AS beyond", "weight AS share", "gain AS gain_share")
     return moves.join(onward, "target", "left").selectExpr(
-        "source", "beyond AS target", "weight * coalesce(share, 1) AS weight", "coalesce(weight * gain_share, gain) AS gain"
+        "source",
+        "beyond AS target",
+        "weight * coalesce(share, 1) AS weight",
+        "coalesce(weight * gain_share, gain) AS gain",
     )
 
 
@@ -71,5 +74,5 @@ def _leave_block(moves: pa.Table) -> pa.Table:
     rows, columns = np.nonzero(np.column_stack([matrix[:, size:bad], np.ones(size)]))
     columns += size
     gains = np.where(columns == bad, matrix[rows, good], 0)
-    exits = places.take(pa.array(columns, mask=columns == bad))
-    return pa.table({"source": states.take(rows), "target": exits, "weight": matrix[rows, columns] + gains, "gain": gains})
+    exits, weights = places.take(pa.array(columns, mask=columns == bad)), matrix[rows, columns] + gains
+    return pa.table({"source": states.take(rows), "target": exits, "weight": weights, "gain": gains})

@@ -19,8 +19,8 @@ def _period(day: Column) -> Column:
 def day_calendars(followers: DataFrame, date: str, keys: Sequence[str]) -> DataFrame:
     """Reduce dated rows to a calendar per key and period, with one bit for each day. No key is hot after this."""
     day = F.unix_date(date)
-    marked = followers.where(all_present(date)).withColumns({"_period": _period(day), "_bit": F.pmod(day, _PERIOD_DAYS)})
-    return merge_calendars(marked.withColumn("_days", F.expr("shiftleft(1L, _bit)")), keys)
+    marked = followers.where(all_present(date)).withColumn("_bit", F.pmod(day, _PERIOD_DAYS))
+    return merge_calendars(marked.withColumns({"_period": _period(day), "_days": F.expr("shiftleft(1L, _bit)")}), keys)
 
 
 def merge_calendars(calendars: DataFrame, keys: Sequence[str]) -> DataFrame:

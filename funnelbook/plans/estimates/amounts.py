@@ -31,11 +31,12 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         estimates = materialize(sketched.select("group", "rows", F.posexplode(quantiles).alias("place", "estimate")))
 
     rounded = F.col("amount").cast("double")
+    so_far = F.sum("count").over(Window.partitionBy(*_GROUP, "place").orderBy("amount"))
     counted = (
         lines.join(lookup(estimates), (F.struct(*_GROUP) == F.col("group")) & (rounded <= F.col("estimate")))
         .groupBy(*_GROUP, "rows", "place", F.when(rounded == F.col("estimate"), F.col("amount")).alias("amount"))
         .count()
-        .withColumn("before", F.sum("count").over(Window.partitionBy(*_GROUP, "place").orderBy("amount")) - F.col("count"))
+        .withColumn("before", so_far - F.col("count"))
     )
 
     def nearest(place: int, share: Fraction) -> Column:

@@ -127,9 +127,9 @@ def _best_links(candidates: DataFrame, booked: DataFrame) -> DataFrame:
     )
     doubt = {"crm_name": F.col("name"), "matched_by": F.lit("ambiguous"), "score": 1 - _score(F.col("confidence"))}
     is_rejected = F.col("score") < MIN_SCORE
-    scored = scored.withColumns({name: F.when(is_rejected, value).otherwise(F.col(name)) for name, value in doubt.items()})
+    judged = {name: F.when(is_rejected, value).otherwise(F.col(name)) for name, value in doubt.items()}
     chosen = F.max_by(F.struct("crm_name", "matched_by", "booked_deals", "score"), "is_variant")
-    return scored.groupBy("name").agg(chosen.alias("link")).select("name", "link.*")
+    return scored.withColumns(judged).groupBy("name").agg(chosen.alias("link")).select("name", "link.*")
 
 
 def customer_company_resolution(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -45,7 +45,9 @@ def _digits(stamp: str) -> str:
     return re.sub(r"\D", "", stamp)
 
 
-def deliveries(df: DataFrame, feed: Column, delivered_at: str, period: str, log: str | None = None) -> Iterator[Delivery]:
+def deliveries(
+    df: DataFrame, feed: Column, delivered_at: str, period: str, log: str | None = None
+) -> Iterator[Delivery]:
     """Yield a batch for each feed and period with deliveries, by the feed's name and then oldest first.
 
     A batch opens only the files in which its rows lie.
@@ -77,8 +79,8 @@ def deliveries(df: DataFrame, feed: Column, delivered_at: str, period: str, log:
     for found in sorted(periods):
         first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (found.first, found.last))
         batch = rows.where((is_fileless | _in_files(found.files)) & feed.isin(found.feed) & stamp.between(first, last))
-        span = f"{_digits(found.first)}-{_digits(found.last)}"
-        yield Delivery(f"{found.feed}-{span}-{found.size}-{zlib.crc32(str(found.files).encode()):x}", batch.drop("version"))
+        name = f"{found.feed}-{_digits(found.first)}-{_digits(found.last)}-{found.size}"
+        yield Delivery(f"{name}-{zlib.crc32(str(found.files).encode()):x}", batch.drop("version"))
 
     if log and (taken := {version for found in periods for version in found.files}):
         loaded_files.replace(spark.createDataFrame(pa.table({"version": [*loaded, *taken]})).coalesce(1))

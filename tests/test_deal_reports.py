@@ -49,7 +49,8 @@ def test_weighted_forecast_counts_a_deal_once_despite_repeated_stages(spark, tmp
 
 def test_stage_aging_counts_day_91_but_not_day_90(spark, tmp_path):
     rows = [deal(age, stage_id="open", stage_entered_at=f"{day(-age)}T23:59") for age in (-1, 20, 90, 91)]
-    rows += [deal(200, stage_id="open"), deal(201, stage_id="beta"), deal(202, stage_id="won", stage_entered_at=day(-9))]
+    rows += [deal(200, stage_id="open"), deal(201, stage_id="beta")]
+    rows += [deal(202, stage_id="won", stage_entered_at=day(-9))]
     assert rows_of(deals.stage_aging(spark, crm(tmp_path, deals=rows))) == [
         ("Alpha", "Start", 5, 1, 50.0, 20, 91),
         ("Beta", "New", 1, 0, None, None, None),
@@ -58,7 +59,7 @@ def test_stage_aging_counts_day_91_but_not_day_90(spark, tmp_path):
 
 def test_stalest_deals_break_ties_by_id_and_not_by_the_hour(spark, tmp_path):
     rows = [deal(n, stage_id="open", owner_id=7, stage_entered_at=f"{day(-5)}T{23 - n}:00") for n in range(1, 13)]
-    rows += [deal(20, stage_id="beta", stage_entered_at=day(2), company_id=1, estimated_value=6, deal_probability="0.5")]
+    rows += [deal(20, stage_id="beta", stage_entered_at=day(2), company_id=1, estimated_value=6, deal_probability=0.5)]
     rows += [deal(21, stage_id="open"), deal(22, stage_id="lost", stage_entered_at=day(-99))]
     tables = crm(tmp_path, deals=rows, companies=[{"company_id": 1, "company_name": "Alder"}])
     assert rows_of(deals.stalest_deals(spark, tables)) == [
@@ -174,8 +175,9 @@ def test_a_stage_that_both_wins_and_loses_is_inferred_as_lost(spark, tmp_path):
 
 
 def test_layers_are_reconciled_by_the_latest_raw_version(spark, tmp_path):
-    versions = [version(1, day(-2), "old"), version(1, day(-1), None), version(3, None, "r"), version(None, day(0), "r")]
-    versions += [version(n, day(0), "r", is_archived="true") for n in (4, 5)] + [version(6, day(0), "r", deal_type="")]
+    versions = [version(1, day(-2), "old"), version(1, day(-1), None), version(3, None, "r")]
+    versions += [version(n, day(0), "r", is_archived="true") for n in (4, 5)]
+    versions += [version(6, day(0), "r", deal_type=""), version(None, day(0), "r")]
     rows = [deal(1), *(deal(n, stage_id="c") for n in (2, 4, 6))]
     assert rows_of(profiling.layer_reconciliation(spark, crm(tmp_path, deals=rows, raw_deals=versions))) == [
         (2, "missing_in_raw", None, None, "c"),

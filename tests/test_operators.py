@@ -229,7 +229,7 @@ def test_absorption_is_exact_for_a_cycle_that_is_rarely_left(table, block_states
 
 
 def test_absorption_in_a_dense_graph(spark):
-    pairs = spark.range(600 * 600).selectExpr("id div 600 AS source", "id % 600 AS target", "1d AS weight", "0d AS gain")
+    pairs = spark.range(600**2).selectExpr("id div 600 AS source", "id % 600 AS target", "1d AS weight", "0d AS gain")
     endings = spark.range(600).selectExpr("id", "NULL", "600d", "if(id < 150, 600d, 0d)")
     chances = dict(rows_of(absorption_chances(pairs.union(endings))))
     assert chances == pytest.approx({state: 0.125 + 0.5 * (state < 150) for state in range(600)})
