@@ -1,5 +1,6 @@
 """Shingle sets and their b-bit MinHash signatures (Li and König, 2010)."""
 
+import math
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -45,9 +46,6 @@ class SignatureScheme:
     A signature is ``chunks`` 64-bit numbers. Each holds ``chunk_symbols`` MinHash values of ``bits`` bits, one to a
     byte. The distance of two signatures is the number of symbols in which they differ. If it is within
     :attr:`max_distance`, then by the pigeonhole principle some chunk differs in at most ``chunk_errors`` symbols.
-
-    With the defaults, a pair of similarity 0.85 lies beyond that distance 4 times in a million, and one of 0.8 about
-    4 times in a thousand. Lower similarities need shorter chunks or more errors.
     """
 
     chunks: int = 24
@@ -65,6 +63,20 @@ class SignatureScheme:
         """The largest distance at which every pair is certain to be found."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @classmethod
+    def for_similarity(cls, similarity: float, symbols: int = 168, miss_rate: float = 1e-4) -> "SignatureScheme":
+        """Return the scheme with the longest chunks, hence the fewest chance meetings, that keeps to ``miss_rate``."""
+        for chunk_symbols in range(8, 1, -1):
+            if (scheme := cls(symbols // chunk_symbols, chunk_symbols)).miss_rate(similarity) <= miss_rate:
+                return scheme
+        raise ValueError(f"{symbols} symbols are too few to find pairs of similarity {similarity}")
+
+    def miss_rate(self, similarity: float) -> float:
+        """Return the chance that the signatures of two sets of that similarity are beyond :attr:`max_distance`."""
+        symbols, wrong = self.chunks * self.chunk_symbols, (1 - similarity) * (1 - 2**-self.bits)
+        beyond = range(self.max_distance + 1, symbols + 1)
+        return sum(math.comb(symbols, errors) * wrong**errors * (1 - wrong) ** (symbols - errors) for errors in beyond)
+
     def error_masks(self) -> list[int]:
         """Return a mask for each set of symbols that may be wrong. Chunks within the allowance agree under one."""
         wrong_sets = combinations(range(self.chunk_symbols), self.chunk_errors)

@@ -163,8 +163,11 @@ def _links(
     return to_leaders.union(_confirmed(candidates, texts.join(grouped["node", "group"], "node"), width, similarity))
 
 
-def _classes(docs: DataFrame, similarity: float, width: int, scheme: SignatureScheme, block_rows: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, similarity: float, width: int, scheme: SignatureScheme | None, block_rows: int
+) -> DataFrame:
     """Return for every row its ``document``, ``n_shingles`` and the ``first`` document of its class."""
+    scheme = scheme or SignatureScheme.for_similarity(similarity)
     document = F.struct(doc_id().isNull().alias("no_id"), *row_key()).alias("document")
     rows = docs.select(document, whole_text()).withColumn("bytes", F.octet_length("text"))
     schema = (
@@ -183,9 +186,9 @@ def _classes(docs: DataFrame, similarity: float, width: int, scheme: SignatureSc
 
 def find_near_duplicates(
     docs: DataFrame,
-    similarity: float = 0.85,
+    similarity: float = 0.8,
     shingle_words: int = 5,
-    scheme: SignatureScheme = SignatureScheme(),
+    scheme: SignatureScheme | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
@@ -195,6 +198,7 @@ def find_near_duplicates(
     names a class only if it has no other. A text without words, or a null one, is linked with nothing.
 
     Args:
+        scheme: By default one that misses a pair right at the threshold less than once in 10,000 times.
         block_rows: How many nodes one side of a comparison holds. It does not affect the result.
     """
 
@@ -210,7 +214,7 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: float = 0.85, shingle_words: int = 5, scheme: SignatureScheme = SignatureScheme()
+    docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, scheme: SignatureScheme | None = None
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each class of :func:`find_near_duplicates`.
 

@@ -46,7 +46,7 @@ def personal_data_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of each document."""
-    return find_near_duplicates(read_table(spark, folder, "documents"))
+    return find_near_duplicates(read_table(spark, folder, "documents"), similarity=0.85)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

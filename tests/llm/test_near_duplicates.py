@@ -19,10 +19,10 @@ def shingles(text: str | None) -> set:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
 
 
-def by_brute_force(texts: dict[int, str | None]) -> list[tuple]:
+def by_brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, both in shared if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both)]
+    meeting = ((a, b) for a, b in combinations(sets, 2) if not sets[a].isdisjoint(sets[b]))
+    links = [(a, b) for a, b in meeting if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     first = smallest_reachable(list(sets), links)
     return sorted((doc_id, len(sets[doc_id]), first[doc_id], first[doc_id] == doc_id) for doc_id in sets)
 
@@ -52,17 +52,18 @@ def test_distances_are_binomial_in_the_similarity():
     assert abs(np.mean(scores)) < 0.25 and np.std(scores) < 1.15
 
 
-def test_classes_equal_brute_force(spark, data_dir, as_if_large):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_classes_equal_brute_force(spark, data_dir, as_if_large, percent):
     texts = pq.read_table(data_dir / "sf0.001/documents.parquet")["text"].to_pylist()
     texts += [edited(prose("crowd", 200), seed % 7, seed) for seed in range(120)]
     texts += [" ".join(prose("chain", 400).split()[6 * step :][:100]) for step in range(30)]
     on_the_border = prose("border", 104).split()
-    texts += [" ".join(on_the_border), " ".join(on_the_border[:89]), " ".join(on_the_border[16:])]
+    texts += [" ".join(on_the_border), " ".join(on_the_border[: percent + 4]), " ".join(on_the_border[101 - percent :])]
     texts += [None, "", " \n", "one", "ONE\t", "É", "é", "a b c d", "a b c d e", "a " * 9, "a " * 5, "a " * 4, "a b"]
     texts += [prose("long", 60_000), edited(prose("long", 60_000), 200, 0)]
     random.Random(0).shuffle(texts)
-    found = find_near_duplicates(documents(spark, enumerate(texts)), block_rows=8)
-    assert rows_of(found) == by_brute_force(dict(enumerate(texts)))
+    found = find_near_duplicates(documents(spark, enumerate(texts)), percent / 100, block_rows=8)
+    assert rows_of(found) == by_brute_force(dict(enumerate(texts)), percent)
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
