@@ -105,7 +105,7 @@ class _IndexShard:
         rows = np.searchsorted(self.items["item"].to_numpy(), postings["item"].to_numpy())
         parts, numbers = np.unique(rows << 32 | postings["part"].to_numpy(), return_inverse=True)
         self.vocabulary, self.part_rows = terms.dictionary, parts >> 32
-        self.index = BlockMaxIndex(terms.indices.to_numpy(), numbers, postings["impact"].to_numpy())
+        self.index = BlockMaxIndex(terms.indices.to_numpy(), numbers, postings["impact"].to_numpy(), rules.min_score)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """Return the items that any passage of each text retrieves, with the outcome of their check."""
@@ -121,7 +121,7 @@ class _IndexShard:
         passages = Words(self.vocabulary, asked, offsets_of(lengths)).distinct()
 
         scores = defaultdict(dict)
-        for passage, part, score in self.index.search(passages.ids, passages.offsets, self.rules.min_score):
+        for passage, part, score in self.index.search(passages.ids, passages.offsets):
             best, row = scores[text_of[passage]], self.part_rows[part]
             best[row] = max(score, best.get(row, 0))
         found = [[] for _ in range(len(texts))]

@@ -2,7 +2,8 @@
 
 Blocks are ranges of item numbers, the same for all terms. The bounds of all blocks for a whole batch of queries are
 therefore one array operation, and cursors have to walk only the *live* blocks, whose bound reaches the threshold
-(Dimopoulos, Nepomnyachiy and Suel, 2013).
+(Dimopoulos, Nepomnyachiy and Suel, 2013). The bounds take each item's commonest terms as matched, up to a small share
+of the threshold, so the long posting lists of those terms are read in live blocks alone.
 """
 
 from bisect import bisect_left
@@ -15,47 +16,67 @@ from funnelbook.llm.arrays import is_new, offsets_of, owners, portions, ranges
 
 _BOUNDS_PER_STEP = 200_000
 _ROUNDING_MARGIN = 1e-9
+_PRESUMED_SHARE = 0.25
+
+
+class _Cells:
+    """The highest impact and the range of postings of each *cell*: a term within a block."""
+
+    def __init__(self, cells: np.ndarray, impacts: np.ndarray) -> None:
+        starts = np.flatnonzero(is_new(cells))
+        self.keys, self.postings = cells[starts], np.append(starts, len(cells))
+        self.maxima = np.maximum.reduceat(impacts, starts)
+
+
+def _is_presumed(terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, allowance: float) -> np.ndarray:
+    """Mark the postings of each item's commonest terms, as far as their impacts stay within ``allowance``."""
+    order = np.lexsort((-np.bincount(terms)[terms], items))
+    so_far = np.cumsum(impacts[order])
+    before_item = np.maximum.accumulate(np.where(is_new(items[order]), so_far - impacts[order], 0))
+    return (so_far - before_item <= allowance - _ROUNDING_MARGIN)[np.argsort(order)]
 
 
 class BlockMaxIndex:
-    """Posting lists of (item, impact) by term, with the highest impact of each term in each block of items.
+    """Posting lists of (item, impact) by term, for searches with one positive ``threshold``.
 
     The score of an item is the sum of its impacts for the distinct terms of a query.
     """
 
-    def __init__(self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, block_items: int = 4) -> None:
+    def __init__(
+        self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray, threshold: float, block_items: int = 4
+    ) -> None:
         order = np.lexsort((items, terms))
-        self._items, self._impacts = items[order], impacts[order]
+        terms, self._items, self._impacts = terms[order].astype(np.int64), items[order], impacts[order]
+        self._threshold, self._presumed = threshold, _PRESUMED_SHARE * threshold
         self._blocks = int(items.max(initial=0)) // block_items + 1
-        cells = terms[order].astype(np.int64) * self._blocks + self._items // block_items
-        starts = np.flatnonzero(is_new(cells))
-        self._cells, self._cell_postings = cells[starts], np.append(starts, len(cells))
-        self._cell_blocks, self._cell_maxima = self._cells % self._blocks, np.maximum.reduceat(self._impacts, starts)
-        self._term_cells = offsets_of(np.bincount(self._cells // self._blocks))
+        cells = terms * self._blocks + self._items // block_items
+        is_telling = ~_is_presumed(terms, self._items, self._impacts, self._presumed)
+        self._all, self._telling = _Cells(cells, self._impacts), _Cells(cells[is_telling], self._impacts[is_telling])
+        telling_terms, self._telling_blocks = np.divmod(self._telling.keys, self._blocks)
+        self._term_cells = np.searchsorted(telling_terms, np.arange(terms.max(initial=0) + 2))
 
-    def search(self, terms: np.ndarray, offsets: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Yield (query, item, score) for all scores from ``threshold`` up. Queries are lists of distinct terms."""
+    def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Yield (query, item, score) for all scores from the threshold up. Queries are lists of distinct terms."""
         cell_counts = np.diff(self._term_cells)[terms]
         work = np.diff(offsets_of(cell_counts)[offsets]) + self._blocks
         for first, stop in portions(work, _BOUNDS_PER_STEP):
             asked = slice(offsets[first], offsets[stop])
             cells = ranges(self._term_cells[terms[asked]], cell_counts[asked])
             places = np.repeat(owners(offsets[first : stop + 1]) * self._blocks, cell_counts[asked])
-            bounds = np.bincount(places + self._cell_blocks[cells], self._cell_maxima[cells])
-            for live in np.flatnonzero(bounds >= threshold - _ROUNDING_MARGIN).tolist():
+            bounds = np.bincount(places + self._telling_blocks[cells], self._telling.maxima[cells])
+            for live in np.flatnonzero(bounds >= self._threshold - self._presumed - _ROUNDING_MARGIN).tolist():
                 query, block = first + live // self._blocks, live % self._blocks
-                for item, score in self._walk(terms[offsets[query] : offsets[query + 1]], block, threshold):
+                for item, score in self._walk(terms[offsets[query] : offsets[query + 1]], block):
                     yield query, item, score
 
-    def _walk(self, terms: np.ndarray, block: int, threshold: float) -> Iterator[tuple[int, float]]:
+    def _walk(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
         """Run WAND over one block. A cursor is a term's maximum there and its postings, the current one last."""
-        wanted = terms * self._blocks + block
-        cells = np.minimum(np.searchsorted(self._cells, wanted), len(self._cells) - 1)
-        cursors = []
-        for cell in cells[self._cells[cells] == wanted]:
-            postings = slice(*self._cell_postings[cell : cell + 2])
+        wanted, threshold, cursors = terms * self._blocks + block, self._threshold, []
+        cells = np.minimum(np.searchsorted(self._all.keys, wanted), len(self._all.keys) - 1)
+        for cell in cells[self._all.keys[cells] == wanted]:
+            postings = slice(*self._all.postings[cell : cell + 2])
             listed = zip(self._items[postings].tolist(), self._impacts[postings].tolist())
-            cursors.append((float(self._cell_maxima[cell]), list(listed)[::-1]))
+            cursors.append((float(self._all.maxima[cell]), list(listed)[::-1]))
 
         while cursors := sorted((cursor for cursor in cursors if cursor[1]), key=lambda cursor: cursor[1][-1]):
             pivot = bisect_left(list(accumulate(maximum for maximum, _ in cursors)), threshold - _ROUNDING_MARGIN)

@@ -25,11 +25,11 @@ def test_retrieval_equals_scoring_every_item(block_items):
     draw = np.random.default_rng(block_items)
     impacts = draw.random((60, 150)) * (draw.random((60, 150)) < 0.2)
     queries = draw.random((80, 60)) < draw.random((80, 1)) * 0.4
-    index = BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0], block_items)
     for threshold in 0.5, 2, 4:
+        index = BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0], threshold, block_items)
         scores = queries @ impacts
         expected = [(query, item, float(scores[query, item])) for query, item in np.argwhere(scores >= threshold)]
-        assert_same_rows(index.search(np.nonzero(queries)[1], offsets_of(queries.sum(axis=1)), threshold), expected)
+        assert_same_rows(index.search(np.nonzero(queries)[1], offsets_of(queries.sum(axis=1))), expected)
 
 
 def test_the_sample_corpus_against_plain_bm25(spark, data_dir):
