@@ -1,6 +1,7 @@
 """Locality-sensitive hashing with the E8 lattice (Jégou, Amsaleg, Schmid and Gros, 2008)."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -11,6 +12,10 @@ ROOTS = np.array(
     + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0]
 )
 
+# At the default width, two unrelated vectors share the cell of one lattice about once in so many times.
+_CELLS_PER_LATTICE = 100
+_TRIAL_TABLES = 2_000
+
 
 def _nearest_even_point(points: np.ndarray) -> np.ndarray:
     """Round to integers; if their sum is odd, round the least certain coordinate the other way."""
@@ -32,19 +37,30 @@ class LatticeIndex:
     """Hash tables whose cells are products of E8 cells in a random projection of the unit sphere.
 
     Attributes:
-        lattices: The 8-dimensional projections in a cell. Each one more makes chance meetings some hundred times
-            rarer, and needs about twice the tables for the same recall. Add one for every hundredfold of vectors
-            beyond a million.
+        lattices: The 8-dimensional projections in a cell.
         width: The side of a cell, in standard deviations of a projected coordinate.
         probes: The neighbouring cells that a vector visits in each table, nearest first.
     """
 
-    tables: int = 20
-    lattices: int = 3
+    tables: int
+    lattices: int
     width: float = 2.0
     probes: int = 8
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, vectors: int, threshold: float, recall: float = 0.99) -> "LatticeIndex":
+        """Take enough lattices to keep unrelated vectors apart, and enough tables for ``recall`` at the threshold.
+
+        How often one table brings two vectors together depends on their angle alone, so one pair is tried in many.
+        """
+        trial = cls(_TRIAL_TABLES, max(math.ceil(math.log(vectors + 1, _CELLS_PER_LATTICE)), 3))
+        one, other = trial.cells(np.array([[1, 0], [threshold, math.sqrt(1 - threshold**2)]]))
+        missed = 1 - ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean()
+        if missed == 1:
+            raise ValueError(f"a cosine of {threshold} is too low for lattice hashing of {vectors} vectors")
+        return replace(trial, tables=math.ceil(math.log(1 - recall, missed)) if missed else 1)
+
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Return the keys of unit vectors by table: first that of the vector's own cell, then those it probes."""
         count, dimensions = units.shape

@@ -122,7 +122,7 @@ def _tile_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
 
 
 def find_similar_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, index: LatticeIndex = LatticeIndex(), block_rows: int = BLOCK_ROWS
+    embeddings: DataFrame, threshold: float = 0.95, index: LatticeIndex | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vec_id`` and ``embedding``.
 
@@ -132,6 +132,7 @@ def find_similar_vectors(
     has a null or non-finite component, is linked with nothing, and vectors of different lengths never are.
 
     Args:
+        index: By default one that suits the number of vectors and finds 99% of the pairs right at the threshold.
         block_rows: How many nodes one side of a comparison holds. It does not affect the result.
     """
     vector = F.col("embedding").cast("array<double>")
@@ -143,6 +144,7 @@ def find_similar_vectors(
     copies = usable.groupBy("digest", "vector")
     nodes = numbered(copies.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
 
+    index = index or LatticeIndex.sized_for(nodes.count(), threshold)
     members = neighbourhoods(_index_entries(nodes, index)).join(nodes["node", "vector", "copies"], "node")
     members = _with_cliques(store(members), threshold)
     across = in_tiles(members, block_rows).mapInArrow(

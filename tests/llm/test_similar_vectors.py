@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from funnelbook.llm.lattice import ROOTS, LatticeIndex, nearest_e8_point
 from funnelbook.llm.similar_vectors import find_similar_vectors
@@ -36,10 +37,11 @@ def test_decoding_gives_the_nearest_lattice_point():
     assert ((points - nearest) @ ROOTS.T <= 1 + 1e-9).all()
 
 
-def test_probing_finds_pairs_at_the_threshold_and_few_others():
-    draw = np.random.default_rng(1)
+@pytest.mark.parametrize(("size", "threshold"), [(1_000, 0.95), (10**9, 0.95), (1_000, 0.9)])
+def test_probing_finds_pairs_at_the_threshold_and_few_others(size, threshold):
+    draw, index = np.random.default_rng(1), LatticeIndex.sized_for(size, threshold)
     vectors = units(draw.normal(size=(400, 64)))
-    cells, near = LatticeIndex().cells(vectors), LatticeIndex().cells(turned(vectors, 0.95, draw))
+    cells, near = index.cells(vectors), index.cells(turned(vectors, threshold, draw))
     met = (cells == near[:, :, :1]) | (near == cells[:, :, :1])
     assert met.any(axis=(1, 2)).mean() >= 0.97 > met[:, :, 0].any(axis=1).mean()
     assert not (cells == np.roll(near, 1, axis=0)[:, :, :1]).any()
