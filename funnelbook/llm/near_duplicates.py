@@ -222,6 +222,6 @@ def drop_near_duplicates(
     all stay, except that rows with the same id and text always count as one.
     """
     keepers = store(_classes(docs, similarity, shingle_words, scheme, BLOCK_ROWS).select("first.*").distinct())
-    rows = docs.select(whole_row(), *row_key()).join(keepers, ROW_KEY, "left_semi")
     repeat = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.to_json(F.col("row").dropFields("text"))))
-    return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    rows = docs.select(whole_row(), *row_key()).withColumn("repeat", repeat).where("repeat = 1")
+    return rows.join(keepers, ROW_KEY).select("row.*")

@@ -25,12 +25,12 @@ _BY_PATTERN = (
 )
 
 
-def _decoded_kind(data: bytes) -> str | None:
-    """Name the key that the bytes are, or else the first confirmed secret in them. Each layer is shorter."""
-    if kind := key_kind(data):
+def _decoded_kind(*readings: bytes) -> str | None:
+    """Name the key that some reading of a candidate is, or else a confirmed secret in the first one that is text."""
+    if kind := next(filter(None, map(key_kind, readings)), None):
         return kind
-    if data and data.isascii():
-        [inner] = detect(pa.array([data.decode()]), _BY_STRUCTURE)
+    if text := next((data.decode() for data in readings if data and data.isascii()), None):
+        [inner] = detect(pa.array([text]), _BY_STRUCTURE)
         return inner[0][0] if inner else None
     return None
 
@@ -55,8 +55,7 @@ def _wrapped_kind(match: "regex.Match") -> str | None:
     if match["armoured"]:
         return None
     lines = match[0].split()
-    blocks = (block for block in (lines, lines[:-1]) if len(block) > 1)
-    return next(filter(None, (_decoded_kind(from_base64("".join(block))) for block in blocks)), None)
+    return _decoded_kind(*(from_base64("".join(block)) for block in (lines, lines[:-1]) if len(block) > 1))
 
 
 _BY_STRUCTURE = (
