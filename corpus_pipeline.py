@@ -5,6 +5,8 @@ again. All stages but the last return rows of their input with all columns, what
 empty, ids may be null or repeat, and an empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from funnelbook.llm.near_duplicates import drop_near_duplicates
 from funnelbook.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, toxicity_model
 from funnelbook.llm.token_files import read_token_files, write_token_files
 from funnelbook.llm.toxicity import drop_toxic
+from funnelbook.session import build_session
+
+# Where the token files go. Without this setting they get a new folder under spark.checkpoint.dir.
+TOKEN_FOLDER_SETTING = "spark.funnelbook.tokenFolder"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def as_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token files, and return their index as read back, with the ``folder`` that holds them."""
-    folder = write_token_files(docs)
+    folder = write_token_files(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
     return read_token_files(spark, folder, with_ids=False).withColumn("folder", F.lit(folder))
 
 
@@ -58,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("source", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline", {TOKEN_FOLDER_SETTING: arguments.output})
+    run(spark, arguments.source).agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
