@@ -102,11 +102,11 @@ class StoredTable:
         if derive:
             projection = derive(self.read())._jdf.queryExecution().analyzed().projectList()
             columns = ", ".join(projection.apply(index).sql() for index in range(projection.size()))
-        live = ", ".join(repr(write.folder.removeprefix(f"{WRITE}=")) for write in self.live_writes)
-        name = ".".join(map(_quoted, view.split(".")))
-        stored = f"parquet.{_quoted(files.qualified(self.spark, self.path))}"
+        path, name = files.qualified(self.spark, self.path), ".".join(map(_quoted, view.split(".")))
+        live = _quoted(files.join(path, "{" + ",".join(write.folder for write in self.live_writes) + "}"))
         self.spark.catalog.dropTempView(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {stored} WHERE {WRITE} IN ({live})")
+        query = f"SELECT {columns} FROM parquet.{live} WITH ('basePath' = {path!r})"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
         return self.spark.table(name)
 
     def read(self, name: str | None = None) -> DataFrame:

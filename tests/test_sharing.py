@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from funnelbook.plans import ledger, matrix, profiling
+from funnelbook.plans import ledger, loads, matrix, profiling
 from funnelbook.sources.inputs import folder_places
+from funnelbook.sources.tables import StoredTable
 from tests.support import assert_matches_definition, rows_of
 
 
@@ -28,11 +29,19 @@ def test_another_session_reads_each_snapshot_once(spark, data_dir, tmp_path):
     assert rows_of(snapshots.groupBy("as_of_date").count()) == [(date(2026, 1, 1), 178), (date(2026, 2, 1), 178)]
 
 
+def test_a_table_split_by_month_can_be_shared(spark, data_dir, tmp_path):
+    totals = loads.ledger_incremental_load(spark, data_dir / "sf0.001", output=tmp_path / "the firm's books")
+    StoredTable(spark, str(tmp_path / "the firm's books" / "ledger_lines")).share("ledger_lines")
+    counts = spark.newSession().table("ledger_lines").groupBy("gl_month").count()
+    assert rows_of(counts) == rows_of(totals, "gl_month", "line_count")
+
+
 def test_the_reviews_pass_on_undeclared_columns(spark, data_dir, tmp_path):
     places = folder_places(data_dir / "sf0.001")
     source = {name: spark.read.parquet(path).withColumn("memo", F.lit(name)) for name, path in places.items()}
     assert "memo" in ledger.run_subsidiary_review(spark, source, extra_columns=True)["subsidiary_catalog"].columns
     assert "memo" in profiling.run_crm_audit(spark, source, extra_columns=True)["property_lookup"].columns
-    ledger.category_ledger_review(spark, source, output=tmp_path, extra_columns=True)
+    for extra_columns in (False, True):
+        ledger.category_ledger_review(spark, source, output=tmp_path, extra_columns=extra_columns)
     extract = spark.newSession().table("category_sales_lines")
     assert set(rows_of(extract, "memo", "dim_memo")) == {("ledger", "products")}
