@@ -7,9 +7,11 @@ information of the two. Wherever a term discloses too much of an entity in the s
 first broader term that does not, or removed.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +61,8 @@ class Policy:
 
     Attributes:
         max_disclosure: The share of an entity's bits from which a term is too revealing.
-        min_support: The different texts in which a term must meet an entity before that counts as evidence.
+        min_support: The different texts in which a term must meet an entity before that counts as evidence. So
+            many meetings must also be less likely by chance than one in the number of documents.
         protected_terms: Single lower-case terms, such as a diagnosis, that are protected like the patterns.
         taxonomy: The next broader term for a lower-case term. A document with a term counts for all its broader ones.
         stem_length: A longer term that the taxonomy lacks is generalised to so many characters and a star.
@@ -132,7 +135,8 @@ def _exposed_rows(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator
 def _exposed(texts: DataFrame, policy: Policy) -> DataFrame:
     """Store the rows that hold protected entities, with their ``spans``, ``entities`` and a ``digest`` of the text."""
     schema = f"doc_id long, text string, spans {SPANS}, entities array<string>"
-    return store(texts.mapInArrow(partial(_exposed_rows, policy=policy), schema).withColumn("digest", F.md5("text")))
+    exposed = texts.mapInArrow(partial(_exposed_rows, policy=policy), schema)
+    return store(exposed.withColumn("digest", F.unhex(F.md5("text"))))
 
 
 def _concept_counts(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -145,8 +149,16 @@ def _concept_counts(texts: DataFrame, policy: Policy) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("rows").alias("term_rows"))
 
 
-def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """Return the mentions (``digest``, ``entity``, ``profile``) and the terms that reveal each ``profile``.
+class _Evidence(NamedTuple):
+    """By ``profile``: its entities, each term of each text that it is in, and the terms that reveal it."""
+
+    entities: DataFrame
+    meetings: DataFrame
+    revealing: DataFrame
+
+
+def _evidence(texts: DataFrame, exposed: DataFrame, policy: Policy) -> _Evidence:
+    """Count how often terms and entities occur, alone and together.
 
     Entities that occur in exactly the same texts have the same statistics. They are counted once, as one profile, so
     a copied list of addresses does not pair each address with each of its terms.
@@ -164,27 +176,28 @@ def _disclosures(texts: DataFrame, exposed: DataFrame, policy: Policy) -> tuple[
 
     profiles = mentions.groupBy("digest", "rows").agg(F.collect_set(F.struct("profile", "entity_rows")).alias("of"))
     witnesses = exposed.join(profiles, "digest", "left_semi").select("digest", "text").distinct()
-    meetings = witnesses.join(profiles, "digest").select("rows", "of", F.explode(concepts("text")).alias("term"))
+    witnesses = store(witnesses.join(profiles, "digest").withColumn("terms", concepts("text")).drop("text"))
+    meetings = witnesses.withColumn("term", F.explode("terms")).select("digest", "rows", "term", F.inline("of"))
     together = (
-        meetings.select("rows", "term", F.inline("of"))
-        .groupBy("profile", "entity_rows", "term")
+        meetings.groupBy("profile", "entity_rows", "term")
         .agg(F.sum("rows").alias("shared_rows"), F.count("*").alias("support"))
         .where(F.col("support") >= policy.min_support)
         .join(store(_concept_counts(texts, policy)), "term")
     )
 
-    bits = F.log2(float(texts.count()) / F.col("entity_rows"))
+    documents = float(max(texts.count(), 1))
+    bits = F.log2(documents / F.col("entity_rows"))
     disclosed = bits + F.log2(F.col("shared_rows") / F.col("term_rows"))
-    scored = together.select("profile", "term", bits.alias("entity_bits"), disclosed.alias("disclosed_bits"))
-    is_revealing = F.col("disclosed_bits") >= policy.max_disclosure * F.col("entity_bits")
-    return mentions, store(scored.where(is_revealing & (F.col("disclosed_bits") > 0)))
+    is_revealing = (disclosed >= policy.max_disclosure * bits) & (F.col("support") * disclosed > math.log2(documents))
+    scores = [bits.alias("entity_bits"), disclosed.alias("disclosed_bits")]
+    return _Evidence(entities, meetings, store(together.where(is_revealing).select("profile", "term", *scores)))
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return each ``entity`` and ``term`` that reveals it, with the ``entity_bits`` and the ``disclosed_bits``."""
     texts = docs.select(doc_id(), whole_text())
-    mentions, terms = _disclosures(texts, _exposed(texts, policy), policy)
-    return mentions.select("profile", "entity").distinct().join(terms, "profile").drop("profile")
+    evidence = _evidence(texts, _exposed(texts, policy), policy)
+    return evidence.entities.select("profile", "entity").join(evidence.revealing, "profile").drop("profile")
 
 
 def _sanitised_rows(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
@@ -219,8 +232,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     texts = docs.select(doc_id(), whole_text())
     exposed = _exposed(texts, policy)
-    mentions, terms = _disclosures(texts, exposed, policy)
-    by_text = mentions.select("digest", "profile").distinct().join(terms, "profile").groupBy("digest")
+    evidence = _evidence(texts, exposed, policy)
+    by_text = evidence.meetings.join(evidence.revealing, ["profile", "term"], "left_semi").groupBy("digest")
     marked = exposed.join(store(by_text.agg(F.collect_set("term").alias("revealing"))), "digest", "left")
     changed = marked.select("doc_id", "text", "spans", "revealing").mapInArrow(
         partial(_sanitised_rows, policy=policy), f"doc_id long, spans {SPANS}, text string"
