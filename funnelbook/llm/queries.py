@@ -69,7 +69,7 @@ def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The toxicity score and verdict of each document."""
+    """The toxicity score and prediction of each document."""
     docs = read_table(spark, folder, "documents")
     scored = docs.select(doc_id(), is_held_out().alias("held_out"), toxicity_model(docs, folder).score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

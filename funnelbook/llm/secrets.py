@@ -51,7 +51,7 @@ _TOKEN = r"(?<![\w-])(e[wy][\w-]{10,}+)\.[\w-]*+\.([\w-]{43,}+)"
 
 
 def _wrapped_kind(match: "regex.Match") -> str | None:
-    """Judge lines without armour. The last one may be the first word of whatever follows the encoded block."""
+    """Classify lines without armour. The last one may be the first word of whatever follows the encoded block."""
     if match["armoured"]:
         return None
     lines = match[0].split()

@@ -25,16 +25,16 @@ def texts_matching(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
 
 @dataclass(frozen=True)
 class Detector:
-    """Finds the leftmost matches of a pattern that do not overlap, and has each of them judged.
+    """Finds the leftmost matches of a pattern that do not overlap, and has each of them classified.
 
     Attributes:
         hint: An RE2 pattern that occurs in every text with an accepted match.
-        judge: Gives the kind of a match, or something false to drop it. A dropped match is not tried again shorter.
+        kind_of: Gives the kind of a match, or something false to drop it. A dropped match is not tried again shorter.
     """
 
     pattern: str
     hint: str
-    judge: Callable[["regex.Match"], str | bool | None]
+    kind_of: Callable[["regex.Match"], str | bool | None]
 
 
 def detect(texts: pa.Array, detectors: Sequence[Detector]) -> list[list[Span]]:
@@ -43,7 +43,8 @@ def detect(texts: pa.Array, detectors: Sequence[Detector]) -> list[list[Span]]:
     for detector in detectors:
         pattern = regex.compile(detector.pattern, regex.ASCII)
         for row, text in texts_matching(texts, detector.hint):
-            found[row] += [(kind, *match.span()) for match in pattern.finditer(text) if (kind := detector.judge(match))]
+            matches = pattern.finditer(text)
+            found[row] += [(kind, *match.span()) for match in matches if (kind := detector.kind_of(match))]
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
