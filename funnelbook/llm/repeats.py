@@ -7,16 +7,14 @@ with too many different pieces is split by longer anchors.
 
 Each task sorts the suffixes of its buckets and scans their interval tree for maximal repeats. A repeat that outlasts
 its anchor appears as an overlapping chain of them, which covers the same bytes: :func:`remove_repeats` needs no more,
-and :func:`maximal_repeats` follows each chain's head to its full length.
+and :mod:`funnelbook.llm.repeat_groups` follows each chain from its head to its full length.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +149,7 @@ def _scan_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             yield _block_repeats(batch[rows], entered[rows], length)
 
 
-def _with_repeats(docs: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
+def with_repeats(docs: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
     """Return ``doc_id`` and ``text`` with lists of the ``starts``, ``lengths`` and ``heads`` of their repeats."""
     if length < 1:
         raise ValueError("a repeat has at least one byte")
@@ -169,7 +167,7 @@ def _with_repeats(docs: DataFrame, length: int, bucket_pieces: int) -> DataFrame
     return texts.join(store(placed.select(*ROW_KEY, *lists)), ROW_KEY, "left").drop(*ROW_KEY)
 
 
-def _covered_runs(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def covered_runs(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge the repeats of a batch into maximal runs; return the row, start and end of each."""
     (starts, lists), (lengths, _) = flat(batch["starts"]), flat(batch["lengths"])
     rows = owners(lists)
@@ -184,7 +182,7 @@ def _covered_runs(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarra
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batch_slices(batches):
         data, offsets = flat_bytes(batch["text"])
-        rows, starts, ends = _covered_runs(batch, offsets)
+        rows, starts, ends = covered_runs(batch, offsets)
         lists = np.searchsorted(rows, np.arange(len(offsets)))
         removed_before = offsets_of(ends - starts)[lists]
         borders = np.stack([offsets[rows] + starts, offsets[rows] + ends], axis=1).ravel()
@@ -212,65 +210,4 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_pieces: int = B
         bucket_pieces: A bucket with more different pieces is split. It does not affect the result.
     """
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
-    return _with_repeats(docs, min_bytes, bucket_pieces).drop("heads").mapInArrow(_remove, schema)
-
-
-def _head_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Yield each text with the places where chains begin, and the ends of the covered runs in which they lie."""
-    for batch in batch_slices(batches):
-        _, offsets = flat_bytes(batch["text"])
-        run_rows, run_starts, run_ends = _covered_runs(batch, offsets)
-        (starts, lists), is_head = flat(batch["starts"]), batch["heads"].flatten().to_numpy(zero_copy_only=False)
-        runs = np.searchsorted(offsets[run_rows] + run_starts, offsets[owners(lists)] + starts, side="right") - 1
-        heads = pa.StructArray.from_arrays([starts, run_ends[runs].astype(np.int32)], ["start", "end"]).filter(is_head)
-        yield batch.select(["doc_id", "text"]).append_column("heads", list_array(offsets_of(is_head)[lists], heads))
-
-
-def _scan_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream the sorted suffixes of each head through the scan, and yield the suffixes of each maximal repeat."""
-
-    def neighbours(rows: Iterator[dict], digests: list[bytes]) -> Iterator[tuple[int, bool]]:
-        def entered() -> Iterator[dict]:
-            for row in rows:
-                for _ in range(min(row["copies"], 2)):
-                    digests.append(row["digest"])
-                    yield row
-
-        for one, other in pairwise(entered()):
-            size = min(len(one["suffix"]), len(other["suffix"]))
-            unlike = np.frombuffer(one["suffix"], np.uint8, size) != np.frombuffer(other["suffix"], np.uint8, size)
-            differ = one["before"] != other["before"] or one["before"] == TEXT_START
-            yield int(unlike.argmax()) if unlike.any() else size, differ
-
-    for head, rows in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), lambda row: row["head"]):
-        digests = []
-        for first, stop, length in maximal_intervals(neighbours(rows, digests)):
-            name = xxhash.xxh3_128_hexdigest(head + digests[first], seed=length)
-            yield pa.record_batch({"repeat_id": [name], "length": [length], "digests": [[*set(digests[first:stop])]]})
-
-
-def maximal_repeats(docs: DataFrame, min_bytes: int = 200, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
-    """Return every occurrence of every maximal repeat as ``repeat_id``, ``length``, ``doc_id`` and byte ``start``.
-
-    A maximal repeat is a string of at least ``min_bytes`` that occurs twice and loses an occurrence if a byte is
-    added at either end. Repeats may nest. Rows are treated as in :func:`remove_repeats`.
-
-    Each near copy of a text makes new repeats for all the others, so run this report after near-duplicates are gone.
-    """
-    marked = _with_repeats(docs, min_bytes, bucket_pieces).where("starts IS NOT NULL")
-    heads = marked.mapInArrow(_head_suffixes, "doc_id long, text binary, heads array<struct<start: int, end: int>>")
-    suffixes = heads.select("doc_id", "text", F.inline("heads")).selectExpr(
-        "doc_id",
-        "start",
-        f"if(start = 0, {TEXT_START}, int(conv(hex(substring(text, start, 1)), 16, 10))) AS before",
-        "substring(text, start + 1, end - start) AS suffix",
-    )
-    digest = F.unhex(F.md5(F.concat(F.format_string("%4d", "before").cast("binary"), "suffix")))
-    suffixes = store(suffixes.withColumn("digest", digest))
-    distinct = suffixes.groupBy("digest", "before", "suffix").agg(F.count("*").alias("copies"))
-    ordered = spread(distinct.withColumn("head", F.substring("suffix", 1, min_bytes)), "head")
-    groups = ordered.sortWithinPartitions("suffix", "before").mapInArrow(
-        _scan_heads, "repeat_id string, length long, digests array<binary>"
-    )
-    members = groups.select("repeat_id", "length", F.explode("digests").alias("digest"))
-    return suffixes.join(members, "digest").select("repeat_id", "length", "doc_id", F.col("start").cast("long"))
+    return with_repeats(docs, min_bytes, bucket_pieces).drop("heads").mapInArrow(_remove, schema)

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelbook.llm.queries import repeat_removal
-from funnelbook.llm.repeats import maximal_repeats, remove_repeats
+from funnelbook.llm.repeat_groups import maximal_repeats
+from funnelbook.llm.repeats import remove_repeats
 from funnelbook.llm.suffix_array import maximal_intervals, sort_suffixes
 from tests.llm.support import documents, edited, prose
 from tests.support import rows_of
@@ -86,8 +87,11 @@ def test_groups_reach_across_pieces_and_nest(spark):
     base = "".join(draw.choices("abc", k=150))
     texts = [base, base, base[:90], f"x{base[40:]}", base[20:70] + base[30:80], "ab" * 30, "", "c" * 40]
     texts += ["".join(draw.choices("ab", k=150)) for _ in range(4)]
+    for length in range(12, 32):
+        branch = draw.choice(["", "x", "y"]) + base[:length] + "".join(draw.choices("de", k=14))
+        texts += [branch] * draw.randint(1, 2)
     groups = defaultdict(list)
-    for row in maximal_repeats(documents(spark, enumerate(texts)), min_bytes=12).collect():
+    for row in maximal_repeats(documents(spark, enumerate(texts)), min_bytes=12, bucket_pieces=6).collect():
         groups[row.repeat_id, row.length].append((row.doc_id, row.start))
     expected = repeats_by_brute_force([text.encode() for text in texts], 12)
     assert sorted((length, sorted(places)) for (_, length), places in groups.items()) == sorted(
