@@ -19,7 +19,7 @@ def _set_aside(table: StoredTable, batch: Delivery) -> None:
     """Add the batch's rows without an id, less those that an earlier batch with other borders has already brought."""
     if not table.has(batch.name):
         rows = batch.rows.where("deal_id IS NULL")
-        table.put(batch.name, rows.exceptAll(table.read()) if table.live_writes else rows)
+        table.put(batch.name, rows.exceptAll(table.read().where(batch.in_span)) if table.live_writes else rows)
 
 
 def deal_extract_upsert(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from funnelbook.functions.dates import days_between, month_label, month_start
 from funnelbook.functions.money import total, total_or_zero
-from funnelbook.operators.joins import lookup, narrow_to_batch
+from funnelbook.operators.joins import narrow_to_batch
 from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
 from funnelbook.sources import files
@@ -17,7 +17,7 @@ from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.schemas import SCHEMAS, conform
 from funnelbook.sources.tables import WRITE, StoredTable
-from funnelbook.sources.workspace import materialize, output_folder
+from funnelbook.sources.workspace import cached, output_folder
 
 # Rows that agree in all of these are deliveries of one line. A line id alone may be used for different lines.
 LINE_CONTENT = tuple(name for name in SCHEMAS["ledger"].names if name != "loaded_at")
@@ -50,32 +50,34 @@ class LineTable(StoredTable):
         if self.has(batch_name):
             return
         lines = top_per_group(batch, DIGEST, ["loaded_at"], 1)
-        if self.live_writes:
-            known = self._known(batch)
+        if not self.live_writes:
+            self._put_by_date(batch_name, lines)
+            return
+        stamps = batch.groupBy(*DIGEST, "gl_month").agg(F.min("loaded_at").alias("delivered_at"))
+        with cached(stamps), cached(self._known(stamps)) as known:
             self._restamp(known.where("delivered_at < loaded_at"))
-            lines = lines.join(lookup(known.select(*DIGEST)), list(DIGEST), "left_anti")
-        # Each file is in order of date, so that readers can skip by it.
-        self.put(batch_name, lines.select(*batch.columns).sortWithinPartitions("gl_month", "gl_date"))
+            self._put_by_date(batch_name, lines.join(known, list(DIGEST), "left_anti"))
+
+    def _put_by_date(self, name: str, lines: DataFrame) -> None:
+        """Write a part whose files are in order of date, so that readers can skip by it."""
+        self.put(name, lines.select(*self.schema.names).sortWithinPartitions("gl_month", "gl_date"))
 
-    def _known(self, batch: DataFrame) -> DataFrame:
-        """Return the stored lines that the batch brings again, with their write and the batch's ``delivered_at``.
+    def _known(self, stamps: DataFrame) -> DataFrame:
+        """Return the stored lines that a batch brings again, with their write and the batch's ``delivered_at``.
 
         Copies of a line share its month, so only the digests of the batch's own months are read.
         """
-        stamps = materialize(batch.groupBy(*DIGEST, "gl_month").agg(F.min("loaded_at").alias("delivered_at")))
         touched = [month for (month,) in stamps.select("gl_month").distinct().collect()]
         is_touched = F.col("gl_month").isin(touched) | (F.isnull("gl_month") & F.lit(None in touched))
         stored = self.scan(self.live_writes).where(is_touched).select(*DIGEST, "loaded_at", WRITE)
-        return materialize(narrow_to_batch(stored, stamps, DIGEST[0]).join(stamps.drop("gl_month"), list(DIGEST)))
+        return narrow_to_batch(stored, stamps, DIGEST[0]).join(stamps.drop("gl_month"), list(DIGEST))
 
     def _restamp(self, earlier: DataFrame) -> None:
         """Replace the parts that hold lines whose first delivery has landed only now."""
         stale = {folder for (folder,) in earlier.select(F.concat(F.lit(f"{WRITE}="), WRITE)).distinct().collect()}
         for write in (write for write in self.live_writes if write.folder in stale):
-            part = self.read(write.name)
-            restamped = part.join(lookup(earlier.select(*DIGEST, "delivered_at")), list(DIGEST), "left")
-            restamped = restamped.withColumn("loaded_at", F.least("loaded_at", "delivered_at")).select(*part.columns)
-            self.put(write.name, restamped.sortWithinPartitions("gl_month", "gl_date"))
+            part = self.read(write.name).join(earlier.select(*DIGEST, "delivered_at"), list(DIGEST), "left")
+            self._put_by_date(write.name, part.withColumn("loaded_at", F.least("loaded_at", "delivered_at")))
 
 
 def load_batch(table: LineTable, batch_name: str, rows: DataFrame) -> None:

@@ -20,11 +20,12 @@ class Delivery(NamedTuple):
     """The new rows that one feed delivered in one calendar period, with the column :data:`SOURCE_FILE`.
 
     The name is the same in every run that finds the same rows in the same files, so a load that was stopped can skip
-    the batches that it had finished.
+    the batches that it had finished. ``in_span`` holds for any row delivered between the batch's first and last.
     """
 
     name: str
     rows: DataFrame
+    in_span: Column
 
 
 def _with_files(df: DataFrame) -> DataFrame:
@@ -78,9 +79,10 @@ def deliveries(
 
     for found in sorted(periods):
         first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (found.first, found.last))
-        batch = rows.where((is_fileless | _in_files(found.files)) & feed.isin(found.feed) & stamp.between(first, last))
+        in_span = stamp.between(first, last)
+        batch = rows.where((is_fileless | _in_files(found.files)) & feed.isin(found.feed) & in_span)
         name = f"{found.feed}-{_digits(found.first)}-{_digits(found.last)}-{found.size}"
-        yield Delivery(f"{name}-{zlib.crc32(str(found.files).encode()):x}", batch.drop("version"))
+        yield Delivery(f"{name}-{zlib.crc32(str(found.files).encode()):x}", batch.drop("version"), in_span)
 
     if log and (taken := {version for found in periods for version in found.files}):
         loaded_files.replace(spark.createDataFrame(pa.table({"version": [*loaded, *taken]})).coalesce(1))

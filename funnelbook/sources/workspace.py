@@ -3,6 +3,8 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,13 @@ def materialize(df: DataFrame) -> DataFrame:
     path = output_folder(spark, None, "step")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` while a batch reads it more than once. It keeps its lineage, and leaves no files behind."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -15,8 +15,8 @@ from funnelbook.rules import DEFAULT_RULES, Rules
 from funnelbook.sources import files
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.tables import StoredTable
-from funnelbook.sources.workspace import output_folder
-from funnelbook.streaming.runner import CATCH_UP, Pace, cached, run_stream
+from funnelbook.sources.workspace import cached, output_folder
+from funnelbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 _STATE = ("stage_id", "pipeline_id", "deal_name", "is_archived")
 
