@@ -138,7 +138,7 @@ class StoredTable:
 
     def _write(self, extent: str, name: str, rows: DataFrame) -> None:
         started, finished = (writes[-1].number if writes else 0 for writes in (self._started, self._finished))
-        write = Write(started + 1, extent, name, after=finished)
+        write = Write(started + 1, extent, name, after=finished or None)
         if not _FOLDER.fullmatch(write.folder):
             raise ValueError(f"the name of a part may hold only letters, digits, '_', '.' and '-': {name!r}")
         self._started.append(write)
