@@ -23,6 +23,7 @@ from funnelbook.llm.tokenizer import Encoder, shared_encoder, split_pieces
 LEAF_PIECES = 16
 
 _COUNTED = "doc_id long, text string, n_tokens long, tree binary"
+_EDITED = f"{_COUNTED}, n_tokens_before long, n_edits long, n_chars_encoded long"
 
 
 class SegmentTree:
@@ -82,6 +83,13 @@ def measure_leaves(texts: pa.Array, encoder: Encoder, leaf_pieces: int) -> list[
     return [leaves[start:stop] for start, stop in pairwise(offsets.tolist())]
 
 
+def count_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_pieces: int) -> pa.RecordBatch:
+    """Add ``n_tokens`` and ``tree`` to the documents of a batch."""
+    trees = [SegmentTree.over(leaves) for leaves in measure_leaves(batch["text"], encoder, leaf_pieces)]
+    batch = batch.append_column("n_tokens", pa.array([tree.tokens for tree in trees], pa.int64()))
+    return batch.append_column("tree", pa.array([tree.sums.tobytes() for tree in trees], pa.binary()))
+
+
 def _touched_regions(text: str, tree: SegmentTree, edits: list[tuple]) -> Iterator[tuple[int, int, str]]:
     """Yield each range of leaves that the edits touch, with its new text.
 
@@ -139,14 +147,17 @@ def count_tokens(
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            trees = [SegmentTree.over(leaves) for leaves in measure_leaves(batch["text"], encoder(), leaf_pieces)]
-            batch = batch.append_column("n_tokens", pa.array([tree.tokens for tree in trees], pa.int64()))
-            yield batch.append_column("tree", pa.array([tree.sums.tobytes() for tree in trees], pa.binary()))
+        return (count_batch(batch, encoder(), leaf_pieces) for batch in batch_slices(batches))
 
     return docs.select(doc_id(), whole_text()).mapInArrow(count, _COUNTED)
 
 
+def _with_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    places = [F.col(name).cast("long").alias(name) for name in ("start", "end")]
+    listed = F.collect_set(F.struct(*places, whole_text("replacement").alias("new"))).alias("edits")
+    return rows.join(edits.dropna(subset=["doc_id", "start", "end"]).groupBy(doc_id()).agg(listed), "doc_id", "left")
+
+
 def apply_edits(
     counted: DataFrame, edits: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_pieces: int = LEAF_PIECES
 ) -> DataFrame:
@@ -165,8 +176,17 @@ def apply_edits(
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (edit_batch(batch, encoder(), leaf_pieces) for batch in batch_slices(batches))
 
-    places = [F.col(name).cast("long").alias(name) for name in ("start", "end")]
-    listed = F.collect_set(F.struct(*places, whole_text("replacement").alias("new"))).alias("edits")
-    by_document = edits.dropna(subset=["doc_id", "start", "end"]).groupBy(doc_id()).agg(listed)
-    joined = counted.select("doc_id", "text", "n_tokens", "tree").join(by_document, "doc_id", "left")
-    return joined.mapInArrow(edit, f"{_COUNTED}, n_tokens_before long, n_edits long, n_chars_encoded long")
+    return _with_edits(counted.select("doc_id", "text", "n_tokens", "tree"), edits).mapInArrow(edit, _EDITED)
+
+
+def count_and_edit(
+    docs: DataFrame, edits: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_pieces: int = LEAF_PIECES
+) -> DataFrame:
+    """Do :func:`count_tokens` and :func:`apply_edits` in one step, which takes one Python worker and not two."""
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
+
+    def count_then_edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_slices(batches):
+            yield edit_batch(count_batch(batch, encoder(), leaf_pieces), encoder(), leaf_pieces)
+
+    return _with_edits(docs.select(doc_id(), whole_text()), edits).mapInArrow(count_then_edit, _EDITED)

@@ -8,7 +8,7 @@ from funnelbook.llm.personal_data import PERSONAL_DETECTORS
 from funnelbook.llm.queries import token_counts
 from funnelbook.llm.secrets import SECRET_DETECTORS
 from funnelbook.llm.spans import detect, placeholder, replace
-from funnelbook.llm.token_counts import SegmentTree, apply_edits, count_tokens, edit_batch, measure_leaves
+from funnelbook.llm.token_counts import apply_edits, count_batch, count_tokens, edit_batch
 from tests.llm.support import documents, prose
 from tests.llm.test_token_files import ENCODER, FRAGMENTS, plain_ids
 from tests.support import rows_of
@@ -25,8 +25,7 @@ EDITS = st.builds(
 @settings(deadline=None, max_examples=400)
 @given(TEXTS, st.lists(st.lists(EDITS, max_size=4), max_size=4), st.integers(1, 3))
 def test_any_series_of_edits_keeps_the_tree_equal_to_a_recount(text, series, leaf_pieces):
-    tree = SegmentTree.over(*measure_leaves(pa.array([text]), ENCODER, leaf_pieces))
-    batch = pa.record_batch({"doc_id": [1], "text": [text], "n_tokens": [tree.tokens], "tree": [tree.sums.tobytes()]})
+    batch = count_batch(pa.record_batch({"doc_id": [1], "text": [text]}), ENCODER, leaf_pieces)
     kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "new": pa.string()}))
     for edits in [[], *series]:
         batch = edit_batch(batch.append_column("edits", pa.array([edits], kind)), ENCODER, leaf_pieces)
