@@ -7,6 +7,7 @@ document is sorted or shuffled. As positions are fixed, the mix for a smaller bu
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from funnelbook.operators.joins import lookup
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_BUCKET_BITS = 14
-_LEVELS = 3
-_POSITION_BITS = _BUCKET_BITS * _LEVELS
+_POSITION_BITS = 44
+# The leading bits of the position that make a bucket, in the first histogram and in each refinement.
+_BUCKET_BITS = (8, 20, 32, _POSITION_BITS)
 
 
 def _origin() -> Column:
@@ -66,14 +67,17 @@ def _targets(histogram: DataFrame, weights: Weights, budgets: Sequence[float], m
     return sources.withColumn("rate", rate).select("budget", "origin", "source_size", target.alias("target"))
 
 
-def _histogram(sized: DataFrame, level: int) -> DataFrame:
-    bucket = F.shiftright("position", _POSITION_BITS - level * _BUCKET_BITS).alias("bucket")
-    return sized.groupBy("origin", bucket).agg(F.sum("size").alias("words"))
+def _bucket(bits: int) -> Column:
+    return F.shiftright("position", _POSITION_BITS - bits).alias("bucket")
 
 
-def _descend(bounds: DataFrame, histogram: DataFrame) -> DataFrame:
+def _histogram(sized: DataFrame, bits: int) -> DataFrame:
+    return sized.groupBy("origin", _bucket(bits)).agg(F.sum("size").alias("words"))
+
+
+def _descend(bounds: DataFrame, histogram: DataFrame, new_bits: int) -> DataFrame:
     """Move each ``threshold`` to the sub-bucket in which its ``rest`` of words runs out."""
-    buckets = histogram.withColumn("threshold", F.shiftright("bucket", _BUCKET_BITS))
+    buckets = histogram.withColumn("threshold", F.shiftright("bucket", new_bits))
     before = F.sum("words").over(Window.partitionBy("budget", "origin").orderBy("bucket")) - F.col("words")
     reached = buckets.join(lookup(bounds), ["origin", "threshold"]).withColumn("rest", F.col("rest") - before)
     fixed = [name for name in bounds.columns if name not in ("threshold", "rest")]
@@ -86,15 +90,16 @@ def _thresholds(sized: DataFrame, weights: Weights, budgets: Sequence[float], ma
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not budgets or min(*values, *budgets, max_repeats) < 0:
         raise ValueError("a mix needs weights and budgets, and none of its figures may be negative")
-    histogram = store(_histogram(sized, 1))
+    histogram = store(_histogram(sized, _BUCKET_BITS[0]))
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.greatest(F.col("target") - passes * F.col("source_size"), F.lit(0.0))
     targets = _targets(histogram, weights, budgets, max_repeats)
-    bounds = _descend(targets.withColumns({"passes": passes, "rest": rest, "threshold": F.lit(0)}), histogram)
-    for level in range(1, _LEVELS):
-        placed = sized.withColumn("threshold", F.shiftright("position", _POSITION_BITS - level * _BUCKET_BITS))
-        on_boundary = placed.join(lookup(bounds), ["origin", "threshold"], "left_semi")
-        bounds = _descend(bounds.drop("words"), _histogram(on_boundary, level + 1))
+    bounds = targets.withColumns({"passes": passes, "rest": rest, "threshold": F.lit(0)})
+    bounds = _descend(bounds, histogram, _BUCKET_BITS[0])
+    for bits, finer in pairwise(_BUCKET_BITS):
+        placed = sized.withColumn("threshold", _bucket(bits))
+        sized = store(placed.join(lookup(bounds), ["origin", "threshold"], "left_semi"))
+        bounds = _descend(bounds.drop("words"), _histogram(sized, finer), finer - bits)
     takes_last = (F.col("rest") * 2 > F.col("words")).cast("long")
     return lookup(bounds.withColumn("threshold", F.col("threshold") + takes_last))
 
