@@ -1,11 +1,13 @@
-"""Encodes texts with a ``tokenizers`` file, one distinct piece at a time.
+"""Encodes texts with a byte-level ``tokenizers`` file, one distinct piece at a time.
 
-A tokenizer never merges across its pre-tokens, and one always ends where white space follows something else. Texts
-are cut into pieces at those places, so that a piece which has been seen before need not be encoded again.
+A tokenizer never merges across its pre-tokens, and one always ends where white space follows something else, or a
+comma or full stop follows a letter. Texts are cut into pieces at those places, so that a piece which has been seen
+before need not be encoded again.
 """
 
 import os
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ from funnelbook.llm.arrays import flat, flat_bytes, list_array, offsets_of, text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 24 * 1024 * 1024
+_REMEMBERED_BYTES = 48 * 1024 * 1024
 _BYTES_PER_CALL = 8 * 1024
 _PROBE = "It's  one test,\n\n of 12 cuts:\u00a0 déjà vu \n"
 
@@ -28,15 +30,22 @@ def default_tokenizer() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+def _may_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Tell for each place whether the characters on its two sides are certain to lie in different pre-tokens."""
+    here, one, two, three = (data[np.maximum(places - back, 0)] for back in range(4))
+    # White space beyond ASCII has two bytes led by C2, or three led by E1 to E3.
+    may_follow_space = (one <= ord(" ")) | (two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3))
+    follows_letter = (one | 0x20 >= ord("a")) & (one | 0x20 <= ord("z"))
+    is_blank, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(",")) | (here == ord("."))
+    return (is_blank & ~may_follow_space) | (is_stop & follows_letter)
+
+
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the pieces of all texts, and the offsets between the pieces of one text and the next."""
     data, offsets = flat_bytes(texts)
-    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    one, two, three = (data[np.maximum(blanks - back, 0)] for back in (1, 2, 3))
-    # White space beyond ASCII has two bytes led by C2, or three led by E1 to E3.
-    may_follow_space = (one <= ord(" ")) | (two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3))
+    places = np.flatnonzero(data <= ord("."))
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[blanks[~may_follow_space]] = is_cut[offsets] = True
+    is_cut[places[_may_cut(data, places)]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.searchsorted(cuts, offsets)
@@ -49,9 +58,15 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            raise ValueError("the tokenizer's pre-tokens do not end before white space")
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, token_id in vocabulary.items():
+            self._token_bytes[token_id] = len(token.encode() if token in added else token)
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        probe = "".join([_PROBE, *added, _PROBE])
+        if self.encode(pa.array([probe]))[0].tolist() != self._tokenizer.encode(probe, add_special_tokens=False).ids:
+            raise ValueError("the tokenizer's pre-tokens do not end where texts are cut")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts and the offsets between them."""
@@ -61,8 +76,9 @@ class Encoder:
 
     def recall(self, pieces: pa.Array) -> pa.ListArray:
         """Return the ids of many pieces, encoding only those that are new."""
-        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        while self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Common pieces turn up early, so the older half is the one to keep.
+            self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         coded = pieces.dictionary_encode()
         wanted = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(coded.dictionary), -1)
@@ -74,13 +90,17 @@ class Encoder:
         return self._ids.take(places[coded.indices.to_numpy()])
 
     def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        """Return the ids of each piece, straight from the tokenizer."""
-        encoding = self._tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-        return list_array(offsets_of(lengths), np.array(encoding.ids, np.uint32))
-
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+        """Return the ids of each piece. The tokenizer gets them joined up wherever it is certain to part them again."""
+        data, offsets = flat_bytes(pieces)
+        joints, ids = offsets[1:-1], []
+        for start, stop in pairwise([0, *joints[~_may_cut(data, joints)], len(data)]):
+            [encoding] = self._tokenizer.encode_batch_fast([bytes(data[start:stop]).decode()], add_special_tokens=False)
+            ids += encoding.ids
+        ids = np.array(ids, np.uint32)
+        token_offsets = offsets_of(self._token_bytes[ids])
+        if token_offsets[-1] != len(data):
+            raise ValueError("the tokenizer is not byte-level: its tokens do not add up to the text")
+        return list_array(np.searchsorted(token_offsets, offsets), ids)
 
 
 def shared_encoder(spark: SparkSession, path: str | os.PathLike | None = None) -> Callable[[], Encoder]:

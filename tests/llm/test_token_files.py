@@ -18,7 +18,7 @@ from tests.support import rows_of
 
 TOKENIZER = Tokenizer.from_file(str(default_tokenizer()))
 ENCODER = Encoder(default_tokenizer().read_text("utf-8"))
-FRAGMENTS = [*" \n\t\r\x1c\x85  　\0'saé1.中😀", "  ", "word", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85  　\0'saé1.中😀", "  ", "word", "'ll", "<|endoftext|>", ",", "Z"]
 
 
 def plain_ids(text: str | None) -> list[int]:
@@ -38,6 +38,11 @@ def test_a_full_memory_is_emptied_without_harm(monkeypatch):
         assert ENCODER.encode(pa.array([prose(seed, 200)]))[0].tolist() == plain_ids(prose(seed, 200))
 
 
+def test_a_tokenizer_that_is_not_byte_level_is_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        Encoder(default_tokenizer().with_name("word_bpe_49k.json").read_text("utf-8"))
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 40) | st.integers(0, 2**32 - 1), max_size=400), st.sampled_from([0, 0.5, 0.9, 1]))
 def test_blocks_round_trip(values, percentile):
