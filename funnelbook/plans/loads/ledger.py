@@ -12,6 +12,7 @@ from funnelbook.functions.money import total, total_or_zero
 from funnelbook.operators.joins import narrow_to_batch
 from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
+from funnelbook.session import default_settings
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.inputs import Source, open_inputs
@@ -23,6 +24,9 @@ from funnelbook.sources.workspace import cached, output_folder
 LINE_CONTENT = tuple(name for name in SCHEMAS["ledger"].names if name != "loaded_at")
 DIGEST = ("digest_high", "digest_low")
 
+# Each task writes a file for each month that it holds, so a small batch should not be spread over many tasks.
+_FULL_TASKS = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+
 
 def identified(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return ``columns`` with the ``gl_month`` and the digest by which a :class:`LineTable` files a line.
@@ -60,7 +64,8 @@ class LineTable(StoredTable):
 
     def _put_by_date(self, name: str, lines: DataFrame) -> None:
         """Write a part whose files are in order of date, so that readers can skip by it."""
-        self.put(name, lines.select(*self.schema.names).sortWithinPartitions("gl_month", "gl_date"))
+        with default_settings(lines.sparkSession, _FULL_TASKS):
+            self.put(name, lines.select(*self.schema.names).sortWithinPartitions("gl_month", "gl_date"))
 
     def _known(self, stamps: DataFrame) -> DataFrame:
         """Return the stored lines that a batch brings again, with their write and the batch's ``delivered_at``.
