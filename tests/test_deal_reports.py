@@ -214,3 +214,25 @@ def test_options_properties_and_flags_compare_exactly(spark, tmp_path):
     ]
     assert_same_rows(rows_of(profiling.property_lookup(spark, tables), "option_value"), zip([None, "A", "A", "B", "C"]))
     assert rows_of(profiling.won_flag_counts(spark, tables)) == [(None, 1), ("True", 1), ("true", 2)]
+
+
+def test_the_readiness_audit_counts_joined_rows_but_distinct_deals(spark, tmp_path):
+    full = {"extract_kind": "full", "pipeline_id": "a"}
+    versions = [version(1, None, "open", **full, deal_type="NW | B"), version(2, None, "gone", **full, deal_type="X")]
+    tables = crm(tmp_path, raw_deals=[*versions, version(3, None, "open", deal_type="X")], deals=[deal(1)])
+    assert rows_of(profiling.crm_readiness_audit(spark, tables)) == [
+        ("cell", "NW | A", " Old Intake ", 1),
+        ("cell", "NW | A", "Intake", 1),
+        ("mapping", "NW | B", "NW | A", 3),
+        ("mapping", "X", None, 1),
+        ("mismatch", "NW | B", "NW | A", 3),
+        ("stage_join", "matched", None, 3),
+        ("stage_join", "orphaned", None, 1),
+        ("total", "NW | A", None, 1),
+        ("type_full", "NW | B", None, 1),
+        ("type_full", "X", None, 1),
+        ("type_incr", "X", None, 1),
+        ("usage_curated", None, None, 1),
+        ("usage_full", "a", None, 2),
+        ("won_flag", None, None, 2),
+    ]
