@@ -44,6 +44,11 @@ def matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def matrix_rows(values: np.ndarray) -> pa.ListArray:
+    """Undo :func:`matrix`."""
+    return list_array(values.shape[1] * np.arange(len(values) + 1), values.ravel())
+
+
 def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Return the values and offsets of lists of numbers."""
     offsets = lists.offsets.to_numpy().astype(np.int64)
