@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.llm import personal_data, secrets
+from funnelbook.llm.byte_pairs import BytePairTokenizer
+from funnelbook.llm.clustering import cluster_embeddings
 from funnelbook.llm.corpus import doc_id, read_table, store
 from funnelbook.llm.decontamination import find_leaks
 from funnelbook.llm.mixing import plan_mix
@@ -14,10 +16,13 @@ from funnelbook.llm.spans import redactions, span_summary
 from funnelbook.llm.token_counts import count_and_edit
 from funnelbook.llm.token_files import read_token_files, write_token_files
 from funnelbook.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity
+from funnelbook.llm.whitening import whiten_embeddings
 from funnelbook.operators.joins import lookup
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
+EMBEDDING_DIMENSIONS = 64
+REPORTED_COMPONENTS = 4
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +93,40 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token files, and reads back where each one lies and a checksum of its ids."""
     return read_token_files(spark, write_token_files(read_table(spark, folder, "documents")), with_ids=False)
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of each document's token ids, a digest of them, and a digest of the bytes that they decode to."""
+    coded = BytePairTokenizer(spark).encode(read_table(spark, folder, "documents"), decode_again=True)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding and its distance there, with the inertia and a digest of the centroid."""
+    members, clusters = cluster_embeddings(read_table(spark, folder, "embeddings"), EMBEDDING_DIMENSIONS)
+    described = clusters.select(
+        "cluster",
+        *(F.col(name).try_cast("long").alias(name) for name in ("cluster_inertia", "inertia")),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    # There is one row per centroid.
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of each embedding, one to a row, with the figures of the fit."""
+    rows, whitener, identity_error = whiten_embeddings(read_table(spark, folder, "embeddings"), REPORTED_COMPONENTS)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitener.centre.weight).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(whitener.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )

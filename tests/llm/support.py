@@ -19,6 +19,15 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(pa.table(columns | extra))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Return (vec_id, embedding) rows as a table that also has the clashing columns."""
+    rows = list(rows)
+    ids = pa.array([row[0] for row in rows], pa.int64())
+    vectors = pa.array([row[1] for row in rows], pa.list_(pa.float64()))
+    extra = dict.fromkeys([*CLASHING_COLUMNS, "vector", "digest", "point", "cluster", "weight", "whitened"], ids)
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors, **extra}))
+
+
 def prose(seed: int | str, words: int) -> str:
     """Return random words; texts of different seeds share words but no phrases."""
     draw = random.Random(seed)

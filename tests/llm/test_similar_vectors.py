@@ -1,23 +1,14 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from funnelbook.llm.lattice import ROOTS, LatticeIndex, nearest_e8_point
 from funnelbook.llm.similar_vectors import find_similar_vectors
-from tests.llm.support import CLASHING_COLUMNS, smallest_reachable
+from tests.llm.support import embeddings, smallest_reachable
 from tests.support import rows_of
 
 
-def embeddings(spark, rows):
-    rows = list(rows)
-    ids = pa.array([row[0] for row in rows], pa.int64())
-    vectors = pa.array([row[1] for row in rows], pa.list_(pa.float64()))
-    extra = dict.fromkeys([*CLASHING_COLUMNS, "vector", "digest"], ids)
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors, **extra}))
-
-
 def units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
