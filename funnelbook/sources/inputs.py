@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelbook.sources import files
-from funnelbook.sources.schemas import SCHEMAS, conform
+from funnelbook.sources.schemas import SCHEMAS, conform, quoted
 
 # Formats that do not keep the types of their columns.
 _TEXT_FORMATS = ("csv", "json")
@@ -61,7 +61,7 @@ class Location:
         """Apply the column mapping and the trimming."""
         df = stored.withColumns({name: F.expr(sql) for name, sql in self.columns.items()}) if self.columns else stored
         if self.trim_trailing_spaces:
-            df = df.withColumns({name: F.rtrim(f"`{name}`") for name, kind in df.dtypes if kind == "string"})
+            df = df.withColumns({name: F.rtrim(quoted(name)) for name, kind in df.dtypes if kind == "string"})
         return df
 
 
@@ -91,10 +91,21 @@ class Inputs:
         wanted = list(columns or declared)
         parts = []
         for df, is_text in self._opened[name]:
-            extra = [f"`{column}`" for column in df.columns if extra_columns and column.lower() not in declared]
+            extra = [quoted(column) for column in df.columns if extra_columns and column.lower() not in declared]
             parts.append(conform(df, name, wanted, is_text).selectExpr(*wanted, *extra))
         return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
+    def check(self, *names: str) -> None:
+        """Refuse tables that lack a declared column now, for a job that reads them only after it has written others."""
+        for name in names:
+            self.read(name)
+
+    def replacing(self, name: str, rows: DataFrame) -> "Inputs":
+        """Return the same inputs with other rows under one name."""
+        replaced = Inputs(self.spark, {**self._places, name: rows})
+        replaced._opened = {other: opened for other, opened in self._opened.items() if other != name}
+        return replaced
+
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """Return a table as a stream with its declared schema; ``options`` go to the stream source."""
         parts = [self._open_stream(name, place, options or {}) for place in self._locate(name)]

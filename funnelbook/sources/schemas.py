@@ -137,6 +137,11 @@ class SchemaError(ValueError):
     """An input lacks a column that the job needs, or holds it in a type that cannot be converted."""
 
 
+def quoted(name: str) -> str:
+    """Return a name in the form in which SQL takes it literally, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _converts(stored: T.DataType, declared: T.DataType) -> bool:
     if isinstance(stored, T.NullType):
         return True

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from funnelbook.sources import files
+from funnelbook.sources.schemas import quoted
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +23,6 @@ WRITE = "write"
 _FOLDER = re.compile(rf"{WRITE}=(\d+)-(?:after-(\d+)-)?(part|tail|whole)-([\w.-]+)")
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 class Write(NamedTuple):
     """One folder of a table: a named part of it, all of it but its first part, or the whole table."""
 
@@ -98,12 +95,12 @@ class StoredTable:
         Args:
             derive: One projection of the table's columns, which the view evaluates on each read.
         """
-        columns = ", ".join(_quoted(name) for name in self.read().columns)
+        columns = ", ".join(quoted(name) for name in self.read().columns)
         if derive:
             projection = derive(self.read())._jdf.queryExecution().analyzed().projectList()
             columns = ", ".join(projection.apply(index).sql() for index in range(projection.size()))
-        path, name = files.qualified(self.spark, self.path), ".".join(map(_quoted, view.split(".")))
-        live = _quoted(files.join(path, "{" + ",".join(write.folder for write in self.live_writes) + "}"))
+        path, name = files.qualified(self.spark, self.path), ".".join(map(quoted, view.split(".")))
+        live = quoted(files.join(path, "{" + ",".join(write.folder for write in self.live_writes) + "}"))
         self.spark.catalog.dropTempView(view)
         query = f"SELECT {columns} FROM parquet.{live} WITH ('basePath' = {path!r})"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

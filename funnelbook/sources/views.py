@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from funnelbook.sources.schemas import quoted
 from funnelbook.sources.tables import store
+from funnelbook.sources.workspace import output_folder
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -23,3 +25,17 @@ def deliver(results: Mapping[str, DataFrame], output: str | None = None) -> dict
         name: publish_view(df, name) if output is None else store(df, str(output), name, view=name)
         for name, df in results.items()
     }
+
+
+def deliver_table(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Like :func:`deliver` for one result that is stored in any case: without ``output``, in the shared folder."""
+    if output is None:
+        rows = store(rows, output_folder(rows.sparkSession, None, "table"), name)
+    return deliver({name: rows}, output)[name]
+
+
+def shared_name(spark: SparkSession, name: str, output: str | None = None) -> str:
+    """Return the full name under which other sessions find what was delivered with that ``output``."""
+    if output is None:
+        return f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}"
+    return f"{quoted(spark.catalog.currentCatalog())}.{quoted(spark.catalog.currentDatabase())}.{name}"
