@@ -12,6 +12,12 @@ def precedence(*content: str) -> tuple[str, ...]:
     return ("modified_at", "extracted_at", *content)
 
 
+# The order of whole versions.
+VERSION_ORDER = precedence(
+    "stage_id", "pipeline_id", "deal_name", "deal_type", "is_closed_won", "amount", "is_archived"
+)
+
+
 def is_archived(flag: str = "is_archived") -> Column:
     """True for a version that says the deal was deleted in the CRM, and false, never null, for any other."""
     return F.col(flag).eqNullSafe("true")

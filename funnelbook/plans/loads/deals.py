@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.operators.merging import VersionTable
-from funnelbook.plans.history.versions import is_archived, precedence
+from funnelbook.plans.history.versions import VERSION_ORDER, is_archived
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import SOURCE_FILE, Delivery, deliveries
 from funnelbook.sources.inputs import Source, open_inputs
@@ -12,8 +12,6 @@ from funnelbook.sources.schemas import FULL, INCREMENTAL
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.workspace import output_folder
 
-_VERSION = precedence("stage_id", "pipeline_id", "deal_name", "deal_type", "is_closed_won", "amount", "is_archived")
-
 
 def _set_aside(table: StoredTable, batch: Delivery) -> None:
     """Add the batch's rows without an id, less those that an earlier batch with other borders has already brought."""
@@ -36,7 +34,7 @@ def deal_extract_upsert(
     """
     raw = open_inputs(spark, source).read("raw_deals")
     folder = output_folder(spark, output, "deals")
-    schema = raw.select("deal_id", *_VERSION).schema
+    schema = raw.select("deal_id", *VERSION_ORDER).schema
     current = VersionTable(spark, files.join(folder, "current_deals"), ["deal_id"], schema)
     set_aside = StoredTable(spark, files.join(folder, "rows_without_id"), raw.withColumn(SOURCE_FILE, F.lit("")).schema)
 

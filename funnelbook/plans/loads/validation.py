@@ -1,6 +1,6 @@
 """Types the raw deal records and quarantines those that reports cannot use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.functions.logic import classify
@@ -20,6 +20,24 @@ def with_orphan_flag(records: DataFrame, inputs: Inputs) -> DataFrame:
     return flagged.select(*records.columns, F.isnull("is_known").alias("is_orphan"))
 
 
+def typed_values() -> dict[str, Column]:
+    """The raw text columns that reports need as numbers, each null where its text is none."""
+    return {"amount": parse_amount(F.col("amount")), "is_closed_won": parse_flag(F.col("is_closed_won"))}
+
+
+def judged(records: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the first ``problem`` of each raw record; null means that it is accepted."""
+    is_unreadable = {name: ~is_blank(F.col(name)) & value.isNull() for name, value in typed_values().items()}
+    problems = {
+        "no_deal_id": F.isnull("deal_id"),
+        "no_modified_at": F.isnull("modified_at"),
+        "unknown_stage": F.col("is_orphan"),
+        "bad_amount": is_unreadable["amount"],
+        "bad_flag": is_unreadable["is_closed_won"],
+    }
+    return with_orphan_flag(records, inputs).withColumn("problem", classify(problems)).drop("is_orphan")
+
+
 def raw_deal_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split the raw records into the tables ``accepted_deals`` and ``quarantined_deals``, replacing both.
 
@@ -28,19 +46,8 @@ def raw_deal_validation(spark: SparkSession, source: Source, output: str | None
     read back from the two tables.
     """
     inputs = open_inputs(spark, source)
-    amount, flag = F.col("amount"), F.col("is_closed_won")
-    typed = {"amount": parse_amount(amount), "is_closed_won": parse_flag(flag)}
-    problems = {
-        "no_deal_id": F.isnull("deal_id"),
-        "no_modified_at": F.isnull("modified_at"),
-        "unknown_stage": F.col("is_orphan"),
-        "bad_amount": ~is_blank(amount) & typed["amount"].isNull(),
-        "bad_flag": ~is_blank(flag) & typed["is_closed_won"].isNull(),
-    }
-    judged = with_orphan_flag(inputs.read("raw_deals"), inputs).withColumn("problem", classify(problems))
-    judged = judged.drop("is_orphan")
-
+    records, typed = judged(inputs.read("raw_deals"), inputs), typed_values()
     folder = output_folder(spark, output, "validation")
-    accepted = store(judged.where("problem IS NULL").withColumns(typed).drop("problem"), folder, "accepted_deals")
-    quarantined = store(judged.where("problem IS NOT NULL"), folder, "quarantined_deals")
+    accepted = store(records.where("problem IS NULL").withColumns(typed).drop("problem"), folder, "accepted_deals")
+    quarantined = store(records.where("problem IS NOT NULL"), folder, "quarantined_deals")
     return accepted.unionByName(quarantined.withColumns(typed), allowMissingColumns=True).select(*_VERDICT)

@@ -29,6 +29,8 @@ from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.views import publish_view
 
+MATRIX_TABLES = ("deals", "stages", "funnels", "contacts", "companies", "label_rules")
+
 PLACEMENT_COLUMNS = (
     "source_pipeline",
     "pipeline_label",
