@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelbook.functions.text import contains_any, like_any
 from funnelbook.operators.joins import lookup
+from funnelbook.plans.ledger.lines import LINE_CONTENT
 from funnelbook.rules import Rules
 from funnelbook.sources.inputs import Inputs
 
@@ -50,6 +51,12 @@ def division_products(inputs: Inputs, rules: Rules) -> DataFrame:
     return products.where(in_subcategory(rules) | is_exception_product(rules)).drop("subcategory_name")
 
 
+def division_product_lines(inputs: Inputs, rules: Rules) -> DataFrame:
+    """Return the whole content of the lines of :func:`division_products`, sales or not."""
+    products = lookup(division_products(inputs, rules))
+    return inputs.read("ledger", *LINE_CONTENT).join(products, "product_key", "left_semi")
+
+
 def sales(inputs: Inputs, rules: Rules, *columns: str) -> DataFrame:
     """Return ``source_type`` and the given columns of the whole group's sales."""
     return inputs.read("ledger", "source_type", *columns).where(is_sale(rules))

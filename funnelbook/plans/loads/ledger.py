@@ -1,6 +1,5 @@
 """Loads ledger deliveries into a table by accounting month, each line once."""
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from funnelbook.functions.money import total, total_or_zero
 from funnelbook.operators.joins import narrow_to_batch
 from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
+from funnelbook.plans.ledger.lines import DIGEST, identified
 from funnelbook.session import default_settings
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import deliveries
@@ -20,26 +20,10 @@ from funnelbook.sources.schemas import SCHEMAS, conform
 from funnelbook.sources.tables import WRITE, StoredTable
 from funnelbook.sources.workspace import cached, output_folder
 
-# Rows that agree in all of these are deliveries of one line. A line id alone may be used for different lines.
-LINE_CONTENT = tuple(name for name in SCHEMAS["ledger"].names if name != "loaded_at")
-DIGEST = ("digest_high", "digest_low")
-
 # Each task writes a file for each month that it holds, so a small batch should not be spread over many tasks.
 _FULL_TASKS = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
 
-def identified(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return ``columns`` with the ``gl_month`` and the digest by which a :class:`LineTable` files a line.
-
-    The digest is two 64-bit hashes of the whole content, so lines are compared without reading their descriptions
-    again. Spark's hash skips nulls; hashing where they are keeps a null apart from a value that moved a column.
-    """
-    content = [F.col(name) for name in LINE_CONTENT] + [F.isnull(name) for name in LINE_CONTENT]
-    high, low = DIGEST
-    digest = (F.xxhash64(*content).alias(high), F.xxhash64(F.lit(low), *reversed(content)).alias(low))
-    return lines.select(*columns, *digest, month_label("gl_date").alias("gl_month"))
-
-
 class LineTable(StoredTable):
     """Ledger lines, each stored once, split by accounting month."""
 

@@ -5,8 +5,9 @@ from pyspark.sql.types import StructType
 
 from funnelbook.functions.money import MONEY_TOTAL
 from funnelbook.operators.merging import TotalsTable
+from funnelbook.plans.ledger.lines import identified
 from funnelbook.plans.ledger.scopes import is_posted, of_division
-from funnelbook.plans.loads.ledger import LineTable, identified
+from funnelbook.plans.loads.ledger import LineTable
 from funnelbook.rules import DEFAULT_RULES, Rules
 from funnelbook.sources import files
 from funnelbook.sources.inputs import Source, open_inputs
