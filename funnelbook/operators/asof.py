@@ -1,12 +1,14 @@
-"""A forward as-of join on dates, with a horizon."""
+"""As-of joins on dates: forward within a horizon, and backward without one. Neither pairs all rows of a key."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelbook.functions.logic import all_present
 from funnelbook.operators.joins import enrich
+from funnelbook.operators.stacking import stack
+from funnelbook.sources.workspace import materialize
 
 # As many days as a long has bits, less the sign.
 _PERIOD_DAYS = 63
@@ -57,3 +59,31 @@ def first_calendar_day(
     next_day = F.col("_from") + F.expr("bit_count((_ahead - 1) & ~_ahead)")
     in_horizon = F.when((F.col("_ahead") > 0) & (next_day <= opening + horizon_days), next_day)
     return met.groupBy(*events.columns).agg(F.date_from_unix_date(F.min(in_horizon)).alias(date))
+
+
+def latest_on_or_before(
+    events: DataFrame, date: str, candidates: DataFrame, since: str, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add to each event the other columns of its key's last candidate whose ``since`` is on or before its ``date``.
+
+    Both compare as calendar dates, and among the candidates of one day the greatest by ``order`` wins. Every event
+    stays, repeats too, with nulls if it has no candidate; a null key or date matches nothing.
+
+    Both sides are reduced to one row per key and day before the shuffle, so the window that carries a winner forward
+    holds no more of a key than the calendar has days. The events then fetch their day's winner in a salted join. They
+    are read more than once, so they should be stored or cheap.
+    """
+    carried = [name for name in candidates.columns if name not in keys]
+    entry = F.struct(F.struct(*order).alias("rank"), F.struct(*carried).alias("row"))
+    offers = candidates.select(*keys, F.to_date(since).alias("_day"), entry.alias("_entry"))
+    dated = events.withColumn("_day", F.to_date(date))
+    days = (
+        stack(offers, dated.select(*keys, "_day", F.lit(True).alias("_is_asked")))
+        .where(all_present(*keys, "_day"))
+        .groupBy(*keys, "_day")
+        .agg(F.max("_entry")["row"].alias("_winner"), F.bool_or("_is_asked").alias("_is_asked"))
+    )
+    in_force = F.last("_winner", ignorenulls=True).over(Window.partitionBy(*keys).orderBy("_day"))
+    answers = days.withColumn("_winner", in_force).where("_is_asked AND _winner IS NOT NULL").drop("_is_asked")
+    joined = enrich(dated, {(*keys, "_day"): materialize(answers)}, spread_by=events.columns)
+    return joined.select(*events.columns, "_winner.*")

@@ -27,26 +27,29 @@ def customer_keys(inputs: Inputs, rules: Rules) -> DataFrame:
     return customers.select("customer_key", name_key("customer_name", rules.legal_forms).alias("name_key"))
 
 
-def customer_company_links(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
-) -> DataFrame:
-    """Count the companies that share each customer's cleaned name, and link the customer if there is exactly one.
-
-    Those unambiguous links replace the table ``customer_companies``.
-    """
-    inputs = open_inputs(spark, source)
+def matched_customers(inputs: Inputs, rules: Rules) -> DataFrame:
+    """Return each customer with the number of companies of its cleaned name, and the company if there is just one."""
     namesakes = (
         company_keys(inputs, rules)
         .groupBy("name_key")
         .agg(F.count("*").alias("matches"), F.min("company_id").alias("company_id"))
     )
-    matched = enrich(customer_keys(inputs, rules), {"name_key": namesakes}, spread_by=["customer_key"]).selectExpr(
+    return enrich(customer_keys(inputs, rules), {"name_key": namesakes}, spread_by=["customer_key"]).selectExpr(
         "customer_key",
         "name_key",
         "coalesce(matches, 0) AS match_count",
         "if(matches = 1, company_id, NULL) AS company_id",
     )
-    links = materialize(matched)
+
+
+def customer_company_links(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """Count the companies that share each customer's cleaned name, and link the customer if there is exactly one.
+
+    Those unambiguous links replace the table ``customer_companies``.
+    """
+    links = materialize(matched_customers(open_inputs(spark, source), rules))
     unambiguous = links.where("company_id IS NOT NULL").select("customer_key", "company_id")
     store(unambiguous, output_folder(spark, output, "links"), "customer_companies")
     return links
