@@ -1,10 +1,15 @@
-"""Calendar arithmetic. Timestamps carry no zone, so nothing here depends on the session's."""
+"""Calendar arithmetic. Timestamps carry no zone, so only :func:`today` depends on the session's."""
 
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A view that held current_date() would keep to the time zone of the session that published it.
+_READERS_DAY = """date(convert_timezone(
+    'UTC', current_timezone(), TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(current_timestamp()))
+))"""
+
 
 def date_literal(day: date) -> Column:
     """The day as a column, by way of text so that no time zone or calendar conversion can shift it."""
@@ -12,8 +17,8 @@ def date_literal(day: date) -> Column:
 
 
 def today(as_of: date | None = None) -> Column:
-    """The given day, or else the day on which the query is evaluated."""
-    return F.current_date() if as_of is None else date_literal(as_of)
+    """The given day, or else the day on which the query is evaluated, in the time zone of the session that does."""
+    return F.expr(_READERS_DAY) if as_of is None else date_literal(as_of)
 
 
 def is_before(moment: str, day: date) -> Column:

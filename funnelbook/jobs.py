@@ -6,11 +6,11 @@ from inspect import isfunction, signature
 from pyspark.sql import DataFrame
 
 from funnelbook import streaming
-from funnelbook.plans import deals, estimates, firms, history, ledger, loads, matrix, models, profiling
+from funnelbook.plans import deals, estimates, firms, history, ledger, loads, matrix, models, profiling, sharing
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for subject in (matrix, profiling, ledger, deals, history, loads, firms, estimates, models, streaming)
+    for subject in (matrix, profiling, ledger, deals, history, loads, sharing, firms, estimates, models, streaming)
     for name in subject.__all__
     if isfunction(job := getattr(subject, name)) and signature(job).return_annotation is DataFrame
 }

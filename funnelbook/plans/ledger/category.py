@@ -36,6 +36,18 @@ def _product_totals(inputs: Inputs, products: DataFrame) -> DataFrame:
     return line_totals(lines, *keys).join(products, "product_key")
 
 
+def _names_beside(names: list[str], others: list[str]) -> list[str]:
+    """Prefix the names that ``others`` have too, in any case, as often as it takes to tell all columns apart."""
+    clashing, taken, result = {name.lower() for name in others}, {name.lower() for name in names + others}, []
+    for name in names:
+        if name.lower() in clashing:
+            while name.lower() in taken:
+                name = f"dim_{name}"
+            taken.add(name.lower())
+        result.append(name)
+    return result
+
+
 def category_sales_lines(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, extra_columns: bool = False
 ) -> DataFrame:
@@ -46,8 +58,8 @@ def category_sales_lines(
     inputs = open_inputs(spark, source)
     lines = inputs.read("ledger", extra_columns=extra_columns).where(is_sale(rules))
     products = inputs.read("products", extra_columns=extra_columns).where(in_subcategory(rules))
-    products = products.withColumnsRenamed({name: f"dim_{name}" for name in products.columns if name in lines.columns})
-    return lines.join(lookup(products), F.col("product_key") == F.col("dim_product_key"))
+    renamed = products.toDF(*_names_beside(products.columns, lines.columns))
+    return lines.join(lookup(renamed), F.col("product_key") == F.col(renamed.columns[0]))
 
 
 def category_product_summary(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

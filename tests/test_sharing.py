@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from funnelbook.plans import ledger, loads, matrix, profiling
+from funnelbook import SchemaError
+from funnelbook.plans import ledger, loads, matrix, profiling, sharing
 from funnelbook.sources.inputs import folder_places
 from funnelbook.sources.tables import StoredTable
-from tests.support import assert_matches_definition, rows_of
+from tests.support import LABEL_RULES, assert_matches_definition, deal, rows_of, stage, write_tables
 
 
 def test_another_session_reads_the_matrix_with_the_clock_of_its_own_day(spark, data_dir, tmp_path):
@@ -20,7 +22,7 @@ def test_another_session_reads_the_matrix_with_the_clock_of_its_own_day(spark, d
     reader = spark.newSession()
     [(today,)] = reader.sql("SELECT current_date()").collect()
     assert rows_of(reader.table("deal_matrix")) == rows_of(matrix.deal_matrix(spark, tables, as_of=today))
-    assert "current_date()" in reader.sql("SHOW CREATE TABLE deal_matrix").first()[0]
+    assert "current_timestamp()" in reader.sql("SHOW CREATE TABLE deal_matrix").first()[0]
 
 
 def test_another_session_reads_each_snapshot_once(spark, data_dir, tmp_path):
@@ -45,3 +47,62 @@ def test_the_reviews_pass_on_undeclared_columns(spark, data_dir, tmp_path):
         ledger.category_ledger_review(spark, source, output=tmp_path, extra_columns=extra_columns)
     extract = spark.newSession().table("category_sales_lines")
     assert set(rows_of(extract, "memo", "dim_memo")) == {("ledger", "products")}
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_the_published_matrix_follows_the_date_of_each_reader(spark, tmp_path, stored):
+    deals = [deal(1, stage_id="s", stage_entered_at="2025-01-01")]
+    tables = write_tables(tmp_path / "in", deals=deals, stages=[stage("s", "Intake")], label_rules=LABEL_RULES)
+    name, ages = sharing.publish_reports(spark, tables, output=tmp_path / "out" if stored else None)["deal_matrix"], []
+    # These two are always on different dates.
+    for zone in ("-12:00", "+12:00"):
+        reader = spark.newSession()
+        reader.conf.set("spark.sql.session.timeZone", zone)
+        expected = "datediff(current_date(), '2025-01-01')"
+        ages += rows_of(reader.sql(f"SELECT days_in_current_stage, {expected} FROM {name} WHERE deal_id = 1"))
+    age = ages[0][1]
+    assert ages == [(age, age), (age + 1, age + 1)]
+
+
+def test_control_totals_count_nulls_and_repeats_and_list_empty_results(spark, tmp_path):
+    subsidiaries = [{"subsidiary_id": 1, "subsidiary_name": name} for name in ("", None, None)]
+    totals = sharing.shared_reporting_catalog(spark, write_tables(tmp_path, subsidiaries=subsidiaries))
+    assert rows_of(totals.where("row_count + null_count > 0")) == [
+        ("subsidiary_catalog", "subsidiary_id", 3, 0),
+        ("subsidiary_catalog", "subsidiary_name", 3, 2),
+    ]
+    assert totals.count() == 49 + 25 + 2 + 7
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_publishing_again_changes_no_count_and_each_new_column_adds_one_row(spark, data_dir, tmp_path, stored):
+    places, output = folder_places(data_dir / "sf0.001"), tmp_path if stored else None
+    before = set(rows_of(sharing.shared_reporting_catalog(spark, places, output=output)))
+    added = {
+        "ledger": ["Memo", "dim_memo"],
+        "products": ["memo"],
+        "subsidiaries": ["row_count"],
+        "property_catalog": ["a.b `c`"],
+        "deals": ["memo"],
+    }
+    wider = {
+        name: spark.read.parquet(places[name]).withColumns(dict.fromkeys(columns, F.lit(None).cast("int")))
+        for name, columns in added.items()
+    }
+    after = set(rows_of(sharing.shared_reporting_catalog(spark, places | wider, output=output)))
+    assert before <= after and all(rows == nulls > 0 for _, _, rows, nulls in after - before)
+    assert sorted(row[:2] for row in after - before) == [
+        ("category_sales_lines", "Memo"),
+        ("category_sales_lines", "dim_dim_memo"),
+        ("category_sales_lines", "dim_memo"),
+        ("property_lookup", "a.b `c`"),
+        ("subsidiary_catalog", "row_count"),
+    ]
+
+
+def test_nothing_is_published_if_an_input_lacks_a_column(spark, data_dir, tmp_path):
+    places = folder_places(data_dir / "sf0.001")
+    catalog = spark.read.parquet(places["property_catalog"]).drop("label")
+    with pytest.raises(SchemaError, match="label"):
+        sharing.publish_reports(spark, places | {"property_catalog": catalog}, output=tmp_path)
+    assert not list(tmp_path.iterdir())
