@@ -1,6 +1,7 @@
 """The general ledger: what the division booked, seen by legal entity and by product, and audits of its links."""
 
 from funnelbook.plans.ledger.audits import join_integrity_audit, ledger_join_path_audit, ledger_scope_reconciliation
+from funnelbook.plans.ledger.billing import order_billing_backlog, run_order_billing
 from funnelbook.plans.ledger.category import (
     category_customer_lines,
     category_ledger_review,
@@ -11,6 +12,7 @@ from funnelbook.plans.ledger.category import (
     posting_breakdown,
     run_category_review,
 )
+from funnelbook.plans.ledger.conformed import conformed_ledger
 from funnelbook.plans.ledger.sales import customer_concentration, division_monthly_sales, product_cross_sell_pairs
 from funnelbook.plans.ledger.subsidiary import (
     exception_product_lines,
@@ -29,6 +31,7 @@ __all__ = [
     "category_ledger_review",
     "category_product_summary",
     "category_sales_lines",
+    "conformed_ledger",
     "customer_concentration",
     "customer_key_probe",
     "division_monthly_sales",
@@ -37,10 +40,12 @@ __all__ = [
     "join_integrity_audit",
     "ledger_join_path_audit",
     "ledger_scope_reconciliation",
+    "order_billing_backlog",
     "posting_breakdown",
     "product_cross_sell_pairs",
     "product_search",
     "run_category_review",
+    "run_order_billing",
     "run_subsidiary_review",
     "subsidiary_catalog",
     "subsidiary_customer_lines",

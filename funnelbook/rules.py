@@ -66,6 +66,8 @@ class Rules:
         exception_search: Search terms for the division product that is sold outside the division.
         exception_product: What the name of that product contains.
         sales_types: Ledger source types that are sales.
+        order_type: The ledger source type of sales orders.
+        invoice_type: That of the invoices which bill them.
         subcategory: The product subcategory of the division.
         legal_forms: Lower-case words that are ignored at the end of a firm's name.
         placeholder_names: Cleaned names that stand for no firm in particular when records are resolved into firms.
@@ -91,6 +93,8 @@ class Rules:
     exception_search: Mapping[str, Sequence[str]] = field(default_factory=EXCEPTION_SEARCH.copy)
     exception_product: str = "Owners Summit"
     sales_types: Sequence[str] = ("SalesOrd", "CashSale")
+    order_type: str = "SalesOrd"
+    invoice_type: str = "Invoice"
     subcategory: str = "NW Advisory"
     legal_forms: Sequence[str] = ("llc", "inc", "ltd", "co", "corp")
     placeholder_names: Sequence[str] = ("unknown", "none", "n a", "tbd")
