@@ -8,26 +8,27 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Return Hadoop's file system and path objects for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Return the path with its file system and from the root, so that it means the same on every machine."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; a folder that does not exist has none."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -35,7 +36,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """Return the modification time and size of a single file, or None if the path is anything else."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     if not file_system.isFile(hadoop_path):
         return None
     status = file_system.getFileStatus(hadoop_path)

@@ -3,13 +3,17 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelbook.sources import files
 
+# The folders that materialize has made within the innermost call of without_steps.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names. Only a local session may go without the setting."""
@@ -38,9 +42,27 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = output_folder(spark, None, "step")
     df.write.parquet(path)
+    _steps.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def without_steps(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, then remove the steps that it has stored on the way. Nothing else is removed.
+
+    ``build`` must keep no other DataFrame for later, as that might read those steps.
+    """
+    outer = _steps.set(steps := [])
+    try:
+        rows = build()
+    finally:
+        _steps.reset(outer)
+    stored = materialize(rows)
+    for path in steps:
+        file_system, folder = files.resolve(rows.sparkSession, path)
+        file_system.delete(folder, True)
+    return stored
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` while a batch reads it more than once. It keeps its lineage, and leaves no files behind."""
