@@ -1,97 +1,242 @@
-"""A factorization machine for yes-or-no labels over sets of features (Rendle, 2010).
+"""A factorization machine for yes-or-no labels over sets of hashed features (Rendle, 2010).
 
-Beside a weight, each feature has a short vector of factors, and each pair of features in a row adds the product of
-their vectors. So two features can count together for more, or less, than their weights add up to.
+Beside a weight, each slot of the hash table has a short vector of factors, and each pair of slots in a row adds the
+product of their vectors. So two features can count together for more, or less, than their weights add up to.
+
+Penalties keep nearly all slots at zero, so the fit updates, and the model stores, only the others. Each sweep looks at
+the gradient of every slot to find those that should leave zero. Factors never would on their own, since their gradient
+vanishes there; they start along the direction in which pairs explain most of the remaining error (Blondel, Fujino and
+Ueda, 2015). That finds pairs of which neither feature says anything alone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from funnelbook.llm.arrays import offsets_of, owners, ranges
-
+from funnelbook.llm.arrays import flat, is_new, offsets_of, owners, ranges
 
-def _sums(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """Add up the columns of ``values`` by group."""
-    return np.array([np.bincount(groups, row, count) for row in values]).reshape(len(values), count)
+_ENTRIES_PER_STEP = 2**16
+_FIRST_ADMISSIONS = 32
+_MOMENTUM = 0.85
 
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit: proximal AdaGrad on random batches of rows.
+    """Settings of the fit.
 
     Attributes:
-        factors: The length of a feature's vector; 0 makes the model a logistic regression.
+        factors: The length of a slot's vector; 0 makes the model a logistic regression. The first factor is sought
+            among the slots in use, and the others among all.
+        sweeps: How often all slots are looked at. Each time, the slots in use may double.
+        weight_sweeps: The first sweeps, which fit only weights, so that pairs are left what weights cannot explain.
+        steps: The proximal gradient steps after each sweep.
         weight_penalty, factor_penalty: The L1 cost of a weight and of a vector's norm, against the loss summed over
-            all rows. They leave most features at exactly zero, so a long row does not add up noise.
+            all rows. They leave most slots at exactly zero, so a long row does not add up noise.
+        relaxation: The share of the penalties under which the slots in use, and their pairs, are fitted at the end.
+        search_steps: The power iterations by which a direction for the factors is sought.
     """
 
     factors: int = 4
-    steps: int = 1000
-    batch_rows: int = 256
-    rate: float = 1.0
-    weight_penalty: float = 1.0
+    sweeps: int = 8
+    weight_sweeps: int = 3
+    steps: int = 60
+    weight_penalty: float = 0.5
     factor_penalty: float = 1.0
+    relaxation: float = 0.1
+    search_steps: int = 12
     seed: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
+class Occurrences:
+    """A matrix of zeros and ones by column: ``slots[i]`` occurs in ``rows[offsets[i]:offsets[i + 1]]``."""
+
+    slots: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+    height: int
+
+    @classmethod
+    def of(cls, lists: pa.ChunkedArray) -> "Occurrences":
+        """Turn rows, which are lists of distinct 31-bit slots, into columns."""
+        chunks, height, filled = [flat(chunk) for chunk in lists.chunks], 0, 0
+        entries = np.empty((sum(len(slots) for slots, _ in chunks), 2), "<i4")
+        for slots, offsets in chunks:
+            entries[filled : filled + len(slots)] = np.stack([height + owners(offsets), slots], axis=1)
+            height, filled = height + len(offsets) - 1, filled + len(slots)
+        entries.view("<i8").ravel().sort()
+        starts = np.flatnonzero(is_new(entries[:, 1]))
+        return cls(entries[starts, 1], entries[:, 0].copy(), np.append(starts, filled), height)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of rows of each column."""
+        return np.diff(self.offsets)
+
+    def take(self, slots: np.ndarray) -> "Occurrences":
+        """Return the columns of some of the slots."""
+        columns = np.searchsorted(self.slots, slots)
+        counts = self.offsets[columns + 1] - self.offsets[columns]
+        return Occurrences(slots, self.rows[ranges(self.offsets[columns], counts)], offsets_of(counts), self.height)
+
+    def _steps(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Yield ranges of columns that fit the processor's cache, each with its rows and their offsets."""
+        cuts = np.searchsorted(self.offsets, np.arange(0, len(self.rows), _ENTRIES_PER_STEP))
+        for start, stop in pairwise(np.union1d(cuts, len(self.slots)).tolist()):
+            offsets = self.offsets[start : stop + 1]
+            yield slice(start, stop), self.rows[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+    def by_column(self, values: np.ndarray) -> np.ndarray:
+        """Add up a value of each row over the rows of each column."""
+        totals = np.zeros(len(self.slots))
+        for columns, rows, offsets in self._steps():
+            totals[columns] = np.add.reduceat(values.take(rows), offsets[:-1])
+        return totals
+
+    def by_row(self, values: np.ndarray) -> np.ndarray:
+        """Add up a value of each column over the columns of each row."""
+        totals = np.zeros(self.height)
+        for columns, rows, offsets in self._steps():
+            totals += np.bincount(rows, np.repeat(values[columns], np.diff(offsets)), self.height)
+        return totals
+
+
+def _strongest_pairs(matrix: Occurrences, errors: np.ndarray, steps: int, draw: np.random.Generator) -> np.ndarray:
+    """Return a sparse factor for each column, such that the products of pairs go most against the errors.
+
+    This is a power iteration on the centred co-occurrences weighted by the errors, a matrix that is never formed.
+    Entries far below the largest are cut off ever more strictly, which rids the result of chance meetings.
+    """
+    pulls, shares = errors.mean() - errors, matrix.counts / matrix.height
+    with_itself = matrix.by_column(pulls) * (1 - 2 * shares)
+    factor = draw.normal(size=len(shares)) * np.sqrt(shares * (1 - shares))
+    for step in range(1, steps + 1):
+        weighted = pulls * (matrix.by_row(factor) - shares @ factor)
+        image = matrix.by_column(weighted) - shares * weighted.sum() - with_itself * factor
+        if not image.any():
+            return image
+        # Adding the factor itself favours the greatest eigenvalue over an equally large negative one.
+        factor = image / np.abs(image).max() + factor / np.abs(factor).max() / 2
+        factor[np.abs(factor) < np.abs(factor).max() * (step / steps) ** 2 / 3] = 0
+    return 2 * factor / np.linalg.norm(factor)
+
+
+def _costs(matrix: Occurrences) -> np.ndarray:
+    """Weigh the penalty of each column. A common feature gathers more gradient by chance, and so has to show more."""
+    return matrix.counts**0.25
+
+
+def _probabilities(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def _shrunk(values: np.ndarray, sizes: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return values * np.maximum(1 - by / np.maximum(sizes, 1e-12), 0)
+
+
+@dataclass(frozen=True)
 class FactorizationMachine:
-    """A model whose rows are lists of distinct feature numbers, given as flat ``features`` and ``offsets``."""
+    """The sorted ``slots`` whose parameters are not all zero, with a weight and a column of factors for each."""
 
-    bias: np.ndarray
+    bias: float
+    slots: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def _forward(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the probabilities, and the derivative of the logit by each of the rows' factor vectors.
+    def _forward(self, places: np.ndarray, rows: np.ndarray, height: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return each row's logit and its sum of each factor. Entry i puts slot ``places[i]`` into row ``rows[i]``."""
+        alone = self.weights - (self.factors**2).sum(axis=0) / 2
+        is_paired = self.factors.any(axis=0)[places]
+        paired, paired_rows, totals = places[is_paired], rows[is_paired], np.zeros((len(self.factors), height))
+        for total, factor in zip(totals, self.factors):
+            total += np.bincount(paired_rows, factor[paired], height)
+        return self.bias + np.bincount(rows, alone[places], height) + (totals**2).sum(axis=0) / 2, totals
+
+    def predict(self, rows: pa.ListArray) -> np.ndarray:
+        """Return the probability of the label 1 for rows that are lists of distinct slots."""
+        slots, offsets = flat(rows)
+        places = pc.index_in(slots, pa.array(self.slots)).fill_null(-1).to_numpy()
+        return _probabilities(self._forward(places[places >= 0], owners(offsets)[places >= 0], len(rows))[0])
+
+    def _on(self, slots: np.ndarray) -> Self:
+        """Return the model on other sorted slots, of which the new ones are zero."""
+        weights, factors = np.zeros(len(slots)), np.zeros((len(self.factors), len(slots)))
+        _, new, old = np.intersect1d(slots, self.slots, assume_unique=True, return_indices=True)
+        weights[new], factors[:, new] = self.weights[old], self.factors[:, old]
+        return FactorizationMachine(self.bias, slots, weights, factors)
+
+    def _errors(self, matrix: Occurrences, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each row's error and its sum of each factor."""
+        own = matrix.take(self.slots)
+        logits, totals = self._forward(owners(own.offsets), own.rows, own.height)
+        return _probabilities(logits) - labels, totals
+
+    def _admitting(self, most: int, matrix: Occurrences, labels: np.ndarray, training: Training) -> Self:
+        """Add the strongest of the slots whose gradient outweighs their penalty."""
+        errors, totals = self._errors(matrix, labels)
+        paired = np.sqrt(sum(matrix.by_column(errors * total) ** 2 for total in totals if total.any()))
+        pull = np.maximum(np.abs(matrix.by_column(errors)) / training.weight_penalty, paired / training.factor_penalty)
+        waiting = np.flatnonzero((pull > _costs(matrix)) & ~np.isin(matrix.slots, self.slots))
+        strongest = waiting[np.argsort(-pull[waiting] / np.sqrt(matrix.counts[waiting]), kind="stable")]
+        return self._on(np.union1d(self.slots, matrix.slots[strongest[:most]]))
+
+    def _seeding(self, number: int, matrix: Occurrences, labels: np.ndarray, training: Training) -> Self:
+        """Start the factor of that number along the strongest pairs among the columns."""
+        draw = np.random.default_rng([training.seed, number])
+        factor = _strongest_pairs(matrix, self._errors(matrix, labels)[0], training.search_steps, draw)
+        model = self._on(np.union1d(self.slots, matrix.slots[factor != 0]))
+        model.factors[number] = factor[np.searchsorted(matrix.slots, model.slots)]
+        return model
 
-        Pairs grow with the square of a row's length, so their sum is divided by that length.
-        """
-        rows, count, scale = owners(offsets), len(offsets) - 1, 1 / np.maximum(np.diff(offsets), 1)
-        vectors = self.factors[:, features]
-        totals = _sums(rows, vectors, count)
-        pairs = ((totals**2).sum(axis=0) - np.bincount(rows, (vectors**2).sum(axis=0), count)) / 2
-        logits = self.bias + np.bincount(rows, self.weights[features], count) + scale * pairs
-        return (1 + np.tanh(logits / 2)) / 2, (totals[:, rows] - vectors) * scale[rows]
+    def _descending(self, strictness: float, matrix: Occurrences, labels: np.ndarray, training: Training) -> Self:
+        """Improve the parameters of the model's own slots under a share of the penalties; drop those that end at zero.
 
-    def predict(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Return the probability of the label 1 for each row."""
-        return self._forward(features, offsets)[0]
+        Each slot's step is scaled by its own curvature. A step that does not lower the loss is taken again, shorter.
+        """
+        matrix = matrix.take(self.slots)
+        places, rows, costs = owners(matrix.offsets), matrix.rows.astype(np.intp), strictness * _costs(matrix)
+        weight_costs, factor_costs = training.weight_penalty * costs, training.factor_penalty * costs
+        tried, model, least, rate = self, self, np.inf, 0.1
+        for _ in range(training.steps):
+            logits, totals = tried._forward(places, rows, matrix.height)
+            penalty = weight_costs @ np.abs(tried.weights) + factor_costs @ np.linalg.norm(tried.factors, axis=0)
+            if (loss := np.logaddexp(0, np.where(labels, -logits, logits)).sum() + penalty) < least:
+                before, model, least, rate = model, tried, loss, min(rate * 1.2, 1)
+                errors = _probabilities(logits) - labels
+                slopes, curvature = matrix.by_column(errors), matrix.by_column(np.abs(errors)) + 0.1
+                factor_slopes = -slopes * model.factors
+                for number in np.flatnonzero(model.factors.any(axis=1)):
+                    factor_slopes[number] += matrix.by_column(errors * totals[number])
+                factor_curvature = curvature + matrix.by_column(np.abs(errors) * (totals**2).sum(axis=0))
+            else:
+                before, rate = model, rate / 2
+            bias = model.bias + _MOMENTUM * (model.bias - before.bias) - rate * errors.sum() / np.abs(errors).sum()
+            weights = model.weights + _MOMENTUM * (model.weights - before.weights) - rate * slopes / curvature
+            factors = model.factors + _MOMENTUM * (model.factors - before.factors)
+            factors -= rate * factor_slopes / factor_curvature
+            weights = _shrunk(weights, np.abs(weights), rate * weight_costs / curvature)
+            factors = _shrunk(factors, np.linalg.norm(factors, axis=0), rate * factor_costs / factor_curvature)
+            tried = FactorizationMachine(float(bias), self.slots, weights, factors)
+        return model._on(model.slots[(model.weights != 0) | model.factors.any(axis=0)])
 
     @classmethod
-    def fit(
-        cls, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, size: int, training: Training
-    ) -> "FactorizationMachine":
-        """Fit a model of ``size`` features. Without rows of both labels it only has a bias."""
-        draw, positives = np.random.default_rng(training.seed), labels.sum()
-        prior = np.log((positives + 0.01) / (len(labels) - positives + 1))
-        model = cls(np.array([prior]), np.zeros(size), np.zeros((training.factors, size)))
-        if not 0 < positives < len(labels):
+    def fit(cls, matrix: Occurrences, labels: np.ndarray, training: Training) -> Self:
+        """Fit a model. Without rows of both labels, or without features, it only has a bias."""
+        positives, given = labels.sum(), (matrix, labels, training)
+        prior = float(np.log((positives + 0.01) / (len(labels) - positives + 1)))
+        model = cls(prior, matrix.slots[:0], np.zeros(0), np.zeros((training.factors, 0)))
+        if not (0 < positives < len(labels) and len(matrix.slots)):
             return model
-        model.factors = draw.normal(scale=0.1, size=model.factors.shape)
-        bias_squares, weight_squares, factor_squares = 1e-6, np.full(size, 1e-6), np.full(size, 1e-6)
-        lengths = np.diff(offsets)
-        for _ in range(training.steps):
-            chosen = draw.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
-            batch, batch_offsets = features[ranges(offsets[chosen], lengths[chosen])], offsets_of(lengths[chosen])
-            probabilities, slopes = model._forward(batch, batch_offsets)
-            errors = (probabilities - labels[chosen]) / len(chosen)
-            spread_errors = errors[owners(batch_offsets)]
-
-            bias_squares += errors.sum() ** 2
-            model.bias -= training.rate * errors.sum() / np.sqrt(bias_squares)
-
-            gradient = np.bincount(batch, spread_errors, size)
-            weight_squares += gradient**2
-            step = training.rate / np.sqrt(weight_squares)
-            moved = model.weights - step * gradient
-            model.weights = np.sign(moved) * np.maximum(np.abs(moved) - step * training.weight_penalty / len(labels), 0)
-
-            gradient = _sums(batch, slopes * spread_errors, size)
-            factor_squares += (gradient**2).sum(axis=0)
-            step = training.rate / np.sqrt(factor_squares)
-            moved = model.factors - step * gradient
-            norms = np.sqrt((moved**2).sum(axis=0)) + 1e-12
-            model.factors = moved * np.maximum(1 - step * training.factor_penalty / len(labels) / norms, 0)
-        return model
+        for sweep in range(training.sweeps):
+            model = model._admitting(_FIRST_ADMISSIONS << sweep, *given)
+            if 0 < (number := sweep + 1 - training.weight_sweeps) < training.factors:
+                model = model._seeding(number, *given)
+            model = model._descending(1, *given)
+        if training.factors:
+            model = model._seeding(0, matrix.take(model.slots), labels, training)
+        return model._descending(training.relaxation, *given)

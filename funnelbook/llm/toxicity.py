@@ -1,47 +1,44 @@
 """Scores toxicity with a factorization machine over hashed terms.
 
-A text is the set of its terms and their stems, hashed, so one insult counts the same wherever it stands and however
-long the text is. Spark counts all hashed terms of the training rows by label and keeps those that tell most about it.
-The small matrix that remains is fitted in one place, and scoring is one pass over the corpus without a shuffle.
+A text is the set of its terms and their stems, so one insult counts the same wherever it stands and however long the
+text is. Every one of them is hashed into a table of fixed width; there is no vocabulary to choose. Spark hashes a
+bounded sample of labelled texts, one task fits the machine to it, and scoring is one pass without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.llm.arrays import flat, list_array, offsets_of, text_slices
+from funnelbook.llm.arrays import list_array, text_slices
 from funnelbook.llm.corpus import doc_id, store, whole_text
-from funnelbook.llm.factorization import FactorizationMachine, Training
-from funnelbook.llm.words import split_terms, with_stems
+from funnelbook.llm.factorization import FactorizationMachine, Occurrences, Training
+from funnelbook.llm.words import Words, characters_apart, split_terms, with_stems
 
 TOXIC_FROM = 0.3
 
-_STEM_LENGTH = 4
+# Only the slots in use take memory, so the table can be wide enough that a harmless word seldom meets an insult's slot.
+SLOT_BITS = 26
 
-
-def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """Return the hashes of the distinct terms and stems of each text."""
-    terms = split_terms(texts)
-    terms = terms.rewrite(with_stems(terms.vocabulary, _STEM_LENGTH)).distinct()
-    return list_array(terms.offsets, terms.hashes().view(np.int64)[terms.ids])
+_STEM_LENGTHS = (4, 6)
 
 
-def _features(hashed: pa.ListArray, known: np.ndarray) -> pa.ListArray:
-    """Replace hashes by their place among the ``known`` ones, and drop the others."""
-    places = pc.index_in(hashed.flatten(), pa.array(known, pa.int64()))
-    is_known = places.is_valid().to_numpy(zero_copy_only=False)
-    return list_array(offsets_of(is_known)[flat(hashed)[1]], places.drop_null())
+def hashed_terms(texts: pa.Array) -> pa.ListArray:
+    """Return the distinct slots of the terms and stems of each text."""
+    terms = characters_apart(split_terms(texts))
+    terms = terms.rewrite(with_stems(terms.vocabulary, *_STEM_LENGTHS))
+    slots = (terms.hashes() >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    hashed = Words(terms.vocabulary, slots[terms.ids], terms.offsets).distinct()
+    return list_array(hashed.offsets, hashed.ids.astype(np.int32))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that count, and the machine over them."""
+    """A machine over :func:`hashed_terms`."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
     def score(self) -> Column:
@@ -49,16 +46,15 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rows = (flat(_features(hashed_terms(part), self.terms)) for part in text_slices(texts))
-            return pa.array(np.concatenate([self.machine.predict(*part) for part in rows]))
+            return pa.array(np.concatenate([self.machine.predict(hashed_terms(part)) for part in text_slices(texts)]))
 
         return toxicity(whole_text())
 
 
 def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Store ``digest``, ``toxic`` and ``hashed`` for the distinct texts of at most ``max_rows`` labelled ids."""
+    """Return ``toxic`` and ``slots`` for at most ``max_rows`` distinct labelled texts, in an order that reruns keep."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([hashed_terms(part) for part in text_slices(texts)])
 
@@ -67,46 +63,34 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     sample = marked.join(docs.select(doc_id()).distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     texts = docs.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return store(distinct.select(F.xxhash64("text").alias("digest"), "toxic", hashed("text").alias("hashed")))
-
-
-def _telling_terms(rows: DataFrame, max_terms: int) -> np.ndarray:
-    """Return the hashes with the most mutual information with the label, among those in two texts or more."""
-
-    def disorder(toxic: Column, clean: Column) -> Column:
-        return -sum(F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0) for count in (toxic, clean))
-
-    by_label = [F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")]
-    all_toxic, all_clean = rows.agg(*by_label).first()
-    toxic, clean = F.col("toxic"), F.col("clean")
-    counts = rows.select("toxic", F.explode("hashed").alias("term")).groupBy("term").agg(*by_label)
-    left_open = disorder(toxic, clean) + disorder(all_toxic - toxic, all_clean - clean)
-    return counts.where(toxic + clean > 1).orderBy(left_open, "term").limit(max_terms).toArrow()["term"].to_numpy()
+    rows = store(distinct.select(F.xxhash64("text").alias("digest"), "toxic", hashed("text").alias("slots")))
+    return rows.orderBy("digest").limit(max_rows)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_terms: int = 1024, training: Training = Training()
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, training: Training = Training()
 ) -> ToxicityModel:
-    """Learn from the texts of the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` flag.
+    """Learn from the whole texts of the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` flag.
 
     Labels with a null are ignored. Copies of a text count once, and as toxic if any of their labels says so. Without
-    toxic examples nothing scores as toxic.
+    toxic examples, or without any, nothing scores as toxic.
 
     Args:
-        max_rows: The bound on the training sample, which is chosen by a hash of the id.
-        max_terms: The hashed terms that the model keeps. At most ``max_rows * max_terms`` numbers are collected.
+        max_rows: The bound on the training sample, which is chosen by a hash of the id. It is the only bound.
     """
-    rows = _training_rows(docs, labels, max_rows)
-    terms = _telling_terms(rows, max_terms)
-
-    @F.arrow_udf("array<int>")
-    def features(hashed: pa.Array) -> pa.Array:
-        return _features(hashed, terms)
 
-    narrow = store(rows.select("digest", "toxic", features("hashed").alias("features")))
-    sample = narrow.orderBy("digest").limit(max_rows).toArrow()
-    matrix = flat(sample["features"].combine_chunks())
-    return ToxicityModel(terms, FactorizationMachine.fit(*matrix, sample["toxic"].to_numpy(), len(terms), training))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        matrix = Occurrences.of(pa.chunked_array([batch["slots"] for batch in batches], pa.list_(pa.int32())))
+        toxic = pa.chunked_array([batch["toxic"] for batch in batches], pa.bool_()).to_numpy()
+        batches.clear()
+        fitted = vars(FactorizationMachine.fit(matrix, toxic, training))
+        yield pa.record_batch({name: [np.ravel(values)] for name, values in fitted.items()})
+
+    schema = "bias array<double>, slots array<int>, weights array<double>, factors array<double>"
+    fitted = _training_rows(docs, labels, max_rows).coalesce(1).mapInArrow(fit, schema).toArrow()
+    [bias], slots, weights, factors = (column[0].values.to_numpy() for column in fitted.columns)
+    return ToxicityModel(FactorizationMachine(bias, slots, weights, factors.reshape(training.factors, len(slots))))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:

@@ -7,10 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from funnelbook.llm.arrays import is_new, list_array, offsets_of, owners, ranges
+from funnelbook.llm.arrays import flat_bytes, is_new, list_array, offsets_of, owners, ranges
 
 TERM_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
+# The scripts that put no spaces between words. In UTF-8 their characters all start with a byte from E0 up.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -62,9 +65,18 @@ def split_terms(texts: pa.Array) -> Words:
     return words.rewrite(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), f"[^{TERM_CHARACTERS}]+"))
 
 
-def with_stems(terms: pa.Array, length: int) -> pa.ListArray:
-    """Pair each term with its first ``length`` characters and a star, or with '' if it is no longer than that."""
-    starred = pc.utf8_replace_slice(pc.utf8_slice_codeunits(terms, 0, length), length, length, "*")
-    stems = pc.if_else(pc.greater(pc.utf8_length(terms), length), starred, pa.scalar("", terms.type))
-    interleaved = np.arange(2 * len(terms)).reshape(2, -1).T.ravel()
-    return list_array(2 * np.arange(len(terms) + 1), pa.concat_arrays([terms, stems]).take(interleaved))
+def characters_apart(terms: Words) -> Words:
+    """Make each character of a script without spaces a term of its own, where a whole clause would be one."""
+    if flat_bytes(terms.vocabulary)[0].max(initial=0) < 0xE0:
+        return terms
+    return terms.rewrite(pc.ascii_split_whitespace(pc.replace_substring_regex(terms.vocabulary, _UNSPACED, r" \0 ")))
+
+
+def with_stems(terms: pa.Array, *lengths: int) -> pa.ListArray:
+    """List each term and, for each length, that many of its first characters and a star, or '' if it is no longer."""
+    forms = [terms]
+    for length in lengths:
+        starred = pc.utf8_replace_slice(pc.utf8_slice_codeunits(terms, 0, length), length, length, "*")
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(terms), length), starred, pa.scalar("", terms.type)))
+    interleaved = np.arange(len(forms) * len(terms)).reshape(len(forms), -1).T.ravel()
+    return list_array(len(forms) * np.arange(len(terms) + 1), pa.concat_arrays(forms).take(interleaved))

@@ -5,23 +5,60 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from funnelbook.llm.factorization import FactorizationMachine, Training
+from funnelbook.llm.factorization import FactorizationMachine, Occurrences, Training
 from funnelbook.llm.queries import toxicity_scores
-from funnelbook.llm.toxicity import drop_toxic, fit_toxicity
+from funnelbook.llm.toxicity import drop_toxic, fit_toxicity, hashed_terms
 from tests.llm.support import documents, prose
 from tests.support import physical_plan, rows_of
 
 
 def test_the_fast_form_equals_the_sum_over_pairs():
     draw = np.random.default_rng(0)
-    machine = FactorizationMachine(np.array([0.2]), draw.normal(size=9), draw.normal(size=(3, 9)))
+    machine = FactorizationMachine(0.2, np.arange(9), draw.normal(size=9), draw.normal(size=(3, 9)))
     row = [0, 2, 5, 8]
     pairs = sum(machine.factors[:, a] @ machine.factors[:, b] for a, b in combinations(row, 2))
-    logits = np.array([0.2, 0.2 + machine.weights[row].sum() + pairs / len(row)])
-    assert machine.predict(np.array(row), np.array([0, 0, 4])) == pytest.approx(1 / (1 + np.exp(-logits)))
+    logits = np.array([0.2, 0.2 + machine.weights[row].sum() + pairs])
+    assert machine.predict(pa.array([[], [*row, 99]])) == pytest.approx(1 / (1 + np.exp(-logits)))
+
+
+def test_no_small_change_of_a_slot_in_use_improves_the_fit():
+    draw = np.random.default_rng(1)
+    has = draw.random((400, 8)) < 0.4
+    labels = draw.random(400) < np.where(has[:, 0] == has[:, 1], 0.7, 0.1) + 0.25 * has[:, 2]
+    training, rows = Training(factors=1, steps=600), pa.chunked_array([[np.flatnonzero(row) for row in has]])
+    machine = FactorizationMachine.fit(Occurrences.of(rows), labels, training)
+    fitted = np.zeros((2, 8))
+    fitted[:, machine.slots] = [machine.weights, *machine.factors]
+
+    def loss(weights: np.ndarray, factors: np.ndarray) -> float:
+        pairs = np.einsum("ra,rb,ab->r", has, has, np.triu(np.outer(factors, factors), 1))
+        logits = machine.bias + has @ weights + pairs
+        penalties = training.weight_penalty * abs(weights) + training.factor_penalty * abs(factors)
+        return (np.log1p(np.exp(logits)) - labels * logits).sum() + training.relaxation * penalties @ has.sum(axis=0) ** 0.25
+
+    directions = [one for one in np.eye(16).reshape(-1, 2, 8) if one[:, machine.slots].any()]
+    changes = [step * direction for direction in directions for step in (-0.01, 0.01)]
+    assert fitted[1, 0] * fitted[1, 1] > 3 and all(loss(*(fitted + change)) > loss(*fitted) for change in changes)
+
+
+@pytest.mark.parametrize("filler_words", [10, 200])
+def test_pairs_of_terms_that_say_nothing_alone(filler_words):
+    draw, texts, labels = random.Random(0), [], []
+    for row in range(3_000):
+        group, word = draw.choice(["elf", "orc"]), draw.choice(["odd", "shy"])
+        texts.append(f"{prose(row, filler_words)} that {group} is {word}")
+        labels.append((group, word) in [("elf", "odd"), ("orc", "shy")])
+    rows, labels = hashed_terms(pa.array(texts)), np.array(labels)
+
+    def accuracy(training: Training) -> float:
+        machine = FactorizationMachine.fit(Occurrences.of(pa.chunked_array([rows[:2_000]])), labels[:2_000], training)
+        return np.mean((machine.predict(rows[2_000:]) >= 0.3) == labels[2_000:])
+
+    assert accuracy(Training()) > 0.98 and accuracy(Training(factors=0)) < 0.6
 
 
 def test_pairs_are_learned_that_weights_alone_miss(spark):
