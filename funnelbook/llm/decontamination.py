@@ -1,36 +1,33 @@
 """Finds training documents that contain benchmark items, by BM25 retrieval and a check of word overlap.
 
-Spark builds the inverted index of the items, in parts of up to :data:`PART_WORDS` words. Each document is read as
-overlapping passages of twice that length, so a copied part lies wholly in one of them, and each passage is a query.
-Scores are divided by the part's score against itself, so one threshold suits all items. For every item retrieved, the
-shares of its question and of its answer that the document repeats in order decide whether it has leaked.
+Spark builds the inverted index of the items (:mod:`funnelbook.llm.item_index`). Each document is read as overlapping
+passages of twice the length of a part, so a copied part lies wholly in one of them, and each passage is a query that
+block-max WAND answers. For every item retrieved, the shares of its question and of its answer that the document
+repeats in order decide whether it has leaked.
 
-The index is broadcast in shards of bounded size, with one pass over the corpus for each. No document is shuffled.
+The index is broadcast in shards of bounded size, with one pass over the corpus for each. With one shard no document is
+shuffled. Further shards store only the keys and matches of the documents that have any.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from funnelbook.llm.arrays import offsets_of, owners, ranges, text_slices
-from funnelbook.llm.corpus import doc_id, store, whole_row, whole_text
+from funnelbook.llm.corpus import ROW_KEY, doc_id, row_key, store, whole_row, whole_text
+from funnelbook.llm.item_index import PART_WORDS, LeakRules, benchmark_items, item_postings, words_of
 from funnelbook.llm.wand import BlockMaxIndex
-from funnelbook.llm.words import Words, split_terms
+from funnelbook.llm.words import Words
+from funnelbook.operators.stacking import stack
 
-PART_WORDS = 64
 SHARD_BYTES = 16_000_000
 
-# The usual BM25 constants.
-_K1, _B = 1.2, 0.75
-
 _MATCH = pa.struct(
     {
         "item_id": pa.int64(),
@@ -42,135 +39,97 @@ _MATCH = pa.struct(
 )
 _MATCHES = from_arrow_type(pa.list_(_MATCH))
 
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When an item has leaked into a document.
-
-    Attributes:
-        min_score: The share of an item's own BM25 score from which it is retrieved.
-        phrase_words: A word of an item overlaps if it lies in a phrase of this length that the document has too.
-        min_overlap: An item has leaked if this share of both its question and its answer overlaps,
-        question_alone: or if this share of its question does.
-        min_item_words: Shorter items are in many texts by chance, and leak nowhere.
-    """
-
-    min_score: float = 0.5
-    phrase_words: int = 3
-    min_overlap: float = 0.5
-    question_alone: float = 0.8
-    min_item_words: int = 5
-
-
-def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Store the distinct items with their ``words``, of which the first ``asked`` are the question."""
-
-    @F.arrow_udf("array<string>")
-    def terms(texts: pa.Array) -> pa.Array:
-        return split_terms(texts).to_arrow()
-
-    if "text" in benchmark.columns:
-        items = benchmark.select("item_id", terms(whole_text()).alias("words"))
-        items = items.withColumn("asked", F.ceil(F.size("words") * 0.75))
-    else:
-        items = benchmark.select("item_id", *(terms(whole_text(name)).alias(name) for name in ("question", "answer")))
-        items = items.selectExpr("item_id", "concat(question, answer) AS words", "size(question) AS asked")
-    items = items.withColumn("item_id", F.col("item_id").cast("long"))
-    items = items.where(F.size("words") >= max(rules.min_item_words, 1))
-    return store(items.distinct().withColumn("item", F.monotonically_increasing_id()))
-
-
-def _postings(items: DataFrame) -> DataFrame:
-    """Store ``item``, ``part``, ``term`` and ``impact``: the term's share of the part's BM25 score against itself."""
-    size = F.ceil(F.size("words") / F.ceil(F.size("words") / PART_WORDS)).cast("int")
-    cut = F.transform(F.sequence(F.lit(1), F.size("words"), size), lambda start: F.slice("words", start, size))
-    parts = items.select("item", F.posexplode(cut).alias("part", "words")).withColumn("length", F.size("words"))
-    count, mean_length = parts.agg(F.count("*"), F.avg("length")).first()
-
-    postings = parts.withColumn("term", F.explode("words")).groupBy("item", "part", "length", "term").count()
-    holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
-    rarity = F.log(1 + (count - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    damping = _K1 * (1 - _B + _B * F.col("length") / mean_length)
-    weight = rarity * F.col("count") * (_K1 + 1) / (F.col("count") + damping)
-    impact = weight / F.sum(weight).over(Window.partitionBy("item", "part"))
-    return store(postings.join(holders, "term").select("item", "part", "term", impact.alias("impact")))
+# A term is the numbers of its two words in one long. This stands for the second word of a term that has none.
+_NO_WORD = 2**31
 
 
 class _IndexShard:
-    """The index of some of the items, and their words."""
+    """The index of some of the items, and their words. Impacts are divided by their part's threshold."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules) -> None:
         self.items, self.rules = items.sort_by("item"), rules
-        terms = postings["term"].combine_chunks().dictionary_encode()
+        words = Words.of(postings["term"].combine_chunks())
+        first, last = (words.ids[places].astype(np.int64) for places in (words.offsets[:-1], words.offsets[1:] - 1))
+        keys = first << 32 | np.where(np.diff(words.offsets) > 1, last, _NO_WORD)
+        self.vocabulary, (self.keys, terms) = words.vocabulary, np.unique(keys, return_inverse=True)
+
         rows = np.searchsorted(self.items["item"].to_numpy(), postings["item"].to_numpy())
-        parts, numbers = np.unique(rows << 32 | postings["part"].to_numpy(), return_inverse=True)
-        self.vocabulary, self.part_rows = terms.dictionary, parts >> 32
-        self.index = BlockMaxIndex(terms.indices.to_numpy(), numbers, postings["impact"].to_numpy(), rules.min_score)
+        parts, thresholds = np.unique_all(rows << 32 | postings["part"].to_numpy()), postings["threshold"].to_numpy()
+        self.part_rows, self.thresholds = rows[parts.indices], thresholds[parts.indices]
+        self.index = BlockMaxIndex(terms, parts.inverse_indices, postings["impact"].to_numpy() / thresholds, 1)
+
+    def _terms_at(self, words: Words) -> np.ndarray:
+        """Return two term numbers for each word, its own and that of its pair with the next; -1 if there is none."""
+        known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+
+        def numbered(keys: np.ndarray) -> np.ndarray:
+            numbers, asked = np.full(len(keys), -1), keys[keys >= 0]
+            places = np.minimum(np.searchsorted(self.keys, asked), len(self.keys) - 1)
+            numbers[keys >= 0] = np.where(self.keys[places] == asked, places, -1)
+            return numbers
+
+        ids, alone = known[words.ids], numbered(known << 32 | _NO_WORD)
+        return np.stack([alone[words.ids], numbered(ids << 32 | np.roll(ids, -1))], axis=1).ravel()
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """Return the items that any passage of each text retrieves, with the outcome of their check."""
-        terms = split_terms(texts)
-        ids = pc.index_in(terms.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[terms.ids]
-        counts = np.maximum(-(-np.diff(terms.offsets) // PART_WORDS) - 1, 1)
+        words = words_of(texts)
+        counts = np.maximum(-(-np.diff(words.offsets) // PART_WORDS) - 1, 1)
         text_of = owners(offsets_of(counts))
-        starts = terms.offsets[text_of] + PART_WORDS * ranges(np.zeros_like(counts), counts)
-        ends = np.minimum(starts + 2 * PART_WORDS, terms.offsets[text_of + 1])
-        indexed_before = offsets_of(ids >= 0)
-        lengths = indexed_before[ends] - indexed_before[starts]
-        asked = ids[ids >= 0][ranges(indexed_before[starts], lengths)]
-        passages = Words(self.vocabulary, asked, offsets_of(lengths)).distinct()
+        starts = words.offsets[text_of] + PART_WORDS * ranges(np.zeros_like(counts), counts)
+        ends = np.minimum(starts + 2 * PART_WORDS, words.offsets[text_of + 1])
+        terms = self._terms_at(words)
+        indexed = np.flatnonzero(terms >= 0)
+        first = np.searchsorted(indexed, 2 * starts)
+        lengths = np.maximum(np.searchsorted(indexed, 2 * ends - 1) - first, 0)
+        queries = Words(self.vocabulary, terms[indexed[ranges(first, lengths)]], offsets_of(lengths)).distinct()
 
         scores = defaultdict(dict)
-        for passage, part, score in self.index.search(passages.ids, passages.offsets):
+        for passage, part, score in self.index.search(queries.ids, queries.offsets):
             best, row = scores[text_of[passage]], self.part_rows[part]
-            best[row] = max(score, best.get(row, 0))
+            best[row] = max(score * self.thresholds[part], best.get(row, 0))
         found = [[] for _ in range(len(texts))]
         for text, best in scores.items():
-            words = terms.vocabulary.take(terms.ids[terms.offsets[text] : terms.offsets[text + 1]])
-            spaced = " ".join(["", *words.to_numpy(zero_copy_only=False), ""])
-            found[text] = [self._check(row, score, spaced) for row, score in best.items()]
+            own = words.vocabulary.take(words.ids[words.offsets[text] : words.offsets[text + 1]]).to_pylist()
+            passages = [f" {' '.join(own[at : at + 2 * PART_WORDS])} " for at in range(0, len(own), PART_WORDS)]
+            for item, score in zip(self.items.take(list(best)).to_pylist(), best.values()):
+                verdict = self.rules.judge(item["question"], item["answer"], passages)
+                found[text].append((item["item_id"], score, *verdict))
         return found
 
-    def _check(self, row: int, score: float, spaced: str) -> tuple:
-        [item] = self.items.slice(row, 1).to_pylist()
-        question = self._overlap(item["words"][: item["asked"]], spaced)
-        answer = self._overlap(item["words"][item["asked"] :], spaced)
-        is_quoted = question >= self.rules.question_alone and item["asked"] >= self.rules.min_item_words
-        return item["item_id"], score, question, answer, is_quoted or min(question, answer) >= self.rules.min_overlap
-
-    def _overlap(self, words: list[str], spaced: str) -> float:
-        length, covered = min(self.rules.phrase_words, len(words)), set()
-        for start in range(len(words) - length + 1):
-            if f" {' '.join(words[start : start + length])} " in spaced:
-                covered.update(range(start, start + length))
-        return len(covered) / len(words) if words else 1.0
-
-
-def _index_shards(benchmark: DataFrame, rules: LeakRules, shard_bytes: int) -> Iterator[_IndexShard]:
-    items = _items(benchmark, rules)
-    if not (size := items.agg(F.sum(F.octet_length(F.array_join("words", " ")))).first()[0]):
-        return
-    postings, shards = _postings(items), math.ceil(size / shard_bytes)
-    for shard in range(shards):
-        in_shard = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
-        yield _IndexShard(items.where(in_shard).toArrow(), postings.where(in_shard).toArrow(), rules)
+    def search(self, column: str) -> Column:
+        """The :meth:`matches` of a column of texts."""
 
+        @F.arrow_udf(_MATCHES)
+        def search(texts: pa.Array) -> pa.Array:
+            return pa.array([found for part in text_slices(texts) for found in self.matches(part)], pa.list_(_MATCH))
 
-def _search(shard: _IndexShard) -> Column:
-    @F.arrow_udf(_MATCHES)
-    def search(texts: pa.Array) -> pa.Array:
-        return pa.array([found for part in text_slices(texts) for found in shard.matches(part)], pa.list_(_MATCH))
-
-    return search(whole_text("row.text"))
+        return search(whole_text(column))
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules, shard_bytes: int) -> DataFrame:
-    if rules.min_score <= 0:
-        raise ValueError("a threshold of 0 would retrieve every item")
-    rows = docs.select(whole_row(), F.array().cast(_MATCHES).alias("matches"))
-    for number, shard in enumerate(_index_shards(benchmark, rules, shard_bytes)):
-        rows = (store(rows) if number else rows).withColumn("matches", F.concat("matches", _search(shard)))
-    return rows.withColumn("contaminated", F.array_contains("matches.leaked", True))
+    """Return each whole ``row`` with its ``matches``."""
+    items, no_matches = benchmark_items(benchmark, rules), F.array().cast(_MATCHES)
+    if not (size := items.agg(F.sum(F.octet_length(F.array_join(F.concat("question", "answer"), " ")))).first()[0]):
+        return docs.select(whole_row(), no_matches.alias("matches"))
+    postings, shards = item_postings(items, rules), math.ceil(size / shard_bytes)
+    if shards == 1:
+        matches = _IndexShard(items.toArrow(), postings.toArrow(), rules).search("row.text")
+        return docs.select(whole_row()).withColumn("matches", matches)
+
+    found = []
+    for shard in range(shards):
+        in_shard = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
+        if len(own_items := items.where(in_shard).toArrow()):
+            matches = _IndexShard(own_items, postings.where(in_shard).toArrow(), rules).search("text")
+            found.append(store(docs.select(*row_key(), F.explode(matches).alias("match"))))
+    by_row = store(stack(*found).groupBy(*ROW_KEY).agg(F.collect_set("match").alias("matches")))
+    rows = docs.select(whole_row(), *row_key()).join(by_row, ROW_KEY, "left")
+    return rows.select("row", F.coalesce("matches", no_matches).alias("matches"))
+
+
+def _is_contaminated() -> Column:
+    return F.array_contains("matches.leaked", True)
 
 
 def find_leaks(
@@ -178,17 +137,21 @@ def find_leaks(
 ) -> DataFrame:
     """Return for every row ``doc_id``, ``contaminated``, the leaked ``item_ids`` and all retrieved ``matches``.
 
+    Every item with a word in it is looked for, however short, so an item 'yes' has leaked wherever that word stands.
     Case and punctuation play no role. A null or empty text, on either side, matches nothing. Repeated items count
     once, and an item without an id leaks like any other. Against an empty benchmark every document is clean.
 
     Args:
-        benchmark: ``item_id`` and either ``text``, whose last quarter counts as the answer, or else ``question`` and
-            ``answer``.
+        benchmark: ``item_id`` and either ``text``, whose last quarter counts as the answer unless it is short, or else
+            ``question`` and ``answer``. An answer without a question takes the place of that.
         shard_bytes: The text of the items in one shard of the index. It does not affect the result.
     """
     item_ids = F.sort_array(F.array_distinct(F.filter("matches", lambda match: match.leaked)["item_id"]))
     return _with_matches(docs.select(doc_id(), "text"), benchmark, rules, shard_bytes).select(
-        "row.doc_id", "contaminated", item_ids.alias("item_ids"), F.sort_array("matches").alias("matches")
+        "row.doc_id",
+        _is_contaminated().alias("contaminated"),
+        item_ids.alias("item_ids"),
+        F.sort_array(F.array_distinct("matches")).alias("matches"),
     )
 
 
@@ -196,4 +159,4 @@ def drop_leaks(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Keep the rows, with all their columns and repeats, that :func:`find_leaks` does not find contaminated."""
-    return _with_matches(docs, benchmark, rules, shard_bytes).where(~F.col("contaminated")).select("row.*")
+    return _with_matches(docs, benchmark, rules, shard_bytes).where(~_is_contaminated()).select("row.*")

@@ -1,6 +1,6 @@
 """Retrieves every item that scores above a threshold, by block-max WAND (Ding and Suel, 2011).
 
-Blocks are ranges of item numbers, the same for all terms. The bounds of all blocks for a whole batch of queries are
+Blocks are ranges of item numbers, the same for all terms. The bounds of the blocks that a batch of queries touches are
 therefore one array operation, and cursors have to walk only the *live* blocks, whose bound reaches the threshold
 (Dimopoulos, Nepomnyachiy and Suel, 2013). The bounds take each item's commonest terms as matched, up to a small share
 of the threshold, so the long posting lists of those terms are read in live blocks alone.
@@ -58,13 +58,13 @@ class BlockMaxIndex:
     def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Yield (query, item, score) for all scores from the threshold up. Queries are lists of distinct terms."""
         cell_counts = np.diff(self._term_cells)[terms]
-        work = np.diff(offsets_of(cell_counts)[offsets]) + self._blocks
-        for first, stop in portions(work, _BOUNDS_PER_STEP):
+        for first, stop in portions(np.diff(offsets_of(cell_counts)[offsets]), _BOUNDS_PER_STEP):
             asked = slice(offsets[first], offsets[stop])
             cells = ranges(self._term_cells[terms[asked]], cell_counts[asked])
             places = np.repeat(owners(offsets[first : stop + 1]) * self._blocks, cell_counts[asked])
-            bounds = np.bincount(places + self._telling_blocks[cells], self._telling.maxima[cells])
-            for live in np.flatnonzero(bounds >= self._threshold - self._presumed - _ROUNDING_MARGIN).tolist():
+            touched, numbers = np.unique(places + self._telling_blocks[cells], return_inverse=True)
+            bounds = np.bincount(numbers, self._telling.maxima[cells])
+            for live in touched[bounds >= self._threshold - self._presumed - _ROUNDING_MARGIN].tolist():
                 query, block = first + live // self._blocks, live % self._blocks
                 for item, score in self._walk(terms[offsets[query] : offsets[query + 1]], block):
                     yield query, item, score

@@ -1,15 +1,18 @@
 """Benchmark leaks. The questions and answers are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from funnelbook.llm.arrays import offsets_of
-from funnelbook.llm.decontamination import LeakRules, drop_leaks, find_leaks
+from funnelbook.llm.decontamination import drop_leaks, find_leaks
+from funnelbook.llm.item_index import LeakRules
 from funnelbook.llm.queries import benchmark_leaks
 from funnelbook.llm.wand import BlockMaxIndex
 from tests.llm.support import documents, edited, prose
@@ -33,31 +36,38 @@ def test_retrieval_equals_scoring_every_item(block_items):
 
 
 def test_the_sample_corpus_against_plain_bm25(spark, data_dir):
-    folder = data_dir / "sf0.01"
+    folder, parts = data_dir / "sf0.01", []
     items = {row["item_id"]: terms(row["text"]) for row in pq.read_table(folder / "benchmark.parquet").to_pylist()}
-    holders = Counter(term for words in items.values() for term in set(words))
-    mean = sum(map(len, items.values())) / len(items)
-
-    def weight(term: str, words: list[str]) -> float:
-        rarity = math.log(1 + (len(items) - holders[term] + 0.5) / (holders[term] + 0.5))
-        return rarity * words.count(term) / (words.count(term) + 1.2 * (0.25 + 0.75 * len(words) / mean))
-
-    weights = {item: {term: weight(term, words) for term in words} for item, words in items.items()}
-    retrieved, copied = [], set()
+    for item, words in items.items():
+        asked = math.ceil(0.75 * len(words))
+        parts += [(item, list(pairwise(side))) for side in (words[:asked], words[asked:]) if len(side) >= 5]
+    holders = Counter(term for _, pairs in parts for term in set(pairs))
+    mean = sum(len(pairs) for _, pairs in parts) / len(parts)
+
+    def weight(term: tuple, pairs: list[tuple]) -> float:
+        rarity = math.log(1 + (len(parts) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return rarity * pairs.count(term) / (pairs.count(term) + 1.2 * (0.25 + 0.75 * len(pairs) / mean))
+
+    def threshold(pairs: list[tuple]) -> float:
+        half = len(pairs) // 2 + 1
+        return sum(sorted(weight(term, pairs) / pairs.count(term) for term in pairs)[: half - half // 3]) - 1e-12
+
+    index = [(item, {term: weight(term, pairs) for term in pairs}, threshold(pairs)) for item, pairs in parts]
+    retrieved, copied = Counter(), set()
     for row in pq.read_table(folder / "documents.parquet").to_pylist():
         words = terms(row["text"])
-        passages = [set(words[start : start + 128]) for start in range(0, len(words) + 1, 64)]
-        for item, own in weights.items():
-            score = max(sum(own[term] for term in own.keys() & passage) for passage in passages) / sum(own.values())
-            if score >= 0.5:
-                retrieved.append((row["doc_id"], item, score))
-            if score > 0.99 and " ".join(items[item]) in " ".join(words):
-                copied.add((row["doc_id"], item))
+        passages = [holders.keys() & pairwise(words[start : start + 128]) for start in range(0, len(words) + 1, 64)]
+        for item, own, least in index:
+            if (score := max(sum(own[term] for term in own.keys() & passage) for passage in passages)) >= least:
+                retrieved |= {(row["doc_id"], item): score / sum(own.values())}
+        spaced = " ".join(words)
+        copied |= {(row["doc_id"], item) for item in items if " ".join(items[item]) in spaced}
 
     leaks = benchmark_leaks(spark, str(folder))
     assert "Exchange" not in physical_plan(leaks)
     rows = leaks.collect()
-    assert_same_rows([(row.doc_id, match.item_id, match.score) for row in rows for match in row.matches], retrieved)
+    matches = [(row.doc_id, match.item_id, match.score) for row in rows for match in row.matches]
+    assert_same_rows(matches, [(*pair, score) for pair, score in retrieved.items()])
     assert copied and copied <= {(row.doc_id, item) for row in rows for item in row.item_ids}
 
 
@@ -65,8 +75,8 @@ def test_overlap_decides_among_the_retrieved(spark):
     question, answer = prose("question", 20), prose("answer", 30)
     benchmark = spark.createDataFrame([(7, question, answer)], "item_id int, question string, answer string")
     texts = [f"Q: {question.upper()}? A: {answer}.", edited(f"{question} {answer}", 5, 0), question, answer]
-    texts += [" ".join(sorted(f"{question} {answer}".split())), prose("clean", 500)]
-    found = find_leaks(documents(spark, enumerate(texts)), benchmark, LeakRules(min_score=0.3))
+    texts += [" and ".join(map(" ".join, pairwise(f"{question} {answer}".split()))), prose("clean", 500)]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark)
     assert rows_of(found.selectExpr("doc_id", "size(matches)", "contaminated")) == [
         (0, 1, True),
         (1, 1, True),
@@ -77,13 +87,61 @@ def test_overlap_decides_among_the_retrieved(spark):
     ]
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [
+        (1, "Capital of Elfland?", "Mistheim"),
+        (2, "精灵王国最长的河流叫什么名字？", "银月河"),
+        (3, None, "Xyzzy"),
+        (4, "แม่น้ำสายใดยาวที่สุด", None),
+    ]
+    texts = {
+        "Q: capital of ELFLAND? A: Mistheim.": [1],
+        "The capital of Elfland is far away.": [],
+        "Mistheim, capital of nothing, lies north of Elfland.": [],
+        "今天老师问我们精灵王国最长的河流叫什么名字，答案是银月河。": [2],
+        "王国里有很多河流，名字都很长。": [],
+        "say xyzzy twice": [3],
+        "xyzzyx": [],
+        "ครูถามว่าแม่น้ำสายใดยาวที่สุดในโลก": [4],
+    }
+    benchmark = spark.createDataFrame(items, "item_id int, question string, answer string")
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert rows_of(found, "doc_id", "item_ids") == list(enumerate(texts.values()))
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(phrase_words=2, min_overlap=0.7, question_alone=0.6)])
+def test_leaks_equal_a_check_of_every_item_against_every_document(spark, rules):
+    draw = random.Random(0)
+
+    def words(count: int) -> list[str]:
+        return [f"w{int(draw.paretovariate(0.4))}" for _ in range(count)]
+
+    items = [(words(draw.choice([1, 2, 3, 4, 6, 9, 20, 70, 150])), words(draw.choice([0, 1, 3, 8]))) for _ in range(50)]
+    texts = []
+    for question, answer in items * 5:
+        damage = draw.random() / 2
+        quoted = [word if draw.random() > damage else "other" for word in question + answer]
+        texts.append(words(draw.randrange(100)) + quoted + words(draw.randrange(50)))
+
+    def leaked(text: list[str]) -> list[int]:
+        passages = [f" {' '.join(text[start : start + 128])} " for start in range(0, len(text), 64)]
+        return [number for number, item in enumerate(items) if rules.judge(*item, passages)[2]]
+
+    listed = [(number, *map(" ".join, item)) for number, item in enumerate(items)]
+    benchmark = spark.createDataFrame(listed, "item_id int, question string, answer string")
+    found = find_leaks(documents(spark, enumerate(map(" ".join, texts))), benchmark, rules)
+    expected = list(enumerate(map(leaked, texts)))
+    assert rows_of(found, "doc_id", "item_ids") == expected
+    assert 50 < sum(row % 50 in ids for row, ids in expected) < 200
+
+
 def test_odd_rows_with_the_index_in_several_shards(spark):
     short, full, long = prose("short", 12), prose("full", 64), prose("long", 700)
     items = [(None, short), (1, full), (1, full), (2, long), (3, None), (4, ""), (5, "yes")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     leaked = [(100 + lead, f"{prose(lead, lead)} {full} {prose(-lead, 70)}") for lead in range(1, 130)]
-    leaked += [(None, short), (300, long), (301, f"{prose('filler', 100_000)} {short}")]
-    clean = [(None, "yes"), (1, None), (2, ""), (3, prose("clean", 50_000)), (4, "twice"), (4, "twice")]
+    leaked += [(None, short), (None, "Yes."), (300, long), (301, f"{prose('filler', 100_000)} {short}")]
+    clean = [(None, "eyes"), (1, None), (2, ""), (3, prose("clean", 50_000)), (4, "twice"), (4, "twice")]
     docs = documents(spark, leaked + clean)
     kept = drop_leaks(docs, benchmark, shard_bytes=1_500)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == clean
