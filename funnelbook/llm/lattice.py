@@ -1,7 +1,8 @@
 """Locality-sensitive hashing with the E8 lattice (Jégou, Amsaleg, Schmid and Gros, 2008)."""
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -15,6 +16,11 @@ ROOTS = np.array(
 # At the default width, two unrelated vectors share the cell of one lattice about once in so many times.
 _CELLS_PER_LATTICE = 100
 _TRIAL_TABLES = 2_000
+# Verifying a pair that met by chance costs about as much as so many keys.
+_KEYS_PER_PAIR = 8
+# Pairs within this multiple of the linking distance meet in any index that finds the links.
+_NEAR_MISS = 1.5
+_TABLES_WORTH_ADDING = 128
 
 
 def _nearest_even_point(points: np.ndarray) -> np.ndarray:
@@ -49,31 +55,63 @@ class LatticeIndex:
     seed: int = 0
 
     @classmethod
-    def sized_for(cls, vectors: int, threshold: float, recall: float = 0.99) -> "LatticeIndex":
+    def sized_for(
+        cls, vectors: int, threshold: float, cosines: Sequence[float] = (), recall: float = 0.99
+    ) -> "LatticeIndex":
         """Take enough lattices to keep unrelated vectors apart, and enough tables for ``recall`` at the threshold.
 
-        How often one table brings two vectors together depends on their angle alone, so one pair is tried in many.
+        Args:
+            cosines: Those of a sample of pairs. Where the vectors share a direction they crowd into few cells, which
+                further lattices then split for as long as that saves more pairs than the further tables cost.
         """
-        trial = cls(_TRIAL_TABLES, max(math.ceil(math.log(vectors + 1, _CELLS_PER_LATTICE)), 3))
-        one, other = trial.cells(np.array([[1, 0], [threshold, math.sqrt(1 - threshold**2)]]))
-        missed = 1 - ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean()
-        if missed == 1:
+        lattices = max(math.ceil(math.log(vectors + 1, _CELLS_PER_LATTICE)), 3)
+        if not (index := cls._with_recall(lattices, threshold, recall)):
             raise ValueError(f"a cosine of {threshold} is too low for lattice hashing of {vectors} vectors")
-        return replace(trial, tables=math.ceil(math.log(1 - recall, missed)) if missed else 1)
+        pairs, edges = np.histogram(cosines, 200, (-1, max(1 - _NEAR_MISS**2 * (1 - threshold), 0)))
+        same_cell = cls(_TRIAL_TABLES, 1, probes=0).meeting_chances((edges[1:] + edges[:-1])[pairs > 0] / 2)
+
+        def cost(one: LatticeIndex) -> float:
+            meets = 1 - (1 - np.minimum((one.probes + 1) * same_cell**one.lattices, 1)) ** one.tables
+            partners = vectors * (meets @ pairs[pairs > 0]) / max(len(cosines), 1)
+            return one.tables * (one.probes + 1) + _KEYS_PER_PAIR * partners / 2
+
+        while finer := cls._with_recall(index.lattices + 1, threshold, recall):
+            if finer.tables > _TABLES_WORTH_ADDING or cost(finer) > cost(index) - 1:
+                break
+            index = finer
+        return index
+
+    @classmethod
+    def _with_recall(cls, lattices: int, threshold: float, recall: float) -> "LatticeIndex | None":
+        [met] = cls(_TRIAL_TABLES, lattices).meeting_chances(np.array([threshold]))
+        return cls(math.ceil(math.log(1 - recall, 1 - met)) if met < 1 else 1, lattices) if met else None
+
+    def meeting_chances(self, cosines: np.ndarray) -> np.ndarray:
+        """Return the share of the tables that bring two vectors of each cosine together; only their angle matters."""
+        cells = self.cells(np.array([[1, *cosines], [0, *np.sqrt(1 - cosines**2)]]).T)
+        one, others = cells[:1], cells[1:]
+        return ((one == others[:, :, :1]) | (others == one[:, :, :1])).any(axis=2).mean(axis=1)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Return the keys of unit vectors by table: first that of the vector's own cell, then those it probes."""
-        count, dimensions = units.shape
-        draw = np.random.default_rng([self.seed, dimensions])
-        shape = (self.tables, self.lattices, 8)
-        points = np.tensordot(units, draw.normal(size=(dimensions, *shape)), 1) / self.width + draw.uniform(0, 2, shape)
-        nearest = nearest_e8_point(points)
+        return self.hasher(units.shape[1])(units)
 
+    def hasher(self, dimensions: int) -> Callable[[np.ndarray], np.ndarray]:
+        """Draw the projections for vectors of one length, and return :meth:`cells` for those."""
+        draw, shape = np.random.default_rng([self.seed, dimensions]), (self.tables, self.lattices, 8)
+        projection, shift = draw.normal(size=(dimensions, *shape)) / self.width, draw.uniform(0, 2, shape)
         # A key is linear in the lattice point, so a neighbour's key is the cell's own plus that of a root.
-        multipliers = draw.integers(-(2**63), 2**63, shape)
-        own = ((2 * nearest).astype(np.int64) * multipliers).sum(axis=(2, 3)) + draw.integers(2**63, size=self.tables)
+        multipliers, table_keys = draw.integers(-(2**63), 2**63, shape), draw.integers(2**63, size=self.tables)
         steps = (multipliers @ (2 * ROOTS.T).astype(np.int64)).reshape(self.tables, -1)
-        remoteness = ((nearest - points).reshape(-1, 8) @ ROOTS.T).reshape(count, self.tables, -1)
-        closest = np.argpartition(remoteness, self.probes, axis=2)[:, :, : self.probes]
-        probed = own[:, :, None] + steps[np.arange(self.tables)[:, None], closest]
-        return np.concatenate([own[:, :, None], probed], axis=2)
+
+        def cells(units: np.ndarray) -> np.ndarray:
+            points = np.tensordot(units, projection, 1) + shift
+            nearest = nearest_e8_point(points)
+            own = (((2 * nearest).astype(np.int64) * multipliers).sum(axis=(2, 3)) + table_keys)[:, :, None]
+            if not self.probes:
+                return own
+            remoteness = ((nearest - points).reshape(-1, 8) @ ROOTS.T).reshape(len(units), self.tables, -1)
+            closest = np.argpartition(remoteness, self.probes, axis=2)[:, :, : self.probes]
+            return np.concatenate([own, own + steps[np.arange(self.tables)[:, None], closest]], axis=2)
+
+        return cells

@@ -3,9 +3,10 @@
 1. Documents with the same shingle set become one node, so exact copies cost nothing further.
 2. Each chunk of a node's signature is entered under every allowed pattern of errors. All pairs within the distance
    threshold then share a bucket, and so a neighbourhood (:mod:`funnelbook.llm.neighbourhoods`).
-3. Each node is tried against its leader, and then the pairs that this leaves unconnected are tried in tiles.
-4. A pair within the threshold is confirmed on its full sets. For that, nodes with one leader are packed into *homes*
-   of bounded size, and a text travels once to each pair of homes in which it has partners, not once for each partner.
+3. Each node is tried against its leader. A neighbourhood that this leaves crowded is split by rare shingles
+   (:mod:`funnelbook.llm.rare_shingles`), and the pairs that are still unconnected are tried in tiles.
+4. A pair within the distance whose sizes allow a link is confirmed on its full sets. For that, nodes with one leader
+   are packed into *homes* of bounded size, and a set travels once to each pair of homes in which it has partners.
 """
 
 from collections.abc import Iterator
@@ -23,17 +24,19 @@ from funnelbook.llm.arrays import batch_slices, flat, list_array, matrix, offset
 from funnelbook.llm.corpus import ROW_KEY, doc_id, row_key, spread, store, whole_row, whole_text
 from funnelbook.llm.minhash import SignatureScheme, distances, shingle_sets
 from funnelbook.llm.neighbourhoods import (
-    BLOCK_ROWS,
     TILE,
     in_tiles,
     neighbourhoods,
     numbered,
+    shared_entries,
     tile_pairs,
     with_first_of_class,
 )
+from funnelbook.llm.rare_shingles import split_crowds
 
-_HOME_BYTES_PER_ROW = 4096
-_LEAST_TEXT_BYTES = 2048
+BLOCK_ROWS = 128
+
+_SHINGLES_PER_ROW = 512
 _PAIRS_PER_BATCH = 200_000
 
 
@@ -43,7 +46,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int, scheme: SignatureSc
         digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets.tolist())]
         signatures = list_array(scheme.chunks * np.arange(len(offsets)), scheme.sign(shingles, offsets).ravel())
         added = {"n_shingles": np.diff(offsets), "digest": pa.array(digests, pa.binary()), "signature": signatures}
-        yield pa.record_batch({"document": batch["document"], "bytes": batch["bytes"], **added})
+        yield pa.record_batch({"document": batch["document"], **added})
 
 
 def _index_entries(nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:
@@ -53,9 +56,21 @@ def _index_entries(nodes: DataFrame, scheme: SignatureScheme) -> DataFrame:
     return masked.select(key.alias("key"), "node", F.lit(True).alias("resident"))
 
 
-def _with_homes(members: DataFrame, home_bytes: int) -> DataFrame:
-    load = F.sum(F.greatest("bytes", F.lit(_LEAST_TEXT_BYTES)))
-    homes = store(members.groupBy("leader").agg(F.ceil(load / home_bytes).alias("homes")))
+def _shingle_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """Store the ``shingles`` of each ``node`` among the members."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_slices(batches):
+            shingles, offsets = shingle_sets(batch["text"], width)
+            yield pa.record_batch({"node": batch["node"], "shingles": list_array(offsets, shingles.view(np.int64))})
+
+    texts = docs.select(*row_key(), whole_text()).join(members.select(*ROW_KEY, "node"), ROW_KEY)
+    return store(texts.select("node", "text").distinct().mapInArrow(shingle, "node long, shingles array<long>"))
+
+
+def _with_homes(members: DataFrame, block_rows: int) -> DataFrame:
+    load = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1)))
+    homes = store(members.groupBy("leader").agg(F.ceil(load / block_rows).alias("homes")))
     home = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "homes"))
     return store(members.join(homes, "leader").withColumn("home", home).drop("homes"))
 
@@ -77,7 +92,14 @@ def _leader_candidates(members: DataFrame, scheme: SignatureScheme) -> DataFrame
     return close.selectExpr(f"inline(array({both_ends}))").toDF("node", "home", "far", "partners")
 
 
-def _tile_candidates(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _is_similar(shared: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Tell for pairs of sets, from their intersections and the sums of their sizes, whether they are linked."""
+    return shared * similarity.denominator >= (sizes - shared) * similarity.numerator
+
+
+def _tile_candidates(
+    batches: Iterator[pa.RecordBatch], max_distance: int, similarity: Fraction
+) -> Iterator[pa.RecordBatch]:
     """Yield the close pairs as lists of partners. The larger node of a pair is only called to the meeting."""
 
     def listed(batch: pa.RecordBatch, pairs: list[np.ndarray]) -> list[pa.RecordBatch]:
@@ -90,7 +112,10 @@ def _tile_candidates(batches: Iterator[pa.RecordBatch], max_distance: int) -> It
 
     for batch, offsets in whole_groups(batches, *TILE):
         signatures, pairs, waiting = matrix(batch["signature"]), [], 0
+        sizes, shareable = batch["n_shingles"].to_numpy(), batch["shareable"].to_numpy()
         for rows, columns, is_open in tile_pairs(batch, offsets):
+            at_most = np.minimum(shareable[rows, None], shareable[None, columns])
+            is_open &= _is_similar(at_most, sizes[rows, None] + sizes[None, columns], similarity)
             is_close = is_open & (distances(signatures[rows], signatures[columns]) <= max_distance)
             pairs.append(np.argwhere(is_close) + (rows.start, columns.start))
             if (waiting := waiting + len(pairs[-1])) > _PAIRS_PER_BATCH:
@@ -100,10 +125,10 @@ def _tile_candidates(batches: Iterator[pa.RecordBatch], max_distance: int) -> It
             yield from listed(batch, pairs)
 
 
-def _meeting_links(meeting: pa.RecordBatch, width: int, similarity: Fraction) -> Iterator[tuple[int, int]]:
+def _meeting_links(meeting: pa.RecordBatch, similarity: Fraction) -> Iterator[tuple[int, int]]:
     """Confirm the pairs of one meeting of two homes, skipping those that its links already connect."""
     nodes = meeting["node"].to_numpy()
-    shingles, offsets = shingle_sets(meeting["text"], width)
+    shingles, offsets = flat(meeting["shingles"])
     shingles, sizes = pa.array(shingles).dictionary_encode().indices.to_numpy(), np.diff(offsets)
     partners, partner_offsets = flat(meeting["partners"])
     partners, labels = np.searchsorted(nodes, partners), meeting["group"].to_numpy().copy()
@@ -116,25 +141,24 @@ def _meeting_links(meeting: pa.RecordBatch, width: int, similarity: Fraction) ->
         hits = is_held[shingles[ranges(offsets[others], sizes[others])]]
         is_held[own] = False
         shared = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
-        union = sizes[row] + sizes[others] - shared
-        for other in others[shared * similarity.denominator >= union * similarity.numerator]:
+        for other in others[_is_similar(shared, sizes[row] + sizes[others], similarity)]:
             if labels[other] != labels[row]:
                 labels[labels == labels[other]] = labels[row]
                 yield nodes[row], nodes[other]
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Return links (``node``, ``partner``) that connect the same nodes as all similar pairs among the candidates."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, "meeting"):
             meetings = (batch[start:stop] for start, stop in pairwise(offsets.tolist()))
-            links = [link for meeting in meetings for link in _meeting_links(meeting, width, similarity)]
+            links = [link for meeting in meetings for link in _meeting_links(meeting, similarity)]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "partner"])
 
     meeting = F.xxhash64(F.least("home", "far"), F.greatest("home", "far")).alias("meeting")
     partners = F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
-    called = candidates.groupBy(meeting, "node").agg(partners).join(texts, "node")
+    called = candidates.groupBy(meeting, "node").agg(partners).join(sets, "node")
     ordered = spread(called, "meeting").sortWithinPartitions("meeting", "node")
     return ordered.mapInArrow(confirm, "node long, partner long")
 
@@ -142,25 +166,25 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, width: int, similarity:
 def _links(
     docs: DataFrame, nodes: DataFrame, width: int, similarity: Fraction, scheme: SignatureScheme, block_rows: int
 ) -> DataFrame:
-    described = nodes.select("node", "signature", "bytes", "first.key_id", "first.key_hash")
-    members = store(neighbourhoods(_index_entries(nodes, scheme)).join(described, "node"))
-    members = _with_homes(members, block_rows * _HOME_BYTES_PER_ROW)
-    texts = docs.select(*row_key(), whole_text()).join(members.select(*ROW_KEY, "node"), ROW_KEY)
-    texts = store(texts.select("node", "text").distinct())
+    described = nodes.select("node", "signature", "n_shingles", "first.key_id", "first.key_hash")
+    members = store(neighbourhoods(shared_entries(_index_entries(nodes, scheme))).join(described, "node"))
+    members = _with_homes(members, block_rows)
+    sets = _shingle_sets(docs, members, width)
 
-    alone = texts.withColumn("group", F.col("node"))
-    to_leaders = store(_confirmed(_leader_candidates(members, scheme), alone, width, similarity))
+    alone = sets.withColumn("group", F.col("node"))
+    to_leaders = store(_confirmed(_leader_candidates(members, scheme), alone, similarity))
     grouped = members.join(to_leaders, "node", "left").withColumn("group", F.coalesce("partner", "node"))
-    grouped = store(grouped.select("node", "hubs", "group", "home", "signature"))
+    grouped = store(grouped.select("node", "hubs", "visits", "group", "home", "signature", "n_shingles"))
     candidates = (
-        in_tiles(grouped, block_rows)
-        .drop("hubs")
+        in_tiles(split_crowds(grouped, sets, similarity, block_rows), block_rows)
+        .withColumn("shareable", F.expr("if(hub < 0, n_common, n_shingles)"))
+        .drop("hubs", "visits")
         .mapInArrow(
-            partial(_tile_candidates, max_distance=scheme.max_distance),
+            partial(_tile_candidates, max_distance=scheme.max_distance, similarity=similarity),
             "node long, home long, far long, partners array<long>",
         )
     )
-    return to_leaders.union(_confirmed(candidates, texts.join(grouped["node", "group"], "node"), width, similarity))
+    return to_leaders.union(_confirmed(candidates, sets.join(grouped["node", "group"], "node"), similarity))
 
 
 def _classes(
@@ -169,14 +193,14 @@ def _classes(
     """Return for every row its ``document``, ``n_shingles`` and the ``first`` document of its class."""
     scheme = scheme or SignatureScheme.for_similarity(similarity)
     document = F.struct(doc_id().isNull().alias("no_id"), *row_key()).alias("document")
-    rows = docs.select(document, whole_text()).withColumn("bytes", F.octet_length("text"))
+    rows = docs.select(document, whole_text())
     schema = (
-        "document struct<no_id: boolean, key_id: long, key_hash: long>, bytes int, "
+        "document struct<no_id: boolean, key_id: long, key_hash: long>, "
         "n_shingles long, digest binary, signature array<long>"
     )
     sketches = store(rows.mapInArrow(partial(_sketches, width=width, scheme=scheme), schema))
     worded = sketches.where("n_shingles > 0")
-    of_first = [F.min_by(name, "document").alias(name) for name in ("signature", "bytes")]
+    of_first = [F.min_by(name, "document").alias(name) for name in ("signature", "n_shingles")]
     nodes = numbered(worded.groupBy("digest").agg(F.min("document").alias("first"), *of_first))
     links = _links(docs, nodes, width, Fraction(similarity).limit_denominator(10**6), scheme, block_rows)
     firsts = with_first_of_class(nodes.select("node", "digest", "first"), links)
@@ -221,7 +245,12 @@ def drop_near_duplicates(
     That is the row with the least id. Ties go by a hash of the text and then by the other columns. Rows without words
     all stay, except that rows with the same id and text always count as one.
     """
-    keepers = store(_classes(docs, similarity, shingle_words, scheme, BLOCK_ROWS).select("first.*").distinct())
+    classes = _classes(docs, similarity, shingle_words, scheme, BLOCK_ROWS)
+    keys = classes.selectExpr("document.*", "document = first AS kept").groupBy(*ROW_KEY, "kept").count()
+    doubtful, rows = store(keys.where("NOT kept OR count > 1")), docs.select(whole_row(), *row_key())
+    kept, repeated = rows.join(doubtful, ROW_KEY, "left_anti").select("row.*"), doubtful.where("kept")
+    if repeated.isEmpty():
+        return kept
     repeat = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.to_json(F.col("row").dropFields("text"))))
-    rows = docs.select(whole_row(), *row_key()).withColumn("repeat", repeat).where("repeat = 1")
-    return rows.join(keepers, ROW_KEY).select("row.*")
+    once = rows.join(repeated, ROW_KEY, "left_semi").withColumn("repeat", repeat).where("repeat = 1")
+    return kept.union(once.select("row.*"))

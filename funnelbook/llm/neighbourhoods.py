@@ -5,7 +5,8 @@ is given to its best-connected member, its *hub*, and the buckets of one hub for
 share a bucket therefore share a neighbourhood. The best-connected hub of a node is its *leader*.
 
 Callers first compare each node with its leader alone, which puts a crowd of near copies into one *group* at linear
-cost. Only pairs from different groups are left, and those are compared in *tiles* of two blocks of bounded size.
+cost. Only pairs from different groups are left, and those are compared in *tiles* of two blocks of bounded size. A
+node that only probes the buckets of a neighbourhood is a *visitor* there, and two visitors are not compared.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelbook.llm.corpus import spread, store
@@ -22,69 +23,102 @@ from funnelbook.operators.components import connected_components
 TILE = ("hub", "row_block", "column_block")
 BLOCK_ROWS = 512
 
+# The low bits of a block's number. Two blocks that share one of them have nothing to compare.
+_OF_VISITORS, _OF_CORE, _KINDS = 1, 2, 4
+
 
 def numbered(df: DataFrame) -> DataFrame:
     """Store the rows with a unique number ``node``, which is never negative."""
     return store(df.withColumn("node", F.monotonically_increasing_id()))
 
 
-def neighbourhoods(entries: DataFrame) -> DataFrame:
-    """Return ``node``, ``leader`` and the sorted ``hubs`` of every node that shares a bucket.
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """Keep the entries of the buckets in which a resident meets another node, and add the ``size`` of the bucket.
 
-    Aggregates are stored before they are joined back, which lets adaptive execution split a hot bucket.
+    Here and below, aggregates are stored before they are joined back, which lets adaptive execution split a hot bucket.
 
     Args:
-        entries: ``key``, ``node`` and ``resident``. A node that only probes a bucket is not resident, and a bucket
-            without residents does not count.
+        entries: ``key``, ``node`` and ``resident``, which is false for a node that only probes the bucket.
     """
     buckets = entries.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("resident").alias("inhabited"))
-    shared = store(buckets.where("size > 1 AND inhabited").select("key", "size"))
+    return entries.join(store(buckets.where("size > 1 AND inhabited").select("key", "size")), "key")
+
+
+def neighbourhoods(shared: DataFrame) -> DataFrame:
+    """Give each ``node`` of :func:`shared_entries` its ``leader``, the ``hubs`` where it resides and its ``visits``."""
     standing = F.struct(F.sum("size").alias("reach"), F.bit_xor("key").alias("tie"), "node").alias("standing")
-    members = store(entries.join(shared, "key").groupBy("node").agg(standing, F.collect_list("key").alias("keys")))
-    seats = members.select("node", "standing", F.explode("keys").alias("key"))
-    hubs = store(seats.groupBy("key").agg(F.max("standing").alias("hub")))
-    summary = [F.max("hub")["node"].alias("leader"), F.sort_array(F.collect_set("hub.node")).alias("hubs")]
-    return seats.join(hubs, "key").groupBy("node").agg(*summary)
+    members = store(shared.groupBy("node").agg(standing, F.collect_list(F.struct("key", "resident")).alias("entries")))
+    entries = members.select("node", "standing", F.inline("entries"))
+    hubs = store(entries.groupBy("key").agg(F.max("standing").alias("hub")))
+    resides_in = F.collect_set(F.when(F.col("resident"), F.col("hub.node")))
+    visits = F.array_except(F.collect_set("hub.node"), resides_in).alias("visits")
+    summary = [F.max("hub")["node"].alias("leader"), resides_in.alias("hubs"), visits]
+    return entries.join(hubs, "key").groupBy("node").agg(*summary)
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    attended = F.posexplode(F.concat("hubs", "visits")).alias("place", "hub")
+    seats = members.select("node", "group", F.size("hubs").alias("homes"), attended)
+    return seats.selectExpr("node", "group", "hub", "place >= homes AS visitor")
+
+
+def neighbourhood_sizes(members: DataFrame) -> DataFrame:
+    """Count the ``rows`` and ``visitors`` of each ``hub``. The struct ``core`` has those of its largest ``group``."""
+    counts = [F.count("*").alias("rows"), F.count_if("visitor").alias("visitors")]
+    totals = [F.sum(name).alias(name) for name in ("rows", "visitors")]
+    core = F.max(F.struct("rows", "group", "visitors")).alias("core")
+    return _seats(members).groupBy("hub", "group").agg(*counts).groupBy("hub").agg(*totals, core)
+
+
+def _layout(members: DataFrame, block_rows: int) -> DataFrame:
+    """Return the ``blocks`` of each kind of the unsettled neighbourhoods, and the ``core`` of those that are cut up."""
+    loose_visitors = F.col("visitors") - F.col("core.visitors")
+    loose_residents = F.col("rows") - F.col("core.rows") - loose_visitors
+    kinds = [loose_residents, loose_visitors, F.col("core.rows") - F.col("core.visitors"), F.col("core.visitors")]
+    is_cut_up, blocks = F.col("rows") > block_rows, F.array(*(F.ceil(rows / block_rows) for rows in kinds))
+    unsettled = neighbourhood_sizes(members).where("rows > core.rows AND rows > visitors")
+    return unsettled.select(
+        "hub",
+        F.when(is_cut_up, F.col("core.group")).alias("core"),
+        F.when(is_cut_up, blocks).otherwise(F.lit([1])).alias("blocks"),
+    )
 
 
 def in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Copy each member to its tiles, and sort the rows by :data:`TILE` for :func:`tile_pairs`.
 
-    The largest group of a large neighbourhood gets blocks of its own, and no tile pairs two of those.
+    In a large neighbourhood the largest group gets blocks of its own, and so do the visitors. No tile pairs two blocks
+    of that group, or two of visitors.
 
     Args:
-        members: A stored table of ``node``, ``hubs``, ``group`` and whatever the comparison needs.
+        members: A stored table of ``node``, ``hubs``, ``visits``, ``group`` and whatever the comparison needs.
     """
-    seats = members.select("node", "group", F.explode("hubs").alias("hub"))
-    counts = seats.groupBy("hub", "group").count().groupBy("hub")
-    sizes = counts.agg(F.sum("count").alias("total"), F.max(F.struct("count", "group")).alias("largest"))
-    core_rows = F.when(F.col("total") > block_rows, F.col("largest.count")).otherwise(0)
-    layout = sizes.where("total > largest.count").select(
-        "hub",
-        F.when(core_rows > 0, F.col("largest.group")).alias("core"),
-        F.ceil(core_rows / block_rows).alias("core_blocks"),
-        F.ceil((F.col("total") - core_rows) / block_rows).alias("loose_blocks"),
-    )
-    in_core, loose_blocks, salt = F.col("group") == F.col("core"), F.col("loose_blocks"), F.xxhash64("node")
-    block = F.when(in_core, loose_blocks + F.pmod(salt, "core_blocks")).otherwise(F.pmod(salt, loose_blocks))
-    others = F.sequence(F.lit(0), loose_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks")) - 1)
-    placed = seats.join(store(layout), "hub")
-    placed = placed.select("hub", "node", block.alias("block"), F.explode(others).alias("other"))
+    in_core = (F.col("group") == F.col("core")).cast("int")
+    kind = F.coalesce(_OF_CORE * in_core + _OF_VISITORS * F.col("visitor").cast("int"), F.lit(0))
+    block = _KINDS * F.pmod(F.xxhash64("node"), F.get("blocks", kind)) + kind
+
+    def blocks_to_meet(count: Column, other: Column) -> Column:
+        numbers = F.sequence(other, _KINDS * (count - 1) + other, F.lit(_KINDS))
+        return F.when((count > 0) & (kind.bitwiseAND(other) == 0), numbers).otherwise(F.array())
+
+    others = F.explode(F.flatten(F.transform("blocks", blocks_to_meet))).alias("other")
+    seats = _seats(members).join(store(_layout(members, block_rows)), "hub")
+    placed = seats.select("hub", "node", "visitor", block.alias("block"), others)
     tiles = placed.withColumns({"row_block": F.least("block", "other"), "column_block": F.greatest("block", "other")})
     return spread(tiles.drop("other").join(members, "node"), *TILE).sortWithinPartitions(*TILE, "block")
 
 
 def tile_pairs(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """Yield for each tile of a batch its rows, its columns, and a matrix that marks the pairs to compare."""
-    group = batch["group"].to_numpy()
+    group, visitor = batch["group"].to_numpy(), batch["visitor"].to_numpy(zero_copy_only=False)
     is_row = batch["block"].to_numpy() == batch["row_block"].to_numpy()
     is_diagonal = batch["row_block"].to_numpy() == batch["column_block"].to_numpy()
     for start, stop in pairwise(offsets.tolist()):
         rows = slice(start, start + np.count_nonzero(is_row[start:stop]))
         columns = rows if is_diagonal[start] else slice(rows.stop, stop)
-        is_open = group[rows, None] != group[None, columns]
-        if is_open.any():
-            yield rows, columns, group[rows, None] < group[None, columns] if is_diagonal[start] else is_open
+        is_apart = (np.less if is_diagonal[start] else np.not_equal)(group[rows, None], group[None, columns])
+        if (is_open := is_apart & ~(visitor[rows, None] & visitor[None, columns])).any():
+            yield rows, columns, is_open
 
 
 def with_first_of_class(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,21 +1,26 @@
 """Finds near-duplicate embeddings through E8 lattice hashing, and verifies their cosine.
 
-Equal vectors become one node. Each node lives in one cell per table and probes the nearest neighbouring cells, and
-nodes that meet in a cell share a neighbourhood (:mod:`funnelbook.llm.neighbourhoods`). Nodes within half the linking
-angle of one leader are all linked with each other by the triangle inequality, so such a clique is counted, not paired.
+Equal vectors become one node. Each node lives in one cell per table and probes the nearest neighbouring cells. The
+cells are made fine enough for the data, judged by a bounded sample, and a cell's residents are compared with whoever
+lives in it or probes it. In a cell of at most :data:`SMALL_CELL` nodes that is done pair by pair.
+
+Larger cells, which crowds of near copies fill in every table, are merged into neighbourhoods and compared in tiles
+(:mod:`funnelbook.llm.neighbourhoods`). Nodes within half the linking angle of one leader are all linked with each
+other by the triangle inequality, so such a clique is counted, not paired.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.llm.arrays import flat, list_array, matrix, owners, whole_groups
+from funnelbook.llm.arrays import flat, matrix, matrix_rows, owners, whole_groups
 from funnelbook.llm.corpus import spread, store
 from funnelbook.llm.lattice import LatticeIndex
 from funnelbook.llm.neighbourhoods import (
@@ -24,11 +29,15 @@ from funnelbook.llm.neighbourhoods import (
     in_tiles,
     neighbourhoods,
     numbered,
+    shared_entries,
     tile_pairs,
     with_first_of_class,
 )
 
-_VECTORS_PER_STEP = 128
+SMALL_CELL = 64
+SAMPLED_VECTORS = 1_000
+
+_VECTORS_PER_STEP = 32
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -43,21 +52,43 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return scaled / norms[:, None]
 
 
-def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches into small ones whose vectors have one length."""
+def _by_length(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Recut batches into ones of at most ``rows`` whose vectors have one length."""
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
-            yield from (alike[start : start + _VECTORS_PER_STEP] for start in range(0, len(alike), _VECTORS_PER_STEP))
+            yield from (alike[start : start + rows] for start in range(0, len(alike), rows))
+
+
+def _cosine(one: str, other: str) -> Column:
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, others: pa.Array) -> pa.Array:
+        rows = pa.record_batch({"row": np.arange(len(vectors)), "vector": vectors, "other": others})
+        cosines = np.empty(len(rows))
+        for batch in _by_length([rows], len(rows)):
+            (left, left_norms), (right, right_norms) = (_scaled(matrix(batch[name])) for name in ("vector", "other"))
+            cosines[batch["row"].to_numpy()] = np.einsum("ij,ij->i", left, right) / (left_norms * right_norms)
+        return pa.array(cosines)
+
+    return cosine(one, other)
+
+
+def fitted_index(nodes: DataFrame, threshold: float) -> LatticeIndex:
+    """Size an index from the number of vectors and the cosines among at most :data:`SAMPLED_VECTORS` of them."""
+    sample = nodes.orderBy(F.xxhash64("vector")).limit(SAMPLED_VECTORS).select("vector").toArrow().combine_chunks()
+    units = [_units(batch["vector"]) for batch in _by_length(sample.to_batches(), SAMPLED_VECTORS)]
+    cosines = [(alike @ alike.T)[np.triu_indices(len(alike), 1)] for alike in units]
+    return LatticeIndex.sized_for(nodes.count(), threshold, np.concatenate([[], *cosines]))
 
 
 def _index_entries(nodes: DataFrame, index: LatticeIndex) -> DataFrame:
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _by_length(batches):
-            cells = index.cells(_units(batch["vector"]))
-            keys = list_array(cells[0].size * np.arange(len(cells) + 1), cells.ravel())
-            yield pa.record_batch({"node": batch["node"], "keys": keys})
+        hasher = cache(index.hasher)
+        for batch in _by_length(batches, _VECTORS_PER_STEP):
+            units = _units(batch["vector"])
+            keys = hasher(units.shape[1])(units).reshape(len(units), -1)
+            yield pa.record_batch({"node": batch["node"], "keys": matrix_rows(keys)})
 
     hashed = store(spread(nodes["node", "vector"], "node").mapInArrow(hash_vectors, "node long, keys array<long>"))
     entries = hashed.select("node", F.posexplode("keys").alias("place", "key"))
@@ -66,32 +97,57 @@ def _index_entries(nodes: DataFrame, index: LatticeIndex) -> DataFrame:
 
 def _with_cliques(members: DataFrame, threshold: float) -> DataFrame:
     """Add ``group``: the leader if the node is in its clique, and else a negative number of the node's own."""
-
-    @F.arrow_udf("double")
-    def cosine(vectors: pa.Array, leading: pa.Array) -> pa.Array:
-        rows = pa.record_batch({"row": np.arange(len(vectors)), "vector": vectors, "leading": leading})
-        cosines = np.empty(len(rows))
-        for batch in _by_length([rows]):
-            cosines[batch["row"].to_numpy()] = (_units(batch["vector"]) * _units(batch["leading"])).sum(axis=1)
-        return pa.array(cosines)
-
-    in_clique = cosine("vector", "leading") >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    in_clique = _cosine("vector", "leading") >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
     group = F.when(in_clique, F.col("leader")).otherwise(-F.col("node") - 1)
     led = members.join(members.selectExpr("node AS leader", "vector AS leading"), "leader")
-    return store(led.select("node", "hubs", "vector", "copies", group.alias("group")))
+    return store(led.select("node", "hubs", "visits", "vector", "copies", group.alias("group")))
+
+
+class Comparisons(NamedTuple):
+    """What the index leaves to compare: the ``members`` of neighbourhoods, and ``pairs`` (a, b) from small cells."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def comparisons(nodes: DataFrame, index: LatticeIndex, threshold: float) -> Comparisons:
+    """Index every row of ``node``, ``vector`` and ``copies``."""
+    shared = store(shared_entries(_index_entries(nodes, index)))
+    members = neighbourhoods(shared.where(F.col("size") > SMALL_CELL)).join(nodes["node", "vector", "copies"], "node")
+    small = shared.where(F.col("size") <= SMALL_CELL)
+    met = small.join(small.where("resident").selectExpr("key", "node AS host"), "key").where("node != host")
+    pairs = met.selectExpr("least(node, host) AS a", "greatest(node, host) AS b").distinct()
+    return Comparisons(_with_cliques(store(members), threshold), pairs)
+
+
+def _pair_links(nodes: DataFrame, planned: Comparisons, threshold: float) -> DataFrame:
+    """Verify the pairs that are neither in one clique nor meet in a tile, and give each link from both its ends."""
+    described = nodes["node", "vector", "copies"].join(planned.members.drop("vector", "copies"), "node", "left")
+    first, second = (described.selectExpr(f"node AS {end}", f"struct(*) AS at_{end}") for end in "ab")
+    is_counted_elsewhere = """at_a.group = at_b.group
+        OR arrays_overlap(at_a.hubs, concat(at_b.hubs, at_b.visits)) OR arrays_overlap(at_a.visits, at_b.hubs)"""
+    return (
+        planned.pairs.join(first, "a")
+        .join(second, "b")
+        .where(f"({is_counted_elsewhere}) IS NOT TRUE")
+        .where(_cosine("at_a.vector", "at_b.vector") >= threshold)
+        .selectExpr("stack(2, a, at_b.copies, b, b, at_a.copies, a) AS (node, links, reached)")
+    )
+
+
+def _met_earlier(batch: pa.RecordBatch, rows: slice, columns: slice) -> np.ndarray:
+    """Mark the pairs of a tile that also meet at a hub with a lower number. They are counted there."""
+    attended = np.concatenate([flat(batch[name][rows])[0] for name in ("hubs", "visits")])
+    earlier = np.unique(attended[attended < batch["hub"][rows.start].as_py()])
 
+    def attendance(name: str, side: slice) -> np.ndarray:
+        hubs, offsets = flat(batch[name][side])
+        table, is_earlier = np.zeros((len(offsets) - 1, len(earlier)), np.float32), np.isin(hubs, earlier)
+        table[owners(offsets)[is_earlier], np.searchsorted(earlier, hubs[is_earlier])] = 1
+        return table
 
-def _met_earlier(hubs: np.ndarray, offsets: np.ndarray, rows: slice, columns: slice, hub: int) -> np.ndarray:
-    """Mark the pairs that also share a hub with a lower number. They are counted there."""
-    seats = [hubs[offsets[side.start] : offsets[side.stop]] for side in (rows, columns)]
-    earlier = np.intersect1d(seats[0][seats[0] < hub], seats[1])
-    attends = []
-    for side, side_seats in zip((rows, columns), seats):
-        table, is_earlier = np.zeros((side.stop - side.start, len(earlier)), np.float32), np.isin(side_seats, earlier)
-        members = owners(offsets[side.start : side.stop + 1])
-        table[members[is_earlier], np.searchsorted(earlier, side_seats[is_earlier])] = 1
-        attends.append(table)
-    return attends[0] @ attends[1].T > 0
+    residents, visitors = attendance("hubs", columns).T, attendance("visits", columns).T
+    return attendance("hubs", rows) @ (residents + visitors) + attendance("visits", rows) @ residents > 0
 
 
 def _least_connected(linked: np.ndarray, row_nodes: np.ndarray, column_nodes: np.ndarray) -> list[np.ndarray]:
@@ -107,13 +163,12 @@ def _least_connected(linked: np.ndarray, row_nodes: np.ndarray, column_nodes: np
 def _tile_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Yield a row for each node and tile in which it has links: their number, and a node that they lead to."""
     for batch, offsets in whole_groups(batches, *TILE):
-        node, copies, hub = (batch[name].to_numpy() for name in ("node", "copies", "hub"))
-        vectors, hubs, found = batch["vector"], flat(batch["hubs"]), []
+        node, copies, vectors, found = batch["node"].to_numpy(), batch["copies"].to_numpy(), batch["vector"], []
         for rows, columns, is_open in tile_pairs(batch, offsets):
             (left, left_norms), (right, right_norms) = (_scaled(matrix(vectors[side])) for side in (rows, columns))
             linked = is_open & (left @ right.T / np.outer(left_norms, right_norms) >= threshold)
             if linked.any():
-                linked &= ~_met_earlier(*hubs, rows, columns, hub[rows.start])
+                linked &= ~_met_earlier(batch, rows, columns)
                 counts = np.concatenate([linked @ copies[columns], copies[rows] @ linked])
                 reached = np.concatenate(_least_connected(linked, node[rows], node[columns]))
                 found.append(np.stack([np.concatenate([node[rows], node[columns]]), counts, reached])[:, counts > 0])
@@ -132,7 +187,7 @@ def find_similar_vectors(
     has a null or non-finite component, is linked with nothing, and vectors of different lengths never are.
 
     Args:
-        index: By default one that suits the number of vectors and finds 99% of the pairs right at the threshold.
+        index: By default a :func:`fitted_index`, which finds 99% of the pairs right at the threshold.
         block_rows: How many nodes one side of a comparison holds. It does not affect the result.
     """
     vector = F.col("embedding").cast("array<double>")
@@ -144,15 +199,14 @@ def find_similar_vectors(
     copies = usable.groupBy("digest", "vector")
     nodes = numbered(copies.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
 
-    index = index or LatticeIndex.sized_for(nodes.count(), threshold)
-    members = neighbourhoods(_index_entries(nodes, index)).join(nodes["node", "vector", "copies"], "node")
-    members = _with_cliques(store(members), threshold)
+    planned = comparisons(nodes, index or fitted_index(nodes, threshold), threshold)
+    members = planned.members
     across = in_tiles(members, block_rows).mapInArrow(
         partial(_tile_links, threshold=threshold), "node long, links long, reached long"
     )
     cliques = store(members.where("group >= 0").groupBy("group").agg(F.sum("copies").alias("rows")))
     within = members.join(cliques, "group").selectExpr("node", "rows - copies AS links", "group AS reached")
-    links = store(across.union(within))
+    links = store(across.union(within).union(_pair_links(nodes, planned, threshold)))
 
     counted = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     counted = counted.selectExpr("node", "digest", "first", "coalesce(links, 0) + copies - 1 AS n_links")

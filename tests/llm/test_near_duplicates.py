@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from funnelbook.llm import near_duplicates
 from funnelbook.llm.minhash import SignatureScheme, distances, shingle_sets
 from funnelbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from funnelbook.llm.neighbourhoods import TILE, in_tiles
@@ -82,10 +83,43 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert len(found) == 5
 
 
-def test_a_settled_crowd_is_never_paired_with_itself(spark):
-    members = spark.range(3_000).selectExpr("id AS node", "array(0L) AS hubs", "if(id < 2995, 0, id) AS group")
+@pytest.mark.parametrize(
+    ("is_visitor", "group", "tiles"), [("false", "if(id < 2995, 0, id)", 31), ("id < 2996", "-id", 32)]
+)
+def test_neither_a_settled_crowd_nor_visitors_are_paired_with_themselves(spark, is_visitor, group, tiles):
+    seats = (f"array_repeat(0L, int(NOT {is_visitor})) AS hubs", f"array_repeat(0L, int({is_visitor})) AS visits")
+    members = spark.range(3_000).selectExpr("id AS node", *seats, f"{group} AS group")
     sizes = [row["count"] for row in in_tiles(members, block_rows=100).groupBy(*TILE).count().collect()]
-    assert len(sizes) == 31 and max(sizes) < 150
+    assert len(sizes) == tiles and max(sizes) < 150
+
+
+def template_pages(count: int) -> list[str]:
+    """Pages of similarity 0.815, of which each has a field of its own and one that it shares with two others."""
+    template = prose("template", 224)
+    return [f"{prose(n, 19)} page{n} {template} field{n // 3} {prose(f'field {n // 3}', 4)}" for n in range(count)]
+
+
+def test_a_crowd_of_template_pages_costs_linear_work(spark, monkeypatch):
+    work = []
+
+    def count_in(name: str, measure) -> None:
+        step = getattr(near_duplicates, name)
+        monkeypatch.setattr(near_duplicates, name, lambda *given: work.append(measure(step, *given)) or step(*given))
+
+    count_in("in_tiles", lambda step, *given: step(*given).count())
+    count_in("_confirmed", lambda _, candidates, *rest: candidates.selectExpr("explode(partners)").count())
+    for count in (600, 2_400):
+        work.clear()
+        found = find_near_duplicates(documents(spark, enumerate(template_pages(count))), 0.85)
+        assert found.where("kept").count() == count and count / 2 < sum(work) < 3 * count
+
+
+def test_links_within_a_crowd_of_template_pages_are_all_found(spark):
+    draw, texts = random.Random(0), template_pages(90)
+    texts += [f"{prose(n, draw.randint(14, 30))} {prose('template', 224)}" for n in range(60)]
+    texts += [edited(text, n % 5, n) for n, text in enumerate(texts[::3])]
+    found = rows_of(find_near_duplicates(documents(spark, enumerate(texts)), 0.87, block_rows=8))
+    assert found == by_brute_force(dict(enumerate(texts)), 87) and 100 < sum(row[3] for row in found) < 170
 
 
 def test_an_empty_table(spark):

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from funnelbook.llm.lattice import ROOTS, LatticeIndex, nearest_e8_point
-from funnelbook.llm.similar_vectors import find_similar_vectors
+from funnelbook.llm.neighbourhoods import BLOCK_ROWS, TILE, in_tiles
+from funnelbook.llm.similar_vectors import comparisons, find_similar_vectors, fitted_index
 from tests.llm.support import embeddings, smallest_reachable
 from tests.support import rows_of
 
@@ -56,6 +57,33 @@ def test_links_and_classes_against_brute_force(spark, as_if_large):
     assert len(missed) <= 0.05 * len(on_the_border)
 
 
+def sharing_a_direction(count: int, draw: np.random.Generator) -> np.ndarray:
+    """Return unrelated unit vectors whose mean cosine is 0.75."""
+    return turned(np.repeat(units(np.ones((1, 64))), count, axis=0), math.sqrt(0.75), draw)
+
+
+def test_few_pairs_are_compared_among_vectors_that_share_a_direction(spark):
+    shares = []
+    for count in (2_000, 4_000):
+        rows = enumerate(sharing_a_direction(count, np.random.default_rng(count)).tolist())
+        nodes = embeddings(spark, rows).selectExpr("vec_id AS node", "embedding AS vector", "1L AS copies")
+        members, pairs = comparisons(nodes, fitted_index(nodes, 0.95), 0.95)
+        tiles = rows_of(in_tiles(members, BLOCK_ROWS).groupBy(*TILE).count(), "count")
+        shares.append((pairs.count() + sum(math.comb(size, 2) for (size,) in tiles)) / math.comb(count, 2))
+    assert shares[1] < shares[0] < 0.1
+
+
+@pytest.mark.parametrize("index", [None, LatticeIndex(tables=6, lattices=2)])
+def test_recall_among_vectors_that_share_a_direction_in_fine_or_crowded_cells(spark, index):
+    draw = np.random.default_rng(3)
+    vectors = sharing_a_direction(700, draw)
+    vectors = np.concatenate([vectors, turned(vectors[:300], 0.9501, draw)])
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    found = find_similar_vectors(embeddings(spark, enumerate(vectors.tolist())), index=index, block_rows=200)
+    links = np.array([row[1] for row in rows_of(found)])
+    assert (links <= expected).all() and links.sum() >= 0.95 * expected.sum()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300])]
