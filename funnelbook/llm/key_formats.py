@@ -34,6 +34,14 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def der_size(header: bytes) -> int | None:
+    """Return the size in all of the DER sequence that starts with these bytes, or None if none does."""
+    if len(header) < 2 or header[0] != _SEQUENCE:
+        return None
+    width = header[1] & 0x7F
+    return 2 + width + (int.from_bytes(header[2 : 2 + width]) if header[1] & 0x80 else 0)
+
+
 def _der_elements(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]:
     """Parse (tag, content) elements. Raises ValueError unless the lengths add up exactly at every level."""
     elements, at = [], 0

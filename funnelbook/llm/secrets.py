@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelbook.llm.corpus import doc_id, whole_text
-from funnelbook.llm.key_formats import from_base64, is_signed_token, key_kind
+from funnelbook.llm.key_formats import der_size, from_base64, is_signed_token, key_kind
 from funnelbook.llm.spans import ARROW_SPANS, SPANS, Detector, detect, placeholder, replace
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -35,27 +35,42 @@ def _decoded_kind(*readings: bytes) -> str | None:
     return None
 
 
-def _encoded_kind(match: "regex.Match") -> str | None:
-    encoded = match["armoured"] or match[0]
-    if digits := regex.fullmatch(r"(?:0x)?((?:[0-9A-Fa-f]{2}\s*)++)", encoded):
-        return _decoded_kind(bytes.fromhex(digits[1]))
-    return _decoded_kind(from_base64(encoded))
+def _decoded(encoded: str) -> bytes:
+    digits = regex.fullmatch(r"(?:0x)?((?:[0-9A-Fa-f]{2}\s*)++)", encoded)
+    return bytes.fromhex(digits[1]) if digits else from_base64(encoded)
 
 
 # Candidates: a PEM block, one long line of digits, digits wrapped over several lines, and three dotted parts.
 _DIGIT = "[A-Za-z0-9+/_-]"
 _ARMOURED = r"-----BEGIN [A-Z0-9 ]++-----(?P<armoured>[A-Za-z0-9+/=\s\\]++)-----END [A-Z0-9 ]++-----"
 _RUN = _DIGIT + "{62,}+={0,2}"
-_WRAPPED = rf"(?<!{_DIGIT})(?:{_DIGIT}{{60,76}}\r?\n)++(?:{_DIGIT}++={{0,2}})?"
+_WRAPPED = rf"(?<!{_DIGIT})(?:{_DIGIT}{{60,80}}\r?\n[\x20\t]*+)++(?:{_DIGIT}++={{0,2}})?"
 _TOKEN = r"(?<![\w-])(e[wy][\w-]{10,}+)\.[\w-]*+\.([\w-]{43,}+)"
 
+# After a separator within a run: how a DER sequence, an OpenSSH key and a PEM block begin, in base64 and in hex.
+_INNER_START = r"(?<=[/_-])(?:M[C-I]|b3BlbnNz|LS0tLS1C|30[2-8]|6[Ff]7065|2[Dd]2[Dd])"
+
+
+def _encoded_kind(match: "regex.Match") -> str | None:
+    """Classify a block or a run. The key may follow a prefix, as in a URL's path, which is then reported with it."""
+    encoded = match["armoured"] or match[0]
+    starts = [0, *(inner.start() for inner in regex.finditer(_INNER_START, encoded))]
+    readings = (encoded[start:] for start in starts if start == 0 or _may_reach(encoded, start))
+    return next(filter(None, (_decoded_kind(_decoded(reading)) for reading in readings)), None)
+
+
+def _may_reach(encoded: str, start: int) -> bool:
+    """Tell from its header alone whether a key at ``start`` can end with the run, so long runs take linear time."""
+    header, digits = _decoded(encoded[start : start + 8]), len(encoded) - start
+    return not (size := der_size(header)) or digits == 2 * size or 0 <= 3 * digits - 4 * size < 12
+
 
 def _wrapped_kind(match: "regex.Match") -> str | None:
     """Classify lines without armour. The last one may be the first word of whatever follows the encoded block."""
     if match["armoured"]:
         return None
     lines = match[0].split()
-    return _decoded_kind(*(from_base64("".join(block)) for block in (lines, lines[:-1]) if len(block) > 1))
+    return _decoded_kind(*(_decoded("".join(block)) for block in (lines, lines[:-1]) if len(block) > 1))
 
 
 _BY_STRUCTURE = (

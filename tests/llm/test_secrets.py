@@ -100,9 +100,20 @@ def test_keys_are_confirmed_in_every_encoding(encoding):
         assert confirmed(f"clé 😀 {encoded} fin") == [(kind, encoded)]
 
 
-def test_wrapped_lines_are_confirmed_without_armour():
-    lines = "\n".join(textwrap.wrap(b64(RSA), 76))
-    assert confirmed(f"key:\n{lines}\nthanks") == [("rsa_private_key", lines)]
+@pytest.mark.parametrize("indent", ["", "    ", "\t"])
+@pytest.mark.parametrize(("encoded", "width"), [(b64(RSA), 76), (RSA.hex(), 60)], ids=["base64", "hex"])
+def test_wrapped_lines_are_confirmed_without_armour(encoded, width, indent):
+    lines = f"\n{indent}".join(textwrap.wrap(encoded, width))
+    assert confirmed(f"key:\n{indent}{lines}\nthanks") == [("rsa_private_key", lines)]
+
+
+@pytest.mark.parametrize("encoding", ["base64", "url-safe", "hex", "base64 of pem"])
+def test_keys_are_confirmed_behind_a_prefix(encoding):
+    for kind, key in KEYS.items():
+        encoded = ENCODINGS[encoding](key)
+        assert confirmed(f"use sk_live_{encoded}.") == [(kind, f"sk_live_{encoded}")]
+        assert confirmed(f"https://example.org/MIME/v-30/{encoded}?x") == [(kind, f"org/MIME/v-30/{encoded}")]
+        assert confirmed(f"sk_live_{ENCODINGS[encoding](key[:-1])}") == []
 
 
 @pytest.mark.parametrize(
