@@ -13,12 +13,12 @@ from funnelbook.llm.near_duplicates import find_near_duplicates
 from funnelbook.llm.repeats import remove_repeats
 from funnelbook.llm.similar_vectors import find_similar_vectors
 from funnelbook.llm.spans import redactions, span_summary
-from funnelbook.llm.token_counts import count_and_edit
+from funnelbook.llm.token_counts import apply_edits, count_tokens
 from funnelbook.llm.token_files import read_token_files, write_token_files
 from funnelbook.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity
 from funnelbook.llm.whitening import whiten_embeddings
-from funnelbook.operators.joins import lookup
 
+PRIVATE_DETECTORS = (*secrets.SECRET_DETECTORS, *personal_data.PERSONAL_DETECTORS)
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 EMBEDDING_DIMENSIONS = 64
@@ -57,8 +57,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of each document, and how many there are once its secrets and personal data are redacted."""
     docs = read_table(spark, folder, "documents")
-    edits = store(redactions(docs, [*secrets.SECRET_DETECTORS, *personal_data.PERSONAL_DETECTORS]))
-    return count_and_edit(docs, lookup(edits)).selectExpr(
+    return apply_edits(store(count_tokens(docs)), redactions(docs, PRIVATE_DETECTORS)).selectExpr(
         "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_redacted", "n_edits", "n_chars_encoded"
     )
 

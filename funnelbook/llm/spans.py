@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.llm.corpus import doc_id, whole_text
+from funnelbook.llm.corpus import row_key, whole_text
 
 Span = tuple[str, int, int]
 
@@ -74,14 +74,29 @@ def placeholder(kind: str) -> str:
 
 
 def redactions(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Return the edits (``doc_id``, ``start``, ``end``, ``replacement``) that blank out what the detectors find."""
+    """Return the edits (``start``, ``end``, ``replacement``) that blank out what the detectors find.
+
+    They carry their row's :func:`row_key`, so a row without an id is edited too, and rows that share an id do not get
+    each other's edits. Repeated rows give equal edits; null and empty texts, and an empty table, give none.
+    """
 
     @F.arrow_udf(SPANS)
     def blanked(texts: pa.Array) -> pa.Array:
         found = detect(texts, detectors)
         return pa.array([[(placeholder(kind), *place) for kind, *place in spans] for spans in found], ARROW_SPANS)
 
-    return docs.select(doc_id(), F.inline(blanked(whole_text()))).withColumnRenamed("kind", "replacement")
+    return docs.select(*row_key(), F.inline(blanked(whole_text()))).withColumnRenamed("kind", "replacement")
+
+
+def redact(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """Blank out in ``text`` what the detectors find. All rows and columns stay, and a null text stays null."""
+
+    @F.arrow_udf("string")
+    def changed(texts: pa.Array) -> pa.Array:
+        edits = ([(start, end, placeholder(kind)) for kind, start, end in spans] for spans in detect(texts, detectors))
+        return pa.array([replace(text.as_py(), own) if own else None for text, own in zip(texts, edits)], pa.string())
+
+    return docs.withColumn("text", F.coalesce(changed(whole_text()), "text"))
 
 
 def span_summary(kinds: Sequence[str]) -> list[Column]:

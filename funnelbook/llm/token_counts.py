@@ -2,7 +2,7 @@
 
 A document is cut into *leaves*: runs of whole pre-tokens, whose token counts simply add up. A segment tree holds the
 characters and tokens under each node. An edit is located by descending the character sums; the leaves that it touches
-are encoded again, with the character on either side as context, and the sums on their paths to the root are updated.
+are encoded again, with a few characters of context, and the sums on their paths to the root are updated.
 """
 
 import os
@@ -15,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.llm.arrays import batch_slices, offsets_of, owners, ranges
-from funnelbook.llm.corpus import doc_id, whole_text
+from funnelbook.llm.arrays import batch_slices, flat_bytes, is_new, offsets_of, owners
+from funnelbook.llm.corpus import ROW_KEY, doc_id, row_key, store, whole_text
 from funnelbook.llm.spans import replace, without_overlaps
 from funnelbook.llm.tokenizer import Encoder, shared_encoder, split_pieces
 
-LEAF_PIECES = 16
+LEAF_CHARACTERS = 96
 
+_COUNTED_COLUMNS = ("doc_id", "text", "n_tokens", "tree")
 _COUNTED = "doc_id long, text string, n_tokens long, tree binary"
 _EDITED = f"{_COUNTED}, n_tokens_before long, n_edits long, n_chars_encoded long"
 
@@ -71,35 +72,47 @@ class SegmentTree:
         return self
 
 
-def measure_leaves(texts: pa.Array, encoder: Encoder, leaf_pieces: int) -> list[np.ndarray]:
-    """Return the (characters, tokens) of each text's leaves. The last leaf also takes the pieces that are left."""
+def _short_pieces(texts: pa.Array, encoder: Encoder, most_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """Like :func:`split_pieces`, but longer pieces are cut further at the tokenizer's own pre-token borders."""
     pieces, piece_offsets = split_pieces(texts)
+    data, cuts = flat_bytes(pieces)
+    text_offsets, long = cuts[piece_offsets], np.flatnonzero(np.diff(cuts) > most_bytes)
+    if inner := [cuts[piece] + border for piece in long for border in encoder.borders(pieces[piece].as_py())]:
+        cuts = np.sort(np.append(cuts, inner), kind="stable")
+        cuts = cuts[is_new(cuts)]
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, np.searchsorted(cuts, text_offsets)
+
+
+def measure_leaves(texts: pa.Array, encoder: Encoder, leaf_characters: int) -> list[np.ndarray]:
+    """Return the (characters, tokens) of each text's leaves. The last leaf also takes a short rest."""
+    pieces, piece_offsets = _short_pieces(texts, encoder, leaf_characters // 2)
     sizes = [pc.utf8_length(pieces), pc.list_value_length(encoder.recall(pieces))]
-    before = np.stack([offsets_of(size.to_numpy()) for size in sizes], axis=1)
-    counts = np.maximum(np.diff(piece_offsets) // leaf_pieces, 1)
-    offsets = offsets_of(counts)
-    cuts = piece_offsets[owners(offsets)] + leaf_pieces * ranges(np.zeros_like(counts), counts)
+    before, text_of = np.stack([offsets_of(size.to_numpy()) for size in sizes], axis=1), owners(piece_offsets)
+    text_starts = before[piece_offsets, 0]
+    last_leaf = np.maximum((np.diff(text_starts) + leaf_characters // 2) // leaf_characters - 1, 0)
+    leaf = np.minimum((before[:-1, 0] - text_starts[text_of]) // leaf_characters, last_leaf[text_of])
+    cuts = np.flatnonzero(is_new(text_of) | is_new(leaf))
     leaves = np.diff(before[np.append(cuts, len(pieces))], axis=0)
-    return [leaves[start:stop] for start, stop in pairwise(offsets.tolist())]
+    return [leaves[start:stop] for start, stop in pairwise(np.searchsorted(cuts, piece_offsets).tolist())]
 
 
-def count_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_pieces: int) -> pa.RecordBatch:
+def count_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_characters: int) -> pa.RecordBatch:
     """Add ``n_tokens`` and ``tree`` to the documents of a batch."""
-    trees = [SegmentTree.over(leaves) for leaves in measure_leaves(batch["text"], encoder, leaf_pieces)]
+    trees = [SegmentTree.over(leaves) for leaves in measure_leaves(batch["text"], encoder, leaf_characters)]
     batch = batch.append_column("n_tokens", pa.array([tree.tokens for tree in trees], pa.int64()))
     return batch.append_column("tree", pa.array([tree.sums.tobytes() for tree in trees], pa.binary()))
 
 
-def _touched_regions(text: str, tree: SegmentTree, edits: list[tuple]) -> Iterator[tuple[int, int, str]]:
+def _touched_regions(text: str, tree: SegmentTree, edits: list[tuple], context: int) -> Iterator[tuple[int, int, str]]:
     """Yield each range of leaves that the edits touch, with its new text.
 
-    Whether pre-tokens part at a place depends on the characters on its two sides. A region takes in one unchanged
-    character beyond each edit, so the cuts at its ends stay valid.
+    A region takes in ``context`` unchanged characters beyond each edit, so the cuts at its ends stay valid.
     """
     regions = []
     for edit in edits:
-        first, start, _ = tree.locate(max(edit[0] - 1, 0))
-        last, _, end = tree.locate(max(min(edit[1], len(text) - 1), 0))
+        first, start, _ = tree.locate(max(edit[0] - context, 0))
+        last, _, end = tree.locate(max(min(edit[1] + context, len(text)) - 1, 0))
         if not regions or first >= regions[-1]["stop"]:
             regions.append({"first": first, "start": start, "edits": []})
         regions[-1] |= {"stop": last + 1, "end": end}
@@ -113,16 +126,16 @@ def _valid_edits(edits: list[dict], length: int) -> list[tuple[int, int, str]]:
     return without_overlaps({(at, min(max(edit["end"], at), length), edit["new"]) for at, edit in zip(starts, edits)})
 
 
-def edit_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_pieces: int) -> pa.RecordBatch:
+def edit_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_characters: int) -> pa.RecordBatch:
     """Apply the column ``edits`` to the counted documents of a batch, encoding all touched regions in one go."""
     is_edited = pc.greater(pc.list_value_length(batch["edits"]), 0).fill_null(False)
     rows, regions = batch.filter(is_edited).to_pylist(), []
     for row in rows:
         edits = _valid_edits(row["edits"], len(row["text"]))
         tree = SegmentTree(np.frombuffer(row["tree"], "<i4").reshape(-1, 2).copy())
-        regions += [(row, *region) for region in _touched_regions(row["text"], tree, edits)]
+        regions += [(row, *region) for region in _touched_regions(row["text"], tree, edits, encoder.context)]
         row |= {"text": replace(row["text"], edits), "tree": tree, "n_edits": len(edits), "n_chars_encoded": 0}
-    measured = measure_leaves(pa.array([region[-1] for region in regions], pa.string()), encoder, leaf_pieces)
+    measured = measure_leaves(pa.array([region[-1] for region in regions], pa.string()), encoder, leaf_characters)
     for (row, first, stop, text), leaves in reversed(list(zip(regions, measured))):
         row |= {"tree": row["tree"].splice(first, stop, leaves), "n_chars_encoded": row["n_chars_encoded"] + len(text)}
     for row in rows:
@@ -132,13 +145,13 @@ def edit_batch(batch: pa.RecordBatch, encoder: Encoder, leaf_pieces: int) -> pa.
         return pc.replace_with_mask(column, is_edited, pa.array([row[name] for row in rows], column.type))
 
     zeros = pa.array(np.zeros(len(batch), np.int64))
-    columns = {name: updated(name, batch[name]) for name in ("doc_id", "text", "n_tokens", "tree")}
+    columns = {name: updated(name, batch[name]) for name in _COUNTED_COLUMNS}
     work = {name: updated(name, zeros) for name in ("n_edits", "n_chars_encoded")}
     return pa.record_batch({**columns, "n_tokens_before": batch["n_tokens"], **work})
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_pieces: int = LEAF_PIECES
+    docs: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_characters: int = LEAF_CHARACTERS
 ) -> DataFrame:
     """Return ``doc_id``, ``text``, ``n_tokens`` and the segment ``tree`` for every row; a null text is empty.
 
@@ -147,46 +160,40 @@ def count_tokens(
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (count_batch(batch, encoder(), leaf_pieces) for batch in batch_slices(batches))
+        return (count_batch(batch, encoder(), leaf_characters) for batch in batch_slices(batches))
 
     return docs.select(doc_id(), whole_text()).mapInArrow(count, _COUNTED)
 
 
-def _with_edits(rows: DataFrame, edits: DataFrame) -> DataFrame:
+def _edits_by_row(edits: DataFrame, keys: list[str]) -> DataFrame:
     places = [F.col(name).cast("long").alias(name) for name in ("start", "end")]
     listed = F.collect_set(F.struct(*places, whole_text("replacement").alias("new"))).alias("edits")
-    return rows.join(edits.dropna(subset=["doc_id", "start", "end"]).groupBy(doc_id()).agg(listed), "doc_id", "left")
+    return store(edits.dropna(subset=[*keys, "start", "end"]).groupBy(*keys).agg(listed))
 
 
 def apply_edits(
-    counted: DataFrame, edits: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_pieces: int = LEAF_PIECES
+    counted: DataFrame,
+    edits: DataFrame,
+    tokenizer: str | os.PathLike | None = None,
+    leaf_characters: int = LEAF_CHARACTERS,
 ) -> DataFrame:
     """Edit counted documents and update their counts and trees, so that the result can be edited again.
 
-    It also has ``n_tokens_before``, ``n_edits`` and ``n_chars_encoded``. An edit applies to every row with its id.
+    It also has ``n_tokens_before``, ``n_edits`` and ``n_chars_encoded``. Every row comes back, edited or not.
 
     Args:
         counted: A result of :func:`count_tokens` or of this function, made with the same tokenizer.
-        edits: ``doc_id``, ``start``, ``end`` (code points of the text before any edit) and ``replacement``. Those
-            without an id or a position are ignored, a null replacement deletes, and positions are clipped to the
-            text. Equal edits count once, and overlapping ones become one with the replacement of the first.
+        edits: ``start``, ``end`` (code points of the text before any edit), ``replacement``, and the rows to edit: a
+            ``doc_id`` for all rows with that id, or else the :data:`ROW_KEY` of one id and text, as
+            :func:`funnelbook.llm.spans.redactions` gives it. Edits without an address or a position are ignored, a
+            null replacement deletes, and positions are clipped to the text. Equal edits count once, and overlapping
+            ones become one with the replacement of the first.
     """
     encoder = shared_encoder(counted.sparkSession, tokenizer)
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (edit_batch(batch, encoder(), leaf_pieces) for batch in batch_slices(batches))
+        return (edit_batch(batch, encoder(), leaf_characters) for batch in batch_slices(batches))
 
-    return _with_edits(counted.select("doc_id", "text", "n_tokens", "tree"), edits).mapInArrow(edit, _EDITED)
-
-
-def count_and_edit(
-    docs: DataFrame, edits: DataFrame, tokenizer: str | os.PathLike | None = None, leaf_pieces: int = LEAF_PIECES
-) -> DataFrame:
-    """Do :func:`count_tokens` and :func:`apply_edits` in one step, which takes one Python worker and not two."""
-    encoder = shared_encoder(docs.sparkSession, tokenizer)
-
-    def count_then_edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
-            yield edit_batch(count_batch(batch, encoder(), leaf_pieces), encoder(), leaf_pieces)
-
-    return _with_edits(docs.select(doc_id(), whole_text()), edits).mapInArrow(count_then_edit, _EDITED)
+    keys = ["doc_id"] if "doc_id" in edits.columns else ROW_KEY
+    rows = counted.select(*_COUNTED_COLUMNS, *row_key()).join(_edits_by_row(edits, keys), keys, "left")
+    return rows.select(*_COUNTED_COLUMNS, "edits").mapInArrow(edit, _EDITED)

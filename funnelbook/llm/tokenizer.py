@@ -6,6 +6,7 @@ before need not be encoded again.
 """
 
 import os
+import re
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
@@ -22,6 +23,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 _BYTES_PER_CALL = 8 * 1024
+_CONTRACTION_CONTEXT = len("x'll")
 _PROBE = "It's  one test,\n\n of 12 cuts:\u00a0 déjà vu \n"
 
 
@@ -59,6 +61,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
+        # Whether pre-tokens part at a place depends on so many characters to either side.
+        self.context = _CONTRACTION_CONTEXT + max(map(len, added), default=0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, token_id in vocabulary.items():
@@ -74,6 +79,21 @@ class Encoder:
         ids, offsets = flat(self.recall(pieces))
         return ids, offsets[piece_offsets]
 
+    def borders(self, text: str) -> list[int]:
+        """Return the byte offsets at which the tokenizer ends a pre-token, except after white space.
+
+        A run of white space is split by what follows it, so it would be encoded differently at the end of a piece.
+        """
+        borders, offset = [], 0
+        for number, stretch in enumerate(re.split(f"({self._added})", text)):
+            is_added = number % 2
+            found = [(stretch, (0, None))] if is_added else self._tokenizer.pre_tokenizer.pre_tokenize_str(stretch)
+            for pre_token in (stretch[start:end] for _, (start, end) in found):
+                offset += len(pre_token.encode())
+                if not pre_token[-1].isspace():
+                    borders.append(offset)
+        return borders
+
     def recall(self, pieces: pa.Array) -> pa.ListArray:
         """Return the ids of many pieces, encoding only those that are new."""
         while self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:

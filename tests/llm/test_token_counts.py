@@ -1,6 +1,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,24 +12,25 @@ from funnelbook.llm.spans import detect, placeholder, replace
 from funnelbook.llm.token_counts import apply_edits, count_batch, count_tokens, edit_batch
 from tests.llm.support import documents, prose
 from tests.llm.test_token_files import ENCODER, FRAGMENTS, plain_ids
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, " a", " word", " x y z"]), max_size=25).map("".join)
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, " a", " word", " x y z", "'", "l", "re", "<|endoftext|", "|>"]), max_size=60).map("".join)
+EDIT_FIELDS = {"start": pa.int64(), "end": pa.int64(), "new": pa.string()}
 EDITS = st.builds(
     lambda start, length, new: {"start": start, "end": start + length, "new": new[:9]},
-    st.integers(-1, 60),
+    st.integers(-1, 120),
     st.integers(-1, 8),
     TEXTS,
 )
 
 
 @settings(deadline=None, max_examples=400)
-@given(TEXTS, st.lists(st.lists(EDITS, max_size=4), max_size=4), st.integers(1, 3))
-def test_any_series_of_edits_keeps_the_tree_equal_to_a_recount(text, series, leaf_pieces):
-    batch = count_batch(pa.record_batch({"doc_id": [1], "text": [text]}), ENCODER, leaf_pieces)
-    kind = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "new": pa.string()}))
+@given(TEXTS, st.lists(st.lists(EDITS, max_size=4), max_size=4), st.integers(1, 12))
+def test_any_series_of_edits_keeps_the_tree_equal_to_a_recount(text, series, leaf_characters):
+    batch = count_batch(pa.record_batch({"doc_id": [1], "text": [text]}), ENCODER, leaf_characters)
+    kind = pa.list_(pa.struct(EDIT_FIELDS))
     for edits in [[], *series]:
-        batch = edit_batch(batch.append_column("edits", pa.array([edits], kind)), ENCODER, leaf_pieces)
+        batch = edit_batch(batch.append_column("edits", pa.array([edits], kind)), ENCODER, leaf_characters)
         [row] = batch.to_pylist()
         sums = np.frombuffer(row["tree"], "<i4").reshape(-1, 2)
         assert sums[1].tolist() == [len(row["text"]), len(plain_ids(row["text"]))] and sums[1, 1] == row["n_tokens"]
@@ -48,6 +50,40 @@ def test_odd_rows_and_edits(spark, as_if_large):
     assert apply_edits(count_tokens(documents(spark, [])), edits).collect() == []
 
 
+def test_every_small_edit_around_contractions_and_added_tokens():
+    text, kind = "a'll!'ll1'rex \n\t'l<|endoftext|'s<|endoftext|>'ll中，" * 2, pa.list_(pa.struct(EDIT_FIELDS))
+    edits = [[(at, at + cut, new)] for at in range(len(text)) for cut in (0, 1) for new in ["", *"'l >!"]]
+    counted = count_batch(pa.record_batch({"doc_id": [1] * len(edits), "text": [text] * len(edits)}), ENCODER, 1)
+    edited = edit_batch(counted.append_column("edits", pa.array(edits, kind)), ENCODER, 1).to_pydict()
+    assert edited["n_tokens"] == [len(plain_ids(text)) for text in edited["text"]]
+
+
+@pytest.mark.parametrize("unit", ["春天来了，花开了。", "12\tcell\t", "สวัสดีครับ", "a/b-c;"])
+def test_one_edit_of_a_stored_tree_encodes_a_few_leaves_in_any_script(spark, tmp_path, unit):
+    text = unit * 7_000
+    counted = count_tokens(documents(spark, [(1, text)]))
+    for at in (20_000, 383):
+        counted.write.parquet(str(tmp_path / str(at)))
+        edits = spark.createDataFrame([(1, at, at + 1, "x")], "doc_id long, start int, end int, replacement string")
+        counted = apply_edits(spark.read.parquet(str(tmp_path / str(at))), edits)
+        text = f"{text[:at]}x{text[at + 1 :]}"
+        [(n_tokens, n_chars_encoded)] = rows_of(counted, "n_tokens", "n_chars_encoded")
+        assert n_tokens == len(plain_ids(text)) and n_chars_encoded < 400
+
+
+def test_each_row_is_redacted_by_its_own_text_whatever_its_id(spark, tmp_path):
+    # The address is made up for the test.
+    address = "someone.long.winded@example.org"
+    rows = [(None, address), (1, f"mail {address}"), (1, "nothing to hide in this one"), (2, None), (3, "")]
+    rows += [(4, f"{address} twice")] * 2
+    for name, given in {"odd": rows, "empty": []}.items():
+        documents(spark, given).write.parquet(str(tmp_path / name / "documents.parquet"))
+        versions = [(doc_id, text or "", (text or "").replace(address, "[EMAIL]")) for doc_id, text in given]
+        expected = [(doc_id, *(len(plain_ids(text)) for text in texts)) for doc_id, *texts in versions]
+        found = token_counts(spark, str(tmp_path / name))
+        assert_same_rows(rows_of(found, "doc_id", "n_tokens", "n_tokens_redacted"), expected)
+
+
 def test_the_sample_corpus(spark, data_dir):
     table, expected = pq.read_table(data_dir / "sf0.001/documents.parquet"), []
     all_spans = detect(table["text"].combine_chunks(), [*SECRET_DETECTORS, *PERSONAL_DETECTORS])
