@@ -6,21 +6,25 @@ empty, ids may be null or repeat, and an empty table passes through every stage
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelbook.llm.corpus import read_table, store
+from funnelbook.llm.corpus import read_table, store_only_result
 from funnelbook.llm.decontamination import drop_leaks
 from funnelbook.llm.mixing import mix_sources
 from funnelbook.llm.near_duplicates import drop_near_duplicates
-from funnelbook.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, toxicity_model
+from funnelbook.llm.queries import MIX_BUDGET, PRIVATE_DETECTORS, SOURCE_WEIGHTS, toxicity_model
+from funnelbook.llm.spans import redact
 from funnelbook.llm.token_files import read_token_files, write_token_files
 from funnelbook.llm.toxicity import drop_toxic
 from funnelbook.session import build_session
 
 # Where the token files go. Without this setting they get a new folder under spark.checkpoint.dir.
 TOKEN_FOLDER_SETTING = "spark.funnelbook.tokenFolder"
+# Set this to 'true' to blank out secrets and personal data in the token files. By default texts are written unchanged.
+REDACT_SETTING = "spark.funnelbook.redact"
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +49,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def as_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token files, and return their index as read back, with the ``folder`` that holds them."""
+    if spark.conf.get(REDACT_SETTING, "false").lower() == "true":
+        docs = redact(docs, PRIVATE_DETECTORS)
     folder = write_token_files(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
     return read_token_files(spark, folder, with_ids=False).withColumn("folder", F.lit(folder))
 
@@ -62,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, and return the index of the token files."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -71,8 +77,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
     parser.add_argument("source", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("--redact", action="store_true", help="blank out secrets and personal data")
     arguments = parser.parse_args()
-    spark = build_session("corpus pipeline", {TOKEN_FOLDER_SETTING: arguments.output})
+    settings = {TOKEN_FOLDER_SETTING: arguments.output, REDACT_SETTING: str(arguments.redact)}
+    spark = build_session("corpus pipeline", settings)
     run(spark, arguments.source).agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 

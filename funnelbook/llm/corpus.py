@@ -1,13 +1,14 @@
 """Reads corpus tables, tells their rows apart, and stores the steps in between."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.session import default_settings
 from funnelbook.sources import files
-from funnelbook.sources.workspace import materialize
+from funnelbook.sources.workspace import materialize, without_steps
 
 # A stored step never needs its shuffle again, and text shrinks by a third more than with the default codec.
 STEP_SETTINGS = {
@@ -29,6 +30,12 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`store` for what ``build`` returns; the steps that it has stored on the way are then removed."""
+    with default_settings(spark, STEP_SETTINGS):
+        return without_steps(build)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows by key over all shuffle partitions, for steps whose work is much larger than their input."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

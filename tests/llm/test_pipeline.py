@@ -1,15 +1,17 @@
-"""The corpus pipeline from end to end. The insult and the benchmark item are made up for the test."""
+"""The corpus pipeline from end to end. The insult, the benchmark item and the private data are made up for the test."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from funnelbook.llm.token_files import read_token_files
+from funnelbook.sources.workspace import shared_folder
 from tests.llm.support import documents, edited, prose
 from tests.llm.test_token_files import plain_ids
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 ITEM = prose("item", 30)
 
@@ -48,5 +50,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert len(index) == mixed.total()
 
 
+def test_redacted_tokens_hold_nothing_private_and_only_the_stages_results_stay(spark, tmp_path):
+    rows = [(1, "write to nobody@example.org, password: opensesame1"), (2, None), (3, "all is calm")]
+    folder = write_corpus(spark, tmp_path, rows, {})
+    with settings(spark, {corpus_pipeline.REDACT_SETTING: "true"}):
+        steps = set(Path(shared_folder(spark)).glob("*/step-*"))
+        index = corpus_pipeline.run(spark, folder).collect()
+    written = {row.doc_id: row.ids[:-1] for row in read_token_files(spark, index[0].folder).collect()}
+    assert [written[1], written[3]] == [plain_ids("write to [EMAIL], [ASSIGN]"), plain_ids("all is calm")]
+    assert len(set(Path(shared_folder(spark)).glob("*/step-*")) - steps) == len(corpus_pipeline.STAGES)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {})).collect() == []
