@@ -194,7 +194,11 @@ def _evidence(texts: DataFrame, exposed: DataFrame, policy: Policy) -> _Evidence
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Return each ``entity`` and ``term`` that reveals it, with the ``entity_bits`` and the ``disclosed_bits``."""
+    """Return each ``entity`` and ``term`` that reveals it, with the ``entity_bits`` and the ``disclosed_bits``.
+
+    Every row counts towards the probabilities, a null or empty text as one without terms, but copies of a text are one
+    witness. Ids and other columns play no role, and a table without entities, or without rows, gives no rows.
+    """
     texts = docs.select(doc_id(), whole_text())
     evidence = _evidence(texts, _exposed(texts, policy), policy)
     return evidence.entities.select("profile", "entity").join(evidence.revealing, "profile").drop("profile")

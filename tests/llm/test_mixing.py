@@ -44,6 +44,19 @@ def test_the_sample_corpus(spark, data_dir):
     assert not re.search("Python|Arrow|Pandas|Sort|hashpartitioning", physical_plan(mix))
 
 
+def test_the_choice_equals_sorting_by_hash_and_taking_a_running_sum(spark):
+    rows = [(number, prose(number, 1 + number % 40), "abc"[number % 3]) for number in range(900)]
+    docs = documents(spark, [*rows, (900, "long " * 300_000, "d")])
+    position = dict(rows_of(docs.selectExpr("doc_id", "shiftrightunsigned(xxhash64(0, doc_id, text), 1)")))
+    plan = plan_mix(docs, {"a": 3, "b": 1, "c": 2, "d": 100}, [0.6, 1.2]).collect()
+    before = Counter()
+    for row in sorted(plan, key=lambda row: position[row.doc_id]):
+        passes, rest = divmod(row.target, row.source_size)
+        assert row.copies == passes + (before[row.budget, row.source] + row.size / 2 < rest)
+        before[row.budget, row.source] += row.size
+    assert {row.copies for row in plan} == {0, 1, 2} and before[0.6, "d"] == 300_000
+
+
 def test_odd_rows_and_reruns(spark, as_if_large):
     sources = [None, "", "Z", "a", "￿", "😀", "a", "a"]
     rows = [(number, prose(number, 5 + number % 9), sources[number % 8]) for number in range(200)]

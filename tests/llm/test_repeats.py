@@ -99,5 +99,13 @@ def test_groups_reach_across_pieces_and_nest(spark):
     )
 
 
+def test_maximal_repeats_of_odd_rows(spark):
+    long = prose("long", 40_000)
+    docs = documents(spark, [(None, long), (1, f"x {long}"), (2, None), (3, ""), (4, "short"), (4, "short")])
+    size = len(long.encode())
+    assert rows_of(maximal_repeats(docs), "doc_id", "start", "length") == [(None, 0, size), (1, 2, size)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert maximal_repeats(documents(spark, [])).collect() == []
