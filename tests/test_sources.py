@@ -14,7 +14,7 @@ from funnelbook.operators.joins import within_id_ranges
 from funnelbook.operators.merging import KeyedTable, TotalsTable, VersionTable
 from funnelbook.sources import files
 from funnelbook.sources.tables import StoredTable
-from funnelbook.sources.workspace import materialize, shared_folder
+from funnelbook.sources.workspace import materialize, shared_folder, without_steps
 from tests.support import Interrupted, assert_same_rows, interrupted_at_write, rows_of
 
 KEY_AND_VALUE = "k long, v long"
@@ -174,3 +174,14 @@ def test_totals_count_a_batch_once_and_write_only_its_keys(spark, tmp_path):
         table.add("second", spark.createDataFrame([(None, 5)], KEY_AND_VALUE))
     assert rows_of(table.stored.read("second")) == [(None, 6)]
     assert rows_of(table.read()) == [(None, 6), (1, 2), (2, None)]
+
+
+def test_releasing_steps_removes_only_those_made_on_the_way(spark):
+    earlier, made = materialize(spark.range(3)), []
+
+    def build():
+        made.extend((step := materialize(earlier.where("id > 0"))).inputFiles())
+        return step
+
+    assert without_steps(build).count() == 2 and earlier.count() == 3
+    assert made and not any(files.exists(spark, path) for path in made)
