@@ -109,11 +109,14 @@ def within_id_ranges(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.where(" OR ".join(f"`{key}` >= {low} AND `{key}` <= {high}" for low, high in ranges) or "false")
 
 
-def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """Drop the rows of ``table`` whose id the batch does not hold, if its ids are few enough to broadcast.
 
     This spares a small delivery the shuffle of a large table. For a large delivery the table is returned whole.
+
+    Args:
+        size: The rows of the batch, if they have been counted already.
     """
-    if batch.count() * _BYTES_PER_KEY > _broadcast_threshold(batch):
+    if (batch.count() if size is None else size) * _BYTES_PER_KEY > _broadcast_threshold(batch):
         return table
     return table.join(F.broadcast(batch.select(key)), key, "left_semi")

@@ -80,7 +80,7 @@ class VersionTable(KeyedTable):
     The id, an integer, is the only key. Versions compare by the other columns in turn, null being lowest.
     """
 
-    def changes(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: DataFrame, size: int | None = None) -> DataFrame:
         """Return the ids for which ``batch`` holds a later version, with the ``old`` and the ``new`` one as structs."""
         (key,) = self.keys
         version = F.struct(*self.values)
@@ -88,7 +88,7 @@ class VersionTable(KeyedTable):
         both = batch.where(F.isnotnull(key)).select(key, no_version.alias("old"), version.alias("new"))
         if self.stored.live_writes:
             # Stored versions only ever rise, so the greatest in any part is the current one.
-            known = narrow_to_batch(within_id_ranges(self.stored.read(), batch, key), batch, key)
+            known = narrow_to_batch(within_id_ranges(self.stored.read(), batch, key), batch, key, size)
             both = stack(both, known.select(key, version.alias("old")))
         compared = both.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
         return compared.where("new IS NOT NULL AND (old IS NULL OR new > old)")
@@ -97,10 +97,10 @@ class VersionTable(KeyedTable):
         """Store the result of :meth:`changes`."""
         self.upsert(batch_name, changes.select(*self.keys, "new.*"))
 
-    def merge(self, batch_name: str, batch: DataFrame) -> None:
-        """Store the versions of ``batch`` that are later than the stored ones."""
+    def merge(self, batch_name: str, batch: DataFrame, size: int | None = None) -> None:
+        """Store the versions of ``batch`` that are later than the stored ones. Its ``size`` spares a count."""
         if not self.has(batch_name):
-            self.apply(batch_name, self.changes(batch))
+            self.apply(batch_name, self.changes(batch, size))
 
 
 class TotalsTable(KeyedTable):

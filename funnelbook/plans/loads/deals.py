@@ -15,7 +15,7 @@ from funnelbook.sources.workspace import output_folder
 
 def _set_aside(table: StoredTable, batch: Delivery) -> None:
     """Add the batch's rows without an id, less those that an earlier batch with other borders has already brought."""
-    if not table.has(batch.name):
+    if not table.has(batch.name) and (batch.summary.without_id or not table.live_writes):
         rows = batch.rows.where("deal_id IS NULL")
         table.put(batch.name, rows.exceptAll(table.read().where(batch.in_span)) if table.live_writes else rows)
 
@@ -39,10 +39,11 @@ def deal_extract_upsert(
     set_aside = StoredTable(spark, files.join(folder, "rows_without_id"), raw.withColumn(SOURCE_FILE, F.lit("")).schema)
 
     extract = F.when(F.col("extract_kind") == FULL, FULL).otherwise(INCREMENTAL)
-    for batch in deliveries(raw, extract, "extracted_at", period, log=files.join(folder, "loaded_files", "raw_deals")):
+    log, without_id = files.join(folder, "loaded_files", "raw_deals"), F.count_if(F.isnull("deal_id"))
+    for batch in deliveries(raw, extract, "extracted_at", period, log, also=[without_id.alias("without_id")]):
         if not current.has(batch.name):
             _set_aside(set_aside, batch)
-            current.merge(batch.name, batch.rows)
+            current.merge(batch.name, batch.rows, batch.summary.size)
 
     columns = [name for name in raw.columns if name not in ("is_archived", "extract_kind")]
     return current.read().where(~is_archived()).select(*columns)

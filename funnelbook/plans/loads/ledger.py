@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,67 +12,93 @@ from funnelbook.operators.joins import narrow_to_batch
 from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
 from funnelbook.plans.ledger.lines import DIGEST, identified
-from funnelbook.session import default_settings
 from funnelbook.sources import files
-from funnelbook.sources.deliveries import deliveries
+from funnelbook.sources.deliveries import Delivery, deliveries
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.schemas import SCHEMAS, conform
-from funnelbook.sources.tables import WRITE, StoredTable
-from funnelbook.sources.workspace import cached, output_folder
+from funnelbook.sources.tables import StoredTable
+from funnelbook.sources.workspace import output_folder
 
-# Each task writes a file for each month that it holds, so a small batch should not be spread over many tasks.
-_FULL_TASKS = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+# Each task writes a file for each month that it holds, so a batch up to this size is dealt to the tasks by month.
+# A larger one goes by digest, which is even and also suits the join with the stored lines.
+_ROWS_PER_TASK = 1_000_000
 
 
-class LineTable(StoredTable):
-    """Ledger lines, each stored once, split by accounting month."""
+def months_of_batch() -> Column:
+    """The aggregate ``months``: the accounting months of a batch. Only its distinct ones are turned into labels."""
+    return F.transform(F.collect_set(month_start("gl_date")), lambda month: month_label(month)).alias("months")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        super().__init__(spark, path, schema, partition_by=["gl_month"])
 
-    def add_new(self, batch_name: str, batch: DataFrame) -> None:
-        """Store the first delivery of each :func:`identified` line that the table does not hold yet.
+class LineTable:
+    """Ledger lines, each stored once, split by accounting month.
 
-        A line that it holds with a later ``loaded_at`` gets the earlier one. Whole rows are shuffled once, by digest.
-        """
-        if self.has(batch_name):
-            return
-        lines = top_per_group(batch, DIGEST, ["loaded_at"], 1)
-        if not self.live_writes:
-            self._put_by_date(batch_name, lines)
-            return
-        stamps = batch.groupBy(*DIGEST, "gl_month").agg(F.min("loaded_at").alias("delivered_at"))
-        with cached(stamps), cached(self._known(stamps)) as known:
-            self._restamp(known.where("delivered_at < loaded_at"))
-            self._put_by_date(batch_name, lines.join(known, list(DIGEST), "left_anti"))
+    A line is written with the time of the first delivery that the table saw. If an earlier one lands afterwards, only
+    its digest and time go to the small table ``earlier_stamps`` beside it, which :meth:`read` applies.
+
+    Args:
+        schema: That of the :func:`identified` lines, which only a writer has to give.
+    """
 
-    def _put_by_date(self, name: str, lines: DataFrame) -> None:
-        """Write a part whose files are in order of date, so that readers can skip by it."""
-        with default_settings(lines.sparkSession, _FULL_TASKS):
-            self.put(name, lines.select(*self.schema.names).sortWithinPartitions("gl_month", "gl_date"))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+        self.lines = StoredTable(spark, path, schema, partition_by=["gl_month"])
+        self.stamps = StoredTable(spark, f"{path}_earlier_stamps")
 
-    def _known(self, stamps: DataFrame) -> DataFrame:
-        """Return the stored lines that a batch brings again, with their write and the batch's ``delivered_at``.
+    def read(self) -> DataFrame:
+        """Return each line with the time of its earliest delivery."""
+        lines = self.lines.read()
+        if not self.stamps.live_writes:
+            return lines
+        earliest = self.stamps.read().groupBy(*DIGEST).agg(F.min("loaded_at").alias("earlier"))
+        restamped = lines.join(earliest, list(DIGEST), "left").withColumn("loaded_at", F.least("loaded_at", "earlier"))
+        return restamped.select(*lines.columns)
 
-        Copies of a line share its month, so only the digests of the batch's own months are read.
+    def add_new(self, name: str, batch: DataFrame, summary: Row | None = None) -> None:
+        """Store each :func:`identified` line that the table does not hold yet, hashing and shuffling the batch once.
+
+        Args:
+            summary: The batch's ``size`` and :func:`months_of_batch`, if they are known already.
+        """
+        if self.lines.has(name):
+            return
+        summary = summary or batch.agg(F.count("*").alias("size"), months_of_batch()).first()
+        if summary.size <= _ROWS_PER_TASK:
+            content = batch.repartition("gl_month").groupBy(*batch.drop("loaded_at").columns)
+            lines = content.agg(F.min("loaded_at").alias("loaded_at"))
+        else:
+            lines = top_per_group(batch, DIGEST, ["loaded_at"], 1)
+        if self.lines.live_writes:
+            lines = lines.join(self._possible_copies(batch, summary), list(DIGEST), "left_anti")
+        # The files are in order of date, so that readers can skip by it.
+        self.lines.put(name, lines.select(*batch.columns).sortWithinPartitions("gl_month", "gl_date"))
+
+    def add_earlier_stamps(self, name: str, batch: DataFrame, summary: Row) -> None:
+        """Note the stored lines that a batch delivered earlier, given the ``summary`` of its :class:`Delivery`.
+
+        As a rule all that is stored came before the batch's first row, and then the batch is not read.
         """
-        touched = [month for (month,) in stamps.select("gl_month").distinct().collect()]
-        is_touched = F.col("gl_month").isin(touched) | (F.isnull("gl_month") & F.lit(None in touched))
-        stored = self.scan(self.live_writes).where(is_touched).select(*DIGEST, "loaded_at", WRITE)
-        return narrow_to_batch(stored, stamps, DIGEST[0]).join(stamps.drop("gl_month"), list(DIGEST))
+        if self.lines.has(name) or self.stamps.has(name) or not self.lines.live_writes:
+            return
+        came_later = F.col("loaded_at") > F.lit(summary.first).cast("timestamp_ntz")
+        if self._in_months(summary).where(came_later).count():
+            stored = self._possible_copies(batch, summary).where(came_later).selectExpr(*DIGEST, "loaded_at AS stored")
+            earlier = batch.join(stored, list(DIGEST)).where("loaded_at < stored")
+            self.stamps.put(name, earlier.groupBy(*DIGEST).agg(F.min("loaded_at").alias("loaded_at")))
+
+    def _in_months(self, summary: Row) -> DataFrame:
+        return self.lines.read().where(F.isnull("gl_month") | F.col("gl_month").isin(summary.months))
 
-    def _restamp(self, earlier: DataFrame) -> None:
-        """Replace the parts that hold lines whose first delivery has landed only now."""
-        stale = {folder for (folder,) in earlier.select(F.concat(F.lit(f"{WRITE}="), WRITE)).distinct().collect()}
-        for write in (write for write in self.live_writes if write.folder in stale):
-            part = self.read(write.name).join(earlier.select(*DIGEST, "delivered_at"), list(DIGEST), "left")
-            self._put_by_date(write.name, part.withColumn("loaded_at", F.least("loaded_at", "delivered_at")))
+    def _possible_copies(self, batch: DataFrame, summary: Row) -> DataFrame:
+        """Copies share month and line id, so a small batch leaves few stored lines to shuffle."""
+        stored, arriving = (rows.withColumn("id", F.xxhash64("line_id")) for rows in (self._in_months(summary), batch))
+        return narrow_to_batch(stored, arriving, "id", summary.size)
 
 
-def load_batch(table: LineTable, batch_name: str, rows: DataFrame) -> None:
+def load_batch(table: LineTable, batch: Delivery) -> None:
     """Check one batch of delivered rows against the declared schema and add its new lines, with all columns."""
     columns = SCHEMAS["ledger"].names
-    table.add_new(batch_name, identified(conform(rows, "ledger", columns), columns))
+    lines = identified(conform(batch.rows, "ledger", columns), columns)
+    table.add_earlier_stamps(batch.name, lines, batch.summary)
+    table.add_new(batch.name, lines, batch.summary)
 
 
 def ledger_incremental_load(
@@ -89,8 +115,9 @@ def ledger_incremental_load(
     ledger = open_inputs(spark, source).read("ledger")
     folder = output_folder(spark, output, "ledger")
     table = LineTable(spark, files.join(folder, "ledger_lines"), identified(ledger, ledger.columns).schema)
-    for batch in deliveries(ledger, F.lit("load"), "loaded_at", period, files.join(folder, "loaded_files", "ledger")):
-        load_batch(table, batch.name, batch.rows)
+    log = files.join(folder, "loaded_files", "ledger")
+    for batch in deliveries(ledger, F.lit("load"), "loaded_at", period, log, also=[months_of_batch()]):
+        load_batch(table, batch)
     return (
         table.read()
         .groupBy("gl_month")

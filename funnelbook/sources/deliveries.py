@@ -5,15 +5,13 @@ import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from funnelbook.sources.tables import StoredTable
+from funnelbook.sources.file_log import VERSION, FileLog, new_files, source_file, version_of
 
 SOURCE_FILE = "source_file"
+FILES_PER_PASS = 10_000
 
 
 class Delivery(NamedTuple):
@@ -21,33 +19,46 @@ class Delivery(NamedTuple):
 
     The name is the same in every run that finds the same rows in the same files, so a load that was stopped can skip
     the batches that it had finished. ``in_span`` holds for any row delivered between the batch's first and last.
+    ``summary`` has the batch's ``size``, its ``first`` and ``last`` time as text, and what else was asked for.
     """
 
     name: str
     rows: DataFrame
     in_span: Column
-
-
-def _with_files(df: DataFrame) -> DataFrame:
-    """Add each row's file and a hash of that file's ``version``; both are null unless it comes straight from files."""
-    try:
-        file = df.metadataColumn("_metadata")
-    except AnalysisException:
-        return df.withColumns({SOURCE_FILE: F.lit(None).cast("string"), "version": F.lit(None).cast("long")})
-    version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
-    return df.withColumns({SOURCE_FILE: file["file_path"], "version": version})
+    summary: Row
 
 
 def _in_files(versions: Sequence[int]) -> Column:
-    return F.expr(f"version IN ({', '.join(map(str, versions))})") if versions else F.lit(False)
+    """True for the rows of those files, which Spark tells before it opens one; without any, for all rows."""
+    return F.expr(f"{VERSION} IN ({', '.join(map(str, versions))})") if versions else F.lit(True)
 
 
 def _digits(stamp: str) -> str:
     return re.sub(r"\D", "", stamp)
 
 
+def _summaries(rows: DataFrame, feed: Column, delivered_at: str, period: str, also: Sequence[Column]) -> list[Row]:
+    periods = rows.groupBy(feed.alias("feed"), F.unix_seconds(F.date_trunc(period, delivered_at)).alias("period"))
+    found = periods.agg(
+        F.min(delivered_at).cast("string").alias("first"),
+        F.max(delivered_at).cast("string").alias("last"),
+        F.count("*").alias("size"),
+        F.sort_array(F.collect_set(VERSION)).alias("files"),
+        *also,
+    ).collect()
+    if any(summary.period is None for summary in found):
+        raise ValueError(f"cannot batch by {period!r}: it is not a calendar period, or {delivered_at} is null")
+    return sorted(found)
+
+
 def deliveries(
-    df: DataFrame, feed: Column, delivered_at: str, period: str, log: str | None = None
+    df: DataFrame,
+    feed: Column,
+    delivered_at: str,
+    period: str,
+    log: str | None = None,
+    also: Sequence[Column] = (),
+    files_per_pass: int = FILES_PER_PASS,
 ) -> Iterator[Delivery]:
     """Yield a batch for each feed and period with deliveries, by the feed's name and then oldest first.
 
@@ -56,33 +67,26 @@ def deliveries(
     Args:
         feed: The name of the feed that a row came by, out of a fixed few.
         period: 'year', 'quarter', 'month', 'week', 'day' or 'hour'.
-        log: The path of a table in which the files are entered once all batches have been taken. They are not opened
+        log: The path of a table in which files are entered once all their batches have been taken. They are not opened
             again unless they change. A source that is not a set of files is always searched whole.
+        also: Small aggregates for each batch's summary, which the pass that finds the batches computes as well.
+        files_per_pass: More new files than this are taken in several passes, the oldest first. It bounds the plans.
     """
-    spark, stamp, is_fileless = df.sparkSession, F.col(delivered_at), F.isnull("version")
-    loaded_files = log and StoredTable(spark, log, StructType.fromDDL("version long"))
-    loaded = loaded_files.read().toArrow()["version"].to_pylist() if log and loaded_files.live_writes else []
-    rows = _with_files(df)
-    periods = (
-        rows.where(is_fileless | ~_in_files(loaded))
-        .groupBy(feed.alias("feed"), F.unix_seconds(F.date_trunc(period, stamp)).alias("period"))
-        .agg(
-            F.min(stamp).cast("string").alias("first"),
-            F.max(stamp).cast("string").alias("last"),
-            F.count("*").alias("size"),
-            F.sort_array(F.collect_set("version")).alias("files"),
-        )
-        .collect()
-    )
-    if any(found.period is None for found in periods):
-        raise ValueError(f"cannot batch by {period!r}: it is not a calendar period, or {delivered_at} is null")
-
-    for found in sorted(periods):
-        first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (found.first, found.last))
-        in_span = stamp.between(first, last)
-        batch = rows.where((is_fileless | _in_files(found.files)) & feed.isin(found.feed) & in_span)
-        name = f"{found.feed}-{_digits(found.first)}-{_digits(found.last)}-{found.size}"
-        yield Delivery(f"{name}-{zlib.crc32(str(found.files).encode()):x}", batch.drop("version"), in_span)
-
-    if log and (taken := {version for found in periods for version in found.files}):
-        loaded_files.replace(spark.createDataFrame(pa.table({"version": [*loaded, *taken]})).coalesce(1))
+    loaded, file = log and FileLog(df.sparkSession, log), source_file(df)
+    if file is None:
+        origin, pages = {SOURCE_FILE: F.lit(None).cast("string"), VERSION: F.lit(None).cast("long")}, [[]]
+    else:
+        origin = {SOURCE_FILE: file["file_path"], VERSION: version_of(file)}
+        pages = new_files(df, loaded, files_per_pass)
+
+    rows = df.withColumns(origin)
+    for page in pages:
+        summaries = _summaries(rows.where(_in_files(page)), feed, delivered_at, period, also)
+        for found in summaries:
+            first, last = (F.lit(bound).cast("timestamp_ntz") for bound in (found.first, found.last))
+            in_span = F.col(delivered_at).between(first, last)
+            batch = rows.where(_in_files(found.files) & feed.isin(found.feed) & in_span).drop(VERSION)
+            name = f"{found.feed}-{_digits(found.first)}-{_digits(found.last)}-{found.size}"
+            yield Delivery(f"{name}-{zlib.crc32(str(found.files).encode()):x}", batch, in_span, found)
+        if loaded and (taken := {version for found in summaries for version in found.files}):
+            loaded.enter(sorted(taken))

@@ -29,7 +29,7 @@ def stream_ledger_daily_totals(
     folder = files.join(output_folder(spark, output, "stream"), "ledger_daily")
     inputs = open_inputs(spark, source)
     posted = of_division(inputs.stream("ledger", pace.source_options).where(is_posted()), inputs, rules)
-    lines = identified(posted, [*_DAY, "amount", "loaded_at"])
+    lines = identified(posted, ["line_id", *_DAY, "amount", "loaded_at"])
 
     seen = LineTable(spark, files.join(folder, "lines"), lines.schema)
     schema = StructType.fromDDL(f"gl_date date, subsidiary_id long, line_count long, total_amount {MONEY_TOTAL}")
@@ -38,7 +38,7 @@ def stream_ledger_daily_totals(
     def apply_batch(name: str, batch: DataFrame) -> None:
         with cached(batch):
             seen.add_new(name, batch)
-        totals.add(name, seen.read(name).selectExpr(*_DAY, "1 AS line_count", "amount AS total_amount"))
+        totals.add(name, seen.lines.read(name).selectExpr(*_DAY, "1 AS line_count", "amount AS total_amount"))
 
     run_stream(lines, apply_batch, folder, pace)
     return totals.read()

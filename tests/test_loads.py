@@ -6,12 +6,15 @@ from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from funnelbook import SchemaError, open_inputs
 from funnelbook.plans import history, loads
+from funnelbook.plans.loads.ledger import LineTable
 from funnelbook.sources.deliveries import deliveries
+from funnelbook.sources.file_log import FileLog
 from funnelbook.sources.inputs import folder_places
 from funnelbook.sources.schemas import SCHEMAS
 from funnelbook.sources.tables import StoredTable
@@ -52,7 +55,7 @@ DELIVERIES = [
 
 
 def stored(spark, output, name):
-    return StoredTable(spark, str(output / name)).read()
+    return (LineTable if name == "ledger_lines" else StoredTable)(spark, str(output / name)).read()
 
 
 @pytest.mark.parametrize("failing_write", [1, 4, 6])
@@ -78,8 +81,9 @@ def test_a_rerun_merges_only_what_has_landed_since(spark, tmp_path):
     assert stored(spark, output, "rows_without_id").count() == 2
 
 
-@pytest.mark.parametrize("period", ["year", "day"])
-def test_the_ledger_load_stores_each_line_once_in_its_month(spark, tmp_path, period):
+@pytest.mark.parametrize(("period", "rows_per_task"), [("year", 100), ("day", 100), ("quarter", 0)])
+def test_the_ledger_load_stores_each_line_once_in_its_month(spark, tmp_path, monkeypatch, period, rows_per_task):
+    monkeypatch.setattr("funnelbook.plans.loads.ledger._ROWS_PER_TASK", rows_per_task)
     tables, output = write_tables(tmp_path / "in", ledger=DELIVERIES), tmp_path / "out"
     totals = loads.ledger_incremental_load(spark, tables, period, output)
     assert rows_of(totals, "gl_month", "line_count", "total_amount") == [(None, 3, None), ("2025-01", 2, 21)]
@@ -103,6 +107,47 @@ def test_an_earlier_copy_that_lands_later_gives_the_line_its_time(spark, tmp_pat
         assert rows_of(totals, "line_count", "last_loaded_at") == [(1, datetime.fromisoformat(stamp))]
 
 
+def test_one_earlier_copy_writes_one_row_even_if_the_load_stops_in_between(spark, tmp_path, monkeypatch):
+    landing, output = tmp_path / "in", tmp_path / "out"
+    write_rows(landing, "ledger", [line(n, gl_date="2025-01-31", loaded_at="2025-03-01") for n in range(3_000)])
+    loads.ledger_incremental_load(spark, landing, output=output)
+    before = set(output.glob("ledger_lines*/**/*.parquet"))
+
+    write_rows(landing, "ledger", [line(7, gl_date="2025-01-31", loaded_at=f"2025-0{month}-01") for month in (2, 2, 4)])
+    with interrupted_at_write(monkeypatch, 2), pytest.raises(Interrupted):
+        loads.ledger_incremental_load(spark, landing, output=output)
+    loads.ledger_incremental_load(spark, landing, output=output)
+    added = set(output.glob("ledger_lines*/**/*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in added) == 1
+    stamps = stored(spark, output, "ledger_lines").groupBy("loaded_at").agg(F.count("*"), F.max("line_id"))
+    assert rows_of(stamps) == [(datetime(2025, 2, 1), 1, 7), (datetime(2025, 3, 1), 2_999, 2_999)]
+
+
+def test_a_long_log_is_in_no_plan_and_is_only_added_to(spark, tmp_path):
+    tables, log = write_tables(tmp_path / "the firm's [new] books", ledger=DELIVERIES), tmp_path / "log"
+    FileLog(spark, str(log)).enter(list(range(100_000)))
+    ledger, batches = spark.read.parquet(f"{tables}/ledger.parquet".replace("[", "\\[")), []
+    for _ in range(2):
+        found = deliveries(ledger, F.lit("load"), "loaded_at", "year", str(log))
+        assert max(map(len, executed_plans(spark, lambda: batches.extend(found)))) < 20_000
+    assert [batch.summary.size for batch in batches] == [len(DELIVERIES)]
+    assert [pq.read_metadata(file).num_rows for file in sorted(log.rglob("*.parquet"))] == [100_000, 1]
+
+
+def test_many_new_files_are_taken_a_page_at_a_time_and_a_changed_one_again(spark, tmp_path):
+    def taken() -> list[list[int]]:
+        ledger = open_inputs(spark, tmp_path).read("ledger")
+        batches = deliveries(ledger, F.lit("load"), "loaded_at", "year", str(tmp_path / "log"), files_per_pass=2)
+        return [[line_id for (line_id,) in rows_of(batch.rows, "line_id")] for batch in batches]
+
+    for number in range(5):
+        write_rows(tmp_path, "ledger", [line(number)])
+        os.utime(file := max(tmp_path.glob("ledger.parquet/*")), (number, number))
+    assert taken() == [[0, 1], [2, 3], [4]]
+    file.touch()
+    assert taken() == [[4]]
+
+
 @pytest.mark.parametrize("from_files", [True, False])
 def test_rows_without_an_id_are_set_aside_once_whatever_the_borders(spark, tmp_path, from_files):
     def set_aside_after(period: str, *landed: dict) -> int:
