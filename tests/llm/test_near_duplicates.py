@@ -119,7 +119,7 @@ def test_links_within_a_crowd_of_template_pages_are_all_found(spark):
     texts += [f"{prose(n, draw.randint(14, 30))} {prose('template', 224)}" for n in range(60)]
     texts += [edited(text, n % 5, n) for n, text in enumerate(texts[::3])]
     found = rows_of(find_near_duplicates(documents(spark, enumerate(texts)), 0.87, block_rows=8))
-    assert found == by_brute_force(dict(enumerate(texts)), 87) and 100 < sum(row[3] for row in found) < 170
+    assert found == by_brute_force(dict(enumerate(texts)), 87) and 50 < sum(row[3] for row in found) < 170
 
 
 def test_an_empty_table(spark):

@@ -14,7 +14,8 @@ from tests.llm.support import documents, prose
 from tests.llm.test_token_files import ENCODER, FRAGMENTS, plain_ids
 from tests.support import assert_same_rows, rows_of
 
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, " a", " word", " x y z", "'", "l", "re", "<|endoftext|", "|>"]), max_size=60).map("".join)
+PARTS = [*FRAGMENTS, " a", " word", " x y z", "'", "l", "re", "<|endoftext|", "|>"]
+TEXTS = st.lists(st.sampled_from(PARTS), max_size=60).map("".join)
 EDIT_FIELDS = {"start": pa.int64(), "end": pa.int64(), "new": pa.string()}
 EDITS = st.builds(
     lambda start, length, new: {"start": start, "end": start + length, "new": new[:9]},

@@ -38,7 +38,8 @@ def test_no_small_change_of_a_slot_in_use_improves_the_fit():
         pairs = np.einsum("ra,rb,ab->r", has, has, np.triu(np.outer(factors, factors), 1))
         logits = machine.bias + has @ weights + pairs
         penalties = training.weight_penalty * abs(weights) + training.factor_penalty * abs(factors)
-        return (np.log1p(np.exp(logits)) - labels * logits).sum() + training.relaxation * penalties @ has.sum(axis=0) ** 0.25
+        costs = training.relaxation * has.sum(axis=0) ** 0.25
+        return (np.log1p(np.exp(logits)) - labels * logits).sum() + penalties @ costs
 
     directions = [one for one in np.eye(16).reshape(-1, 2, 8) if one[:, machine.slots].any()]
     changes = [step * direction for direction in directions for step in (-0.01, 0.01)]
