@@ -1,6 +1,6 @@
 """Helpers for the Arrow batches inside tasks. A list of lists is kept as flat values and the offsets between them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -69,6 +69,19 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(weights)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would otherwise stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Work through texts in small slices, for steps that make several values of each word, and join the results."""
+    results = pa.concat_arrays([work(part) for part in text_slices(texts, SLICE_BYTES // 4)])
+    release_memory()
+    return results
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array into slices of whole texts."""
     return (texts[start:stop] for start, stop in portions(pc.binary_length(texts).to_numpy(), limit))
@@ -79,6 +92,7 @@ def batch_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for start, stop in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[start:stop]
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -97,3 +111,4 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tupl
             yield batch[: int(starts[-1])], starts
     if rest is not None:
         yield rest, np.array([0, len(rest)])
+        release_memory()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from funnelbook.llm.arrays import offsets_of, owners, ranges, text_slices
+from funnelbook.llm.arrays import map_slices, offsets_of, owners, ranges
 from funnelbook.llm.corpus import ROW_KEY, doc_id, row_key, store, whole_row, whole_text
 from funnelbook.llm.item_index import PART_WORDS, LeakRules, benchmark_items, item_postings, words_of
 from funnelbook.llm.wand import BlockMaxIndex
@@ -102,7 +102,7 @@ class _IndexShard:
 
         @F.arrow_udf(_MATCHES)
         def search(texts: pa.Array) -> pa.Array:
-            return pa.array([found for part in text_slices(texts) for found in self.matches(part)], pa.list_(_MATCH))
+            return map_slices(lambda part: pa.array(self.matches(part), pa.list_(_MATCH)), texts)
 
         return search(whole_text(column))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.llm.arrays import list_array, text_slices
+from funnelbook.llm.arrays import list_array, map_slices, release_memory
 from funnelbook.llm.corpus import doc_id, store, whole_text
 from funnelbook.llm.factorization import FactorizationMachine, Occurrences, Training
 from funnelbook.llm.words import Words, characters_apart, split_terms, with_stems
@@ -46,7 +46,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self.machine.predict(hashed_terms(part)) for part in text_slices(texts)]))
+            return map_slices(lambda part: pa.array(self.machine.predict(hashed_terms(part))), texts)
 
         return toxicity(whole_text())
 
@@ -56,7 +56,7 @@ def _training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
 
     @F.arrow_udf("array<int>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([hashed_terms(part) for part in text_slices(texts)])
+        return map_slices(hashed_terms, texts)
 
     marked = labels.select(doc_id(), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -84,7 +84,10 @@ def fit_toxicity(
         matrix = Occurrences.of(pa.chunked_array([batch["slots"] for batch in batches], pa.list_(pa.int32())))
         toxic = pa.chunked_array([batch["toxic"] for batch in batches], pa.bool_()).to_numpy()
         batches.clear()
+        release_memory()
         fitted = vars(FactorizationMachine.fit(matrix, toxic, training))
+        del matrix
+        release_memory()
         yield pa.record_batch({name: [np.ravel(values)] for name, values in fitted.items()})
 
     schema = "bias array<double>, slots array<int>, weights array<double>, factors array<double>"
