@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelbook.llm.arrays import SLICE_BYTES
 from funnelbook.session import default_settings
 from funnelbook.sources import files
 from funnelbook.sources.workspace import materialize, without_steps
@@ -16,6 +17,9 @@ STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# An executor holds several copies of an Arrow batch outside its heap, and tasks work in slices of this size anyway.
+STAGE_SETTINGS = {**STEP_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
 ROW_KEY = ["key_id", "key_hash"]
 
 
@@ -32,7 +36,7 @@ def store(df: DataFrame) -> DataFrame:
 
 def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Like :func:`store` for what ``build`` returns; the steps that it has stored on the way are then removed."""
-    with default_settings(spark, STEP_SETTINGS):
+    with default_settings(spark, STAGE_SETTINGS):
         return without_steps(build)
 
 
