@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from funnelbook.functions.logic import all_of
 from funnelbook.operators.joins import narrow_to_batch, stored_bytes, within_id_ranges
 from funnelbook.operators.stacking import stack
-from funnelbook.sources.tables import WRITE, StoredTable
+from funnelbook.sources.schemas import quoted
+from funnelbook.sources.tables import WRITE, StoredTable, column_list, create_view
 
 
 class KeyedTable:
@@ -51,6 +52,21 @@ class KeyedTable:
             return first
         return self._overlay(first, self._later_rows())
 
+    def read_sql(self) -> str:
+        """Return :meth:`read` as a query over the writes that count now, which later batches do not disturb."""
+        writes, columns = self.stored.live_writes, column_list(self.schema.names)
+        first = f"SELECT {columns} FROM {self.stored.scan_sql(writes[:1])}"
+        if len(writes) <= 1:
+            return first
+        newest = f"SELECT max_by(struct({columns}), {WRITE}) AS newest FROM {self.stored.scan_sql(writes[1:])}"
+        later = f"SELECT newest.* FROM ({newest} GROUP BY {column_list(self.keys)})"
+        same_key = " AND ".join(f"earlier.{key} <=> later.{key}" for key in map(quoted, self.keys))
+        return f"SELECT * FROM ({first}) AS earlier LEFT ANTI JOIN ({later}) AS later ON {same_key} UNION ALL {later}"
+
+    def share(self, view: str) -> DataFrame:
+        """Point a view in the catalog at the current row of every key, for readers without this library; return it."""
+        return create_view(self.stored.spark, view, self.read_sql())
+
     def upsert(self, batch_name: str, changed: DataFrame) -> None:
         """Insert or replace the rows of ``changed``, which holds each key at most once. Files are in order of key."""
         if self.has(batch_name):

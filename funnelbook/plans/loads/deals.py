@@ -9,7 +9,7 @@ from funnelbook.sources import files
 from funnelbook.sources.deliveries import SOURCE_FILE, Delivery, deliveries
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.schemas import FULL, INCREMENTAL
-from funnelbook.sources.tables import StoredTable
+from funnelbook.sources.tables import StoredTable, column_list, create_view
 from funnelbook.sources.workspace import output_folder
 
 
@@ -29,6 +29,8 @@ def deal_extract_upsert(
     it. Rows without a deal id go to the table ``rows_without_id``, each as often as its file holds it. A rerun reads
     only the files that are not in ``loaded_files``, and starts at their first unfinished batch.
 
+    With ``output``, the view ``current_deals`` in the catalog moves to the new state once the whole load is done.
+
     Args:
         period: The span of delivery times per batch: 'year' suits a first load, 'day' or 'hour' routine runs.
     """
@@ -46,4 +48,7 @@ def deal_extract_upsert(
             current.merge(batch.name, batch.rows, batch.summary.size)
 
     columns = [name for name in raw.columns if name not in ("is_archived", "extract_kind")]
+    if output is not None:
+        visible = f"SELECT {column_list(columns)} FROM ({current.read_sql()}) WHERE is_archived IS DISTINCT FROM 'true'"
+        create_view(spark, "current_deals", visible)
     return current.read().where(~is_archived()).select(*columns)

@@ -15,8 +15,8 @@ from funnelbook.plans.ledger.lines import DIGEST, identified
 from funnelbook.sources import files
 from funnelbook.sources.deliveries import Delivery, deliveries
 from funnelbook.sources.inputs import Source, open_inputs
-from funnelbook.sources.schemas import SCHEMAS, conform
-from funnelbook.sources.tables import StoredTable
+from funnelbook.sources.schemas import SCHEMAS, conform, quoted
+from funnelbook.sources.tables import StoredTable, column_list, create_view
 from funnelbook.sources.workspace import output_folder
 
 # Each task writes a file for each month that it holds, so a batch up to this size is dealt to the tasks by month.
@@ -52,6 +52,18 @@ class LineTable:
         restamped = lines.join(earliest, list(DIGEST), "left").withColumn("loaded_at", F.least("loaded_at", "earlier"))
         return restamped.select(*lines.columns)
 
+    def share(self, view: str) -> DataFrame:
+        """Point a view in the catalog at what :meth:`read` gives now, and return it. A filter by month skips files."""
+        columns = {name: quoted(name) for name in self.lines.read().columns}
+        # A view guesses the type of the month from the names of the folders, which fails if no line has a date.
+        columns["gl_month"] = "string(gl_month) AS gl_month"
+        tables, digest = self.lines.scan_sql(self.lines.live_writes), column_list(DIGEST)
+        if corrections := self.stamps.live_writes:
+            earliest = f"SELECT {digest}, min(loaded_at) AS earlier FROM {self.stamps.scan_sql(corrections)}"
+            tables += f" LEFT JOIN ({earliest} GROUP BY {digest}) USING ({digest})"
+            columns["loaded_at"] = "least(loaded_at, earlier) AS loaded_at"
+        return create_view(self.lines.spark, view, f"SELECT {', '.join(columns.values())} FROM {tables}")
+
     def add_new(self, name: str, batch: DataFrame, summary: Row | None = None) -> None:
         """Store each :func:`identified` line that the table does not hold yet, hashing and shuffling the batch once.
 
@@ -109,6 +121,8 @@ def ledger_incremental_load(
     A line keeps the time of its first delivery and goes to its own month however late it comes. A rerun reads only
     the files that are not in ``loaded_files``, and starts at their first unfinished batch.
 
+    With ``output``, the view ``ledger_lines`` in the catalog moves to the new state once the whole load is done.
+
     Args:
         period: The span of delivery times per batch: 'year' suits a first load, 'day' the nightly run.
     """
@@ -118,6 +132,8 @@ def ledger_incremental_load(
     log = files.join(folder, "loaded_files", "ledger")
     for batch in deliveries(ledger, F.lit("load"), "loaded_at", period, log, also=[months_of_batch()]):
         load_batch(table, batch)
+    if output is not None:
+        table.share("ledger_lines")
     return (
         table.read()
         .groupBy("gl_month")

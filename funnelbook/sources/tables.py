@@ -95,16 +95,11 @@ class StoredTable:
         Args:
             derive: One projection of the table's columns, which the view evaluates on each read.
         """
-        columns = ", ".join(quoted(name) for name in self.read().columns)
+        columns = column_list(self.read().columns)
         if derive:
             projection = derive(self.read())._jdf.queryExecution().analyzed().projectList()
             columns = ", ".join(projection.apply(index).sql() for index in range(projection.size()))
-        path, name = files.qualified(self.spark, self.path), ".".join(map(quoted, view.split(".")))
-        live = quoted(files.join(path, "{" + ",".join(write.folder for write in self.live_writes) + "}"))
-        self.spark.catalog.dropTempView(view)
-        query = f"SELECT {columns} FROM parquet.{live} WITH ('basePath' = {path!r})"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        return self.spark.table(name)
+        return create_view(self.spark, view, f"SELECT {columns} FROM {self.scan_sql(self.live_writes)}")
 
     def read(self, name: str | None = None) -> DataFrame:
         """Return the table, or only the part of that name."""
@@ -121,6 +116,16 @@ class StoredTable:
             raise LookupError(f"no finished write of this kind in {self.path}")
         return reader.parquet(*folders)
 
+    def scan_sql(self, writes: Sequence[Write]) -> str:
+        """Return :meth:`scan` as text for the ``FROM`` clause of a view."""
+        if not writes:
+            fields = self.scan(writes).schema
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields)
+            return f"(SELECT {', '.join(nulls)} WHERE false)"
+        path = files.qualified(self.spark, self.path)
+        folders = files.join(path, "{" + ",".join(write.folder for write in writes) + "}")
+        return f"parquet.{quoted(folders)} WITH ('basePath' = {path!r})"
+
     def unused_folders(self) -> list[str]:
         """Return the folders of replaced and abandoned writes, whose Parquet files a retention job may remove.
 
@@ -146,6 +151,19 @@ class StoredTable:
         log.info("wrote %s", files.join(self.path, write.folder))
 
 
+def column_list(names: Iterable[str]) -> str:
+    """Return column names as SQL text."""
+    return ", ".join(map(quoted, names))
+
+
+def create_view(spark: SparkSession, view: str, query: str) -> DataFrame:
+    """Enter a query in the catalog, in place of any view of that name, and return its rows."""
+    name = ".".join(map(quoted, view.split(".")))
+    spark.catalog.dropTempView(view)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
 def store(rows: DataFrame, folder: str, name: str, view: str | None = None) -> DataFrame:
     """Replace the table ``name`` in ``folder`` with ``rows`` and return what is stored, through ``view`` if given."""
     table = StoredTable(rows.sparkSession, files.join(folder, name))
