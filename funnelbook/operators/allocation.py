@@ -7,10 +7,11 @@ first day on which the applied total reaches the claim's own running total. Both
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelbook.functions.money import MONEY_TOTAL, total_or_zero
+from funnelbook.functions.dates import month_number
+from funnelbook.functions.money import MONEY_TOTAL, total, total_or_zero
 
 
 def settle_oldest_first(entries: DataFrame, keys: Sequence[str], day: str, claimed: str, paid: str) -> DataFrame:
@@ -45,3 +46,29 @@ def settle_oldest_first(entries: DataFrame, keys: Sequence[str], day: str, claim
         "unapplied": F.col("unapplied").cast(MONEY_TOTAL),
     }
     return levels.withColumns(outcome).where("is_claim").select(*daily.columns, *outcome)
+
+
+def aged_balance_changes(settled: DataFrame, keys: Sequence[str], day: str, ages: Sequence[int]) -> DataFrame:
+    """Tell how each key's open claims of at least each of the ``ages``, in days, move from month end to month end.
+
+    Since the oldest claims are settled first, that balance is the claims that have reached the age less all that has
+    been applied, or else 0. It moves only in the months in which either does, so an old claim is not listed again for
+    every month that it stays open. The rows stay in the partitions that they are in.
+
+    Args:
+        settled: A result of :func:`settle_oldest_first`.
+
+    Returns:
+        ``keys``, ``age``, the number of the ``month`` and the ``change`` of the balance.
+    """
+
+    def flow(age: int, on: Column, amount: Column) -> Column:
+        return F.struct(F.lit(age).alias("age"), month_number(on).alias("month"), amount.alias("amount"))
+
+    applied = (F.col("paid") - F.col("unapplied")).cast(MONEY_TOTAL)
+    coming_of_age = [flow(age, F.date_add(day, age), F.col("claimed")) for age in ages]
+    flows = F.inline(F.array(*coming_of_age, *(flow(age, F.col(day), -applied) for age in ages)))
+    by_month = settled.select(*keys, flows).where("amount != 0").groupBy(*keys, "age", "month")
+    balance = F.sum("amount").over(Window.partitionBy(*keys, "age").orderBy("month")).cast(MONEY_TOTAL)
+    change = F.greatest(balance, F.lit(0)) - F.greatest(balance - F.col("amount"), F.lit(0))
+    return by_month.agg(total("amount").alias("amount")).withColumn("change", change.cast(MONEY_TOTAL)).drop("amount")

@@ -1,7 +1,7 @@
 """The general ledger: what the division booked, seen by legal entity and by product, and audits of its links."""
 
 from funnelbook.plans.ledger.audits import join_integrity_audit, ledger_join_path_audit, ledger_scope_reconciliation
-from funnelbook.plans.ledger.billing import order_billing_backlog, run_order_billing
+from funnelbook.plans.ledger.billing import backlog_aging, order_billing_backlog, run_order_billing
 from funnelbook.plans.ledger.category import (
     category_customer_lines,
     category_ledger_review,
@@ -27,6 +27,7 @@ from funnelbook.plans.ledger.subsidiary import (
 )
 
 __all__ = [
+    "backlog_aging",
     "category_customer_lines",
     "category_ledger_review",
     "category_product_summary",

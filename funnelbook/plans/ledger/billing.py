@@ -1,14 +1,16 @@
 """What the division has sold but not yet billed."""
 
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelbook.functions.dates import days_between, today
+from funnelbook.functions.dates import days_between, month_label, month_number_of, numbered_month, today
 from funnelbook.functions.logic import all_present
 from funnelbook.functions.money import MONEY_TOTAL, total
-from funnelbook.operators.allocation import settle_oldest_first
+from funnelbook.operators.allocation import aged_balance_changes, settle_oldest_first
+from funnelbook.operators.periods import with_quiet_periods
 from funnelbook.plans.ledger.lines import distinct_lines
 from funnelbook.plans.ledger.scopes import division_product_lines, is_posted
 from funnelbook.rules import DEFAULT_RULES, REPORTING_DATE, Rules
@@ -72,3 +74,47 @@ def order_billing_backlog(
     or a positive amount play no role.
     """
     return run_order_billing(spark, source, rules, as_of, output)[BACKLOG]
+
+
+def _band_changes(ages: range) -> dict[str, Column]:
+    """What the change of a balance adds to each column. A band is what has reached its age but not the next one."""
+
+    def reached(age: int) -> Column:
+        return F.when(F.col("age") == age, F.col("change")).otherwise(0)
+
+    closed = {f"days_{age}_to_{older - 1}": reached(age) - reached(older) for age, older in pairwise([0, *ages])}
+    return {"open_amount": reached(0), **closed, f"days_{ages[-1]}_or_more": reached(ages[-1])}
+
+
+def backlog_aging(
+    spark: SparkSession,
+    source: Source,
+    rules: Rules = DEFAULT_RULES,
+    as_of: date = REPORTING_DATE,
+    months: int = 24,
+    band_days: int = 30,
+    bands: int = 4,
+) -> DataFrame:
+    """Show each product's unbilled orders at the end of each of the ``months`` months before ``as_of``, by their age.
+
+    Orders are billed as in :func:`order_billing_backlog`, but only by the invoices dated up to that month's end, so a
+    backlog that is growing old shows even where it has been billed since. An order's age runs from its day to the last
+    of the month. A month in which nothing of a product is open has no row.
+
+    Args:
+        band_days, bands: The width and number of the columns by age, of which the last has no upper end.
+    """
+    if band_days < 1 or bands < 2:
+        raise ValueError("the ages need at least two bands of at least one day")
+    last, ages = month_number_of(as_of) - 1, range(band_days + 1, bands * band_days + 1, band_days)
+    opening, columns = last - months, _band_changes(ages)
+    changes = aged_balance_changes(_settled_days(open_inputs(spark, source), rules), _ACCOUNT, "gl_date", [0, *ages])
+    by_month = changes.groupBy("product_key", F.greatest("month", F.lit(opening)).alias("month"))
+    flows = materialize(by_month.agg(*(total(change).alias(name) for name, change in columns.items())))
+    so_far = Window.partitionBy("product_key").orderBy("month")
+    return (
+        with_quiet_periods(flows, "product_key", "month", last, list(columns))
+        .withColumns({name: F.sum(name).over(so_far).cast(MONEY_TOTAL) for name in columns})
+        .where((F.col("month") > opening) & (F.col("open_amount") > 0))
+        .select(month_label(numbered_month(F.col("month"))).alias("report_month"), "product_key", *columns)
+    )

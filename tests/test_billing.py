@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 
+import pytest
+
 from funnelbook.operators.allocation import settle_oldest_first
 from funnelbook.plans import ledger
 from tests.support import line, rows_of, write_tables
@@ -67,3 +69,29 @@ def test_the_allocation_equals_working_off_a_queue(spark):
     table = spark.createDataFrame(entries, "key int, day date, due int, received int")
     found = settle_oldest_first(table, ["key"], "day", "due", "received")
     assert rows_of(found) == [(*place, *outcome.values()) for place, outcome in days.items()]
+
+
+def test_the_backlog_ages_until_the_month_in_which_it_is_billed(spark, tmp_path):
+    lines = [
+        booked("SalesOrd", 1, 1, gl_date="2019-06-01"),
+        booked("SalesOrd", 2, 20, gl_date="2024-12-31"),
+        booked("SalesOrd", 2, 20, gl_date="2024-12-31", loaded_at="2025-06-01"),
+        booked("SalesOrd", 3, 300, gl_date="2025-01-01"),
+        booked("Invoice", 4, 11, gl_date="2025-02-28"),
+        booked("Invoice", 5, 999, gl_date="2025-05-01"),
+        booked("SalesOrd", 6, 4, gl_date="2025-06-30"),
+        booked("Invoice", 7, 4, gl_date="2025-07-01"),
+        booked("Invoice", 8, 999, gl_date="2025-01-15", customer_key=2),
+    ]
+    tables = write_tables(tmp_path, ledger=lines, products=[{"product_key": 1, "subcategory_name": "NW Advisory"}])
+    assert rows_of(ledger.backlog_aging(spark, tables, as_of=date(2025, 7, 15), months=6).drop("product_key")) == [
+        ("2025-01", 321, 300, 20, 0, 1),
+        ("2025-02", 310, 0, 310, 0, 0),
+        ("2025-03", 310, 0, 0, 310, 0),
+        ("2025-04", 310, 0, 0, 0, 310),
+        ("2025-06", 4, 4, 0, 0, 0),
+    ]
+    yearly = ledger.backlog_aging(spark, tables, as_of=date(2025, 2, 1), months=1, band_days=365, bands=2)
+    assert rows_of(yearly, "days_0_to_365", "days_366_or_more") == [(320, 1)]
+    with pytest.raises(ValueError, match="two bands"):
+        ledger.backlog_aging(spark, tables, bands=1)
