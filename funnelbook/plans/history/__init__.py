@@ -4,11 +4,13 @@ from funnelbook.plans.history.bridge import funnel_value_bridge
 from funnelbook.plans.history.conversion import funnel_conversion
 from funnelbook.plans.history.month_ends import month_end_stage_counts
 from funnelbook.plans.history.stays import deal_stage_history, stage_transitions, stage_win_chances
+from funnelbook.plans.history.yields import funnel_value_yield
 
 __all__ = [
     "deal_stage_history",
     "funnel_conversion",
     "funnel_value_bridge",
+    "funnel_value_yield",
     "month_end_stage_counts",
     "stage_transitions",
     "stage_win_chances",

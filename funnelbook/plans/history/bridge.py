@@ -34,7 +34,7 @@ def _stage_meanings(inputs: Inputs, rules: Rules) -> DataFrame:
     return stage_outcomes(inputs).select("stage_id", ending.alias("ending")).join(lookup(funnels), "stage_id", "left")
 
 
-def _changes(inputs: Inputs, rules: Rules, opening: int, last: int) -> DataFrame:
+def monthly_changes(inputs: Inputs, rules: Rules, opening: int, last: int) -> DataFrame:
     """Return a deal's state at the end of each ``month`` in which it has a version, beside the state before.
 
     All versions up to the month ``opening`` count in that one, so no deal has more rows than the bridge has months.
@@ -102,7 +102,7 @@ def funnel_value_bridge(
     """
     last = month_number_of(as_of) - 1
     opening = last - months
-    movements = materialize(_movements(_changes(open_inputs(spark, source), rules, opening, last)))
+    movements = materialize(_movements(monthly_changes(open_inputs(spark, source), rules, opening, last)))
     report_month = month_label(numbered_month(F.col("month"))).alias("report_month")
     return (
         movements.unionByName(_carried(movements, last))

@@ -70,3 +70,32 @@ def test_each_month_opens_as_the_one_before_closed_however_many_are_asked_for(sp
 
     short = history.funnel_value_bridge(spark, data_dir / "sf0.01", as_of=date(2025, 7, 1), months=2)
     assert rows_of(short) == [row for row in bridge if row[0] in ("2025-05", "2025-06")]
+
+
+def test_open_value_gets_the_fate_of_its_own_stay_in_the_funnel(spark, tmp_path):
+    versions = [priced(deal_id, "2020-05-05", "a", str(10**deal_id)) for deal_id in range(4)]
+    versions += [
+        priced(0, "2025-02-10", "a2", "2"),
+        priced(0, "2025-03-10", "won", "7"),
+        priced(1, "2025-02-10", "lost", "10"),
+        priced(1, "2025-03-10", "a", "20"),
+        priced(2, "2025-02-10", "b", "100"),
+        priced(2, "2025-03-31", "won", "100"),
+        priced(3, "2025-04-01", "won", "1000"),
+    ]
+    tables = write_tables(tmp_path, raw_deals=versions * 2, stages=STAGES, label_rules=LABEL_RULES)
+    assert rows_of(history.funnel_value_yield(spark, tables, as_of=date(2025, 4, 20), months=3, horizon=1)) == [
+        ("2025-01", "Alpha", 4, 1111, 1, 10, 100, 1000, 0, 0),
+        ("2025-02", "Alpha", 2, 1002, 2, 0, 0, 1000, 2, 2 / 1002),
+        ("2025-02", "Beta", 1, 100, 100, 0, 0, 0, 100, 1),
+        ("2025-03", "Alpha", 2, 1020, 0, 0, 0, 1020, None, None),
+    ]
+
+
+def test_the_fates_add_up_to_the_closing_amounts_of_the_bridge(spark, data_dir):
+    closing = history.funnel_value_bridge(spark, data_dir / "sf0.01").groupBy("report_month", "pipeline_label")
+    fates = history.funnel_value_yield(spark, data_dir / "sf0.01").selectExpr(
+        "report_month", "pipeline_label", "won_amount + lost_amount + removed_amount + undecided_amount"
+    )
+    expected = [row for row in rows_of(closing.sum("closing_amount")) if row[-1]]
+    assert [row for row in rows_of(fates) if row[-1]] == expected != []
