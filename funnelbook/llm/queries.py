@@ -1,5 +1,7 @@
 """Each operator applied, with its production parameters, to the whole of its table in a folder of Parquet tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from funnelbook.llm.near_duplicates import find_near_duplicates
 from funnelbook.llm.repeats import remove_repeats
 from funnelbook.llm.similar_vectors import find_similar_vectors
 from funnelbook.llm.spans import redactions, span_summary
-from funnelbook.llm.token_counts import apply_edits, count_tokens
+from funnelbook.llm.token_counts import count_tokens, edit_by_rule
 from funnelbook.llm.token_files import read_token_files, write_token_files
 from funnelbook.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity
 from funnelbook.llm.whitening import whiten_embeddings
@@ -56,8 +58,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of each document, and how many there are once its secrets and personal data are redacted."""
-    docs = read_table(spark, folder, "documents")
-    return apply_edits(store(count_tokens(docs)), redactions(docs, PRIVATE_DETECTORS)).selectExpr(
+    counted = store(count_tokens(read_table(spark, folder, "documents")))
+    return edit_by_rule(counted, partial(redactions, detectors=PRIVATE_DETECTORS)).selectExpr(
         "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_redacted", "n_edits", "n_chars_encoded"
     )
 

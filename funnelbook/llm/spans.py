@@ -9,9 +9,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelbook.llm.corpus import row_key, whole_text
+from funnelbook.llm.corpus import whole_text
 
 Span = tuple[str, int, int]
+Edit = tuple[int, int, str]
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -48,7 +49,7 @@ def detect(texts: pa.Array, detectors: Sequence[Detector]) -> list[list[Span]]:
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def without_overlaps(edits: Iterable[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+def without_overlaps(edits: Iterable[Edit]) -> list[Edit]:
     """Sort (start, end, replacement) edits. Those that overlap become one, with the replacement of the first."""
     merged = []
     for start, end, replacement in sorted(edits):
@@ -59,7 +60,7 @@ def without_overlaps(edits: Iterable[tuple[int, int, str]]) -> list[tuple[int, i
     return merged
 
 
-def replace(text: str, edits: Iterable[tuple[int, int, str]]) -> str:
+def replace(text: str, edits: Iterable[Edit]) -> str:
     """Apply (start, end, replacement) edits, whose positions all refer to ``text`` as it is given."""
     parts, done = [], 0
     for start, end, replacement in without_overlaps(edits):
@@ -73,19 +74,9 @@ def placeholder(kind: str) -> str:
     return f"[{kind.upper()}]"
 
 
-def redactions(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Return the edits (``start``, ``end``, ``replacement``) that blank out what the detectors find.
-
-    They carry their row's :func:`row_key`, so a row without an id is edited too, and rows that share an id do not get
-    each other's edits. Repeated rows give equal edits; null and empty texts, and an empty table, give none.
-    """
-
-    @F.arrow_udf(SPANS)
-    def blanked(texts: pa.Array) -> pa.Array:
-        found = detect(texts, detectors)
-        return pa.array([[(placeholder(kind), *place) for kind, *place in spans] for spans in found], ARROW_SPANS)
-
-    return docs.select(*row_key(), F.inline(blanked(whole_text()))).withColumnRenamed("kind", "replacement")
+def redactions(texts: pa.Array, detectors: Sequence[Detector]) -> list[list[Edit]]:
+    """Return for each text the edits that blank out what the detectors find in it. An empty text gets none."""
+    return [[(start, end, placeholder(kind)) for kind, start, end in spans] for spans in detect(texts, detectors)]
 
 
 def redact(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -93,7 +84,7 @@ def redact(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
-        edits = ([(start, end, placeholder(kind)) for kind, start, end in spans] for spans in detect(texts, detectors))
+        edits = redactions(texts, detectors)
         return pa.array([replace(text.as_py(), own) if own else None for text, own in zip(texts, edits)], pa.string())
 
     return docs.withColumn("text", F.coalesce(changed(whole_text()), "text"))

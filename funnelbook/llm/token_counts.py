@@ -6,7 +6,7 @@ are encoded again, with a few characters of context, and the sums on their paths
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelbook.llm.arrays import batch_slices, flat_bytes, is_new, offsets_of, owners
-from funnelbook.llm.corpus import ROW_KEY, doc_id, row_key, store, whole_text
-from funnelbook.llm.spans import replace, without_overlaps
+from funnelbook.llm.corpus import doc_id, store, whole_text
+from funnelbook.llm.spans import Edit, replace, without_overlaps
 from funnelbook.llm.tokenizer import Encoder, shared_encoder, split_pieces
 
 LEAF_CHARACTERS = 96
@@ -25,6 +25,7 @@ LEAF_CHARACTERS = 96
 _COUNTED_COLUMNS = ("doc_id", "text", "n_tokens", "tree")
 _COUNTED = "doc_id long, text string, n_tokens long, tree binary"
 _EDITED = f"{_COUNTED}, n_tokens_before long, n_edits long, n_chars_encoded long"
+_ARROW_EDITS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "new": pa.string()}))
 
 
 class SegmentTree:
@@ -165,10 +166,10 @@ def count_tokens(
     return docs.select(doc_id(), whole_text()).mapInArrow(count, _COUNTED)
 
 
-def _edits_by_row(edits: DataFrame, keys: list[str]) -> DataFrame:
+def _edits_by_document(edits: DataFrame) -> DataFrame:
     places = [F.col(name).cast("long").alias(name) for name in ("start", "end")]
     listed = F.collect_set(F.struct(*places, whole_text("replacement").alias("new"))).alias("edits")
-    return store(edits.dropna(subset=[*keys, "start", "end"]).groupBy(*keys).agg(listed))
+    return store(edits.dropna(subset=["doc_id", "start", "end"]).groupBy("doc_id").agg(listed))
 
 
 def apply_edits(
@@ -183,17 +184,38 @@ def apply_edits(
 
     Args:
         counted: A result of :func:`count_tokens` or of this function, made with the same tokenizer.
-        edits: ``start``, ``end`` (code points of the text before any edit), ``replacement``, and the rows to edit: a
-            ``doc_id`` for all rows with that id, or else the :data:`ROW_KEY` of one id and text, as
-            :func:`funnelbook.llm.spans.redactions` gives it. Edits without an address or a position are ignored, a
-            null replacement deletes, and positions are clipped to the text. Equal edits count once, and overlapping
-            ones become one with the replacement of the first.
+        edits: ``doc_id``, ``start``, ``end`` (code points of the text before any edit) and ``replacement``. An edit
+            applies to all rows with its id, and is ignored if it lacks an id or a position. A null replacement deletes,
+            and positions are clipped to the text. Equal edits count once, and overlapping ones become one with the
+            replacement of the first.
     """
     encoder = shared_encoder(counted.sparkSession, tokenizer)
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (edit_batch(batch, encoder(), leaf_characters) for batch in batch_slices(batches))
 
-    keys = ["doc_id"] if "doc_id" in edits.columns else ROW_KEY
-    rows = counted.select(*_COUNTED_COLUMNS, *row_key()).join(_edits_by_row(edits, keys), keys, "left")
-    return rows.select(*_COUNTED_COLUMNS, "edits").mapInArrow(edit, _EDITED)
+    rows = counted.select(*_COUNTED_COLUMNS).join(_edits_by_document(edits), "doc_id", "left")
+    return rows.mapInArrow(edit, _EDITED)
+
+
+def edit_by_rule(
+    counted: DataFrame,
+    rule: Callable[[pa.Array], list[list[Edit]]],
+    tokenizer: str | os.PathLike | None = None,
+    leaf_characters: int = LEAF_CHARACTERS,
+) -> DataFrame:
+    """Like :func:`apply_edits` for edits that follow from each text itself, in one pass without a join or a shuffle.
+
+    A row gets the edits of its own text, so ids may be null or repeat. An empty table gives no rows.
+
+    Args:
+        rule: Gives the (start, end, replacement) edits of each of some texts, none of which is null.
+    """
+    encoder = shared_encoder(counted.sparkSession, tokenizer)
+
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_slices(batches):
+            edits = pa.array(rule(batch["text"]), _ARROW_EDITS)
+            yield edit_batch(batch.append_column("edits", edits), encoder(), leaf_characters)
+
+    return counted.select(*_COUNTED_COLUMNS).mapInArrow(edit, _EDITED)
