@@ -1,7 +1,8 @@
 """Live tables, kept by Structured Streaming as extracts and ledger loads land.
 
 No job sets a watermark, because no record is ever too late to count. Run again with the same ``output``, a job
-resumes from its checkpoint without losing or recounting a row.
+resumes from its checkpoint without losing or recounting a row. With ``output``, other sessions also find its result in
+the catalog, as a view named ``live_...`` that moves on after each complete batch.
 """
 
 from funnelbook.streaming.deals import stream_deal_state, stream_orphan_monitor, stream_stage_crosstab

@@ -39,7 +39,7 @@ def stream_deal_state(
             changed.count()
         table.upsert(name, changed)
 
-    run_stream(states, apply_batch, folder, pace)
+    run_stream(states, apply_batch, folder, pace, {"live_deal_state": table} if output else None)
     return table.read()
 
 
@@ -81,7 +81,7 @@ def stream_stage_crosstab(
         counts = occupied.groupBy("pipeline_label", "stage_label").agg(F.sum("deal_count").alias("deal_count"))
         published.replace(counts)
 
-    run_stream(records, apply_batch, folder, pace)
+    run_stream(records, apply_batch, folder, pace, {"live_stage_crosstab": published} if output else None)
     return published.read()
 
 
@@ -101,5 +101,6 @@ def stream_orphan_monitor(
         counted = ("1 AS row_count", "int(is_orphan) AS orphan_count")
         daily.add(name, batch.selectExpr("date(extracted_at) AS extract_date", "extract_kind", *counted))
 
-    run_stream(with_orphan_flag(records, inputs), apply_batch, folder, pace)
+    views = {"live_orphan_counts": daily, "live_orphans": quarantine} if output else None
+    run_stream(with_orphan_flag(records, inputs), apply_batch, folder, pace, views)
     return daily.read().withColumn("orphan_share", F.col("orphan_count") / F.col("row_count"))

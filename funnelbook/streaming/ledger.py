@@ -40,5 +40,5 @@ def stream_ledger_daily_totals(
             seen.add_new(name, batch)
         totals.add(name, seen.lines.read(name).selectExpr(*_DAY, "1 AS line_count", "amount AS total_amount"))
 
-    run_stream(lines, apply_batch, folder, pace)
+    run_stream(lines, apply_batch, folder, pace, {"live_ledger_totals": totals} if output else None)
     return totals.read()

@@ -1,12 +1,14 @@
 """Runs a stream whose batches update stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from funnelbook.operators.merging import KeyedTable
 from funnelbook.session import default_settings
 from funnelbook.sources import files
+from funnelbook.sources.tables import StoredTable
 
 # These apply to a stream unless the session has made its own choice.
 _STREAM_SETTINGS = {
@@ -47,15 +49,30 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(stream: DataFrame, apply_batch: Callable[[str, DataFrame], None], folder: str, pace: Pace) -> None:
+def run_stream(
+    stream: DataFrame,
+    apply_batch: Callable[[str, DataFrame], None],
+    folder: str,
+    pace: Pace,
+    views: Mapping[str, StoredTable | KeyedTable] | None = None,
+) -> None:
     """Hand each batch of new or changed rows to ``apply_batch``, and return when the stream ends.
 
     A batch that Spark repeats after a failure has the same name and rows, so tables can tell that they have it.
+
+    Args:
+        views: Tables to enter in the catalog under these names, at the start and after each whole batch.
     """
 
+    def move_views() -> None:
+        for view, table in (views or {}).items():
+            table.share(view)
+
     def on_batch(rows: DataFrame, number: int) -> None:
         apply_batch(f"batch-{number}", rows)
+        move_views()
 
+    move_views()
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with default_settings(stream.sparkSession, _STREAM_SETTINGS):

@@ -29,6 +29,7 @@ STREAMS = {
     "stream_orphan_monitor": ("raw_deals", 2),
     "stream_ledger_daily_totals": ("ledger", 2),
 }
+VIEWS = dict(zip(STREAMS, ["live_deal_state", "live_stage_crosstab", "live_orphan_counts", "live_ledger_totals"]))
 FAILURES = [(name, writes + step) for name, (_, writes) in STREAMS.items() for step in range(1, writes + 1)]
 
 
@@ -48,10 +49,12 @@ def test_a_stream_resumes_after_its_second_batch_fails(spark, data_dir, tmp_path
     write_rows(landing, table, rows[2::3])
     result = JOBS[name](spark, landing, output=output, pace=Pace(files_per_batch=1))
     assert_matches_definition(result, name, landing)
+    assert rows_of(spark.newSession().table(VIEWS[name])) == rows_of(result.drop("orphan_share"))
 
     if name == "stream_orphan_monitor":
         quarantine = StoredTable(spark, str(output / "orphan_monitor" / "quarantine")).read()
         assert quarantine.count() == sum(orphans for (orphans,) in rows_of(result, "orphan_count")) > 0
+        assert rows_of(spark.newSession().table("live_orphans")) == rows_of(quarantine)
 
 
 def test_a_deal_that_moves_leaves_its_old_cell(spark, data_dir, tmp_path):
@@ -108,6 +111,7 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
                 committed, deadline = output / "deal_state" / "checkpoint" / "commits" / str(number), time.time() + 120
                 while not (committed.exists() or running.done() or time.time() > deadline):
                     time.sleep(0.1)
+                assert rows_of(spark.newSession().table("live_deal_state"), "stage_id") == [(f"stage {number}",)]
         finally:
             for query in spark.streams.active:
                 query.stop()
