@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from funnelbook.operators.merging import VersionTable
 from funnelbook.plans.history.versions import VERSION_ORDER, is_archived
 from funnelbook.sources import files
+from funnelbook.sources.appending import AppendedTable
 from funnelbook.sources.deliveries import SOURCE_FILE, Delivery, deliveries
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.schemas import FULL, INCREMENTAL
-from funnelbook.sources.tables import StoredTable, column_list, create_view
+from funnelbook.sources.tables import column_list, create_view
 from funnelbook.sources.workspace import output_folder
 
 
-def _set_aside(table: StoredTable, batch: Delivery) -> None:
+def _set_aside(table: AppendedTable, batch: Delivery) -> None:
     """Add the batch's rows without an id, less those that an earlier batch with other borders has already brought."""
     if not table.has(batch.name) and (batch.summary.without_id or not table.live_writes):
         rows = batch.rows.where("deal_id IS NULL")
-        table.put(batch.name, rows.exceptAll(table.read().where(batch.in_span)) if table.live_writes else rows)
+        table.append(batch.name, rows.exceptAll(table.read().where(batch.in_span)) if table.live_writes else rows)
 
 
 def deal_extract_upsert(
@@ -38,7 +39,8 @@ def deal_extract_upsert(
     folder = output_folder(spark, output, "deals")
     schema = raw.select("deal_id", *VERSION_ORDER).schema
     current = VersionTable(spark, files.join(folder, "current_deals"), ["deal_id"], schema)
-    set_aside = StoredTable(spark, files.join(folder, "rows_without_id"), raw.withColumn(SOURCE_FILE, F.lit("")).schema)
+    with_origin = raw.withColumn(SOURCE_FILE, F.lit("")).schema
+    set_aside = AppendedTable(spark, files.join(folder, "rows_without_id"), with_origin)
 
     extract = F.when(F.col("extract_kind") == FULL, FULL).otherwise(INCREMENTAL)
     log, without_id = files.join(folder, "loaded_files", "raw_deals"), F.count_if(F.isnull("deal_id"))

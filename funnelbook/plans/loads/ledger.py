@@ -13,10 +13,11 @@ from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
 from funnelbook.plans.ledger.lines import DIGEST, identified
 from funnelbook.sources import files
+from funnelbook.sources.appending import AppendedTable
 from funnelbook.sources.deliveries import Delivery, deliveries
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.schemas import SCHEMAS, conform, quoted
-from funnelbook.sources.tables import StoredTable, column_list, create_view
+from funnelbook.sources.tables import column_list, create_view
 from funnelbook.sources.workspace import output_folder
 
 # Each task writes a file for each month that it holds, so a batch up to this size is dealt to the tasks by month.
@@ -40,8 +41,8 @@ class LineTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self.lines = StoredTable(spark, path, schema, partition_by=["gl_month"])
-        self.stamps = StoredTable(spark, f"{path}_earlier_stamps")
+        self.lines = AppendedTable(spark, path, schema, partition_by=["gl_month"], sort_by=["gl_date"])
+        self.stamps = AppendedTable(spark, f"{path}_earlier_stamps")
 
     def read(self) -> DataFrame:
         """Return each line with the time of its earliest delivery."""
@@ -80,8 +81,7 @@ class LineTable:
             lines = top_per_group(batch, DIGEST, ["loaded_at"], 1)
         if self.lines.live_writes:
             lines = lines.join(self._possible_copies(batch, summary), list(DIGEST), "left_anti")
-        # The files are in order of date, so that readers can skip by it.
-        self.lines.put(name, lines.select(*batch.columns).sortWithinPartitions("gl_month", "gl_date"))
+        self.lines.append(name, lines.select(*batch.columns))
 
     def add_earlier_stamps(self, name: str, batch: DataFrame, summary: Row) -> None:
         """Note the stored lines that a batch delivered earlier, given the ``summary`` of its :class:`Delivery`.
@@ -94,7 +94,7 @@ class LineTable:
         if self._in_months(summary).where(came_later).count():
             stored = self._possible_copies(batch, summary).where(came_later).selectExpr(*DIGEST, "loaded_at AS stored")
             earlier = batch.join(stored, list(DIGEST)).where("loaded_at < stored")
-            self.stamps.put(name, earlier.groupBy(*DIGEST).agg(F.min("loaded_at").alias("loaded_at")))
+            self.stamps.append(name, earlier.groupBy(*DIGEST).agg(F.min("loaded_at").alias("loaded_at")))
 
     def _in_months(self, summary: Row) -> DataFrame:
         return self.lines.read().where(F.isnull("gl_month") | F.col("gl_month").isin(summary.months))

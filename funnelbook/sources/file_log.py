@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelbook.sources.tables import StoredTable
+from funnelbook.sources.appending import AppendedTable
 
 VERSION = "version"
 
-_MOST_PARTS = 32
-
 
 def source_file(df: DataFrame) -> Column | None:
     """Spark's description of the file that each row is in, or None unless the rows come straight from files."""
@@ -49,20 +47,17 @@ class FileLog:
     """The versions of the files that have been loaded."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, StructType.fromDDL(f"{VERSION} long"))
+        self._table = AppendedTable(spark, path, StructType.fromDDL(f"{VERSION} long"))
 
     def without_known(self, files: DataFrame) -> DataFrame:
         """Drop the rows whose version is in the log."""
         return files.join(self._table.read(), VERSION, "left_anti") if self._table.live_writes else files
 
     def enter(self, versions: Sequence[int]) -> None:
-        """Add a part with these versions. Once there are many parts, Spark merges them."""
+        """Add a part with these versions."""
         table, writes = self._table, self._table.live_writes
         rows = table.spark.createDataFrame(pa.table({VERSION: versions})).coalesce(1)
-        if len(writes) < _MOST_PARTS:
-            table.put(f"files-{writes[-1].number if writes else 0}", rows)
-        else:
-            table.replace(table.read().union(rows))
+        table.append(f"files-{writes[-1].number if writes else 0}", rows)
 
 
 def new_files(df: DataFrame, log: FileLog | None, page_size: int) -> Iterator[list[int]]:

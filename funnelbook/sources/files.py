@@ -34,6 +34,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all the files under a folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def file_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """Return the modification time and size of a single file, or None if the path is anything else."""
     file_system, hadoop_path = resolve(spark, path)

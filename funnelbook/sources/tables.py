@@ -20,11 +20,11 @@ log = logging.getLogger(__name__)
 
 # The folder of a write doubles as a partition column, whose values sort in the order of writing.
 WRITE = "write"
-_FOLDER = re.compile(rf"{WRITE}=(\d+)-(?:after-(\d+)-)?(part|tail|whole)-([\w.-]+)")
+_FOLDER = re.compile(rf"{WRITE}=(\d+)-(?:after-(\d+)-)?(part|since|tail|whole)-([\w.-]+)")
 
 
 class Write(NamedTuple):
-    """One folder of a table: a named part of it, all of it but its first part, or the whole table."""
+    """One folder of a table: a named part, all parts since a numbered write, all but the first, or the whole."""
 
     number: int
     extent: str
@@ -36,6 +36,10 @@ class Write(NamedTuple):
         link = "" if self.after is None else f"after-{self.after}-"
         return f"{WRITE}={self.number:09d}-{link}{self.extent}-{self.name}"
 
+    def is_named(self, name: str) -> bool:
+        """Tell whether its writer gave it that name. A merge has a write's number in place of one."""
+        return self.extent != "since" and self.name == name
+
 
 class StoredTable:
     """A table made of named parts, such as one per delivery or one per snapshot date.
@@ -70,12 +74,14 @@ class StoredTable:
                 live.clear()
             elif write.extent == "tail":
                 live = dict(sorted(live.items(), key=lambda entry: entry[1])[:1])
+            elif write.extent == "since":
+                live = {key: kept for key, kept in live.items() if kept.number < int(write.name)}
             live[write.extent, write.name] = write
         return sorted(live.values())
 
     def has(self, name: str) -> bool:
         """Tell whether a write of that name has ever finished."""
-        return any(write.name == name for write in self._finished)
+        return any(write.is_named(name) for write in self._finished)
 
     def put(self, name: str, rows: DataFrame) -> None:
         """Add a part, or replace the part of that name."""
@@ -89,6 +95,10 @@ class StoredTable:
         """Replace all parts but the oldest."""
         self._write("tail", name, rows)
 
+    def replace_since(self, first: Write, rows: DataFrame) -> None:
+        """Replace the part ``first`` and all later ones."""
+        self._write("since", str(first.number), rows)
+
     def share(self, view: str, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Point a view in the catalog at the writes that count now, for readers without this library; return it.
 
@@ -103,7 +113,7 @@ class StoredTable:
 
     def read(self, name: str | None = None) -> DataFrame:
         """Return the table, or only the part of that name."""
-        return self.scan(write for write in self.live_writes if name in (None, write.name)).drop(WRITE)
+        return self.scan(write for write in self.live_writes if name is None or write.is_named(name)).drop(WRITE)
 
     def scan(self, writes: Iterable[Write]) -> DataFrame:
         """Return the rows of the given writes, with a ``write`` column that tells them apart."""

@@ -13,6 +13,7 @@ from funnelbook.plans.loads.validation import with_orphan_flag
 from funnelbook.plans.profiling.catalogs import listed_cells
 from funnelbook.rules import DEFAULT_RULES, Rules
 from funnelbook.sources import files
+from funnelbook.sources.appending import AppendedTable
 from funnelbook.sources.inputs import Source, open_inputs
 from funnelbook.sources.tables import StoredTable
 from funnelbook.sources.workspace import cached, output_folder
@@ -92,12 +93,12 @@ def stream_orphan_monitor(
     folder = files.join(output_folder(spark, output, "stream"), "orphan_monitor")
     inputs = open_inputs(spark, source)
     records = inputs.stream("raw_deals", pace.source_options)
-    quarantine = StoredTable(spark, files.join(folder, "quarantine"), records.schema)
+    quarantine = AppendedTable(spark, files.join(folder, "quarantine"), records.schema)
     schema = StructType.fromDDL("extract_date date, extract_kind string, row_count long, orphan_count long")
     daily = TotalsTable(spark, files.join(folder, "daily_counts"), ["extract_date", "extract_kind"], schema)
 
     def apply_batch(name: str, batch: DataFrame) -> None:
-        quarantine.put(name, batch.where("is_orphan").drop("is_orphan"))
+        quarantine.append(name, batch.where("is_orphan").drop("is_orphan"))
         counted = ("1 AS row_count", "int(is_orphan) AS orphan_count")
         daily.add(name, batch.selectExpr("date(extracted_at) AS extract_date", "extract_kind", *counted))
 
