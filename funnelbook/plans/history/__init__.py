@@ -1,6 +1,6 @@
 """The history of deals, rebuilt from their raw versions: stays, moves, month-end stock and chances of winning."""
 
-from funnelbook.plans.history.bridge import funnel_value_bridge
+from funnelbook.plans.history.bridge import funnel_value_bridge, funnel_value_movements
 from funnelbook.plans.history.conversion import funnel_conversion
 from funnelbook.plans.history.month_ends import month_end_stage_counts
 from funnelbook.plans.history.stays import deal_stage_history, stage_transitions, stage_win_chances
@@ -10,6 +10,7 @@ __all__ = [
     "deal_stage_history",
     "funnel_conversion",
     "funnel_value_bridge",
+    "funnel_value_movements",
     "funnel_value_yield",
     "month_end_stage_counts",
     "stage_transitions",

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelbook.functions.dates import month_label, month_number, month_number_of, numbered_month
-from funnelbook.functions.logic import classify
-from funnelbook.functions.money import MONEY_TOTAL, total_or_zero
+from funnelbook.functions.logic import classify, holds
+from funnelbook.functions.money import MONEY, MONEY_TOTAL, total_or_zero
 from funnelbook.functions.text import parse_amount
 from funnelbook.operators.joins import lookup
 from funnelbook.operators.periods import with_quiet_periods
@@ -38,40 +38,50 @@ def monthly_changes(inputs: Inputs, rules: Rules, opening: int, last: int) -> Da
     """Return a deal's state at the end of each ``month`` in which it has a version, beside the state before.
 
     All versions up to the month ``opening`` count in that one, so no deal has more rows than the bridge has months.
+    A ``standing`` tells why a deal is in no funnel, or that it is 'open' in one.
     """
     versions = inputs.read("raw_deals", "deal_id", *VERSION_ORDER).where(month_number("modified_at") <= last)
     versions = versions.withColumn("month", F.greatest(month_number("modified_at"), F.lit(opening)))
     nowhere, in_order = F.array().cast("array<string>"), Window.partitionBy("deal_id").orderBy("month")
+    standings = {"archived": is_archived(), "not_real": ~holds(is_real(rules)), "open": F.size("open_in") > 0}
     return (
         latest_per_key(versions, ["deal_id", "month"], VERSION_ORDER)
         .join(lookup(_stage_meanings(inputs, rules)), "stage_id", "left")
         .select(
             "deal_id",
             "month",
+            "stage_id",
             "ending",
+            classify(standings, F.coalesce("ending", F.lit("unreported"))).alias("standing"),
             F.coalesce(F.when(is_real(rules) & ~is_archived(), F.col("open_in")), nowhere).alias("open_in"),
             F.coalesce(parse_amount(F.col("amount")), F.lit(0)).alias("value"),
         )
         .withColumn("was_open_in", F.coalesce(F.lag("open_in").over(in_order), nowhere))
-        .withColumn("old_value", F.lag("value").over(in_order))
+        .withColumns({f"old_{name}": F.lag(name).over(in_order) for name in ("value", "stage_id", "standing")})
     )
 
 
-def _movements(changes: DataFrame) -> DataFrame:
-    """Total the deals that entered, were repriced in or left each funnel in each month."""
+def _moves(changes: DataFrame) -> DataFrame:
+    """Return a row for each funnel that a change enters, reprices or leaves. An amount is null where it is not open."""
     was_open, is_open = (F.array_contains(name, F.col("pipeline_label")) for name in ("was_open_in", "open_in"))
     movement = classify({"entered": ~was_open, "repriced": is_open}, F.coalesce("ending", F.lit("removed")))
     return (
         changes.withColumn("pipeline_label", F.explode(F.array_union("was_open_in", "open_in")))
         .where(~was_open | ~is_open | (F.col("value") != F.col("old_value")))
-        .groupBy("pipeline_label", "month", movement.alias("movement"))
-        .agg(
-            F.count("*").alias("deal_count"),
-            total_or_zero(F.when(was_open, F.col("old_value"))).alias("opening_amount"),
-            total_or_zero(F.when(is_open, F.col("value"))).alias("closing_amount"),
-            F.count_if(was_open).alias("opening_count"),
-            F.count_if(is_open).alias("closing_count"),
-        )
+        .withColumn("movement", movement)
+        .withColumn("opening_amount", F.when(was_open, F.col("old_value")))
+        .withColumn("closing_amount", F.when(is_open, F.col("value")))
+    )
+
+
+def _movements(moves: DataFrame) -> DataFrame:
+    """Total the deals that entered, were repriced in or left each funnel in each month."""
+    return moves.groupBy("pipeline_label", "month", "movement").agg(
+        F.count("*").alias("deal_count"),
+        total_or_zero("opening_amount").alias("opening_amount"),
+        total_or_zero("closing_amount").alias("closing_amount"),
+        F.count("opening_amount").alias("opening_count"),
+        F.count("closing_amount").alias("closing_count"),
     )
 
 
@@ -102,10 +112,35 @@ def funnel_value_bridge(
     """
     last = month_number_of(as_of) - 1
     opening = last - months
-    movements = materialize(_movements(monthly_changes(open_inputs(spark, source), rules, opening, last)))
+    movements = materialize(_movements(_moves(monthly_changes(open_inputs(spark, source), rules, opening, last))))
     report_month = month_label(numbered_month(F.col("month"))).alias("report_month")
     return (
         movements.unionByName(_carried(movements, last))
         .where(F.col("month") > opening)
         .select(report_month, "pipeline_label", "movement", *_MEASURES)
     )
+
+
+def funnel_value_movements(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, as_of: date = REPORTING_DATE, months: int = 24
+) -> DataFrame:
+    """List the deals behind every row of the value bridge but 'carried', with where each came from and went.
+
+    Before and after, a deal stands as the first of these that applies: 'new' without any version yet, 'archived',
+    'not_real' if it is unnamed or a test, 'open' in some funnel, 'lost', 'won', or else in an 'unreported' stage. That
+    tells new business from deals that only changed funnels, which are open on both sides, and from reopened ones.
+    """
+    last = month_number_of(as_of) - 1
+    opening = last - months
+    moves = _moves(monthly_changes(open_inputs(spark, source), rules, opening, last))
+    return moves.where(F.col("month") > opening).select(
+        month_label(numbered_month(F.col("month"))).alias("report_month"),
+        "pipeline_label",
+        "movement",
+        "deal_id",
+        *(F.coalesce(name, F.lit(0)).cast(MONEY).alias(name) for name in ("opening_amount", "closing_amount")),
+        F.coalesce("old_standing", F.lit("new")).alias("standing_before"),
+        F.col("standing").alias("standing_after"),
+        F.col("old_stage_id").alias("stage_id_before"),
+        F.col("stage_id").alias("stage_id_after"),
+    )

@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from funnelbook.plans import history
 from tests.support import LABEL_RULES, rows_of, stage, version, write_tables
 
@@ -72,6 +74,44 @@ def test_each_month_opens_as_the_one_before_closed_however_many_are_asked_for(sp
     assert rows_of(short) == [row for row in bridge if row[0] in ("2025-05", "2025-06")]
 
 
+def test_each_moved_deal_tells_where_it_came_from_and_went(spark, tmp_path):
+    # The versions of deal n in December and in January.
+    moves = [
+        (None, {"stage_id": "a"}),
+        ({"stage_id": "a"}, {"stage_id": "b"}),
+        ({"stage_id": "lost"}, {"stage_id": "a"}),
+        ({"stage_id": "a"}, {"stage_id": "won", "is_archived": "true"}),
+        ({"stage_id": "a"}, {"stage_id": "a", "deal_name": None}),
+        ({"stage_id": "a"}, {"stage_id": None}),
+        ({"stage_id": "a"}, {"stage_id": "a2"}),
+        (None, {"stage_id": "won"}),
+    ]
+    versions = [
+        priced(deal_id, day, amount="5", **state)
+        for deal_id, states in enumerate(moves)
+        for day, state in zip(["2024-12-31", "2025-01-01"], states)
+        if state
+    ]
+    tables = write_tables(tmp_path, raw_deals=versions * 2, stages=STAGES, label_rules=LABEL_RULES)
+    found = history.funnel_value_movements(spark, tables, as_of=date(2025, 2, 1), months=1)
+    assert rows_of(found, "deal_id", "pipeline_label", "movement", "standing_before", "standing_after") == [
+        (0, "Alpha", "entered", "new", "open"),
+        (1, "Alpha", "removed", "open", "open"),
+        (1, "Beta", "entered", "open", "open"),
+        (2, "Alpha", "entered", "lost", "open"),
+        (3, "Alpha", "won", "open", "archived"),
+        (4, "Alpha", "removed", "open", "not_real"),
+        (5, "Alpha", "removed", "open", "unreported"),
+    ]
+
+
+def test_the_moved_deals_add_up_to_the_bridge(spark, data_dir):
+    moved = history.funnel_value_movements(spark, data_dir / "sf0.01")
+    cells = moved.groupBy("report_month", "pipeline_label", "movement")
+    bridge = history.funnel_value_bridge(spark, data_dir / "sf0.01").where("movement != 'carried'")
+    assert rows_of(cells.agg(F.count("*"), F.sum("opening_amount"), F.sum("closing_amount"))) == rows_of(bridge) != []
+
+
 def test_open_value_gets_the_fate_of_its_own_stay_in_the_funnel(spark, tmp_path):
     versions = [priced(deal_id, "2020-05-05", "a", str(10**deal_id)) for deal_id in range(4)]
     versions += [
