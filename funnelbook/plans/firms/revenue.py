@@ -1,13 +1,14 @@
 """Credits the division's ledger sales to the CRM deals that won them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelbook.functions.logic import classify
-from funnelbook.functions.money import total
+from funnelbook.functions.dates import days_between
+from funnelbook.functions.logic import all_present, classify
+from funnelbook.functions.money import MONEY_TOTAL, total
 from funnelbook.operators.asof import latest_on_or_before
 from funnelbook.operators.joins import enrich
-from funnelbook.plans.firms.bookings import won_deals
+from funnelbook.plans.firms.bookings import BOOKING_HORIZON_DAYS, won_deals
 from funnelbook.plans.firms.links import matched_customers
 from funnelbook.plans.ledger.lines import distinct_lines
 from funnelbook.plans.ledger.scopes import division_product_lines, is_sale
@@ -29,17 +30,21 @@ _SALE = ("line_id", "gl_date", "customer_key", "product_key", "amount")
 _CREDIT = ("deal_id", *BREAKDOWNS.values())
 
 
+def _latest_then_lowest() -> list[Column]:
+    """The order in which a company's wins earn its sales, the greatest first."""
+    # Flipping the bits reverses the order of all ids, where negating would overflow on the lowest.
+    return [F.col("close_date"), F.bitwise_not("deal_id")]
+
+
 def credited_sales(inputs: Inputs, rules: Rules) -> DataFrame:
     """Return each sale of the division once, with its company, the deal that it is credited to, and ``attribution``."""
     wins = won_deals(inputs, rules, "close_date", *_CREDIT)
     links = matched_customers(inputs, rules).select("customer_key", "company_id")
     sold = distinct_lines(division_product_lines(inputs, rules).where(is_sale(rules)), _SALE)
     sold = materialize(enrich(sold, {"customer_key": links}, spread_by=_SALE, costly=True))
-    # Flipping the bits reverses the order of all ids, where negating would overflow on the lowest.
-    latest_then_lowest = ["close_date", F.bitwise_not("deal_id")]
-    credited = latest_on_or_before(sold, "gl_date", wins, "close_date", ["company_id"], latest_then_lowest)
+    credited = latest_on_or_before(sold, "gl_date", wins, "close_date", ["company_id"], _latest_then_lowest())
     attribution = classify({"no_company": F.isnull("company_id"), "no_deal": F.isnull("deal_id")}, "credited")
-    return credited.select(*_SALE, "company_id", *_CREDIT, attribution.alias("attribution"))
+    return credited.select(*_SALE, "company_id", "close_date", *_CREDIT, attribution.alias("attribution"))
 
 
 def revenue_by(revenue: DataFrame, column: str) -> DataFrame:
@@ -55,7 +60,7 @@ def run_revenue_attribution(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> dict[str, DataFrame]:
     """Replace the table ``division_revenue``, and publish it and its three :data:`BREAKDOWNS` under their names."""
-    revenue = deliver_table(credited_sales(open_inputs(spark, source), rules), REVENUE, output)
+    revenue = deliver_table(credited_sales(open_inputs(spark, source), rules).drop("close_date"), REVENUE, output)
     return {REVENUE: revenue} | deliver({name: revenue_by(revenue, by) for name, by in BREAKDOWNS.items()}, output)
 
 
@@ -69,3 +74,66 @@ def division_revenue_attribution(
     it was delivered: as 'credited', as 'no_deal', or as 'no_company' where the name is unknown or ambiguous.
     """
     return run_revenue_attribution(spark, source, rules, output)[REVENUE]
+
+
+def _earning_spans(wins: DataFrame, linked: DataFrame) -> DataFrame:
+    """Return the wins that can earn a sale, the day on which the next takes over, and whether the ledger knows them.
+
+    One win per company and day is left before the shuffle, so no company has more rows than the calendar has days.
+    """
+    by_day = wins.where(all_present("company_id", "closed_on")).groupBy("company_id", "closed_on")
+    next_win = F.lead("closed_on").over(Window.partitionBy("company_id").orderBy("closed_on"))
+    return (
+        by_day.agg(F.max_by("deal_id", F.struct(*_latest_then_lowest())).alias("deal_id"))
+        .join(linked.select("company_id").distinct().withColumn("is_linked", F.lit(True)), "company_id", "left")
+        .select("deal_id", next_win.alias("superseded_on"), F.isnotnull("is_linked").alias("is_linked"))
+    )
+
+
+def won_deal_revenue(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, horizon_days: int = BOOKING_HORIZON_DAYS
+) -> DataFrame:
+    """Set each real win's amount against the revenue credited to it, and say why a win has earned nothing.
+
+    A win earns its company's sales from ``closed_on`` until the day before ``superseded_on``. Its ``outcome`` is
+    'booked', or else the first reason that applies: 'no_company' or 'no_close_date' in the CRM, 'outranked' by another
+    win of that company and day, 'no_customer' if no ledger customer leads to the company, or 'no_sale'. Only the last
+    says anything about the business; the others are limits of the data or of the attribution.
+
+    Args:
+        horizon_days: ``early_amount`` is the part of ``booked_amount`` that was sold within so many days of the close.
+    """
+    inputs = open_inputs(spark, source)
+    wins = won_deals(inputs, rules, "deal_id", "close_date", "amount").withColumn("closed_on", F.to_date("close_date"))
+    is_early = days_between("close_date", "gl_date") <= horizon_days
+    booked = (
+        credited_sales(inputs, rules)
+        .where("attribution = 'credited'")
+        .groupBy("deal_id")
+        .agg(
+            F.count("*").alias("sale_count"),
+            total("amount").alias("booked_amount"),
+            total(F.when(is_early, F.col("amount"))).alias("early_amount"),
+        )
+    )
+    outcomes = {
+        "booked": F.isnotnull("sale_count"),
+        "no_company": F.isnull("company_id"),
+        "no_close_date": F.isnull("closed_on"),
+        "outranked": F.isnull("is_linked"),
+        "no_customer": ~F.col("is_linked"),
+    }
+    return (
+        wins.join(_earning_spans(wins, matched_customers(inputs, rules)), "deal_id", "left")
+        .join(booked, "deal_id", "left")
+        .select(
+            "deal_id",
+            "company_id",
+            "closed_on",
+            "superseded_on",
+            F.col("amount").alias("won_amount"),
+            F.coalesce("sale_count", F.lit(0)).alias("sale_count"),
+            *(F.coalesce(name, F.lit(0)).cast(MONEY_TOTAL).alias(name) for name in ("booked_amount", "early_amount")),
+            classify(outcomes, "no_sale").alias("outcome"),
+        )
+    )

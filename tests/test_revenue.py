@@ -73,6 +73,31 @@ def test_each_sale_goes_once_to_the_last_win_up_to_its_day(spark, tmp_path, eith
     ]
 
 
+def test_each_win_shows_its_revenue_or_why_it_has_none(spark, tmp_path, either_size):
+    deals = [
+        win(1, "2025-01-01 18:00", amount=100),
+        win(2, "2025-01-01 18:00"),
+        win(3, "2025-06-01"),
+        win(4, "2025-09-01"),
+        win(5, None),
+        win(6, None, company_id=None),
+        win(7, "2025-01-01", company_id=3),
+        win(8, "2025-02-01", deal_name="Dummy"),
+    ]
+    ledger = [sale(0, "2024-12-31"), sale(1, "2025-04-01"), sale(2, "2025-04-02"), sale(3, "2025-06-01", amount=None)]
+    parties = {"companies": COMPANIES, "ledger_customers": [*CUSTOMERS, {"customer_key": 9, "customer_name": "ALDER"}]}
+    tables = write_tables(tmp_path, deals=deals, ledger=ledger * 2, products=PRODUCTS, **parties)
+    assert rows_of(firms.won_deal_revenue(spark, tables).drop("company_id", "closed_on")) == [
+        (1, date(2025, 6, 1), 100, 2, 6, 2, "booked"),
+        (2, None, None, 0, 0, 0, "outranked"),
+        (3, date(2025, 9, 1), None, 1, 0, 0, "booked"),
+        (4, None, None, 0, 0, 0, "no_sale"),
+        (5, None, None, 0, 0, 0, "no_close_date"),
+        (6, None, None, 0, 0, 0, "no_company"),
+        (7, None, None, 0, 0, 0, "no_customer"),
+    ]
+
+
 def test_the_backward_join_equals_a_search_of_all_candidates(spark, as_if_large):
     dice = random.Random(0)
 
