@@ -11,8 +11,10 @@ from funnelbook.definitions import sql_definition
 from funnelbook.llm import queries
 from tests.support import assert_same_rows
 
+DEFINED = [queries.near_duplicates, queries.embedding_duplicates, queries.repeat_removal, queries.embedding_clusters]
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.embedding_duplicates, queries.repeat_removal])
+
+@pytest.mark.parametrize("query", DEFINED)
 def test_query_matches_its_definition(spark, data_dir, tmp_path, query):
     tables = {name: pq.read_table(data_dir / f"sf0.001/{name}.parquet") for name in ("documents", "embeddings")}
     vector = tables["embeddings"]["embedding"][0].as_py()
