@@ -57,6 +57,22 @@ def coded_pages(points: DataFrame, page_rows: int, block_dimensions: int) -> Dat
     return points.mapInArrow(fill_pages, PAGE_SCHEMA)
 
 
+def _page_rows(dimensions: int, page_components: int) -> int:
+    return min(max(page_components // dimensions, 1), MOST_PAGE_ROWS)
+
+
+def _listed_centroids(clusters: DataFrame) -> np.ndarray:
+    """Return the centroids of a table like :attr:`Clustering.clusters`, which has a row for each."""
+    listed = clusters.select("cluster", F.col("centroid").cast("array<long>")).toArrow().sort_by("cluster")
+    numbers, centroids = listed["cluster"].to_pylist(), listed["centroid"].combine_chunks()
+    if not numbers or numbers != list(range(len(numbers))):
+        raise ValueError("the clusters must be numbered from 0, without gaps or repeats")
+    lengths = set(centroids.value_lengths().to_pylist())
+    if len(lengths) > 1 or not all(lengths) or centroids.flatten().null_count:
+        raise ValueError("the centroids must be of one length, and none may be null, be empty or hold a null")
+    return matrix(centroids)
+
+
 def _first_centroids(points: DataFrame, clusters: int, dimensions: int, seed: int) -> np.ndarray:
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     chosen = points.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "point").limit(clusters).collect()
@@ -89,7 +105,7 @@ def _members(pages: DataFrame, centroids: np.ndarray) -> DataFrame:
         for page in Page.read(batches):
             yield pa.record_batch([page.ids, *page.nearest(centroids)], ["vec_id", "cluster", "distance"])
 
-    return store(pages.mapInArrow(assign, "vec_id long, cluster int, distance long"))
+    return pages.mapInArrow(assign, "vec_id long, cluster int, distance long")
 
 
 def _summary(members: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -110,6 +126,7 @@ def cluster_embeddings(
     seed: int = 1,
     block_dimensions: int = 2,
     page_components: int = PAGE_COMPONENTS,
+    start: DataFrame | None = None,
 ) -> Clustering:
     """Cluster the rows of ``vec_id`` and ``embedding``, each component x taken as floor(``scale`` * x).
 
@@ -125,16 +142,36 @@ def cluster_embeddings(
     Args:
         block_dimensions: The length of a subvector. It does not affect the result.
         page_components: How many numbers a task codes at a time, which bounds its memory. Nor does this.
+        start: The ``clusters`` of an earlier run at the same ``scale``. The rounds then go on from its centroids, which
+            keep their numbers; ``clusters`` and ``seed`` play no role.
     """
     if min(dimensions, clusters, block_dimensions) < 1:
         raise ValueError("dimensions, clusters and block_dimensions must be at least 1")
     points = grid_points(embeddings.where(F.size("embedding") == dimensions), scale)
-    page_rows = min(max(page_components // dimensions, 1), MOST_PAGE_ROWS)
-    pages = store(coded_pages(points, page_rows, block_dimensions))
-    centroids = _first_centroids(points, clusters, dimensions, seed)
+    centroids = _first_centroids(points, clusters, dimensions, seed) if start is None else _listed_centroids(start)
+    if centroids.shape[1] != dimensions:
+        raise ValueError(f"the centroids to start from have {centroids.shape[1]} dimensions, not {dimensions}")
+    pages = store(coded_pages(points, _page_rows(dimensions, page_components), block_dimensions))
     for _ in range(rounds):
         before, centroids = centroids, _moved_centroids(pages, centroids)
         if np.array_equal(before, centroids):
             break
-    members = _members(pages, centroids)
+    members = store(_members(pages, centroids))
     return Clustering(members, _summary(members, centroids))
+
+
+def assign_clusters(
+    embeddings: DataFrame, clusters: DataFrame, scale: int = 64, block_dimensions: int = 2
+) -> DataFrame:
+    """Return :attr:`Clustering.members` for further rows, given the ``clusters`` of a run at the same ``scale``.
+
+    This is one pass that neither shuffles nor stores, so ``embeddings`` may be a stream. Odd vectors, repeated rows
+    and ties go as in :func:`cluster_embeddings`, and an empty table gives an empty one.
+
+    Raises:
+        ValueError: There are no clusters, their numbers have gaps, or their centroids are not all complete.
+    """
+    centroids = _listed_centroids(clusters)
+    dimensions = centroids.shape[1]
+    points = grid_points(embeddings.where(F.size("embedding") == dimensions), scale)
+    return _members(coded_pages(points, _page_rows(dimensions, PAGE_COMPONENTS), block_dimensions), centroids)

@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelbook.llm.arrays import matrix, matrix_rows
@@ -23,6 +24,18 @@ from funnelbook.operators.joins import enrich
 _DIGEST = ("digest_high", "digest_low")
 _DECIMAL_DIGITS = 38
 
+# A stored transform is one row, with a list of components for each axis.
+_TRANSFORM = pa.schema(
+    {
+        "scale": pa.int64(),
+        "weight": pa.int64(),
+        "sums": pa.list_(pa.decimal128(_DECIMAL_DIGITS)),
+        "axes": pa.list_(pa.list_(pa.float64())),
+        "variances": pa.list_(pa.float64()),
+        "total_variance": pa.float64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -57,12 +70,29 @@ class Whitener:
         axes: A unit eigenvector per column, by falling variance, signed so that its largest entry is positive.
         variances: The eigenvalue of each axis.
         total_variance: The trace of the covariance.
+        scale: The grid steps per unit of an embedding.
     """
 
     centre: Centre
     axes: np.ndarray
     variances: np.ndarray
     total_variance: float
+    scale: int
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Whitener":
+        """Undo :meth:`to_table`."""
+        if len(rows := table.select(*_TRANSFORM.names).take(2)) != 1:
+            raise ValueError("a stored transform has exactly one row")
+        scale, weight, sums, axes, variances, total_variance = rows[0]
+        axes = np.array(axes, float).reshape(len(variances), len(sums)).T
+        return cls(Centre(weight, tuple(map(int, sums))), axes, np.array(variances, float), total_variance, scale)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Return the transform as one row, without rounding, to be stored beside the vectors that it whitened."""
+        fit = (self.axes.T.tolist(), self.variances.tolist(), self.total_variance)
+        row = dict(zip(_TRANSFORM.names, (self.scale, self.centre.weight, self.centre.sums, *fit), strict=True))
+        return spark.createDataFrame(pa.Table.from_pylist([row], _TRANSFORM))
 
     @property
     def explained(self) -> list[float]:
@@ -73,6 +103,24 @@ class Whitener:
         """Return the whitened coordinates of grid points."""
         return self.centre.subtract_from(points) @ (self.axes / np.sqrt(self.variances))
 
+    def transform(self, embeddings: DataFrame) -> DataFrame:
+        """Return ``vec_id`` and ``whitened`` for further rows, such as the queries of a search among whitened vectors.
+
+        This is one pass without a shuffle, so ``embeddings`` may be a stream. Odd and repeated rows go as in
+        :func:`whiten_embeddings`. A transform that was fitted to no vectors gives null for all.
+        """
+
+        def whiten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lengths = pc.list_value_length(batch["point"]).to_numpy()
+                whitened = pa.nulls(len(batch), pa.list_(pa.float64()))
+                if (fits := (lengths == len(self.centre.sums)) & (lengths > 0)).any():
+                    places = pa.array(np.cumsum(fits) - 1, mask=~fits)
+                    whitened = matrix_rows(self.apply(matrix(batch["point"].filter(fits)))).take(places)
+                yield pa.record_batch({"vec_id": batch["vec_id"], "whitened": whitened})
+
+        return grid_points(embeddings, self.scale).mapInArrow(whiten, "vec_id long, whitened array<double>")
+
 
 class Whitening(NamedTuple):
     """The result of :func:`whiten_embeddings`.
@@ -128,14 +176,14 @@ def _covariance(rows: DataFrame, column: str, centre: Centre) -> np.ndarray:
     return lower + np.tril(lower, -1).T
 
 
-def _fit(fitted: DataFrame, components: int | None) -> Whitener:
+def _fit(fitted: DataFrame, components: int | None, scale: int) -> Whitener:
     centre = _centre(fitted)
     covariance = _covariance(fitted, "point", centre)
     variances, axes = np.linalg.eigh(covariance)
     rounding = len(variances) * np.finfo(float).eps * np.trace(covariance)
     chosen = np.flatnonzero(variances > rounding)[::-1][:components]
     signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[chosen]]
-    return Whitener(centre, axes[:, chosen] * signs, variances[chosen], float(np.trace(covariance)))
+    return Whitener(centre, axes[:, chosen] * signs, variances[chosen], float(np.trace(covariance)), scale)
 
 
 def _whitened(fitted: DataFrame, whitener: Whitener) -> DataFrame:
@@ -177,7 +225,7 @@ def whiten_embeddings(
     distinct = store(groups.select(*_digest(), weight.alias("weight"), F.size("point").alias("length"), "point"))
     fitted = distinct.where(F.col("length") == (dimensions or _commonest_length(distinct)))
 
-    whitener = _fit(fitted, components)
+    whitener = _fit(fitted, components, scale)
     whitened, kept = _whitened(fitted, whitener), len(whitener.variances)
     achieved = _covariance(whitened, "whitened", Centre(whitener.centre.weight, (0,) * kept))
     rows = enrich(points.select("vec_id", *_digest()), {_DIGEST: whitened}, spread_by=["vec_id"], costly=True)

@@ -1,7 +1,8 @@
 """Builds small corpora. All texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,15 @@ def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors, **extra}))
 
 
+def streamed(table: DataFrame, step: Callable[[DataFrame], DataFrame], folder: Path) -> DataFrame:
+    """Return what ``step`` makes of the table's rows when they come as a stream."""
+    spark, (landing, result, progress) = table.sparkSession, (str(folder / name) for name in ("in", "out", "progress"))
+    table.coalesce(1).write.parquet(landing)
+    writer = step(spark.readStream.schema(table.schema).parquet(landing)).writeStream.trigger(availableNow=True)
+    writer.start(result, checkpointLocation=progress).awaitTermination()
+    return spark.read.parquet(result)
+
+
 def prose(seed: int | str, words: int) -> str:
     """Return random words; texts of different seeds share words but no phrases."""
     draw = random.Random(seed)

@@ -6,10 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from funnelbook.llm.clustering import cluster_embeddings, coded_pages
+from funnelbook.llm.clustering import assign_clusters, cluster_embeddings, coded_pages
 from funnelbook.llm.queries import embedding_clusters
 from funnelbook.llm.subvectors import MOST_PAGE_ROWS, Page
-from tests.llm.support import embeddings
+from tests.llm.support import embeddings, streamed
 from tests.support import rows_of
 
 
@@ -93,3 +93,27 @@ def test_fewer_vectors_than_clusters_or_none(spark):
     found = cluster_embeddings(embeddings(spark, [(None, [1.0, 1.0]), (5, [0.0, 0.0])]), 2)
     assert rows_of(found.members) == [(None, 1, 0), (5, 0, 0)] and found.clusters.count() == 2
     assert [table.collect() for table in cluster_embeddings(embeddings(spark, []), 2)] == [[], []]
+
+
+def test_stored_centroids_carry_the_rounds_on_and_place_a_stream(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(200, 3)).tolist()))
+    table = embeddings(spark, [*rows, *enumerate([None, [], [1.0] * 10_000, [1.0, None, 1.0]], 200)]).coalesce(2)
+    cluster_embeddings(table, 3, clusters=5, rounds=1).clusters.write.parquet(str(tmp_path / "clusters"))
+    resumed = cluster_embeddings(table, 3, rounds=1, start=spark.read.parquet(str(tmp_path / "clusters")))
+    members, _ = by_brute_force(rows, 5, 2)
+    assert rows_of(resumed.members) == members != by_brute_force(rows, 5, 1)[0]
+
+    placed = streamed(table.union(table), lambda stream: assign_clusters(stream, resumed.clusters), tmp_path)
+    assert rows_of(placed) == sorted(members * 2)
+    assert assign_clusters(embeddings(spark, []), resumed.clusters).collect() == []
+
+
+@pytest.mark.parametrize(
+    "listed",
+    [[], [(1, [0])], [(0, [0]), (0, [1])], [(0, [0]), (1, [0, 0])], [(0, None)], [(0, [None])], [(0, [0, 0])]],
+)
+def test_centroids_that_do_not_fit_are_refused(spark, listed):
+    schema = pa.schema({"cluster": pa.int32(), "centroid": pa.list_(pa.int64())})
+    start = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in listed], schema))
+    with pytest.raises(ValueError, match="^the c"):
+        cluster_embeddings(embeddings(spark, [(1, [0.0])]), 1, start=start)

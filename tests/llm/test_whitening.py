@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from funnelbook.llm.queries import whitened_embeddings
-from funnelbook.llm.whitening import Centre, whiten_embeddings
-from tests.llm.support import embeddings
+from funnelbook.llm.whitening import Centre, Whitener, whiten_embeddings
+from tests.llm.support import embeddings, streamed
 from tests.support import physical_plan, rows_of
 
 
@@ -85,3 +85,26 @@ def test_one_distinct_vector_or_none(spark, tmp_path):
     assert rows_of(whiten_embeddings(embeddings(spark, [(1, [0.0]), (2, [-0.0])])).rows) == [(1, [], 0), (2, [], 0)]
     embeddings(spark, []).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stored_transform_whitens_a_stream_of_vectors_that_it_never_saw(spark, tmp_path):
+    fitted, later = np.random.default_rng(2).integers(-50, 50, (2, 40, 4)) * [1, 2, 3, 4]
+    fit = whiten_embeddings(embeddings(spark, enumerate((fitted / 8).tolist())), components=3, scale=8)
+    fit.whitener.to_table(spark).write.parquet(str(tmp_path / "whitener"))
+    whitener = Whitener.from_table(spark.read.parquet(str(tmp_path / "whitener")))
+    assert whitener.centre == fit.whitener.centre and (whitener.axes == fit.whitener.axes).all()
+
+    odd = [(-4, None), (-3, [1.0, None, 1.0, 1.0]), (None, []), (-1, [1.0] * 10_000)]
+    arriving = embeddings(spark, [*odd, *enumerate((later / 8).tolist())] * 2)
+    found = rows_of(streamed(arriving, whitener.transform, tmp_path))[::2]
+    assert found[:2] == [(None, None), (-1, None)]
+    assert np.array([vector for _, vector in found[2:]]) == pytest.approx(by_singular_values(later, fitted)[0][:, :3])
+    assert whitener.transform(embeddings(spark, [])).collect() == []
+
+
+def test_a_transform_without_vectors_can_be_stored_and_two_cannot_be_read(spark):
+    table = whiten_embeddings(embeddings(spark, [])).whitener.to_table(spark)
+    found = Whitener.from_table(table).transform(embeddings(spark, [(1, []), (2, [1.0])]))
+    assert rows_of(found) == [(1, None), (2, None)]
+    with pytest.raises(ValueError, match="one row"):
+        Whitener.from_table(table.union(table))
