@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelbook.llm.corpus import read_table, store_only_result
+from funnelbook.llm.corpus import in_small_batches, read_table, store_only_result
 from funnelbook.llm.decontamination import drop_leaks
 from funnelbook.llm.mixing import mix_sources
 from funnelbook.llm.near_duplicates import drop_near_duplicates
@@ -27,16 +27,19 @@ TOKEN_FOLDER_SETTING = "spark.funnelbook.tokenFolder"
 REDACT_SETTING = "spark.funnelbook.redact"
 
 
+@in_small_batches
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted to the folder's ``labels`` rejects. Without toxic labels all stay."""
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
+@in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near-duplicates, that with the least id. Texts without words form no classes."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def without_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's ``benchmark``."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
@@ -47,6 +50,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS, MIX_BUDGET)
 
 
+@in_small_batches
 def as_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token files, and return their index as read back, with the ``folder`` that holds them."""
     if spark.conf.get(REDACT_SETTING, "false").lower() == "true":

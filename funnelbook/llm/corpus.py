@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ STAGE_SETTINGS = {**STEP_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch":
 
 ROW_KEY = ["key_id", "key_hash"]
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
     """Return the table ``<name>.parquet`` of a folder."""
@@ -40,6 +43,17 @@ def store_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return without_steps(build)
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """Make a stage compute its steps under :data:`STAGE_SETTINGS`, also when a scheduler calls it on its own."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with default_settings(spark, STAGE_SETTINGS):
+            return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows by key over all shuffle partitions, for steps whose work is much larger than their input."""
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from funnelbook.llm.arrays import SLICE_BYTES
-from funnelbook.llm.corpus import store_only_result
+from funnelbook.llm.corpus import in_small_batches, store, store_only_result
 from funnelbook.llm.token_files import read_token_files
 from funnelbook.sources.workspace import shared_folder
 from tests.llm.support import documents, edited, prose
@@ -63,13 +64,21 @@ def test_redacted_tokens_hold_nothing_private_and_only_the_stages_results_stay(s
     assert len(set(Path(shared_folder(spark)).glob("*/step-*")) - steps) == len(corpus_pipeline.STAGES)
 
 
-def test_a_stage_hands_its_tasks_small_batches_of_whole_texts(spark):
+@pytest.mark.parametrize("on_its_own", [False, True])
+def test_a_stage_hands_its_tasks_small_batches_of_whole_texts(spark, on_its_own):
     def sizes(batches):
         return (pa.record_batch({"size": [sum(map(len, batch["text"].to_pylist()))]}) for batch in batches)
 
+    @in_small_batches
+    def stage(session, docs, folder):
+        return store(docs.mapInArrow(sizes, "size long"))
+
     longest = 3 * SLICE_BYTES
     texts = spark.range(0, 200, 1, 1).selectExpr(f"repeat('a', if(id = 0, {longest}, 50000)) AS text")
-    found = store_only_result(spark, lambda: texts.mapInArrow(sizes, "size long"))
+    if on_its_own:
+        found = stage(spark, texts, "")
+    else:
+        found = store_only_result(spark, lambda: texts.mapInArrow(sizes, "size long"))
     *others, largest = (size for (size,) in rows_of(found))
     assert largest == longest and sum(others) == 199 * 50_000 and max(others) < 1.1 * SLICE_BYTES
 
