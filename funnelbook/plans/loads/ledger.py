ledger_incremental_load: shuffle new lines without their digest

Symptom: Loading a 47 MB ledger of 3 million rows wrote and read 388 MB of shuffle.
Evidence: Whole rows were shuffled with a 16-byte digest that does not compress, large batches also in digest order, at 134 bytes a row; mid-sized batches were shuffled a second time to meet the stored lines.
Fix: Rows beyond the stored ids or dates are shuffled once, by month or by block of ids, and get their digest afterwards; only rows that may be stored already, lack an id or crowd one block still go by digest and join the stored lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 876 -> 842 s, shuffle 4.35 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.62 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 537 MB; at 6 GB of input CPU 3951 -> 3295 s, shuffle 27.51 -> 15.72 GB, spill 14.59 -> 0.00 GB, read 7.18 -> 10.02 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 1242 -> 537 MB; with hot keys, at 1 GB of input CPU 925 -> 841 s, shuffle 4.35 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.64 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 503 MB.

@@ -11,7 +11,9 @@ from funnelbook.functions.money import total, total_or_zero
 from funnelbook.operators.joins import narrow_to_batch
 from funnelbook.operators.quantiles import FREQUENCY, exact_quantile, histogram
 from funnelbook.operators.ranking import top_per_group
-from funnelbook.plans.ledger.lines import DIGEST, identified
+from funnelbook.operators.skew import hot_keys
+from funnelbook.operators.stacking import stack
+from funnelbook.plans.ledger.lines import DIGEST, LINE_CONTENT, identified
 from funnelbook.sources import files
 from funnelbook.sources.appending import AppendedTable
 from funnelbook.sources.deliveries import Delivery, deliveries
@@ -21,8 +23,10 @@ from funnelbook.sources.tables import column_list, create_view
 from funnelbook.sources.workspace import output_folder
 
 # Each task writes a file for each month that it holds, so a batch up to this size is dealt to the tasks by month.
-# A larger one goes by digest, which is even and also suits the join with the stored lines.
+# A larger one goes by blocks of ids, or by digest, which is even and also suits the join with the stored lines.
 _ROWS_PER_TASK = 1_000_000
+# Lines whose ids differ only in so many low bits stay together, as those of one transaction compress well side by side.
+_ID_BLOCK_BITS = 7
 
 
 def months_of_batch() -> Column:
@@ -66,7 +70,7 @@ class LineTable:
         return create_view(self.lines.spark, view, f"SELECT {', '.join(columns.values())} FROM {tables}")
 
     def add_new(self, name: str, batch: DataFrame, summary: Row | None = None) -> None:
-        """Store each :func:`identified` line that the table does not hold yet, hashing and shuffling the batch once.
+        """Store each :func:`identified` line that the table does not hold yet.
 
         Args:
             summary: The batch's ``size`` and :func:`months_of_batch`, if they are known already.
@@ -74,13 +78,10 @@ class LineTable:
         if self.lines.has(name):
             return
         summary = summary or batch.agg(F.count("*").alias("size"), months_of_batch()).first()
-        if summary.size <= _ROWS_PER_TASK:
-            content = batch.repartition("gl_month").groupBy(*batch.drop("loaded_at").columns)
-            lines = content.agg(F.min("loaded_at").alias("loaded_at"))
+        if set(LINE_CONTENT) <= set(batch.columns):
+            lines = self._new_by_content(batch, summary)
         else:
-            lines = top_per_group(batch, DIGEST, ["loaded_at"], 1)
-        if self.lines.live_writes:
-            lines = lines.join(self._possible_copies(batch, summary), list(DIGEST), "left_anti")
+            lines = self._new_by_digest(batch, summary, summary.size)
         self.lines.append(name, lines.select(*batch.columns))
 
     def add_earlier_stamps(self, name: str, batch: DataFrame, summary: Row) -> None:
@@ -92,17 +93,55 @@ class LineTable:
             return
         came_later = F.col("loaded_at") > F.lit(summary.first).cast("timestamp_ntz")
         if self._in_months(summary).where(came_later).count():
-            stored = self._possible_copies(batch, summary).where(came_later).selectExpr(*DIGEST, "loaded_at AS stored")
+            copies = self._possible_copies(batch, summary, summary.size)
+            stored = copies.where(came_later).selectExpr(*DIGEST, "loaded_at AS stored")
             earlier = batch.join(stored, list(DIGEST)).where("loaded_at < stored")
             self.stamps.append(name, earlier.groupBy(*DIGEST).agg(F.min("loaded_at").alias("loaded_at")))
 
+    def _new_by_content(self, batch: DataFrame, summary: Row) -> DataFrame:
+        """Return the new lines of a batch that has all columns. Digests do not compress, so they follow the shuffle.
+
+        Only rows that may be stored already, or that crowd one block of ids, go by digest. Copies go the same way.
+        """
+        by_digest = F.isnull("line_id") | self._may_be_stored(summary)
+        if summary.size <= _ROWS_PER_TASK:
+            block = month_start("gl_date")
+        else:
+            block = F.shiftright("line_id", _ID_BLOCK_BITS)
+            by_digest |= block.isin(hot_keys(batch.select(block.alias("block")), "block"))
+        columns = batch.drop(*DIGEST, "gl_month").columns
+        unseen = batch.where(~by_digest).select(*columns, block.alias("block")).repartition("block")
+        first_deliveries = top_per_group(unseen, [*LINE_CONTENT, "block"], ["loaded_at"], 1)
+        others = self._new_by_digest(batch.where(by_digest), summary)
+        return stack(identified(first_deliveries, columns), others.select(*batch.columns))
+
+    def _new_by_digest(self, rows: DataFrame, summary: Row, size: int | None = None) -> DataFrame:
+        """Return the new lines among some or all rows of a batch. The ``size`` of those rows spares a count."""
+        if summary.size <= _ROWS_PER_TASK:
+            content = rows.repartition("gl_month").groupBy(*rows.drop("loaded_at").columns)
+            lines = content.agg(F.min("loaded_at").alias("loaded_at"))
+        else:
+            lines = top_per_group(rows, DIGEST, ["loaded_at"], 1)
+        if self.lines.live_writes:
+            lines = lines.join(self._possible_copies(rows, summary, size), list(DIGEST), "left_anti")
+        return lines
+
+    def _may_be_stored(self, summary: Row) -> Column:
+        """False for a row whose id or date lies beyond all that are stored in the batch's months."""
+        if not self.lines.live_writes:
+            return F.lit(False)
+        last_id, last_day = self._in_months(summary).agg(F.max("line_id"), F.max(F.unix_date("gl_date"))).first()
+        by_id = F.lit(False) if last_id is None else F.col("line_id") <= last_id
+        by_day = F.lit(False) if last_day is None else F.col("gl_date") <= F.date_from_unix_date(F.lit(last_day))
+        return by_id & (F.isnull("gl_date") | by_day)
+
     def _in_months(self, summary: Row) -> DataFrame:
         return self.lines.read().where(F.isnull("gl_month") | F.col("gl_month").isin(summary.months))
 
-    def _possible_copies(self, batch: DataFrame, summary: Row) -> DataFrame:
+    def _possible_copies(self, batch: DataFrame, summary: Row, size: int | None) -> DataFrame:
         """Copies share month and line id, so a small batch leaves few stored lines to shuffle."""
         stored, arriving = (rows.withColumn("id", F.xxhash64("line_id")) for rows in (self._in_months(summary), batch))
-        return narrow_to_batch(stored, arriving, "id", summary.size)
+        return narrow_to_batch(stored, arriving, "id", size)
 
 
 def load_batch(table: LineTable, batch: Delivery) -> None:

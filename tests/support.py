@@ -1,6 +1,7 @@
 """Builds small input tables and compares results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -137,18 +138,39 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
-    """Return the plan of every query that Spark executes during ``action``."""
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
 
+def _executions(spark: SparkSession, action: Callable[[], object]) -> list:
     def executions() -> list:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         store = spark._jsparkSession.sharedState().statusStore()
-        latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
-        return [latest.apply(index) for index in range(latest.size())]
+        return _items(store.executionsList(max(store.executionsCount() - 200, 0), 200))
 
     last = max((execution.executionId() for execution in executions()), default=-1)
     action()
-    return [execution.physicalPlanDescription() for execution in executions() if execution.executionId() > last]
+    return [execution for execution in executions() if execution.executionId() > last]
+
+
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """Return the plan of every query that Spark executes during ``action``."""
+    return [execution.physicalPlanDescription() for execution in _executions(spark, action)]
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    """Return, for each shuffle in one of the :func:`executed_plans`, the columns that it carries."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Return how many rows Spark writes to shuffles during ``action``."""
+    store, total = spark._jsparkSession.sharedState().statusStore(), 0
+    for execution in _executions(spark, action):
+        counters = {m.accumulatorId() for m in _items(execution.metrics()) if m.name() == "shuffle records written"}
+        values = _items(store.executionMetrics(execution.executionId()).toList())
+        total += sum(int(value._2().replace(",", "")) for value in values if value._1() in counters)
+    return total
 
 
 @contextmanager

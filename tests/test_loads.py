@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from funnelbook import SchemaError, open_inputs
 from funnelbook.plans import history, loads
+from funnelbook.plans.ledger.lines import identified
 from funnelbook.plans.loads.ledger import LineTable
 from funnelbook.sources.deliveries import deliveries
 from funnelbook.sources.file_log import FileLog
@@ -21,10 +22,14 @@ from funnelbook.sources.tables import StoredTable
 from tests.support import (
     Interrupted,
     assert_matches_definition,
+    assert_same_rows,
     executed_plans,
     interrupted_at_write,
     line,
     rows_of,
+    settings,
+    shuffled_columns,
+    shuffled_rows,
     stage,
     version,
     write_rows,
@@ -91,6 +96,40 @@ def test_the_ledger_load_stores_each_line_once_in_its_month(spark, tmp_path, mon
     assert list(output.glob("ledger_lines/*/gl_month=2025-01/*.parquet"))
 
 
+@pytest.mark.parametrize("rows_per_task", [1_000, 0])
+def test_new_lines_are_shuffled_once_and_without_their_digest(spark, tmp_path, monkeypatch, rows_per_task):
+    def load_lines_from(first: int) -> None:
+        write_rows(tmp_path, "ledger", [line(first + n, gl_date="2025-01-31") for n in range(1_000)])
+        loads.ledger_incremental_load(spark, tmp_path, output=tmp_path / "out")
+
+    monkeypatch.setattr("funnelbook.plans.loads.ledger._ROWS_PER_TASK", rows_per_task)
+    plans = "".join(executed_plans(spark, lambda: load_lines_from(0)))
+    assert any("line_description" in columns and "digest" not in columns for columns in shuffled_columns(plans))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert 1_000 <= shuffled_rows(spark, lambda: load_lines_from(1_000)) < 1_100
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 0])
+def test_null_crowded_and_reused_ids_are_stored_once(spark, tmp_path, monkeypatch, either_size, rows_per_task):
+    monkeypatch.setattr("funnelbook.plans.loads.ledger._ROWS_PER_TASK", rows_per_task)
+    day, next_day = "2025-01-15", "2025-01-16"
+    without_marks = [line(None), line(None, amount=1)]
+    crowd = [line(500, gl_date=day, amount=amount) for amount in [*range(10), *[0] * 10]]
+    at_the_marks = [*crowd, line(-3, gl_date=day), line(900, gl_date=day), line(900), line(None, gl_date=day)]
+    beyond = [line(901, gl_date=day), line(901), line(7, gl_date=next_day), line(7, gl_date=day, description="")]
+    landed, first_times = [], {}
+    for month, rows in enumerate([without_marks, at_the_marks, beyond * 2], start=2):
+        landed += rows
+        write_rows(tmp_path, "ledger", [row | {"loaded_at": f"2025-0{month}-01"} for row in landed])
+        first_times = {str(row): (row["line_id"], datetime(2025, month, 1)) for row in rows} | first_times
+    tables = write_tables(tmp_path)
+    totals = loads.ledger_incremental_load(spark, tables, "month", tmp_path / "out")
+    assert_matches_definition(totals, "ledger_incremental_load", tables)
+    lines = stored(spark, tmp_path / "out", "ledger_lines")
+    assert_same_rows(rows_of(lines, "line_id", "loaded_at"), first_times.values())
+    assert rows_of(lines) == rows_of(identified(lines, SCHEMAS["ledger"].names))
+
+
 def test_the_ledger_load_resumes_and_can_be_batched_anew(spark, tmp_path, monkeypatch):
     tables, output = write_tables(tmp_path / "in", ledger=DELIVERIES), tmp_path / "out"
     with interrupted_at_write(monkeypatch, 2), pytest.raises(Interrupted):
