@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelbook.functions.logic import all_of
 from funnelbook.operators.skew import hot_keys_by_column
 from funnelbook.sources.workspace import materialize
 
@@ -12,6 +13,7 @@ LOOKUP_BYTES_SETTING = "spark.funnelbook.lookupBytes"
 LOOKUP_BYTES = 8 * 1024 * 1024
 
 _SALT = "_salt"
+_KEYS_SALT = "_keys_salt"
 _BYTES_PER_KEY = 16
 # Ids that differ only in so many low bits lie in about one page of a sorted Parquet file.
 _PAGE_BITS = 14
@@ -43,6 +45,14 @@ def lookup(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if stored_bytes(df) <= limit else df
 
 
+def _salt_count(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salt(is_crowded: Column, spread_by: Sequence[str], salts: int) -> Column:
+    return F.when(is_crowded, F.pmod(F.hash(*spread_by), salts)).otherwise(0)
+
+
 def salted_join(
     fact: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Sequence, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -51,19 +61,27 @@ def salted_join(
     The dimension rows of hot keys are copied to every task. The salt is a hash of ``spread_by``, not a random
     number, so a task that is run again sends its rows to the same places.
     """
-    salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salt_count(fact)
     key = F.col(keys[0])
     is_hot = key.isin(list(hot))
-    salt = F.when(key.isNull() | is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0)
+    salt = _salt(key.isNull() | is_hot, spread_by, salts)
     copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return fact.withColumn(_SALT, salt).join(dimension.withColumn(_SALT, copies), [*keys, _SALT], "left").drop(_SALT)
 
 
+def _join_back(fact: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each fact row what was ``found`` for its keys, null being a key like any other."""
+    renamed = {key: f"_found_{key}" for key in keys}
+    same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    return fact.join(found.withColumnsRenamed(renamed), same_keys, "left").drop(*renamed.values())
+
+
 def enrich(
     fact: DataFrame,
     dimensions: Mapping[str | tuple[str, ...], DataFrame],
     spread_by: Sequence[str],
     costly: bool = False,
+    wide: bool = False,
 ) -> DataFrame:
     """Left-join dimensions that grow with the data, each on the column or columns under which it is listed.
 
@@ -73,6 +91,8 @@ def enrich(
     Args:
         spread_by: Fact columns that tell the rows of one key apart.
         costly: The fact is more than a filtered scan. It is then stored before it is measured and sampled.
+        wide: The fact's rows far outweigh its keys and what they find. If several joins would each shuffle them, the
+            distinct keys are read apart and take their place, and the rows are shuffled once to meet the outcome.
     """
     large = {on for on, dimension in dimensions.items() if not is_small(dimension)}
     if large and costly:
@@ -83,6 +103,12 @@ def enrich(
     hot = hot_keys_by_column(fact, sorted(salted)) if salted else {}
 
     joined = fact
+    if by_keys := wide and len(salted) > 1:
+        # Keys can be frequent together only if each of them is.
+        is_crowded = all_of(F.isnull(key) | F.col(key).isin(values) for key, values in hot.items())
+        fact = fact.withColumn(_KEYS_SALT, _salt(is_crowded, spread_by, _salt_count(fact)))
+        spread_by = [*dict.fromkeys(key for keys in keys_of.values() for key in keys), _KEYS_SALT]
+        joined = fact.select(*spread_by).distinct()
     for on, dimension in dimensions.items():
         keys = keys_of[on]
         if on not in large:
@@ -91,7 +117,7 @@ def enrich(
             joined = joined.join(dimension.join(F.broadcast(fact.select(*keys)), keys, "left_semi"), keys, "left")
         else:
             joined = salted_join(joined, dimension, keys, hot[keys[0]], spread_by)
-    return joined
+    return _join_back(fact, joined, spread_by).drop(_KEYS_SALT) if by_keys else joined
 
 
 def within_id_ranges(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -103,11 +103,15 @@ def renewal_status(days_left: Column, is_delivered: Column, rules: Rules) -> Col
     return classify(cases, "Active")
 
 
-def with_parties(deals: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``client_name`` and ``company_name``. Deals whose contact or company is unknown stay."""
+def with_parties(deals: DataFrame, inputs: Inputs, wide: bool = False) -> DataFrame:
+    """Add ``client_name`` and ``company_name``. Deals whose contact or company is unknown stay.
+
+    Args:
+        wide: As for :func:`enrich`: read the deals' keys apart, to shuffle their other columns only once.
+    """
     client_name = full_name(F.col("first_name"), F.col("last_name"))
     parties = {"contact_id": inputs.read("contacts"), "company_id": inputs.read("companies")}
-    return enrich(deals, parties, spread_by=["deal_id"]).withColumn("client_name", client_name)
+    return enrich(deals, parties, spread_by=["deal_id"], wide=wide).withColumn("client_name", client_name)
 
 
 def clock_measures(rules: Rules, as_of: date | None, is_delivered: Column) -> dict[str, Column]:
@@ -140,5 +144,5 @@ def deal_details(
 ) -> DataFrame:
     """List every real deal, in any funnel, with its parties and measures."""
     inputs = open_inputs(spark, source)
-    deals = with_parties(real_deals(inputs, rules, *DETAIL_INPUTS), inputs)
+    deals = with_parties(real_deals(inputs, rules, *DETAIL_INPUTS), inputs, wide=True)
     return with_measures(deals, rules, as_of, is_delivered=F.lit(False)).select(*DETAIL_COLUMNS)
