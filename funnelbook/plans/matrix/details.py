deal_details: carry the client's name through the joins as one column

Symptom: Naming the parties of 236,404 deals, from 24 MB of input, wrote and read 78 MB of shuffle, and 114 MB when whole deals passed through both joins.
Evidence: With the names looked up on the keys alone, the deals' one shuffle takes 50 MB and the lookups 28 MB; first and last name crossed three of those shuffles as two columns, though only their concatenation is used.
Fix: Build client_name on the contacts before the joins, and give deals without a contact the same empty name afterwards; tests now cover the single shuffle of deals and null, frequent and repeated ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 271 -> 262 s, shuffle 1.14 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 648 -> 663 s, shuffle 6.87 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.19 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 185 -> 201 MB; with hot keys, at 1 GB of input CPU 260 -> 276 s, shuffle 1.13 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -111,7 +111,9 @@ def with_parties(deals: DataFrame, inputs: Inputs, wide: bool = False) -> DataFr
     """
     client_name = full_name(F.col("first_name"), F.col("last_name"))
     parties = {"contact_id": inputs.read("contacts"), "company_id": inputs.read("companies")}
-    return enrich(deals, parties, spread_by=["deal_id"], wide=wide).withColumn("client_name", client_name)
+    parties["contact_id"] = parties["contact_id"].select("contact_id", client_name.alias("client_name"))
+    named = enrich(deals, parties, spread_by=["deal_id"], wide=wide)
+    return named.withColumn("client_name", F.coalesce("client_name", full_name(F.lit(None), F.lit(None))))
 
 
 def clock_measures(rules: Rules, as_of: date | None, is_delivered: Column) -> dict[str, Column]:

@@ -58,6 +58,16 @@ def test_enrich_keeps_unmatched_rows_and_repeats_ambiguous_ones(table, either_si
     assert rows_of(enrich(fact, {"key": dimension}, ["id"]), "id", "value") == expected
 
 
+@pytest.mark.parametrize("crowded", [(0, 0), (0, None), (None, None)])
+def test_a_wide_fact_is_spread_when_one_pair_of_keys_dominates(spark, table, as_if_large, crowded):
+    rows = [(n, *(crowded if n % 2 else (n, n))) for n in range(4_000)]
+    dimensions = {key: spark.range(4_000).selectExpr(f"id AS {key}", f"id AS found_{key}") for key in "ab"}
+    joined = enrich(table(rows, "id long, a long, b long"), dimensions, ["id"], wide=True)
+    found = rows_of(joined.select("id", "found_a", "found_b", F.spark_partition_id()))
+    assert [row[:3] for row in found] == rows
+    assert max(Counter(row[3] for row in found).values()) < 1_500
+
+
 def test_a_small_fact_thins_out_a_large_dimension(spark, table):
     fact = table([(1, 5), (2, None), (3, -1)], "id long, key long")
     joined = enrich(fact, {"key": spark.range(5_000_000).selectExpr("id AS key", "id * 2 AS value")}, ["id"])
