customer_company_near_matches: group the records by name once

Symptom: Matching 179,064 customers and companies, 4 MB of input, wrote 88 MB of shuffle and read 92 MB.
Evidence: The plan had 18 aggregates, because each use of the distinct names grouped and shuffled all records again under its own filter.
Fix: Store the distinct names once within the run and read both sides of the search from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 270 -> 238 s, shuffle 1.00 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 118 MB; at 6 GB of input CPU 665 -> 519 s, shuffle 5.95 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.25 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 218 -> 285 MB; with hot keys, at 1 GB of input CPU 270 -> 237 s, shuffle 1.00 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 118 MB.

@@ -62,7 +62,7 @@ def customer_company_near_matches(spark: SparkSession, source: Source, rules: Ru
     customers = records.where("customer_key IS NOT NULL").selectExpr("customer_key", "name_key AS customer_name_key")
     companies = records.where("company_id IS NOT NULL").selectExpr("company_id", "name_key AS company_name_key")
 
-    names = records.groupBy("name_key").agg((F.count("company_id") > 0).alias("in_crm"))
+    names = materialize(records.groupBy("name_key").agg((F.count("company_id") > 0).alias("in_crm")))
     unmatched = names.where(~F.col("in_crm") & (F.length("name_key") >= MIN_TYPO_LENGTH))
     typos = one_edit_pairs(unmatched.select("name_key"), names.where("in_crm").select("name_key"))
     # Either name may be shared by very many records; adaptive execution splits both sides of these inner joins.

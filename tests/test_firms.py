@@ -36,6 +36,19 @@ def test_near_matches_skip_short_swapped_and_exactly_matched_names(spark, tmp_pa
     assert rows_of(matches, "customer_key", "company_id") == [(1, 1), (1, 2)]
 
 
+def test_near_matches_skip_null_ids_and_empty_names_and_keep_repeated_rows(spark, tmp_path, either_size):
+    nameless = [(2, None), (3, ""), (4, "--- Ltd")]
+    companies = [(1, "Alder Foods"), (1, "Alder Foods"), (None, "Birch Marine"), *nameless]
+    customers = [(1, "Alder Food"), (1, "Elder Foods"), (None, "Alder Foodz"), (5, "Birch Marina"), *nameless]
+    tables = write_tables(
+        tmp_path,
+        companies=[{"company_id": key, "company_name": name} for key, name in companies],
+        ledger_customers=[{"customer_key": key, "customer_name": name} for key, name in customers],
+    )
+    expected = [(1, 1, typo, "alder foods") for typo in ("alder food", "elder foods") for _ in range(2)]
+    assert rows_of(firms.customer_company_near_matches(spark, tables)) == expected
+
+
 def test_accounts_follow_chains_but_not_null_contacts(spark, tmp_path):
     chain = [(company, contact) for company in range(100, 140) for contact in (company, company + 1)]
     ties = [*chain, (1, None), (2, None), (None, 100)]
