@@ -4,32 +4,78 @@ Texts travel through these joins as 64-bit hashes. Every pair is confirmed on th
 collision costs a comparison and nothing else.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelbook.operators.skew import hot_keys
+from funnelbook.operators.stacking import stack, stack_labelled
+from funnelbook.sources.workspace import materialize
+
+# The fewest parts for which most of a text remains without one of them. Unrelated names often share a half.
+_PARTS = 3
+
 
 def _hashed(texts: DataFrame, side: str) -> DataFrame:
-    return texts.toDF(side).dropna().distinct().withColumn(f"{side}_id", F.xxhash64(side))
+    """Name the first column, the text, after its side and add its hash."""
+    return texts.toDF(side, *texts.columns[1:]).dropna().withColumn(f"{side}_id", F.xxhash64(side))
+
+
+def _frames(texts: DataFrame, slack: int) -> DataFrame:
+    """Leave out each part of a text in turn, ``width`` characters from ``start``, and hash the ``frame`` around it.
+
+    Args:
+        slack: Also cut each text where one that is so much shorter or longer is cut.
+    """
+    length = F.length("text")
+    sizes = F.sequence(((length - slack) / _PARTS).cast("int"), ((length + slack) / _PARTS).cast("int"))
+    start, width = F.col("part") * F.col("size") + 1, length - (_PARTS - 1) * F.col("size")
+    return (
+        texts.toDF("text")
+        .withColumn("size", F.explode(sizes))
+        .withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+        .select("text", start.alias("start"), width.alias("width"))
+        .withColumn("frame", F.xxhash64("start", F.overlay("text", F.lit(""), "start", "width")))
+    )
+
+
+def _edit_spans(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Return each ``text`` that may be one edit from the other ``side``, with that edit's ``first`` and ``last`` place.
+
+    Such texts share the frame around the edit. They are not paired by it, since any number of texts may share one, as
+    numbered accounts do. Texts whose frame is too common for one task are kept without a test.
+    """
+    frames = stack_labelled("side", {"left": _frames(left, slack=1), "right": _frames(right, slack=0)})
+    is_hot = F.col("frame").isin(hot_keys(frames, "frame"))
+    in_frame = Window.partitionBy("frame")
+    on_both_sides = F.min("side").over(in_frame) != F.max("side").over(in_frame)
+    shared = frames.where(~is_hot).withColumn("is_shared", on_both_sides).where("is_shared")
+    return (
+        stack(shared, frames.where(is_hot))
+        .groupBy("side", "text")
+        .agg(F.min("start").alias("first"), F.max(F.col("start") + F.col("width") - 1).alias("last"))
+    )
 
 
 def _deletions(texts: DataFrame, side: str) -> DataFrame:
-    """Hash each text whole, as cut 0, and once without each of its characters."""
+    """Hash each text whole, as cut 0, and once without each of its characters from ``first`` to ``last``."""
     text, cut = F.col(side), F.col(f"{side}_cut")
     rest = F.when(cut == 0, text).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    cuts = texts.withColumn(f"{side}_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+    cuts = texts.withColumn(f"{side}_cut", F.explode(F.array_prepend(F.sequence("first", "last"), 0)))
     return cuts.select(f"{side}_id", cut, F.xxhash64(rest).alias("rest"))
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Return each pair of texts, as ``left`` and ``right``, that one inserted, deleted or replaced character parts.
 
-    Such texts are equal after one of them loses a character, or after both lose the one at the same position.
+    Such texts are equal after one of them loses a character, or after both lose the one at the same position. That
+    takes a row for each character, so a coarser pass first finds the texts, and the parts of them, worth trying.
 
     Args:
         left: One column of text.
         right: One column of text.
     """
-    left, right = _hashed(left, "left"), _hashed(right, "right")
+    spans = materialize(_edit_spans(left, right))
+    left, right = (_hashed(spans.where(F.col("side") == side).drop("side"), side) for side in ("left", "right"))
     # Spark does not know that each text becomes dozens of rows, and would broadcast a side that is far too large.
     candidates = (
         _deletions(left, "left")
@@ -53,7 +99,7 @@ def extension_pairs(texts: DataFrame, min_words: int) -> DataFrame:
         texts: One column of text whose words are parted by single spaces.
         min_words: The fewest words that a stem may have.
     """
-    words = F.split("longer", " ")
+    texts, words = texts.distinct(), F.split("longer", " ")
     openings = (
         _hashed(texts, "longer")
         .where(F.size(words) > min_words)

@@ -23,7 +23,7 @@ from funnelbook.operators.similarity import extension_pairs, one_edit_pairs
 from funnelbook.operators.skew import hot_keys
 from funnelbook.operators.versions import latest_per_key
 from funnelbook.sources.workspace import materialize
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, physical_plan, rows_of, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -171,6 +171,33 @@ def test_one_edit_pairs_finds_every_pair_once(table, dice):
     assert rows_of(result) == sorted(expected)
 
 
+def test_one_edit_pairs_finds_an_edit_at_any_place_of_any_length(table, dice, either_size):
+    names = ["".join(dice.sample("abcdefghijklmnop é\U00020000", length)) for length in range(17)]
+    edits = [("", 1), ("#", 0), ("#", 1)]
+    typos = [name[:at] + new + name[at + lost :] for name in names for at in range(17) for new, lost in edits]
+    expected = {(a, b) for a in typos for b in names if edit_distance(a, b) == 1}
+    left, right = (table(zip([*texts, None] * 2), "t string") for texts in (typos, names))
+    assert rows_of(one_edit_pairs(left, right)) == sorted(expected)
+    assert rows_of(one_edit_pairs(right, left), "right", "left") == sorted(expected)
+    assert rows_of(one_edit_pairs(left, right.limit(0))) == []
+
+
+def test_one_edit_pairs_shuffles_few_rows_for_texts_without_a_match(spark, table, dice):
+    texts = ["".join(dice.choices("abcdefgh", k=60)) for _ in range(400)]
+    left, right = table(zip([*texts[:200], texts[-1][1:]]), "t string"), table(zip(texts[200:]), "t string")
+    pairs = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: pairs.extend(rows_of(one_edit_pairs(left, right)))) < 6 * len(texts)
+    assert pairs == [(texts[-1][1:], texts[-1])]
+
+
+def test_one_edit_pairs_among_texts_that_differ_only_in_a_number(table, dice, either_size):
+    left, right = ([f"{number:03d}" for number in dice.sample(range(1_000), 100)] for _ in range(2))
+    expected = [(f"shop account {a}", f"shop account {b}") for a in left for b in right if edit_distance(a, b) == 1]
+    sides = (table([(f"shop account {number}",) for number in side], "t string") for side in (left, right))
+    assert rows_of(one_edit_pairs(*sides)) == sorted(expected)
+
+
 def test_extension_pairs_need_whole_words(table):
     texts = table(zip(["a", "a b", "a bc", "a b c", "a b c d", "x b c", None]), "t string")
     assert rows_of(extension_pairs(texts, 2)) == [("a b", "a b c"), ("a b", "a b c d"), ("a b c", "a b c d")]
